@@ -71,21 +71,17 @@ def covered_calendar(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 
 def column_volumes(cells: DataFrame, keys: Sequence[str], rate: str, order: str) -> DataFrame:
-    """Add up each matrix column, named by ``keys``, by year.
+    """Add up each matrix column, named by ``keys``, by year, from cells that carry their month's days.
 
     Gives ``mgal``, ``covered_days`` and ``first_month_days``, the first month being the one with the
     lowest ``order``. A column has a cell in every line of its matrix, so its own cells yield the
     matrix's calendar. A repeated line counts again in both the volume and the days.
     """
     days = F.col("days")
-    return (
-        cells.withColumn("days", days_in_month())
-        .groupBy(*keys, "year")
-        .agg(
-            total(rate_to_volume(F.col(rate), days)).alias("mgal"),
-            F.sum(days).alias("covered_days"),
-            F.min_by(days, order).alias("first_month_days"),
-        )
+    return cells.groupBy(*keys, "year").agg(
+        total(rate_to_volume(F.col(rate), days)).alias("mgal"),
+        F.sum(days).alias("covered_days"),
+        F.min_by(days, order).alias("first_month_days"),
     )
 
 

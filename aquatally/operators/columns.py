@@ -51,6 +51,17 @@ def conform(frame: DataFrame, types: Mapping[str, str], source: str = "The input
     return frame.withColumns(conversions) if conversions else frame
 
 
+def compute_once(frame: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Like ``withColumns``, for costly expressions that later filters use.
+
+    Spark pushes a filter below a projection by copying the expressions into it, once for each mention.
+    Columns that come out of a generator, here one of exactly one row, cannot be copied.
+    """
+    others = [f"`{name}`" for name in frame.columns if name not in columns]
+    row = F.struct(*(column.alias(name) for name, column in columns.items()))
+    return frame.select(*others, F.inline(F.array(row)))
+
+
 def geometry_as_hex(frame: DataFrame) -> DataFrame:
     """Replace the binary ``geometry`` by ``geometry_hex``, which can be printed and compared."""
     return frame.withColumn("geometry", F.hex("geometry")).withColumnRenamed("geometry", "geometry_hex")

@@ -81,7 +81,7 @@ def scan_wide_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     output_dir = output_dir or new_folder(spark, "matrices")
     scan = scan_matrices(load_table(spark, data_dir, "matrix_lines"))
     writes = [
-        partial(store_by_dataset, scan.cells, f"{output_dir}/matrix_cells"),
+        partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells"),
         partial(write_table, scan.rejected, f"{output_dir}/quarantine/matrix_lines"),
     ]
     cells, _ = run_together(spark, writes)

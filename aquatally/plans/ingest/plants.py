@@ -48,8 +48,7 @@ def merge_plant_records(table: VersionedTable, records: DataFrame) -> DataFrame:
     screen = Screen(
         records, {"missing_plant_code": F.col("plant_code") != "", "year_out_of_range": within("year", STORED_YEARS)}
     )
-    cleaned = mask_plant_measures(screen.kept).replace("", None)
-    table.merge(stack([table.read(years=[]), cleaned]), _winning_records)
+    table.merge(mask_plant_measures(screen.kept).replace("", None), _winning_records)
     return screen.rejected
 
 

@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.execution import run_together
+from aquatally.execution import distinct_values, run_together
 from aquatally.functions.periods import PLANT_YEARS, REPORT_YEARS
 from aquatally.operators.joins import natural_join
 from aquatally.operators.reshape import stack
@@ -30,6 +30,11 @@ COUNTY_DATASETS = (THERMOELECTRIC, SUPPLY_WITHDRAWAL, SUPPLY_CONSUMPTION, *IRRIG
 COUNTY_REGIONS = ("county_geoid", "county", "state")
 
 
+def state_datasets(tables: Tables) -> list[str]:
+    """The datasets of a full state batch."""
+    return sorted({SUPPLY_CONSUMPTION, *distinct_values(tables["matrix_lines"], "dataset")})
+
+
 def run_state_batch(
     tables: Tables,
     output_dir: str,

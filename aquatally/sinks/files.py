@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 # Standard CSV: inner quotes are doubled, and outer white space is part of a value.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+# No quoting, and a separator that no line holds.
+_CSV_VERBATIM = {**_CSV_DIALECT, "quote": "", "escape": "", "sep": "\x1f"}
 # Tells an empty cell, which is null, from a quoted empty text when a file is read back.
 _NULL_CELL = "\0"
 
@@ -59,6 +61,11 @@ def write_csv(
     _replacing(ordered, partition_by, keep_others=True).options(**_CSV_DIALECT).csv(path, header=True)
 
 
+def write_csv_lines(lines: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Write one column of finished CSV lines in place of older output, as files that end in .csv."""
+    _replacing(lines, partition_by, keep_others=False).options(**_CSV_VERBATIM).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str, header: bool = True) -> DataFrame:
     """Read back what ``write_csv`` wrote. Without ``header``, line 1 of each file is a row like any other."""
     reader = spark.read.schema(schema).options(**_CSV_DIALECT)

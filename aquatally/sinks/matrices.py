@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from aquatally.execution import materialize
 from aquatally.functions.text import quote_csv
+from aquatally.sinks.files import write_csv_lines
 
 # Lines are put together from runs of watersheds whose codes start alike for this many characters. With
 # twelve-digit codes a run has at most 10,000 cells.
@@ -33,15 +34,8 @@ def write_matrices(rates: DataFrame, files: Sequence[str], path: str) -> None:
     text = F.expr(
         "concat(coalesce(year || ',' || month, 'year,month'), repeat(',', first), text, repeat(',', width - last))"
     )
-    (
-        lines.repartition(*files)
-        .sortWithinPartitions(*files, "year", "month")
-        .select(*files, text)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*files)
-        .text(path)
-    )
+    ordered = lines.repartition(*files).sortWithinPartitions(*files, "year", "month")
+    write_csv_lines(ordered.select(*files, text.alias("line")), path, files)
 
 
 def _column_places(rates: DataFrame, files: Sequence[str]) -> DataFrame:

@@ -59,7 +59,7 @@ class VersionedTable:
         latest = self._latest_commit()
         if batch_id is not None and batch_id == latest["batch_id"]:
             return latest["touched"]
-        return self._update(combine(changes), lambda old, new: combine(old.unionByName(new)), batch_id)
+        return self._update(combine(self._conform(changes)), lambda old, new: combine(old.unionByName(new)), batch_id)
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> list[int]:
         """Put ``changes``, one row per ``keys``, in place of the stored rows; return the touched years.
@@ -72,7 +72,7 @@ class VersionedTable:
             unchanged = old.alias("old").join(new.alias("new"), same_key, "left_anti")
             return unchanged.unionByName(new if keep is None else new.where(keep))
 
-        return self._update(changes, replace_keys)
+        return self._update(self._conform(changes), replace_keys)
 
     def superseded_folders(self) -> list[str]:
         """The folders that only older versions use, for a retention job to remove.
@@ -85,6 +85,13 @@ class VersionedTable:
         folders = [f"{write}/{year}" for write in finished for year in list_names(self.spark, f"{data}/{write}")]
         return [f"{data}/{folder}" for folder in folders if folder not in commit["folders"].values()]
 
+    def _conform(self, changes: DataFrame) -> DataFrame:
+        """Give ``changes`` the table's columns, and the table's session in place of a stream's own.
+
+        A stateful stream's session has adaptive execution turned off.
+        """
+        return self.read(years=[]).unionByName(changes, allowMissingColumns=True)
+
     def _update(
         self,
         changes: DataFrame,

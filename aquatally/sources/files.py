@@ -6,6 +6,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aquatally.storage import list_names
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
 
@@ -28,10 +30,13 @@ def read_lines(
     """
     schema = ", ".join(f"`{name}` string" for name in ("value", *partitions))
     file = ["file_name", *partitions]
+    if only == [] or not list_names(spark, folder):
+        return spark.createDataFrame([], f"{' string, '.join(file)} string, line_no bigint, line string")
+    paths = [folder] if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only]
     lines = (
         spark.read.schema(schema)
         .option("basePath", folder)
-        .text(folder if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only], lineSep="\n")
+        .text(paths, lineSep="\n")
         .select(
             # Spark gives the name as it stands in a URI, where a plus sign is itself.
             F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),

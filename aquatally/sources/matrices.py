@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from aquatally.execution import materialize
 from aquatally.functions.numbers import finite, mask_no_data, parse_number, whole_number
-from aquatally.functions.periods import CALENDAR_YEARS, MONTHS, within
+from aquatally.functions.periods import CALENDAR_YEARS, MONTHS, days_in_month, within
 from aquatally.functions.text import count_character, header_name, pad_code, strip_quotes, trim_white_space
+from aquatally.operators.columns import compute_once
 from aquatally.operators.screening import Screen, first_failure
 
 FILE = ("file_name", "dataset")
@@ -70,15 +71,16 @@ class MatrixScan:
         The period is cut from the text without splitting it, which keeps this step cheap for wide lines.
         """
 
-        def period(position: str) -> Column:
-            cell = F.expr(f"substring_index(substring_index(line, ',', {position}), ',', -1)")
-            return whole_number(parse_number(strip_quotes(cell)))
+        def period(name: str) -> Column:
+            cell = F.expr(f"substring_index(substring_index(line, ',', {name}_at), ',', -1)")
+            return parse_number(strip_quotes(cell))
 
-        dated = (
+        lines = (
             self.lines.where("line_no <> 1")
             .join(self.headers.drop("names"), list(FILE), "left")
-            .withColumns({"year": period("year_at"), "month": period("month_at")})
+            .withColumns({name: period(name) for name in PERIOD_COLUMNS})
         )
+        dated = compute_once(lines, {name: whole_number(F.col(name)) for name in PERIOD_COLUMNS})
         return Screen(
             dated,
             {
@@ -96,7 +98,7 @@ class MatrixScan:
 
     @cached_property
     def cells(self) -> DataFrame:
-        """One row per kept line and watershed column.
+        """One row per kept line and watershed column, with the ``days`` of the line's month.
 
         ``rate_mgd`` is null for a no-data code and for anything but a finite decimal number; a cell of
         the latter kind that is not empty keeps its text in ``unparsed``.
@@ -105,26 +107,29 @@ class MatrixScan:
         together before they are exploded, so a later sum per column is finished in the map task.
         """
         blocks = F.regexp_extract_all(F.concat(F.lit(","), strip_quotes(F.col("line"))), F.lit(_BLOCK), 1)
-        line_blocks = self.screen.kept.select(
-            *FILE, "line_no", *PERIOD_COLUMNS, F.posexplode(blocks).alias("block", "text")
+        line_blocks = self.screen.kept.withColumn("days", days_in_month()).select(
+            *FILE, "line_no", *PERIOD_COLUMNS, "days", F.posexplode(blocks).alias("block", "text")
         )
         name_blocks = self.headers.where("fault IS NULL").selectExpr(
             *FILE,
             f"""posexplode(transform(sequence(1, width, {BLOCK_CELLS}),
                                      start -> slice(names, start, {BLOCK_CELLS}))) AS (block, names)""",
         )
-        number, text = F.col("number"), trim_white_space(F.col("cell"))
+        cell, number = F.col("cell"), F.col("number")
+        text = trim_white_space(cell)
         return (
             line_blocks.join(name_blocks.hint("merge"), [*FILE, "block"])
             .selectExpr("*", "inline(arrays_zip(names, split(text, ','))) AS (huc12, cell)")
             .where(~F.col("huc12").isin(*PERIOD_COLUMNS))
-            .withColumn("number", parse_number(F.col("cell")))
+            # Most cells of a matrix are a bare zero, which needs no parsing.
+            .withColumn("number", F.when(cell == "0", 0.0).otherwise(parse_number(cell)))
             .select(
                 "file_name",
                 "line_no",
                 "huc12",
                 "dataset",
                 *PERIOD_COLUMNS,
+                "days",
                 mask_no_data(number).alias("rate_mgd"),
                 F.when(finite(number).isNull() & (text != ""), text).alias("unparsed"),
             )

@@ -7,10 +7,11 @@ both: its columns come in any order, and its last line for a key is the one that
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aquatally.functions.text import count_character, header_name, split_csv, unquote_csv
+from aquatally.operators.columns import compute_once
 from aquatally.operators.screening import first_failure
 from aquatally.sources.files import decode_text, split_lines
 
@@ -51,20 +52,14 @@ def scan_records(files: DataFrame, columns: Sequence[str]) -> RecordScan:
         "open_quote": count_character(line, '"') % 2 == 0,
         "ragged_line": F.size("fields") == F.col("width"),
     }
-    lines = (
-        split_lines(texts)
-        # A file is cut into lines where it is read; its fields are parsed wherever its lines go.
-        .repartition("file_path", "line_no")
-        .withColumn("fields", split_csv(line))
-        .withColumn("reason", F.coalesce("fault", first_failure(line_conditions)))
+    # A file is cut into lines where it is read; its fields are parsed wherever its lines go.
+    lines = split_lines(texts).repartition("file_path", "line_no")
+    fields = F.transform(split_csv(line), lambda field: F.nullif(unquote_csv(field), F.lit("")))
+    lines = compute_once(lines, {"fields": fields}).withColumn(
+        "reason", F.coalesce("fault", first_failure(line_conditions))
     )
-
-    def field(index: int) -> Column:
-        return F.nullif(unquote_csv(F.expr(f"try_element_at(fields, positions[{index}])")), F.lit(""))
-
+    chosen = (f"element_at(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(columns))
     return RecordScan(
-        records=lines.where("reason IS NULL AND line_no > 1").select(
-            "file_path", "line_no", *(field(index).alias(name) for index, name in enumerate(columns))
-        ),
+        records=lines.where("reason IS NULL AND line_no > 1").selectExpr("file_path", "line_no", *chosen),
         rejected=lines.where("reason IS NOT NULL").select("file_path", "line_no", "line", "reason"),
     )

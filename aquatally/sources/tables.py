@@ -107,7 +107,7 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return _read_csv(spark, f"{stem}.csv", numbered="row_ord" in SCHEMAS[name].types)
     if exists(spark, f"{stem}.shp"):
         return _read_shapefile(spark, data_dir, name)
-    if name == "matrix_lines":
+    if name == "matrix_lines" and exists(spark, f"{data_dir}/matrices"):
         return read_lines(spark, f"{data_dir}/matrices", ["dataset"])
     if name == "source_files":
         return read_files(spark, data_dir, "{plants,layers}/*")

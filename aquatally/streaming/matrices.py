@@ -41,7 +41,7 @@ def live_matrix_lines(lines: DataFrame, output_dir: str) -> LiveTable:
         with cached(read_headers(batch)) as headers:
             scan = MatrixScan(batch, headers, REPORT_YEARS)
             writes = [
-                partial(store_by_dataset, scan.cells, f"{output_dir}/matrix_cells/batch={batch_id}"),
+                partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells/batch={batch_id}"),
                 partial(write_table, scan.rejected, f"{output_dir}/quarantine/matrix_lines/batch={batch_id}"),
             ]
             cells, _ = run_together(spark, writes)
