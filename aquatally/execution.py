@@ -1,7 +1,7 @@
 """Helpers for jobs that take more than one Spark action."""
 
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -9,6 +9,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from aquatally.storage import new_folder
 
@@ -39,6 +40,19 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply, inside the block, those tuning settings for which the session has made no choice."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in unset:
+            spark.conf.unset(key)
+
+
 def fetch_small(frame: DataFrame, limit: int = MAX_FETCHED_ROWS) -> list[Row]:
     """All rows of a frame that is small by nature. Raises, and never truncates, if it is not."""
     rows = frame.take(limit + 1)
@@ -52,7 +66,7 @@ def distinct_values(frame: DataFrame, column: str) -> list[Any]:
     return sorted(value for (value,) in fetch_small(frame.select(column).distinct()) if value is not None)
 
 
-def constant(value: Any, data_type: str) -> Column:
+def constant(value: Any, data_type: DataType | str) -> Column:
     """Nested lists or dicts, such as a model's parameters, as one constant in the plan.
 
     Unlike a tree of literals this takes one call to the JVM, and the generated code stays the same when

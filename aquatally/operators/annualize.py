@@ -70,6 +70,16 @@ def covered_calendar(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     )
 
 
+def join_calendar(annual: DataFrame, readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """Add the ``covered_calendar`` of screened readings to annual rows.
+
+    Without ``keys`` the calendar has one row per year of the screen, and is always broadcast. With them it is
+    broadcast once Spark has measured it as small.
+    """
+    calendar = covered_calendar(readings, keys)
+    return annual.join(calendar if keys else F.broadcast(calendar), [*keys, "year"])
+
+
 def column_volumes(cells: DataFrame, keys: Sequence[str], rate: str, order: str) -> DataFrame:
     """Add up each matrix column, named by ``keys``, by year, from cells that carry their month's days.
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aquatally.execution import constant
 from aquatally.operators.columns import SchemaError, require_columns
 
 
@@ -53,6 +54,6 @@ def attach_geometry(
     """
     clashes = {name: f"report_{name}" for name in boundaries.columns if name not in on}
     layers = require_columns(boundaries, on, "The boundary layer").withColumn(
-        "dataset", F.explode(F.lit(list(datasets)).cast("array<string>"))
+        "dataset", F.explode(constant(list(datasets), "array<string>"))
     )
     return layers.join(report.withColumnsRenamed(clashes), ["dataset", *on], "left")

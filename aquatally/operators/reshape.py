@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from aquatally.execution import constant
 from aquatally.functions.numbers import or_zero
 
 
@@ -85,7 +86,7 @@ def fill_zeros(totals: DataFrame, groups: Sequence[str], key: str, keys: Sequenc
     return (
         totals.groupBy(*groups)
         .agg(F.map_from_entries(F.collect_list(entry)).alias("by_key"))
-        .withColumn(key, F.explode(F.lit(list(keys)).cast(ArrayType(totals.schema[key].dataType))))
+        .withColumn(key, F.explode(constant(list(keys), ArrayType(totals.schema[key].dataType))))
         .select(*groups, key, or_zero(F.try_element_at("by_key", F.col(key))).alias(value))
     )
 

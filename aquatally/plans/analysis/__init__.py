@@ -1,15 +1,7 @@
 """Descriptive views of water use by state, watershed and service area."""
 
-from aquatally.plans.analysis.patterns import (
-    watershed_seasonality,
-    watershed_trends,
-    watershed_use_concentration,
-)
-from aquatally.plans.analysis.previews import (
-    approx_active_watersheds,
-    approx_rate_quantiles,
-    sampled_national_estimate,
-)
+from aquatally.plans.analysis.patterns import watershed_seasonality, watershed_trends, watershed_use_concentration
+from aquatally.plans.analysis.previews import approx_active_watersheds, approx_rate_quantiles, sampled_national_estimate
 from aquatally.plans.analysis.states import (
     state_annual_change,
     state_sector_budget,

@@ -27,10 +27,10 @@ UNIT_DIGITS = (0, 2, 4, 6, 8, 10)
 
 def summarize_monthly_volumes(huc_volume: DataFrame) -> DataFrame:
     """Per watershed and month, the mean, least and greatest of its reported volumes as rates in mgd."""
-    rate = F.col("rate_mgd")
+    volumes, rate = screen_monthly(huc_volume, ["huc12"], CALENDAR_YEARS).kept, F.col("rate_mgd")
     return (
-        screen_monthly(huc_volume, ["huc12"], CALENDAR_YEARS)
-        .kept.withColumns({"huc12": watershed_code(F.col("huc12")), "month_start": month_start(), "days": days_in_month()})
+        volumes.withColumn("huc12", watershed_code(F.col("huc12")))
+        .withColumns({"month_start": month_start(), "days": days_in_month()})
         .withColumn("rate_mgd", volume_to_rate(mask_no_data(F.col("ps_cu_m3_mtot")), F.col("days")))
         .groupBy("huc12", "month_start", "days")
         .agg(

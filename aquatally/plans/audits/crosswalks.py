@@ -78,7 +78,8 @@ def find_unmatched_units(tables: Tables) -> DataFrame:
         .groupBy("source", "crosswalk", "unit")
         .agg(F.count("*").alias("row_count"), F.count_if("is_data").alias("data_rows"))
         .where("unit IS NOT NULL AND data_rows IN (0, row_count)")
-        .selectExpr("source", "crosswalk", "unit", "if(data_rows > 0, 'data_only', 'crosswalk_only') AS side", "row_count")
+        .withColumn("side", F.expr("if(data_rows > 0, 'data_only', 'crosswalk_only')"))
+        .select("source", "crosswalk", "unit", "side", "row_count")
     )
 
 

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aquatally.functions.aggregates import total
 from aquatally.functions.numbers import NO_DATA_CODES, finite, mask_no_data, sorted_median
-from aquatally.functions.periods import MONTHS, REPORT_YEARS, month_index, month_index_start
+from aquatally.functions.periods import MONTHS, REPORT_YEARS, days_in_month, month_index, month_index_start
 from aquatally.operators.annualize import explode_months
+from aquatally.operators.columns import compute_once
 from aquatally.operators.reshape import means_by, stack
 from aquatally.plans.readings import SERIES, of_datasets, rated_readings, usable_readings
 from aquatally.sources.matrices import scan_matrices
@@ -90,19 +92,22 @@ def find_outliers(readings: DataFrame, years: range = REPORT_YEARS) -> DataFrame
 
     Distance is measured in median absolute deviations, which the outliers themselves do not inflate.
     """
-    deviations = F.transform("rates", lambda rate: F.abs(rate - F.col("median_mgd")))
-    score = MAD_TO_SIGMA * F.try_divide(F.col("rate_mgd") - F.col("median_mgd"), "mad_mgd")
-    return (
+    histories = (
         rated_readings(readings, years)
         .groupBy(*SERIES, "month")
         .agg(means_by("year", years, "rate_mgd").alias("yearly"))
-        .withColumn("rates", F.sort_array(F.array_compact("yearly")))
-        .withColumn("median_mgd", F.when(F.size("rates") >= MIN_YEARS_FOR_OUTLIERS, sorted_median(F.col("rates"))))
+    )
+    deviations = F.transform("rates", lambda rate: F.abs(rate - F.col("median_mgd")))
+    spread = F.when(F.col("mad_mgd") > MIN_MAD_MGD, F.col("mad_mgd"))
+    return (
+        compute_once(histories, {"rates": F.sort_array(F.array_compact("yearly"))})
+        .where(F.size("rates") >= MIN_YEARS_FOR_OUTLIERS)
+        .withColumn("median_mgd", sorted_median(F.col("rates")))
         .withColumn("deviations", F.sort_array(deviations))
         .withColumn("mad_mgd", sorted_median(F.col("deviations")))
-        # A filter here would be pushed below the medians and compute them over and over.
-        .select("*", F.posexplode(F.when(F.col("mad_mgd") > MIN_MAD_MGD, F.col("yearly"))).alias("offset", "rate_mgd"))
-        .withColumns({"year": F.col("offset") + years[0], "score": score})
+        .selectExpr("*", "posexplode_outer(yearly) AS (offset, rate_mgd)")
+        .withColumn("year", F.col("offset") + years[0])
+        .withColumn("score", MAD_TO_SIGMA * (F.col("rate_mgd") - F.col("median_mgd")) / spread)
         .where(F.abs("score") > OUTLIER_SCORE)
         .select(*SERIES, "year", "month", "rate_mgd", "median_mgd", "mad_mgd", "score")
     )
@@ -112,12 +117,13 @@ def reconcile_sources(readings: DataFrame) -> DataFrame:
     """The watershed-months whose total withdrawal is not groundwater plus surface water, or lacks a part."""
     parts = {"gw_mgd": "gw", "sw_mgd": "sw", "total_mgd": "tot"}
     datasets = [f"{sector}_wd_{part}" for sector in SECTORS_WITH_TOTALS for part in parts.values()]
+    means = (f"avg(rate_mgd) FILTER (WHERE endswith(dataset, '{part}')) AS {name}" for name, part in parts.items())
     gap = F.expr("abs(total_mgd - (gw_mgd + sw_mgd))")
     tolerance = TOTAL_TOLERANCE_MGD + TOTAL_TOLERANCE_SHARE * F.abs("total_mgd")
     return (
         rated_readings(of_datasets(readings, *datasets))
         .groupBy(F.substring_index("dataset", "_", 1).alias("sector"), "huc12", "year", "month")
-        .agg(*(F.expr(f"avg(rate_mgd) FILTER (WHERE endswith(dataset, '{part}')) AS {name}") for name, part in parts.items()))
+        .agg(*map(F.expr, means))
         .withColumn("finding", F.when(gap.isNull(), "incomplete").when(gap > tolerance, "mismatch"))
         .where("finding IS NOT NULL")
         .select("sector", "huc12", "year", "month", "finding", *parts)
@@ -147,6 +153,25 @@ def compare_with_published(readings: DataFrame, matrix_lines: DataFrame) -> Data
     )
 
 
+def measure_revisions(readings: DataFrame) -> DataFrame:
+    """Per dataset and year, the national volume by each month's first reading and by its current one."""
+    reading = F.struct("received_at", "reading_id", "rate_mgd")
+    versions = {"first": F.min(reading), "current": F.max(reading)}
+    return (
+        usable_readings(readings)
+        .groupBy(*SERIES, "year", "month")
+        .agg(*(version.alias(name) for name, version in versions.items()))
+        .withColumn("days", days_in_month())
+        .groupBy("dataset", "year")
+        .agg(
+            F.expr("count(*) AS watershed_months"),
+            F.expr("count_if(first.reading_id <> current.reading_id) AS revised_months"),
+            F.expr("count_if(first.rate_mgd IS NOT NULL AND current.rate_mgd IS NULL) AS withdrawn_months"),
+            *(total(F.expr(f"{name}.rate_mgd * days")).alias(f"{name}_mgal") for name in versions),
+        )
+    )
+
+
 def no_data_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, for every measure and year, how much the masking of no-data codes removes."""
     return profile_no_data(TableFolder(spark, data_dir))
@@ -170,3 +195,8 @@ def source_total_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame
 def provisional_vs_published(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the provisional monthly rates with the published matrices, cell by cell."""
     return compare_with_published(*load_tables(spark, data_dir, "huc_monthly", "matrix_lines"))
+
+
+def revision_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far revisions have moved each year's total since its months were first delivered."""
+    return measure_revisions(load_table(spark, data_dir, "huc_monthly"))

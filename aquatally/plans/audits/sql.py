@@ -2,14 +2,17 @@
 
 from aquatally.plans.sql import (
     COUNTY_PIECES,
+    DAYS,
     MATRICES,
     ORIGINAL_WITHDRAWAL,
+    PLANT_SUMS,
     READINGS,
     STATE_PIECES,
     VOLUME_CODE,
     finite,
     masked,
     padded,
+    rounded,
 )
 
 CROSSWALK_FRACTION_AUDIT = f"""
@@ -196,3 +199,40 @@ SELECT dataset, year, count(final - rate) AS in_both, count(*) FILTER (rate IS N
        avg(final) FILTER (rate IS NOT NULL) AS published_mgd,
        avg(rate) FILTER (final IS NOT NULL) AS provisional_mgd, avg(abs(final - rate)) AS mean_abs_gap_mgd
 FROM published FULL JOIN rates USING (dataset, huc12, year, month) GROUP BY dataset, year"""
+
+REVISION_IMPACT = f"""
+WITH {READINGS},
+versions AS (
+    SELECT dataset, year, {DAYS} AS days, count(DISTINCT reading_id) > 1 AS revised,
+           first({masked("rate_mgd")} ORDER BY received_at, reading_id) AS first_rate,
+           last({masked("rate_mgd")} ORDER BY received_at, reading_id) AS current_rate
+    FROM used GROUP BY dataset, huc12, year, month)
+SELECT dataset, year, count(*) AS watershed_months, count(*) FILTER (revised) AS revised_months,
+       count(*) FILTER (first_rate IS NOT NULL AND current_rate IS NULL) AS withdrawn_months,
+       coalesce(sum(first_rate * days), 0) AS first_mgal, coalesce(sum(current_rate * days), 0) AS current_mgal
+FROM versions GROUP BY dataset, year"""
+
+MATRIX_REPEATED_WATERSHEDS = f"""
+WITH {MATRICES}
+SELECT dataset, huc12, year, count(DISTINCT file_name) AS files, sum({rounded("mgal / covered_days")}) AS reported_mgd,
+       reported_mgd * (files - 1) / files AS excess_mgd
+FROM column_years GROUP BY dataset, huc12, year HAVING files > 1"""
+
+IRRIGATION_COUNTY_CONFLICTS = f"""
+SELECT id AS county_geoid, county_name, count(*) AS pieces, name AS layer_name,
+       if(name IS NULL, 'unknown_id', if(county_name IS NULL, 'missing_name', 'other_name')) AS finding
+FROM (SELECT {padded("county_geoid", 5)} AS id, county_name FROM huc_county) LEFT JOIN counties ON id = county_geoid
+WHERE id IS NOT NULL AND (county_name = name) IS NOT TRUE GROUP BY id, county_name, name"""
+
+THERMOELECTRIC_RECONCILIATION = f"""
+WITH {MATRICES}, {STATE_PIECES},
+by_plant AS (
+    SELECT stusps, year, unnest(['cu', 'wd']) AS use, unnest([cu_mgd, wd_mgd]) AS plant_mgd
+    FROM (SELECT state AS stusps, year, {PLANT_SUMS} FROM plant_annual
+          WHERE state IS NOT NULL AND year BETWEEN 2008 AND 2020 GROUP BY state, year)),
+by_watershed AS (
+    SELECT stusps, year, dataset[4:5] AS use, sum({rounded("mgal / covered_days")} * fraction) AS watershed_mgd
+    FROM column_years JOIN state_pieces USING (huc12)
+    WHERE regexp_full_match(dataset, 'te_(cu|wd)_(gw|sw)') AND year >= 2008 GROUP BY ALL)
+SELECT *, plant_mgd / nullif(watershed_mgd, 0) AS ratio
+FROM by_plant FULL JOIN by_watershed USING (stusps, year, use)"""

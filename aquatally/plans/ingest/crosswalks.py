@@ -5,7 +5,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.execution import run_together
 from aquatally.functions.numbers import or_zero
 from aquatally.operators.apportion import unpivot_weights
 from aquatally.operators.columns import geometry_as_hex, rename_checked
@@ -13,8 +12,8 @@ from aquatally.operators.reshape import stack
 from aquatally.plans.crosswalks import COUNTY_IN_STATE, WATERSHED_IN_COUNTY, irrigation_weights, supply_weights
 from aquatally.plans.reports.rules import Rules
 from aquatally.plans.reports.supply import area_withdrawals
-from aquatally.sinks.files import store_table, write_table
-from aquatally.sources.layers import LayerScan, inspect_layers, scan_layers
+from aquatally.sinks.files import store_table, store_with_quarantine
+from aquatally.sources.layers import inspect_layers, scan_layers
 from aquatally.sources.tables import load_table, load_tables
 from aquatally.storage import new_folder
 
@@ -53,14 +52,13 @@ def replace_service_areas(wsa_county: DataFrame, redrawn: DataFrame) -> DataFram
 
 def compare_crosswalks(wsa_annual: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Each county-year's corrected withdrawal under two crosswalks; null under one that gives it nothing."""
-    weights = stack(
-        supply_weights(crosswalk).withColumnRenamed("weight", name) for name, crosswalk in {"old": old, "new": new}.items()
-    )
+    crosswalks = {"old": old, "new": new}
+    weights = stack(supply_weights(pieces).withColumnRenamed("weight", name) for name, pieces in crosswalks.items())
     return (
         area_withdrawals(wsa_annual, Rules.CORRECTED)
         .join(weights, "wsa_agidf")
         .groupBy(*COUNTY_IN_STATE, "year")
-        .agg(*(F.sum(or_zero("wd_mgd") * F.col(name)).alias(f"{name}_mgd") for name in ("old", "new")))
+        .agg(*(F.sum(or_zero("wd_mgd") * F.col(name)).alias(f"{name}_mgd") for name in crosswalks))
     )
 
 
@@ -68,22 +66,14 @@ def _under(source_files: DataFrame, prefix: str) -> DataFrame:
     return source_files.where(F.col("file_path").startswith(prefix))
 
 
-def _store_and_quarantine(frame: DataFrame, scan: LayerScan, output_dir: str, name: str) -> DataFrame:
-    writes = [
-        partial(store_table, frame, f"{output_dir}/{name}"),
-        partial(write_table, scan.rejected, f"{output_dir}/quarantine/{name}"),
-    ]
-    stored, _ = run_together(frame.sparkSession, writes)
-    return stored
-
-
 def scan_boundary_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load all shapefile layers into one table of attributes and geometry, and list the skipped ones."""
+    output_dir = output_dir or new_folder(spark, "layers")
     scan = scan_layers(_under(load_table(spark, data_dir, "source_files"), LAYER_FOLDER))
     fields = STATE_FIELDS | SERVICE_AREA_FIELDS
     features = scan.features(fields).select("layer", "record_no", *fields, "geometry", "crs")
-    features = rename_checked(features, {"name": "county"})
-    return geometry_as_hex(_store_and_quarantine(features, scan, output_dir or new_folder(spark, "layers"), "features"))
+    store = partial(store_table, rename_checked(features, {"name": "county"}), f"{output_dir}/features")
+    return geometry_as_hex(store_with_quarantine(store, scan.rejected, f"{output_dir}/quarantine/features"))
 
 
 def layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,14 +83,17 @@ def layer_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crosswalk_replacement_impact(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the county crosswalk with redrawn service areas, and show how county withdrawals change."""
+    output_dir = output_dir or new_folder(spark, "crosswalks")
     source_files, wsa_county, wsa_annual = load_tables(spark, data_dir, "source_files", "wsa_county", "wsa_annual")
     scan = scan_layers(_under(source_files, SERVICE_AREA_LAYERS), list(SERVICE_AREA_FIELDS))
     replaced = replace_service_areas(wsa_county, scan.attributes(SERVICE_AREA_FIELDS))
-    stored = _store_and_quarantine(replaced, scan, output_dir or new_folder(spark, "crosswalks"), "redrawn_wsa_county")
+    store = partial(store_table, replaced, f"{output_dir}/redrawn_wsa_county")
+    stored = store_with_quarantine(store, scan.rejected, f"{output_dir}/quarantine/redrawn_wsa_county")
     return compare_crosswalks(wsa_annual, wsa_county, stored)
 
 
 def unpivot_crosswalk_years(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the irrigation crosswalk as a long table with one weight per watershed, county and year."""
-    weights = unpivot_weights(irrigation_weights(load_table(spark, data_dir, "huc_county")), WATERSHED_IN_COUNTY)
-    return store_table(weights, f"{output_dir or new_folder(spark, 'crosswalks')}/irrigation_weights")
+    output_dir = output_dir or new_folder(spark, "crosswalks")
+    weights = irrigation_weights(load_table(spark, data_dir, "huc_county"))
+    return store_table(unpivot_weights(weights, WATERSHED_IN_COUNTY), f"{output_dir}/irrigation_weights")

@@ -5,12 +5,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.execution import run_together
 from aquatally.functions.periods import month_index
 from aquatally.operators.reshape import stack
 from aquatally.operators.screening import first_failure
-from aquatally.plans.readings import monthly_rates
-from aquatally.sinks.files import store_by_dataset, write_table
+from aquatally.plans.readings import watershed_volumes
+from aquatally.sinks.files import store_by_dataset, store_with_quarantine
 from aquatally.sinks.matrices import write_matrices
 from aquatally.sources.files import read_lines
 from aquatally.sources.matrices import BAD_PERIOD, FILE, PERIOD_COLUMNS, RAGGED_LINE, MatrixScan, scan_matrices
@@ -48,7 +47,7 @@ def validate_matrices(scan: MatrixScan) -> DataFrame:
 
 def export_matrices(readings: DataFrame, path: str, region_digits: int = REGION_DIGITS) -> None:
     """Write the monthly rates as one matrix per dataset and region; more digits give narrower files."""
-    rates = monthly_rates(readings).withColumn("region", F.substring("huc12", 1, region_digits))
+    rates = watershed_volumes(readings).withColumn("region", F.substring("huc12", 1, region_digits))
     write_matrices(rates, EXPORT_FILE, path)
 
 
@@ -60,11 +59,9 @@ def summarize_export(spark: SparkSession, path: str) -> DataFrame:
     return (
         read_lines(spark, path, EXPORT_FILE)
         .where("line_no > 1")
-        .withColumn("parts", F.split("line", ",", 3))
-        .selectExpr(
-            *EXPORT_FILE, "int(parts[0]) AS year", "int(parts[1]) AS month", "int(line_no) AS line_no", "parts[2] AS rates"
-        )
-        .selectExpr("*", "posexplode(split(rates, ',')) AS (offset, cell)")
+        .selectExpr(*EXPORT_FILE, "int(line_no) AS line_no", "split(line, ',', 3) AS parts")
+        .selectExpr("*", "int(parts[0]) AS year", "int(parts[1]) AS month")
+        .selectExpr("*", "posexplode(split(parts[2], ',')) AS (offset, cell)")
         .withColumn("mgd", F.expr("double(nullif(cell, ''))"))
         .groupBy(*EXPORT_FILE, "year", "month", "line_no")
         .agg(
@@ -80,12 +77,8 @@ def scan_wide_csv(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Load all matrices into one typed long table, and quarantine the skipped files and lines."""
     output_dir = output_dir or new_folder(spark, "matrices")
     scan = scan_matrices(load_table(spark, data_dir, "matrix_lines"))
-    writes = [
-        partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells"),
-        partial(write_table, scan.rejected, f"{output_dir}/quarantine/matrix_lines"),
-    ]
-    cells, _ = run_together(spark, writes)
-    return cells
+    store = partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells")
+    return store_with_quarantine(store, scan.rejected, f"{output_dir}/quarantine/matrix_lines")
 
 
 def matrix_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from aquatally.operators.columns import conform
 from aquatally.operators.reshape import stack
 from aquatally.operators.screening import Screen
 from aquatally.plans.reports.thermoelectric import mask_plant_measures
-from aquatally.sinks.files import store_table, write_table
+from aquatally.sinks.files import store_table, store_with_quarantine, write_table
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.records import RecordScan, scan_records
 from aquatally.sources.tables import SCHEMAS, load_table, load_tables
@@ -84,9 +84,5 @@ def plant_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | N
 
 def _store_deliveries(source_files: DataFrame, output_dir: str) -> DataFrame:
     scan = scan_deliveries(source_files)
-    writes = [
-        partial(store_table, scan.records, f"{output_dir}/plant_deliveries"),
-        partial(write_table, scan.rejected, f"{output_dir}/quarantine/plant_lines"),
-    ]
-    records, _ = run_together(source_files.sparkSession, writes)
-    return records
+    store = partial(store_table, scan.records, f"{output_dir}/plant_deliveries")
+    return store_with_quarantine(store, scan.rejected, f"{output_dir}/quarantine/plant_lines")

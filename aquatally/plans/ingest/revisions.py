@@ -1,8 +1,9 @@
 """Keeping stored tables current as late and revised monthly readings arrive."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquatally.execution import distinct_values, fetch_small
@@ -10,7 +11,7 @@ from aquatally.functions.aggregates import latest
 from aquatally.functions.periods import CALENDAR_YEARS, utc_date
 from aquatally.operators.apportion import apportion
 from aquatally.plans.crosswalks import state_weights
-from aquatally.plans.readings import SERIES, published_annual_rates, screen_readings, usable_readings
+from aquatally.plans.readings import SERIES, rounded_annual_rates, screen_readings, usable_readings
 from aquatally.sinks.files import write_table
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.tables import load_table, load_tables
@@ -48,6 +49,18 @@ def merge_readings(table: VersionedTable, batch: DataFrame) -> list[int]:
     return table.merge(usable_readings(batch, CALENDAR_YEARS), latest_readings)
 
 
+def _receipt_batches(readings: DataFrame, first_year: int) -> Iterator[DataFrame]:
+    """All readings received before a year, and then those of each year, by filters that reach the scan."""
+
+    def before(year: int) -> Column:
+        return F.expr(f"received_at < make_timestamp({year}, 1, 1, 0, 0, 0, 'UTC')")
+
+    yield readings.where(before(first_year))
+    receipts = readings.where(~before(first_year)).select(F.year(utc_date("received_at")).alias("year"))
+    for year in distinct_values(receipts, "year"):
+        yield readings.where(~before(year) & before(year + 1))
+
+
 def state_report_table(spark: SparkSession, path: str) -> VersionedTable:
     """The provisional state report in long form."""
     return VersionedTable(spark, path, "dataset string, stusps string, year int, mgd double")
@@ -68,7 +81,7 @@ def refresh_state_report(
     is_touched = F.lit(False)
     for dataset, years in touched.items():
         is_touched |= (F.col("dataset") == dataset) & F.expr(f"year IN ({', '.join(map(str, years))})")
-    annual = published_annual_rates(readings.where(is_touched)).where("months > 0")
+    annual = rounded_annual_rates(readings.where(is_touched)).where("months > 0")
     keys = ["dataset", "stusps", "year"]
     report.upsert(apportion(annual.join(state_weights(huc_state), "huc12"), keys, "mgd"), keys)
 
@@ -81,9 +94,8 @@ def monthly_rates_upsert(
     readings = load_table(spark, data_dir, "huc_monthly")
     table = current_rates_table(spark, f"{output_dir}/current_rates")
     write_table(screen_readings(readings, CALENDAR_YEARS).rejected, f"{output_dir}/quarantine/readings")
-    batched = readings.withColumn("batch", F.greatest(F.year(utc_date("received_at")), F.lit(first_yearly_batch - 1)))
-    for batch in distinct_values(batched, "batch"):
-        merge_readings(table, batched.where(F.col("batch") == batch))
+    for batch in _receipt_batches(readings, first_yearly_batch):
+        merge_readings(table, batch)
     return table.read()
 
 

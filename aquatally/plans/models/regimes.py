@@ -87,8 +87,10 @@ def _starting_centres(points: np.ndarray, weights: np.ndarray, clusters: int) ->
 
 
 def _nearest(centres: np.ndarray) -> Column:
-    distances = F.transform(_as_column(centres), lambda centre, index: F.struct(_squared_distance(centre), index.alias("index")))
-    return F.array_min(distances)["index"]
+    def ranked(centre: Column, index: Column) -> Column:
+        return F.struct(_squared_distance(centre), index.alias("index"))
+
+    return F.array_min(F.transform(_as_column(centres), ranked))["index"]
 
 
 def _squared_distance(centre: Column) -> Column:
@@ -102,4 +104,5 @@ def _as_column(centres: np.ndarray) -> Column:
 
 def seasonal_profile_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group watersheds into four irrigation regimes by the shape of their year."""
-    return cluster_profiles(of_datasets(load_table(spark, data_dir, "huc_monthly"), IRRIGATION_WITHDRAWAL)).drop("dataset")
+    readings = of_datasets(load_table(spark, data_dir, "huc_monthly"), IRRIGATION_WITHDRAWAL)
+    return cluster_profiles(readings).drop("dataset")

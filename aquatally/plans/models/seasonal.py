@@ -9,7 +9,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquatally.functions.periods import MONTHS, REPORT_YEARS, month_index
-from aquatally.plans.readings import IRRIGATION_WITHDRAWAL, SERIES, of_datasets, usable_readings, watershed_volumes
+from aquatally.operators.annualize import month_set
+from aquatally.operators.reshape import means_by
+from aquatally.plans.readings import (
+    IRRIGATION_WITHDRAWAL,
+    SERIES,
+    of_datasets,
+    usable_readings,
+    watershed_volumes,
+)
 from aquatally.sources.tables import load_table
 
 # A rate counts as at most this multiple, and at least this fraction, of its calendar month's median.
@@ -22,65 +30,60 @@ FORECAST_YEAR = REPORT_YEARS[-1]
 MIN_MONTHS_FOR_FORECAST = 24
 
 
-def estimate_rates(months: DataFrame, known: str, level_decay: float = LEVEL_DECAY) -> DataFrame:
+def estimate_rates(months: DataFrame, known: str) -> DataFrame:
     """Add ``estimate_mgd`` and ``known_months`` to rows of (dataset, huc12, year, month).
 
     Only the column ``known`` is learnt from; it is null in the rows to estimate. A calendar month that a
     series has never had is interpolated between its neighbours. Estimates are never negative.
     """
-    series = Window.partitionBy(*SERIES)
-    same_month = Window.partitionBy(*SERIES, "month")
-    up_to_year = series.orderBy("year")
-    forwards = series.orderBy("year", "month")
-    backwards = series.orderBy(F.desc("year"), F.desc("month"))
-    rate, median, held, level = (F.col(name) for name in ("_rate", "_median", "_held", "_level"))
-    weight = F.when(rate.isNotNull(), F.pow(F.lit(level_decay), REPORT_YEARS[-1] - F.col("year")))
-
-    index = month_index(F.col("year"), F.col("month"))
-    point = F.when(rate.isNotNull(), F.struct(index.alias("index"), held.alias("rate")))
-    before, after = F.col("_before"), F.col("_after")
-    progress = F.try_divide(index - before["index"], after["index"] - before["index"])
-    between = F.coalesce(before["rate"] + (after["rate"] - before["rate"]) * progress, before["rate"], after["rate"])
-
-    normal = F.try_divide(F.sum(held).over(same_month), F.sum(F.when(rate.isNotNull(), level)).over(same_month))
+    series, same_month = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "month")
+    rate, median, held, level = F.abs(known), F.col("median"), F.col("held"), F.col("level")
+    low, high = median / SPIKE_FACTOR, median * SPIKE_FACTOR
+    known_level = F.when(held.isNotNull(), level)
+    normal = F.try_divide(F.sum(held).over(same_month), F.sum(known_level).over(same_month))
     return (
-        months.repartition(*SERIES)
-        .withColumn("_rate", F.abs(known))
-        .withColumn("_median", F.median(rate).over(same_month))
-        .withColumn("_held", _clip(rate, median / SPIKE_FACTOR, median * SPIKE_FACTOR))
-        .withColumns(
-            {
-                "known_months": F.count(rate).over(series),
-                "_level": F.coalesce(
-                    F.try_divide(F.sum(weight * held).over(up_to_year), F.sum(weight * median).over(up_to_year)),
-                    F.lit(1.0),
-                ),
-                "_before": F.last(point, ignorenulls=True).over(forwards),
-                "_after": F.last(point, ignorenulls=True).over(backwards),
-            }
-        )
-        .select(*months.columns, "known_months", F.coalesce(level * normal, between).alias("estimate_mgd"))
+        months.withColumn("median", F.median(rate).over(same_month))
+        .withColumn("held", F.when(rate < low, low).when(rate > high, high).otherwise(rate))
+        .withColumn("index", month_index(F.col("year"), F.col("month")))
+        .withColumns({"level": _level(), "between": _between(), "known_months": F.count(held).over(series)})
+        .select(*months.columns, "known_months", F.coalesce(level * normal, "between").alias("estimate_mgd"))
     )
 
 
-def _clip(value: Column, low: Column, high: Column) -> Column:
-    return F.when(value < low, low).when(value > high, high).otherwise(value)
+def _level() -> Column:
+    """How the held rates of this year and, less and less, of earlier years compare with their medians."""
+    up_to_year = Window.partitionBy(*SERIES).orderBy("year")
+    weight = F.when(F.isnotnull("held"), F.pow(F.lit(LEVEL_DECAY), REPORT_YEARS[-1] - F.col("year")))
+    held, usual = (F.sum(weight * F.col(name)).over(up_to_year) for name in ("held", "median"))
+    return F.coalesce(F.try_divide(held, usual), F.lit(1.0))
+
+
+def _between() -> Column:
+    """The straight line between the nearest held rates before and after, or the only one of the two."""
+    in_time = Window.partitionBy(*SERIES).orderBy("year", "month")
+    before, after = (
+        F.expr(f"{nearest}(if(held IS NULL, NULL, struct(index, held))) IGNORE NULLS").over(in_time)
+        for nearest in ("lag", "lead")
+    )
+    progress = (F.col("index") - before["index"]) / (after["index"] - before["index"])
+    line = before["held"] + (after["held"] - before["held"]) * progress
+    return F.coalesce(line, before["held"], after["held"])
 
 
 def impute_months(readings: DataFrame, hold_out_every: int = HOLD_OUT_EVERY) -> DataFrame:
-    """Estimate the months that were delivered without data, and some held-out ones to judge the model by.
+    """Estimate the months that were delivered without data, and some held-out ones to test the model on.
 
     ``actual_mgd`` is a held-out month's rate, which no estimate depends on.
     """
-    held_out = (12 * F.col("year") + F.col("month")) % hold_out_every == 0
-    months = (
+    years = (
         usable_readings(readings)
-        .groupBy(*SERIES, "year", "month")
-        .agg(F.avg("rate_mgd").alias("actual_mgd"))
-        .withColumn("training_mgd", F.when(~held_out, F.col("actual_mgd")))
+        .groupBy(*SERIES, "year")
+        .agg(means_by("month", MONTHS, "rate_mgd").alias("monthly"), month_set().alias("delivered"))
+        .repartition(*SERIES)
     )
+    months = _month_rows(years, trains=f"(12 * year + month) % {hold_out_every} <> 0")
     return (
-        estimate_rates(months, "training_mgd")
+        estimate_rates(months.where("bit_get(delivered, month - 1) = 1"), "training_mgd")
         .where("training_mgd IS NULL AND known_months > 0")
         .select(*SERIES, "year", "month", "actual_mgd", "estimate_mgd")
     )
@@ -88,24 +91,27 @@ def impute_months(readings: DataFrame, hold_out_every: int = HOLD_OUT_EVERY) ->
 
 def forecast_months(readings: DataFrame, year: int = FORECAST_YEAR) -> DataFrame:
     """Forecast the twelve months of ``year`` from earlier years only, beside the actual rates if known."""
-    history = watershed_volumes(readings, range(REPORT_YEARS.start, year + 1)).select(*SERIES, "year", "monthly")
-    # A series that stops early has no row for the year, so its last row brings an empty one along.
-    last_year = F.max("year").over(Window.partitionBy(*SERIES))
-    months = (
-        history.withColumn("is_last", F.col("year") == last_year)
-        .selectExpr(
-            *SERIES,
-            f"""inline(if(is_last AND year < {year},
-                          array((year, monthly), ({year} AS year, array_repeat(double(NULL), {len(MONTHS)}) AS monthly)),
-                          array((year, monthly))))""",
-        )
-        .selectExpr(*SERIES, "year", "posexplode(monthly) AS (offset, actual_mgd)")
-        .selectExpr("*", "offset + 1 AS month", f"if(year < {year}, actual_mgd, NULL) AS training_mgd")
+    years = (
+        watershed_volumes(readings, range(REPORT_YEARS.start, year + 1))
+        .groupBy(*SERIES)
+        .agg(F.expr("map_from_entries(collect_list(struct(year, monthly))) AS by_year"))
+        # A series that stopped early gets a row for the forecast year too.
+        .withColumn("year", F.explode(F.expr(f"array_union(map_keys(by_year), array({year}))")))
+        .selectExpr(*SERIES, "year", f"coalesce(by_year[year], array_repeat(NULL, {len(MONTHS)})) AS monthly")
     )
     return (
-        estimate_rates(months, "training_mgd")
-        .where((F.col("year") == year) & (F.col("known_months") >= MIN_MONTHS_FOR_FORECAST))
-        .select(*SERIES, "month", "actual_mgd", F.col("estimate_mgd").alias("forecast_mgd"))
+        estimate_rates(_month_rows(years, trains=f"year < {year}"), "training_mgd")
+        .where(f"year = {year} AND known_months >= {MIN_MONTHS_FOR_FORECAST}")
+        .selectExpr(*SERIES, "month", "actual_mgd", "estimate_mgd AS forecast_mgd")
+    )
+
+
+def _month_rows(years: DataFrame, trains: str) -> DataFrame:
+    """Twelve rows per year with ``actual_mgd``, which is also ``training_mgd`` where ``trains`` holds."""
+    return (
+        years.selectExpr("*", "posexplode_outer(monthly) AS (month, actual_mgd)")
+        .withColumn("month", F.col("month") + 1)
+        .withColumn("training_mgd", F.when(F.expr(trains), F.col("actual_mgd")))
     )
 
 
@@ -116,4 +122,5 @@ def impute_masked_months(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_irrigation_withdrawal(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each watershed's monthly irrigation withdrawal for the last report year, as a test."""
-    return forecast_months(of_datasets(load_table(spark, data_dir, "huc_monthly"), IRRIGATION_WITHDRAWAL)).drop("dataset")
+    readings = of_datasets(load_table(spark, data_dir, "huc_monthly"), IRRIGATION_WITHDRAWAL)
+    return forecast_months(readings).drop("dataset")

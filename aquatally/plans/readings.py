@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from aquatally.functions.numbers import mask_no_data, round_half_even
 from aquatally.functions.periods import REPORT_YEARS
-from aquatally.operators.annualize import annual_volumes, covered_calendar, day_weighted_rate, explode_months
+from aquatally.operators.annualize import annual_volumes, day_weighted_rate, explode_months, join_calendar
 from aquatally.operators.screening import Screen, screen_monthly
 
 SERIES = ("dataset", "huc12")
@@ -53,10 +53,10 @@ def with_calendar(annual: DataFrame, readings: DataFrame, years: range = REPORT_
 
     A month is covered if the dataset has a usable reading for it, even one without data.
     """
-    return annual.join(covered_calendar(screen_readings(readings, years).kept, ["dataset"]), ["dataset", "year"])
+    return join_calendar(annual, screen_readings(readings, years).kept, ["dataset"])
 
 
-def published_annual_rates(readings: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
+def rounded_annual_rates(readings: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
     """(dataset, huc12, year, months, mgd) for each watershed-year with a usable reading.
 
     The rate is day-weighted and rounded as for publication; it is 0 where ``months`` is 0.

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquatally.execution import materialize
 from aquatally.functions.numbers import or_zero
 from aquatally.operators.reshape import stack
-from aquatally.plans.crosswalks import COUNTY_IN_STATE
+from aquatally.plans.crosswalks import COUNTY_IN_STATE, counties_by_state_code, counties_by_state_name
 from aquatally.plans.readings import IRRIGATION_CONSUMPTION, IRRIGATION_WITHDRAWAL
 from aquatally.plans.reports import irrigation, supply, thermoelectric
+from aquatally.plans.reports.state import matrix_volumes
 from aquatally.sources.tables import TableFolder, Tables
 
 SECTORS = ("te", "ps", "ir")
@@ -30,10 +32,11 @@ def build_county_budget(tables: Tables) -> DataFrame:
     plants = thermoelectric.plant_totals(tables["plant_annual"], counties)
     withdrawn = supply.withdrawal_totals(tables["wsa_annual"], wsa_county)
     consumed = supply.consumption_totals(tables["wsa_monthly"], wsa_county)
-    irrigated = irrigation.irrigation_totals(irrigation.scan_irrigation(tables["matrix_lines"]), tables["huc_county"])
+    volumes = matrix_volumes(irrigation.scan_irrigation(tables["matrix_lines"]))
+    irrigated = irrigation.irrigation_totals(volumes, tables["huc_county"])
     sectors = [
-        located(plants, thermoelectric.counties_by_state_code(counties), "te"),
-        located(stack([withdrawn, consumed]), supply.counties_by_state_name(counties), "ps"),
+        located(plants, counties_by_state_code(counties), "te"),
+        located(stack([withdrawn, consumed]), counties_by_state_name(counties), "ps"),
         irrigated.join(counties, "county_geoid", "left_semi").selectExpr(
             "county_geoid",
             "year",
@@ -55,19 +58,20 @@ def compare_rules(tables: Tables) -> DataFrame:
     plants, counties, huc_county = tables["plant_annual"], tables["counties"], tables["huc_county"]
     annual, monthly, wsa_county = tables["wsa_annual"], tables["wsa_monthly"], tables["wsa_county"]
     scan = irrigation.scan_irrigation(tables["matrix_lines"])
+    volumes = materialize(matrix_volumes(scan))
     original = _as_measures(
         "original_mgd",
         plants=thermoelectric.plant_totals_by_name(plants, counties),
         withdrawn=supply.withdrawal_by_name(annual, wsa_county),
         consumed=supply.consumption_by_name(monthly, wsa_county),
-        irrigated=irrigation.fill_county_years(irrigation.first_month_sums(scan, huc_county)),
+        irrigated=irrigation.fill_county_years(irrigation.first_month_sums(scan, volumes, huc_county)),
     )
     corrected = _as_measures(
         "corrected_mgd",
         plants=thermoelectric.plant_totals(plants, counties),
         withdrawn=supply.withdrawal_totals(annual, wsa_county),
         consumed=supply.consumption_totals(monthly, wsa_county),
-        irrigated=irrigation.irrigation_totals(scan, huc_county),
+        irrigated=irrigation.irrigation_totals(volumes, huc_county),
     )
     return (
         stack([original, corrected])

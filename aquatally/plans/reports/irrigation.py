@@ -16,16 +16,13 @@ from aquatally.plans.crosswalks import WATERSHED_IN_COUNTY, county_layer, irriga
 from aquatally.plans.readings import IRRIGATION_DATASETS, of_datasets
 from aquatally.plans.reports.rules import Rules
 from aquatally.plans.reports.state import matrix_volumes
-from aquatally.sinks.reports import Report, publish
+from aquatally.sinks.reports import Layout, Report, publish
 from aquatally.sources.matrices import MatrixScan, scan_matrices
 from aquatally.sources.tables import TableFolder, Tables
-from aquatally.storage import new_folder
 
 logger = logging.getLogger(__name__)
 
 NAMED_COUNTY = ("county_geoid", "county")
-# The published label says withdrawal in the consumption report too.
-IRRIGATION_LABELS = {Rules.ORIGINAL: {"mgd": "wdmgd{}"}, Rules.CORRECTED: {"mgd": "mgd{}"}}
 
 
 def scan_irrigation(
@@ -35,23 +32,23 @@ def scan_irrigation(
     return scan_matrices(of_datasets(lines, *datasets), years)
 
 
-def irrigation_totals(scan: MatrixScan, huc_county: DataFrame) -> DataFrame:
-    """(dataset, county_geoid, year, mgd), each column divided by the days that its file covers."""
-    annual = matrix_volumes(scan).withColumn("mgd", day_weighted_rate())
-    pairs = join_by_year(annual, irrigation_weights(huc_county, years=scan.years), "huc12")
+def irrigation_totals(volumes: DataFrame, huc_county: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
+    """(dataset, county_geoid, year, mgd) from ``matrix_volumes``, over the days that each file covers."""
+    annual = volumes.withColumn("mgd", day_weighted_rate())
+    pairs = join_by_year(annual, irrigation_weights(huc_county, years=years), "huc12")
     return apportion(pairs, ["dataset", "county_geoid", "year"], "mgd")
 
 
-def first_month_sums(scan: MatrixScan, huc_county: DataFrame) -> DataFrame:
+def first_month_sums(scan: MatrixScan, volumes: DataFrame, huc_county: DataFrame) -> DataFrame:
     """(dataset, county_geoid, county, year, mgd) by the original formula, before gaps are filled.
 
     Nothing is dropped yet, so that one pass also tells which years and counties a dataset has: rates that
     no county takes are under a null county, and every matched county has a row with a null year.
     """
-    annual = matrix_volumes(scan).withColumn("mgd", first_month_rate())
+    annual = volumes.withColumn("mgd", first_month_rate())
     named = huc_county.withColumn("county", strip_quotes_and_commas(F.col("county_name")))
     weights = irrigation_weights(named, [*WATERSHED_IN_COUNTY, "county"], scan.years)
-    pairs = join_by_year(stack([annual, scan.columns]), weights, "huc12", "left")
+    pairs = join_by_year(stack([annual, scan.columns, scan.years_without_cells]), weights, "huc12", "left")
     return apportion(pairs, ["dataset", *NAMED_COUNTY, "year"], "mgd")
 
 
@@ -63,27 +60,26 @@ def fill_county_years(sums: DataFrame, years: range = REPORT_YEARS) -> DataFrame
 def irrigation_report(
     tables: Tables, rules: Rules, datasets: Sequence[str] = IRRIGATION_DATASETS, years: range = REPORT_YEARS
 ) -> Report:
-    """The county report of the irrigation datasets.
-
-    The original layout shows an absent year as 0, so a dataset that lacks a whole year is withheld under
-    those rules, and listed among the rejected input.
-    """
+    """The county report of the irrigation datasets."""
     counties, huc_county = county_layer(tables["counties"]), tables["huc_county"]
     scan = scan_irrigation(tables["matrix_lines"], datasets, years)
-    layout = {"labels": IRRIGATION_LABELS[rules], "years": years, "boundaries": counties, "datasets": datasets}
-    if rules == Rules.CORRECTED:
-        totals, regions = irrigation_totals(scan, huc_county), ["county_geoid"]
-        return Report(totals, regions, match_on=regions, rejected=scan.rejected, **layout)
+    if rules == Rules.ORIGINAL:
+        return _original_report(scan, huc_county, counties, datasets)
+    layout = Layout(["county_geoid"], {"mgd": "mgd{}"}, years, counties, match_on=["county_geoid"])
+    return Report(irrigation_totals(matrix_volumes(scan), huc_county, years), layout, datasets, rejected=scan.rejected)
+
 
-    sums = materialize(first_month_sums(scan, huc_county))
-    gaps = _absent_years(sums, datasets, years)
+def _original_report(scan: MatrixScan, huc_county: DataFrame, counties: DataFrame, datasets: Sequence[str]) -> Report:
+    """This layout shows an absent year as 0, so a dataset that lacks one is withheld and listed as rejected."""
+    # The published label says withdrawal in the consumption report too.
+    layout = Layout(NAMED_COUNTY, {"mgd": "wdmgd{}"}, scan.years, counties, match_on=["county"])
+    sums = materialize(first_month_sums(scan, matrix_volumes(scan), huc_county))
     rejected = scan.rejected
-    if gaps:
+    if gaps := _absent_years(sums, datasets, scan.years):
         logger.warning("Datasets that lack years are not published: %s", gaps)
         findings = [(dataset, f"missing_year_{year}") for dataset, absent in gaps.items() for year in absent]
         rejected = stack([rejected, sums.sparkSession.createDataFrame(findings, "dataset string, reason string")])
-    totals = fill_county_years(sums, years)
-    return Report(totals, NAMED_COUNTY, match_on=["county"], withheld=list(gaps), rejected=rejected, **layout)
+    return Report(fill_county_years(sums, scan.years), layout, datasets, withheld=list(gaps), rejected=rejected)
 
 
 def _absent_years(sums: DataFrame, datasets: Sequence[str], years: range) -> dict[str, list[int]]:
@@ -95,10 +91,10 @@ def _absent_years(sums: DataFrame, datasets: Sequence[str], years: range) -> dic
 def county_irrigation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish irrigation withdrawal and consumption per county and year, by the original rules."""
     report = irrigation_report(TableFolder(spark, data_dir), Rules.ORIGINAL)
-    return publish(report, output_dir or new_folder(spark, "county-reports")).table
+    return publish(report, output_dir).table
 
 
 def county_irrigation_corrected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish irrigation withdrawal and consumption per county id and year, over the days covered."""
     report = irrigation_report(TableFolder(spark, data_dir), Rules.CORRECTED)
-    return publish(report, output_dir or new_folder(spark, "county-reports")).totals
+    return publish(report, output_dir).totals

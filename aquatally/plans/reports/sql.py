@@ -32,7 +32,9 @@ _STATE_YEARS = per_year("max(mgd) FILTER (year = YYYY) AS yearYYYY")
 
 STATE_ANNUAL_FROM_RATES = f"""
 WITH {MATRICES},
-annual AS (SELECT dataset, huc12, year, {rounded("mgal / covered_days")} AS rate FROM column_years),
+annual AS (
+    SELECT dataset, huc12, year, {rounded("mgal / covered_days")} AS rate
+    FROM (SELECT DISTINCT dataset, year FROM kept) LEFT JOIN column_years USING (dataset, year)),
 {_STATE_TOTALS}
 SELECT dataset, stusps, {_STATE_YEARS} FROM totals GROUP BY dataset, stusps"""
 

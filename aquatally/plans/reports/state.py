@@ -14,30 +14,21 @@ from aquatally.functions.numbers import is_finite, mask_no_data, round_half_even
 from aquatally.functions.periods import REPORT_YEARS, days_in_month
 from aquatally.functions.text import watershed_code
 from aquatally.functions.units import volume_to_rate
-from aquatally.operators.annualize import (
-    annual_volumes,
-    column_volumes,
-    covered_calendar,
-    day_weighted_rate,
-    year_volume,
-)
+from aquatally.operators.annualize import annual_volumes, column_volumes, day_weighted_rate, join_calendar, year_volume
 from aquatally.operators.apportion import apportion
 from aquatally.operators.columns import geometry_as_hex
-from aquatally.operators.joins import attach_geometry
-from aquatally.operators.reshape import fill_zeros, pivot_years
+from aquatally.operators.reshape import fill_zeros, stack
 from aquatally.operators.screening import screen_monthly
 from aquatally.plans.crosswalks import state_weights
-from aquatally.plans.readings import of_datasets, published_annual_rates, screen_readings
+from aquatally.plans.readings import of_datasets, rounded_annual_rates, screen_readings
 from aquatally.plans.reports.rules import Rules
 from aquatally.plans.reports.supply import SUPPLY_CONSUMPTION
 from aquatally.sinks.files import store_by_dataset
-from aquatally.sinks.reports import Report, publish
+from aquatally.sinks.reports import Layout, Report, publish
 from aquatally.sources.matrices import FILE, MatrixScan, scan_matrices
 from aquatally.sources.tables import TableFolder, Tables, load_tables
 from aquatally.storage import new_folder
 
-STATE_LABELS = {"mgd": "year{}"}
-
 
 def matrix_volumes(scan: MatrixScan) -> DataFrame:
     """Each matrix column's annual volume, with the calendar of its own file."""
@@ -47,7 +38,8 @@ def matrix_volumes(scan: MatrixScan) -> DataFrame:
 def annual_rates_from_matrices(scan: MatrixScan) -> DataFrame:
     """(dataset, huc12, year, mgd) per matrix column, over the days that its own file covers."""
     rate = round_half_even(day_weighted_rate())
-    return matrix_volumes(scan).select("dataset", "huc12", "year", rate.alias("mgd"))
+    annual = matrix_volumes(scan).select("dataset", "huc12", "year", rate.alias("mgd"))
+    return stack([annual, scan.years_without_cells])
 
 
 def annual_rates_from_volumes(volumes: DataFrame, rules: Rules) -> DataFrame:
@@ -68,9 +60,7 @@ def annual_rates_from_volumes(volumes: DataFrame, rules: Rules) -> DataFrame:
     if rules == Rules.ORIGINAL:
         annual = annual.withColumn("monthly", F.transform("monthly", mask_no_data))
         annual = annual.withColumn("mgal", year_volume("monthly"))
-    return annual.join(covered_calendar(volumes), "year").select(
-        "huc12", "year", round_half_even(day_weighted_rate()).alias("mgd")
-    )
+    return join_calendar(annual, volumes).select("huc12", "year", round_half_even(day_weighted_rate()).alias("mgd"))
 
 
 def state_totals(annual: DataFrame, huc_state: DataFrame, periods: Sequence[str]) -> DataFrame:
@@ -83,60 +73,47 @@ def state_totals(annual: DataFrame, huc_state: DataFrame, periods: Sequence[str]
     return fill_zeros(totals, periods, "stusps", distinct_values(huc_state, "stusps"), "mgd")
 
 
+def state_layout(states: DataFrame, years: range = REPORT_YEARS) -> Layout:
+    """A row per state and a column per year."""
+    return Layout(["stusps"], {"mgd": "year{}"}, years, states, match_on=["stusps"])
+
+
 def rates_report(tables: Tables, datasets: Sequence[str] | None = None, years: range = REPORT_YEARS) -> Report:
     """The state report of some matrix datasets, or of all. Both sets of rules agree on it."""
-    lines = tables["matrix_lines"]
+    layout, huc_state, lines = state_layout(tables["states"], years), tables["huc_state"], tables["matrix_lines"]
     scan = scan_matrices(lines if datasets is None else of_datasets(lines, *datasets), years)
-    return Report(
-        totals=state_totals(annual_rates_from_matrices(scan), tables["huc_state"], ["dataset", "year"]),
-        regions=["stusps"],
-        labels=STATE_LABELS,
-        years=years,
-        boundaries=tables["states"],
-        match_on=["stusps"],
-        rejected=scan.rejected,
-    )
+    totals = state_totals(annual_rates_from_matrices(scan), huc_state, ["dataset", "year"])
+    return Report(totals, layout, rejected=scan.rejected)
 
 
 def volumes_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS) -> Report:
     """The state report of public-supply consumption, as the dataset ps_cu."""
     screen = screen_monthly(tables["huc_volume"], ["huc12"], years)
-    return Report.of_dataset(
-        SUPPLY_CONSUMPTION,
-        totals=state_totals(annual_rates_from_volumes(screen.kept, rules), tables["huc_state"], ["year"]),
-        rejected=screen.rejected,
-        regions=["stusps"],
-        labels=STATE_LABELS,
-        years=years,
-        boundaries=tables["states"],
-        match_on=["stusps"],
-    )
+    totals = state_totals(annual_rates_from_volumes(screen.kept, rules), tables["huc_state"], ["year"])
+    return Report.of_dataset(SUPPLY_CONSUMPTION, totals, state_layout(tables["states"], years), screen.rejected)
 
 
 def state_annual_from_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each state's mean daily water use per year, for every dataset of CSV matrices."""
-    report = rates_report(TableFolder(spark, data_dir))
-    return publish(report, output_dir or new_folder(spark, "state-reports")).table
+    return publish(rates_report(TableFolder(spark, data_dir)), output_dir).table
 
 
 def state_annual_from_volumes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each state's public-supply consumption per year, by the original rules."""
     report = volumes_report(TableFolder(spark, data_dir), Rules.ORIGINAL)
-    return publish(report, output_dir or new_folder(spark, "state-reports")).table.drop("dataset")
+    return publish(report, output_dir).table.drop("dataset")
 
 
-def state_annual_from_volumes_corrected(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
+def state_annual_from_volumes_corrected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish each state's public-supply consumption per year, masking no-data codes before converting."""
     report = volumes_report(TableFolder(spark, data_dir), Rules.CORRECTED)
-    return publish(report, output_dir or new_folder(spark, "state-reports")).totals.select("stusps", "year", "mgd")
+    return publish(report, output_dir).totals.select("stusps", "year", "mgd")
 
 
 def state_map_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a map of every state with its annual rates from the provisional monthly readings."""
+    output_dir = output_dir or new_folder(spark, "maps")
     readings, huc_state, states = load_tables(spark, data_dir, "huc_monthly", "huc_state", "states")
-    totals = state_totals(published_annual_rates(readings), huc_state, ["dataset", "year"])
-    table = pivot_years(totals, ["dataset", "stusps"], STATE_LABELS, REPORT_YEARS)
-    layers = attach_geometry(table, states, ["stusps"], distinct_values(screen_readings(readings).kept, "dataset"))
-    return geometry_as_hex(store_by_dataset(layers, f"{output_dir or new_folder(spark, 'state-map')}/provisional_state_maps"))
+    totals = state_totals(rounded_annual_rates(readings), huc_state, ["dataset", "year"])
+    layers = Report(totals, state_layout(states)).map_of(distinct_values(screen_readings(readings).kept, "dataset"))
+    return geometry_as_hex(store_by_dataset(layers, f"{output_dir}/provisional_state_maps"))

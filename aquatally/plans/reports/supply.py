@@ -7,15 +7,20 @@ from aquatally.functions.aggregates import first_label, total
 from aquatally.functions.numbers import finite, mask_no_data
 from aquatally.functions.periods import REPORT_YEARS, days_in_month
 from aquatally.functions.units import per_capita_withdrawal, to_millions, volume_to_rate
-from aquatally.operators.annualize import covered_calendar
+from aquatally.operators.annualize import join_calendar
 from aquatally.operators.apportion import apportion
-from aquatally.operators.columns import geometry_as_hex, rename_checked
-from aquatally.operators.joins import attach_geometry
+from aquatally.operators.columns import geometry_as_hex
 from aquatally.operators.screening import screen_annual, screen_monthly
-from aquatally.plans.crosswalks import COUNTY_IN_STATE, county_layer, service_area_layer, supply_weights
+from aquatally.plans.crosswalks import (
+    COUNTY_IN_STATE,
+    counties_by_state_name,
+    county_layer,
+    service_area_layer,
+    supply_weights,
+)
 from aquatally.plans.reports.rules import Rules
 from aquatally.sinks.files import store_by_dataset
-from aquatally.sinks.reports import Report, publish
+from aquatally.sinks.reports import Layout, Report, publish
 from aquatally.sources.tables import TableFolder, Tables
 from aquatally.storage import new_folder
 
@@ -70,11 +75,9 @@ def consumption_totals(wsa_monthly: DataFrame, wsa_county: DataFrame, years: ran
     """(state, county, year, cu_mgd): apportioned volumes over the days that the whole table covers."""
     volumes = screen_monthly(wsa_monthly, [], years).kept
     areas = volumes.groupBy("wsa_agidf", "year").agg(F.sum(mask_no_data(F.col("ps_cu_m3_mtot"))).alias("m3"))
-    return (
-        apportion(areas.join(supply_weights(wsa_county), "wsa_agidf"), [*COUNTY_IN_STATE, "year"], "m3")
-        .join(covered_calendar(volumes), "year")
-        .select(*COUNTY_IN_STATE, "year", volume_to_rate(F.col("m3"), F.col("covered_days")).alias("cu_mgd"))
-    )
+    counties = apportion(areas.join(supply_weights(wsa_county), "wsa_agidf"), [*COUNTY_IN_STATE, "year"], "m3")
+    rate = volume_to_rate(F.col("m3"), F.col("covered_days"))
+    return join_calendar(counties, volumes).select(*COUNTY_IN_STATE, "year", rate.alias("cu_mgd"))
 
 
 def _pool_by_name(areas: DataFrame, wsa_county: DataFrame, measure: Column) -> DataFrame:
@@ -93,49 +96,38 @@ def _pool_by_name(areas: DataFrame, wsa_county: DataFrame, measure: Column) -> D
     return areas.join(pieces, "wsa_agidf").groupBy("county", "year").agg(state, measure)
 
 
-def counties_by_state_name(counties: DataFrame) -> DataFrame:
-    """The county layer with the full name, by which service areas name their state, in ``state``."""
-    return rename_checked(county_layer(counties), {"state_name": "state"}, "The county layer")
-
-
 def withdrawal_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS) -> Report:
     """The county report of the dataset ps_wd."""
-    totals = withdrawal_by_name if rules == Rules.ORIGINAL else withdrawal_totals
+    add_up = withdrawal_by_name if rules == Rules.ORIGINAL else withdrawal_totals
     return Report.of_dataset(
         SUPPLY_WITHDRAWAL,
-        totals=totals(tables["wsa_annual"], tables["wsa_county"], years),
+        totals=add_up(tables["wsa_annual"], tables["wsa_county"], years),
+        layout=_layout(tables["counties"], rules, WITHDRAWAL_LABELS[rules], years),
         rejected=screen_annual(tables["wsa_annual"], ["sys_id"], years).rejected,
-        labels=WITHDRAWAL_LABELS[rules],
-        years=years,
-        **_regions(tables["counties"], rules),
     )
 
 
 def consumption_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS) -> Report:
     """The county report of the dataset ps_cu."""
-    totals = consumption_by_name if rules == Rules.ORIGINAL else consumption_totals
+    add_up = consumption_by_name if rules == Rules.ORIGINAL else consumption_totals
     return Report.of_dataset(
         SUPPLY_CONSUMPTION,
-        totals=totals(tables["wsa_monthly"], tables["wsa_county"], years),
+        totals=add_up(tables["wsa_monthly"], tables["wsa_county"], years),
+        layout=_layout(tables["counties"], rules, CONSUMPTION_LABELS, years),
         rejected=screen_monthly(tables["wsa_monthly"], ["wsa_agidf"], years).rejected,
-        labels=CONSUMPTION_LABELS,
-        years=years,
-        **_regions(tables["counties"], rules),
     )
 
 
-def _regions(counties: DataFrame, rules: Rules) -> dict:
-    """How a supply report's rows are identified and matched to outlines."""
+def _layout(counties: DataFrame, rules: Rules, labels: dict[str, str], years: range) -> Layout:
     if rules == Rules.ORIGINAL:
-        return {"regions": ["county", "state"], "boundaries": county_layer(counties), "match_on": ["county"]}
-    boundaries = counties_by_state_name(counties)
-    return {"regions": COUNTY_IN_STATE, "boundaries": boundaries, "match_on": COUNTY_IN_STATE}
+        return Layout(["county", "state"], labels, years, county_layer(counties), match_on=["county"])
+    return Layout(COUNTY_IN_STATE, labels, years, counties_by_state_name(counties), match_on=COUNTY_IN_STATE)
 
 
 def county_supply_withdrawal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish public-supply withdrawal per county name and year, by the original rules."""
     report = withdrawal_report(TableFolder(spark, data_dir), Rules.ORIGINAL)
-    return publish(report, output_dir or new_folder(spark, "county-reports")).table.drop("dataset")
+    return publish(report, output_dir).table.drop("dataset")
 
 
 def county_supply_withdrawal_corrected(
@@ -143,13 +135,13 @@ def county_supply_withdrawal_corrected(
 ) -> DataFrame:
     """Publish public-supply withdrawal per state, county and year."""
     report = withdrawal_report(TableFolder(spark, data_dir), Rules.CORRECTED)
-    return publish(report, output_dir or new_folder(spark, "county-reports")).totals.drop("dataset")
+    return publish(report, output_dir).totals.drop("dataset")
 
 
 def county_supply_consumption(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish public-supply consumption per county name and year, by the original rules."""
     report = consumption_report(TableFolder(spark, data_dir), Rules.ORIGINAL)
-    return publish(report, output_dir or new_folder(spark, "county-reports")).table.drop("dataset")
+    return publish(report, output_dir).table.drop("dataset")
 
 
 def county_supply_consumption_corrected(
@@ -157,14 +149,13 @@ def county_supply_consumption_corrected(
 ) -> DataFrame:
     """Publish public-supply consumption per state, county and year as a true daily rate."""
     report = consumption_report(TableFolder(spark, data_dir), Rules.CORRECTED)
-    return publish(report, output_dir or new_folder(spark, "county-reports")).totals.drop("dataset")
+    return publish(report, output_dir).totals.drop("dataset")
 
 
 def county_map_layer(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish the original withdrawal report as a map, on which a county gets every row of its name."""
+    output_dir = output_dir or new_folder(spark, "maps")
     report = withdrawal_report(TableFolder(spark, data_dir), Rules.ORIGINAL)
-    layer = attach_geometry(report.table, report.boundaries, report.match_on, report.datasets)
-    stored = store_by_dataset(layer, f"{output_dir or new_folder(spark, 'county-map')}/county_withdrawal_map")
-    return geometry_as_hex(
-        stored.select("county_geoid", "state", "county", "geometry", "crs", *report.year_columns())
-    )
+    stored = store_by_dataset(report.map_of(report.datasets), f"{output_dir}/county_withdrawal_map")
+    columns = ["county_geoid", "state", "county", "geometry", "crs", *report.layout.year_columns(REPORT_YEARS)]
+    return geometry_as_hex(stored.select(*columns))

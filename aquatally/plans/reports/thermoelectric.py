@@ -8,13 +8,12 @@ from aquatally.functions.numbers import mask_no_data
 from aquatally.functions.periods import PLANT_YEARS, within
 from aquatally.functions.text import strip_quotes_and_commas
 from aquatally.operators.apportion import sum_by_region
-from aquatally.operators.columns import rename_checked, require_columns
+from aquatally.operators.columns import require_columns
 from aquatally.operators.screening import screen_annual
-from aquatally.plans.crosswalks import COUNTY_IN_STATE, county_layer
+from aquatally.plans.crosswalks import COUNTY_IN_STATE, counties_by_state_code, county_layer
 from aquatally.plans.reports.rules import Rules
-from aquatally.sinks.reports import Report, publish
+from aquatally.sinks.reports import Layout, Report, publish
 from aquatally.sources.tables import TableFolder, Tables
-from aquatally.storage import new_folder
 
 THERMOELECTRIC = "te"
 PLANT_MEASURES = ("cu_mgd", "wd_mgd")
@@ -56,34 +55,22 @@ def plant_totals(plants: DataFrame, counties: DataFrame, years: range = PLANT_YE
     )
 
 
-def counties_by_state_code(counties: DataFrame) -> DataFrame:
-    """The county layer with the two-letter code, by which plants name their state, in ``state``."""
-    return rename_checked(county_layer(counties), {"stusps": "state"}, "The county layer")
-
-
 def thermoelectric_report(tables: Tables, rules: Rules, years: range = PLANT_YEARS) -> Report:
     """The county report of the dataset te."""
     plants, counties = tables["plant_annual"], tables["counties"]
     if rules == Rules.ORIGINAL:
-        regions, layer, totals = ["county"], county_layer, plant_totals_by_name
+        totals = plant_totals_by_name(plants, counties, years)
+        layout = Layout(["county"], PLANT_LABELS, years, county_layer(counties), match_on=["county"])
     else:
-        regions, layer, totals = COUNTY_IN_STATE, counties_by_state_code, plant_totals
-    return Report.of_dataset(
-        THERMOELECTRIC,
-        totals=totals(plants, counties, years),
-        rejected=screen_annual(plants, regions, years).rejected,
-        regions=regions,
-        labels=PLANT_LABELS,
-        years=years,
-        boundaries=layer(counties),
-        match_on=regions,
-    )
+        totals = plant_totals(plants, counties, years)
+        layout = Layout(COUNTY_IN_STATE, PLANT_LABELS, years, counties_by_state_code(counties), COUNTY_IN_STATE)
+    return Report.of_dataset(THERMOELECTRIC, totals, layout, screen_annual(plants, layout.regions, years).rejected)
 
 
 def county_thermoelectric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish plants' consumption and withdrawal per county name and year, by the original rules."""
     report = thermoelectric_report(TableFolder(spark, data_dir), Rules.ORIGINAL)
-    return publish(report, output_dir or new_folder(spark, "county-reports")).table.drop("dataset")
+    return publish(report, output_dir).table.drop("dataset")
 
 
 def county_thermoelectric_corrected(
@@ -91,4 +78,4 @@ def county_thermoelectric_corrected(
 ) -> DataFrame:
     """Publish plants' consumption and withdrawal per state, county and year."""
     report = thermoelectric_report(TableFolder(spark, data_dir), Rules.CORRECTED)
-    return publish(report, output_dir or new_folder(spark, "county-reports")).totals.drop("dataset")
+    return publish(report, output_dir).totals.drop("dataset")

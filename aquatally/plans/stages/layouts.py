@@ -9,7 +9,7 @@ from aquatally.functions.periods import PLANT_YEARS, REPORT_YEARS, days_in_month
 from aquatally.functions.text import watershed_code
 from aquatally.functions.units import volume_to_rate
 from aquatally.operators.columns import geometry_as_hex
-from aquatally.operators.joins import attach_geometry, join_reports
+from aquatally.operators.joins import join_reports
 from aquatally.operators.reshape import pivot_units_mean, pivot_years, transpose_annual, unpivot_units
 from aquatally.operators.screening import screen_monthly
 from aquatally.plans.crosswalks import COUNTY_IN_STATE
@@ -19,7 +19,6 @@ from aquatally.plans.reports.supply import WITHDRAWAL_LABELS, area_withdrawals,
 from aquatally.plans.reports.thermoelectric import PLANT_LABELS, thermoelectric_report
 from aquatally.plans.stages.regions import plant_sums_by_name, state_volumes
 from aquatally.sinks.files import read_csv, store_by_dataset, write_csv
-from aquatally.sinks.reports import Report
 from aquatally.sources.tables import TableFolder, load_table
 from aquatally.storage import new_folder
 
@@ -71,24 +70,23 @@ def sorted_plant_sums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def county_plant_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every county's outline with its own row of the corrected thermoelectric report."""
-    return geometry_as_hex(_map_of(thermoelectric_report(TableFolder(spark, data_dir), Rules.CORRECTED)))
+    report = thermoelectric_report(TableFolder(spark, data_dir), Rules.CORRECTED)
+    return geometry_as_hex(report.map_of(report.datasets))
 
 
 def written_plant_sums(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the plants' sums per county name as a CSV file, and return what the file holds."""
-    table, path = plant_sum_table(spark, data_dir), f"{output_dir or new_folder(spark, 'stages')}/plant_sums"
+    output_dir = output_dir or new_folder(spark, "stages")
+    table, path = plant_sum_table(spark, data_dir), f"{output_dir}/plant_sums"
     write_csv(table, path, ["county"])
     return read_csv(spark, path, table.schema)
 
 
 def written_supply_map(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the corrected withdrawal report as a map table, and return what the table holds."""
-    layer = _map_of(withdrawal_report(TableFolder(spark, data_dir), Rules.CORRECTED))
-    return geometry_as_hex(store_by_dataset(layer, f"{output_dir or new_folder(spark, 'stages')}/supply_map"))
-
-
-def _map_of(report: Report) -> DataFrame:
-    return attach_geometry(report.table, report.boundaries, report.match_on, report.datasets)
+    output_dir = output_dir or new_folder(spark, "stages")
+    report = withdrawal_report(TableFolder(spark, data_dir), Rules.CORRECTED)
+    return geometry_as_hex(store_by_dataset(report.map_of(report.datasets), f"{output_dir}/supply_map"))
 
 
 def _region_matrix(spark: SparkSession, data_dir: str, periods: list[str]) -> DataFrame:

@@ -5,8 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Joins carry no broadcast hints. Adaptive execution broadcasts a side once it has measured it
-    # as small, and otherwise splits the oversized partitions of a shuffled join.
+    # Nothing that grows with the data carries a broadcast hint. Adaptive execution broadcasts a side once
+    # it has measured it as small, and otherwise splits the oversized partitions of a shuffled join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # The JVM's case mappings serve column and county names equally well and take no time to load.

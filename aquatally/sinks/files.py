@@ -3,12 +3,16 @@
 Every write goes through Spark's output committer, so a lost executor leaves no partial file behind.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from aquatally.execution import default_settings, run_together
+from aquatally.storage import exists, list_names
+
 # Standard CSV: inner quotes are doubled, and outer white space is part of a value.
 _CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # No quoting, and a separator that no line holds.
@@ -16,6 +20,9 @@ _CSV_VERBATIM = {**_CSV_DIALECT, "quote": "", "escape": "", "sep": "\x1f"}
 # Tells an empty cell, which is null, from a quoted empty text when a file is read back.
 _NULL_CELL = "\0"
 
+# Keeping a file open for each of a few datasets spares sorting all rows by dataset.
+_WRITE_UNSORTED = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+
 # The printable characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = frozenset("\"#%'*/:=?[\\]^{")
 
@@ -27,7 +34,7 @@ def write_table(
 
     With ``keep_others``, partitions for which the frame has no rows stay as they are.
     """
-    _replacing(frame, partition_by, keep_others).parquet(path)
+    _replacing(frame, path, partition_by, keep_others).parquet(path)
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -43,11 +50,18 @@ def store_table(frame: DataFrame, path: str) -> DataFrame:
 
 def store_by_dataset(frame: DataFrame, path: str) -> DataFrame:
     """Like ``store_table``, with one folder per dataset."""
-    write_table(frame, path, ["dataset"])
+    with default_settings(frame.sparkSession, _WRITE_UNSORTED):
+        write_table(frame, path, ["dataset"])
     # Spark reads the folder of the empty name back as null.
     return read_table(frame.sparkSession, path, frame.schema).fillna("", ["dataset"])
 
 
+def store_with_quarantine(store: Callable[[], DataFrame], rejected: DataFrame, quarantine: str) -> DataFrame:
+    """Run ``store`` for the good rows of a load while its rejected ones are written to ``quarantine``."""
+    stored, _ = run_together(rejected.sparkSession, [store, partial(write_table, rejected, quarantine)])
+    return stored
+
+
 def write_csv(
     frame: DataFrame, path: str, order_by: Sequence[str], partition_by: Sequence[str] = ()
 ) -> None:
@@ -58,12 +72,12 @@ def write_csv(
     """
     gathered = frame.repartition(*partition_by) if partition_by else frame.repartition(1)
     ordered = gathered.sortWithinPartitions(*partition_by, *map(F.asc_nulls_last, order_by))
-    _replacing(ordered, partition_by, keep_others=True).options(**_CSV_DIALECT).csv(path, header=True)
+    _replacing(ordered, path, partition_by, keep_others=True).options(**_CSV_DIALECT).csv(path, header=True)
 
 
 def write_csv_lines(lines: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Write one column of finished CSV lines in place of older output, as files that end in .csv."""
-    _replacing(lines, partition_by, keep_others=False).options(**_CSV_VERBATIM).csv(path)
+    _replacing(lines, path, partition_by, keep_others=False).options(**_CSV_VERBATIM).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str, header: bool = True) -> DataFrame:
@@ -81,7 +95,13 @@ def dataset_folder(path: str, dataset: str) -> str:
     return f"{path}/dataset={name or '__HIVE_DEFAULT_PARTITION__'}"
 
 
-def _replacing(frame: DataFrame, partition_by: Sequence[str], keep_others: bool) -> DataFrameWriter:
+def _replacing(frame: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool) -> DataFrameWriter:
+    """A writer that replaces earlier output at ``path``. It refuses a path that holds anything else."""
+    spark = frame.sparkSession
+    if not exists(spark, f"{path}/_SUCCESS"):
+        own = ("part-", *(f"{column}=" for column in partition_by))
+        if foreign := [name for name in list_names(spark, path) if not name.startswith(own)]:
+            raise FileExistsError(f"{path} is not earlier output: it holds {foreign[0]}")
     mode = "dynamic" if keep_others else "static"
     writer = frame.write.mode("overwrite").option("partitionOverwriteMode", mode)
     return writer.partitionBy(*partition_by) if partition_by else writer

@@ -1,4 +1,4 @@
-"""Long monthly rates as month-by-watershed CSV matrices of any width."""
+"""Monthly rates as month-by-watershed CSV matrices of any width."""
 
 from collections.abc import Sequence
 
@@ -17,49 +17,59 @@ _RUN_CODE_LENGTH = 8
 def write_matrices(rates: DataFrame, files: Sequence[str], path: str) -> None:
     """Write one CSV matrix per ``files`` key, each in its own folder, in place of older output.
 
-    ``rates`` has one non-null rate_mgd per ``files``, huc12, year and month. Watersheds ascend by code
-    and months by time; an absent rate is an empty cell, and rates keep their full precision.
+    ``rates`` has one row per ``files``, huc12 and year, with the twelve rates in ``monthly``. Watersheds
+    ascend by code and months by time. A null rate is an empty cell, a month without any rate has no line,
+    and rates keep their full precision.
 
     Cells are placed and formatted in short runs all over the cluster. Only finished text is gathered into
     lines, and lines into files, as the format demands; choose ``files`` so that a file suits one task.
     """
-    rates = materialize(rates.withColumn("run", F.substring("huc12", 1, _RUN_CODE_LENGTH)))
-    places = materialize(_column_places(rates, files))
+    run = F.substring("huc12", 1, _RUN_CODE_LENGTH).alias("run")
+    rates = materialize(rates.select(*files, run, "huc12", "year", "monthly"))
+    runs = materialize(_place_runs(rates, files))
     # The header is put together like any other line, with a year and month of null.
-    names = places.withColumn("text", quote_csv(F.col("huc12")))
-    values = rates.join(places, [*files, "run", "huc12"]).withColumn("text", F.col("rate_mgd").cast("string"))
-    cells = names.unionByName(values, allowMissingColumns=True).selectExpr("*", "place AS first", "place AS last")
-    line = [*files, "width", "year", "month"]
-    lines = _concatenate(_concatenate(cells, [*line, "run"]), line)
-    text = F.expr(
-        "concat(coalesce(year || ',' || month, 'year,month'), repeat(',', first), text, repeat(',', width - last))"
-    )
-    ordered = lines.repartition(*files).sortWithinPartitions(*files, "year", "month")
-    write_csv_lines(ordered.select(*files, text.alias("line")), path, files)
+    header = runs.withColumns({"text": F.array_join(F.transform("codes", quote_csv), ","), "filled": F.lit(True)})
+    pieces = header.unionByName(_format_runs(rates, runs, files), allowMissingColumns=True)
+    lines = _join_runs(pieces, files).repartition(*files).sortWithinPartitions(*files, "year", "month")
+    write_csv_lines(lines.select(*files, "line"), path, files)
 
 
-def _column_places(rates: DataFrame, files: Sequence[str]) -> DataFrame:
-    """Each watershed's ``place`` in its file from 1, and the file's ``width`` in watersheds."""
+def _place_runs(rates: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Each run's sorted ``codes``, the places of its ``first`` and ``last`` one, and its file's ``width``."""
     file = Window.partitionBy(*files)
-    runs = rates.select(*files, "run", "huc12").distinct().groupBy(*files, "run")
     return (
-        runs.agg(F.sort_array(F.collect_list("huc12")).alias("codes"), F.count("*").alias("count"))
-        .withColumns({"through": F.sum("count").over(file.orderBy("run")), "width": F.sum("count").over(file)})
-        .selectExpr("*", "posexplode(codes) AS (offset, huc12)")
-        .selectExpr(*files, "run", "huc12", "int(through - count + offset + 1) AS place", "int(width) AS width")
+        rates.groupBy(*files, "run")
+        .agg(F.sort_array(F.collect_set("huc12")).alias("codes"))
+        .withColumn("width", F.sum(F.size("codes")).over(file).cast("int"))
+        .withColumn("last", F.sum(F.size("codes")).over(file.orderBy("run")).cast("int"))
+        .withColumn("first", F.expr("last - size(codes) + 1"))
+    )
+
+
+def _format_runs(rates: DataFrame, runs: DataFrame, files: Sequence[str]) -> DataFrame:
+    """The ``text`` of each run in each month of its years, and whether any of its cells is ``filled``."""
+    absent = "transform(array_except(codes, present.huc12), code -> (code AS huc12, NULL AS monthly))"
+    return (
+        rates.groupBy(*files, "run", "year")
+        .agg(F.expr("collect_list(struct(huc12, monthly)) AS present"))
+        .join(runs, [*files, "run"])
+        .withColumn("columns", F.expr(f"sort_array(present || {absent}).monthly"))
+        .withColumn("month", F.explode(F.expr("sequence(1, 12)")))
+        .withColumn("text", F.expr("array_join(transform(columns, rates -> string(rates[month - 1])), ',', '')"))
+        .withColumn("filled", F.expr("octet_length(text) > last - first"))
     )
 
 
-def _concatenate(pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Join pieces of a line, each spanning the places first to last, with a comma per place moved on."""
+def _join_runs(pieces: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Each ``line`` from the texts of its runs, with empty cells where a whole run is absent."""
+    line = """concat(
+        coalesce(year || ',' || month, 'year,month'),
+        array_join(transform(runs, (run, i) ->
+            repeat(',', run.first - coalesce(get(runs, i - 1).last, 0)) || run.text), ''),
+        repeat(',', width - element_at(runs, -1).last))"""
     return (
-        pieces.groupBy(*keys)
-        .agg(F.expr("sort_array(collect_list(struct(first, last, text))) AS pieces"))
-        .selectExpr(
-            *keys,
-            "pieces[0].first AS first",
-            "element_at(pieces, -1).last AS last",
-            """array_join(transform(pieces, (piece, i) ->
-                   repeat(',', coalesce(piece.first - get(pieces, i - 1).last, 0)) || piece.text), '') AS text""",
-        )
+        pieces.groupBy(*files, "width", "year", "month")
+        .agg(F.expr("sort_array(collect_list(struct(first, last, text))) AS runs"), F.max("filled").alias("filled"))
+        .where("filled")
+        .withColumn("line", F.expr(line))
     )

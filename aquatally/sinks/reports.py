@@ -9,7 +9,7 @@ from collections import defaultdict
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property, partial
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,55 +19,65 @@ from aquatally.operators.columns import require_columns
 from aquatally.operators.joins import attach_geometry
 from aquatally.operators.reshape import pivot_years
 from aquatally.sinks.files import dataset_folder, read_csv, write_csv, write_table
-from aquatally.storage import exists
+from aquatally.storage import exists, new_folder
 
 Headers = dict[str, tuple[str, ...]]
 
 
 @dataclass(frozen=True)
-class Report:
-    """Annual totals of one or more datasets, and how to lay them out and put them on a map.
+class Layout:
+    """How a report's rows and columns are named, and how it is put on a map.
 
     Attributes:
-        totals: One row per dataset, ``regions`` and year.
-        regions: The columns that identify a report row within a dataset, in sort order.
+        regions: The columns that identify a row within a dataset, in sort order.
         labels: For each measure, the template of its year columns, such as ``"wdmgd{}"``.
         years: The years that get a column.
         boundaries: The regions' outlines, with the columns geometry and crs.
         match_on: The columns on which outlines and report rows are matched.
-        datasets: Datasets that are published even if they have no rows.
-        withheld: Datasets that are not published, although they may have totals.
-        rejected: Skipped input, with the columns dataset and reason among others.
     """
 
-    totals: DataFrame
     regions: Sequence[str]
     labels: Mapping[str, str]
     years: Sequence[int]
     boundaries: DataFrame
     match_on: Sequence[str]
-    datasets: Sequence[str] = ()
-    withheld: Sequence[str] = ()
-    rejected: DataFrame | None = None
 
     def __post_init__(self) -> None:
         require_columns(self.boundaries, [*self.match_on, "geometry", "crs"], "The boundary layer")
 
+    def year_columns(self, years: Sequence[int]) -> list[str]:
+        """The labels of some years, measure by measure."""
+        return [template.format(year) for template in self.labels.values() for year in years]
+
+
+@dataclass(frozen=True)
+class Report:
+    """The annual totals of one or more datasets, ready to be published.
+
+    Attributes:
+        totals: One row per dataset, region and year.
+        layout: How the totals are laid out.
+        datasets: Datasets that are published even if they have no rows.
+        withheld: Datasets that are not published, although they may have totals.
+        rejected: Skipped input, with the columns dataset and reason among others.
+    """
+
+    totals: DataFrame
+    layout: Layout
+    datasets: Sequence[str] = ()
+    withheld: Sequence[str] = ()
+    rejected: DataFrame | None = None
+
     @classmethod
-    def of_dataset(cls, dataset: str, totals: DataFrame, rejected: DataFrame, **layout: Any) -> Self:
+    def of_dataset(cls, dataset: str, totals: DataFrame, layout: Layout, rejected: DataFrame) -> Self:
         """The report of one dataset, from totals and skipped rows that do not name it."""
         name = {"dataset": F.lit(dataset)}
-        return cls(totals.withColumns(name), datasets=[dataset], rejected=rejected.withColumns(name), **layout)
-
-    def year_columns(self, years: Sequence[int] | None = None) -> list[str]:
-        """The labels of all years, or of some, measure by measure."""
-        years = self.years if years is None else years
-        return [template.format(year) for template in self.labels.values() for year in years]
+        return cls(totals.withColumns(name), layout, [dataset], rejected=rejected.withColumns(name))
 
     @cached_property
     def table(self) -> DataFrame:
         """One row per dataset and region, with a column per measure and year."""
-        return pivot_years(self.totals, ["dataset", *self.regions], self.labels, self.years)
+        return pivot_years(self.totals, ["dataset", *self.layout.regions], self.layout.labels, self.layout.years)
 
     @cached_property
     def headers(self) -> Headers:
@@ -76,27 +86,33 @@ class Report:
         for dataset, year in sorted(fetch_small(self.totals.select("dataset", "year").distinct())):
             covered[dataset].append(year)
         return {
-            dataset: (*self.regions, *self.year_columns(years))
+            dataset: (*self.layout.regions, *self.layout.year_columns(years))
             for dataset, years in covered.items()
             if dataset not in self.withheld
         }
 
+    def map_of(self, datasets: Sequence[str]) -> DataFrame:
+        """Every outline once per dataset, with the report's columns."""
+        return attach_geometry(self.table, self.layout.boundaries, self.layout.match_on, datasets)
+
 
-def publish(report: Report, output_dir: str) -> Report:
+def publish(report: Report, output_dir: str | None = None) -> Report:
     """Replace the CSV files and maps of a report's datasets, leaving other datasets untouched.
 
-    The totals are computed once for all files. The returned report reads them from storage.
+    The totals are computed once for all files, and the returned report reads them from storage. Without
+    ``output_dir`` the files go to a new folder under ``spark.checkpoint.dir``.
     """
+    spark = report.totals.sparkSession
+    output_dir = output_dir or new_folder(spark, "reports")
     stored = replace(report, totals=materialize(report.totals))
     datasets = list(stored.headers)
-    layers = attach_geometry(stored.table, stored.boundaries, stored.match_on, datasets)
     writes = [
-        partial(write_table, layers, f"{output_dir}/maps", ["dataset"], keep_others=True),
+        partial(write_table, stored.map_of(datasets), f"{output_dir}/maps", ["dataset"], keep_others=True),
         *_csv_writes(stored, f"{output_dir}/reports"),
     ]
     if stored.rejected is not None:
         writes.append(partial(_replace_rejected, stored.rejected, datasets, f"{output_dir}/rejected"))
-    run_together(layers.sparkSession, writes)
+    run_together(spark, writes)
     return stored
 
 
@@ -134,16 +150,16 @@ def read_report_cells(
 
 def _csv_writes(report: Report, path: str) -> Iterator[Callable[[], None]]:
     """One write for all datasets that share a header, and a bare header for each that has no rows."""
-    sharing = defaultdict(list)
+    regions, sharing = report.layout.regions, defaultdict(list)
     for dataset, header in report.headers.items():
-        if len(header) > len(report.regions):
+        if len(header) > len(regions):
             sharing[header].append(dataset)
         else:
             nothing = report.table.select(*header).limit(0)
-            yield partial(write_csv, nothing, dataset_folder(path, dataset), report.regions)
+            yield partial(write_csv, nothing, dataset_folder(path, dataset), regions)
     for header, datasets in sharing.items():
         rows = report.table.where(F.col("dataset").isin(datasets)).select("dataset", *header)
-        yield partial(write_csv, rows, path, report.regions, ["dataset"])
+        yield partial(write_csv, rows, path, regions, ["dataset"])
 
 
 def _replace_rejected(rejected: DataFrame, datasets: Sequence[str], path: str) -> None:

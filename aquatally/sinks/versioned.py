@@ -2,15 +2,24 @@
 
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquatally.execution import cached, distinct_values
 from aquatally.storage import list_names, read_marker, write_marker
 
 
+@dataclass(frozen=True)
+class _Commit:
+    version: int = 0
+    folders: dict[str, str] = field(default_factory=dict)
+    touched_years: list[int] = field(default_factory=list)
+    batch_id: int | None = None
+
+
 @dataclass(frozen=True)
 class VersionedTable:
     """A table partitioned by its year column, for one writer at a time.
@@ -27,27 +36,24 @@ class VersionedTable:
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The current rows, of all years or of some. Later updates do not change the result."""
         folders = [
-            f"{self.path}/data/{folder}"
-            for year, folder in self._latest_commit()["folders"].items()
+            f"{self._data}/{folder}"
+            for year, folder in self._latest_commit().folders.items()
             if years is None or int(year) in years
         ]
-        reader = self.spark.read.schema(self.schema)
-        empty = reader.parquet()
         if not folders:
-            return empty
-        return reader.option("basePath", f"{self.path}/data").parquet(*folders).select(empty.columns)
+            return self._no_rows
+        rows = self.spark.read.schema(self.schema).option("basePath", self._data).parquet(*folders)
+        return rows.select(self._no_rows.columns)
 
     def replace(self, rows: DataFrame, years: Sequence[int], batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of ``years``; one of them without rows becomes empty."""
         previous = self._latest_commit()
-        version = previous["version"] + 1
+        version = previous.version + 1
         write = f"write={version:08d}-{uuid.uuid4().hex}"
-        rows.hint("rebalance", "year").write.partitionBy("year").parquet(f"{self.path}/data/{write}")
-        folders = {year: folder for year, folder in previous["folders"].items() if int(year) not in years}
-        for name in list_names(self.spark, f"{self.path}/data/{write}"):
-            folders[name.partition("=")[2]] = f"{write}/{name}"
-        commit = {"version": version, "folders": folders, "batch_id": batch_id, "touched": list(years)}
-        write_marker(self.spark, f"{self.path}/commits/{version:08d}.json", commit)
+        rows.write.partitionBy("year").parquet(f"{self._data}/{write}")
+        kept = {year: folder for year, folder in previous.folders.items() if int(year) not in years}
+        commit = _Commit(version, kept | self._year_folders(write), list(years), batch_id)
+        write_marker(self.spark, f"{self.path}/commits/{version:08d}.json", asdict(commit))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -56,10 +62,12 @@ class VersionedTable:
 
         If ``combine`` adds rows up, pass a ``batch_id``: a batch that a stream replays is then skipped.
         """
-        latest = self._latest_commit()
-        if batch_id is not None and batch_id == latest["batch_id"]:
-            return latest["touched"]
-        return self._update(combine(self._conform(changes)), lambda old, new: combine(old.unionByName(new)), batch_id)
+        if batch_id is not None and (latest := self._latest_commit()).batch_id == batch_id:
+            return latest.touched_years
+        if years := distinct_values(changes, "year"):
+            rows = self.read(years).unionByName(changes, allowMissingColumns=True)
+            self.replace(combine(rows), years, batch_id)
+        return years
 
     def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> list[int]:
         """Put ``changes``, one row per ``keys``, in place of the stored rows; return the touched years.
@@ -67,45 +75,41 @@ class VersionedTable:
         A change for which ``keep`` does not hold deletes its key. Null is a key like any other.
         """
 
-        def replace_keys(old: DataFrame, new: DataFrame) -> DataFrame:
-            same_key = [F.expr(f"old.`{key}` <=> new.`{key}`") for key in keys]
-            unchanged = old.alias("old").join(new.alias("new"), same_key, "left_anti")
-            return unchanged.unionByName(new if keep is None else new.where(keep))
+        def newest(rows: DataFrame) -> DataFrame:
+            versions = rows.withColumn("_versions", F.count("*").over(Window.partitionBy(*keys)))
+            current = versions.where("_changed OR _versions = 1").drop("_changed", "_versions")
+            return current if keep is None else current.where(keep)
 
-        return self._update(self._conform(changes), replace_keys)
+        # The union moves a stateful stream's batch to the table's session, which has adaptive execution.
+        with cached(self._no_rows.unionByName(changes).withColumn("_changed", F.lit(True))) as flagged:
+            return self.merge(flagged, newest)
 
     def superseded_folders(self) -> list[str]:
-        """The folders that only older versions use, for a retention job to remove.
+        """The folders that the current version does not use, for a retention job to remove.
 
         Nothing is deleted here, because a reader of an older version may still be running.
         """
         commit = self._latest_commit()
-        data = f"{self.path}/data"
-        finished = [name for name in list_names(self.spark, data) if name < f"write={commit['version'] + 1:08d}"]
-        folders = [f"{write}/{year}" for write in finished for year in list_names(self.spark, f"{data}/{write}")]
-        return [f"{data}/{folder}" for folder in folders if folder not in commit["folders"].values()]
+        in_progress = f"write={commit.version + 1:08d}"
+        return [
+            f"{self._data}/{folder}"
+            for write in list_names(self.spark, self._data)
+            for folder in self._year_folders(write).values()
+            if write < in_progress and folder not in commit.folders.values()
+        ]
 
-    def _conform(self, changes: DataFrame) -> DataFrame:
-        """Give ``changes`` the table's columns, and the table's session in place of a stream's own.
+    @property
+    def _data(self) -> str:
+        return f"{self.path}/data"
 
-        A stateful stream's session has adaptive execution turned off.
-        """
-        return self.read(years=[]).unionByName(changes, allowMissingColumns=True)
+    @cached_property
+    def _no_rows(self) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet()
 
-    def _update(
-        self,
-        changes: DataFrame,
-        rebuild: Callable[[DataFrame, DataFrame], DataFrame],
-        batch_id: int | None = None,
-    ) -> list[int]:
-        with cached(changes):
-            years = distinct_values(changes, "year")
-            if years:
-                self.replace(rebuild(self.read(years), changes), years, batch_id)
-        return years
+    def _year_folders(self, write: str) -> dict[str, str]:
+        names = list_names(self.spark, f"{self._data}/{write}")
+        return {name.removeprefix("year="): f"{write}/{name}" for name in names}
 
-    def _latest_commit(self) -> dict:
+    def _latest_commit(self) -> _Commit:
         names = list_names(self.spark, f"{self.path}/commits")
-        if not names:
-            return {"version": 0, "folders": {}, "batch_id": None, "touched": []}
-        return read_marker(self.spark, f"{self.path}/commits/{names[-1]}")
+        return _Commit(**read_marker(self.spark, f"{self.path}/commits/{names[-1]}")) if names else _Commit()

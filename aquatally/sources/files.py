@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aquatally.execution import materialize
 from aquatally.storage import list_names
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
@@ -25,15 +26,16 @@ def read_lines(
     """Numbered lines of the text files in a folder: file_name, ``partitions``, line_no from 1 and line.
 
     ``partitions`` names the levels of ``key=value`` subfolders, and ``only`` the paths of the files to
-    read if not all. Large files are still split over many tasks: a first pass counts each split's lines,
-    which tells the later splits where they start.
+    read if not all. Large files are still split over many tasks, and the line counts of a file's earlier
+    splits tell each split where it starts. The text is read only once, into the shared folder, because
+    the splits of two scans would differ if executors came or went in between.
     """
     schema = ", ".join(f"`{name}` string" for name in ("value", *partitions))
     file = ["file_name", *partitions]
     if only == [] or not list_names(spark, folder):
         return spark.createDataFrame([], f"{' string, '.join(file)} string, line_no bigint, line string")
     paths = [folder] if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only]
-    lines = (
+    lines = materialize(
         spark.read.schema(schema)
         .option("basePath", folder)
         .text(paths, lineSep="\n")

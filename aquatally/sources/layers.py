@@ -40,7 +40,8 @@ def inspect_layers(files: DataFrame, required_fields: Column | Sequence[str] = (
     """
     if not isinstance(required_fields, Column):
         required_fields = F.lit(list(required_fields)).cast("array<string>")
-    summaries = _named(files).mapInArrow(
+    needed = F.expr("if(extension IN ('shp', 'dbf', 'prj'), content, NULL)")
+    summaries = _named(files).withColumn("content", needed).mapInArrow(
         _summarize_files,
         "layer string, extension string, records bigint, blanks bigint,"
         " fields map<string, struct<start: int, width: int>>, text string",

@@ -96,6 +96,11 @@ class MatrixScan:
         names = self.headers.where("fault IS NULL").select(*FILE, F.explode("names").alias("huc12"))
         return names.where(~F.col("huc12").isin(*PERIOD_COLUMNS))
 
+    @property
+    def years_without_cells(self) -> DataFrame:
+        """(dataset, year) of the kept lines in files that name no watershed, which still cover their years."""
+        return self.screen.kept.where(f"width = {len(PERIOD_COLUMNS)}").select("dataset", "year")
+
     @cached_property
     def cells(self) -> DataFrame:
         """One row per kept line and watershed column, with the ``days`` of the line's month.

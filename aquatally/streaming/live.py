@@ -1,16 +1,16 @@
 """Reading a folder as a stream, and running a stream into a stored table."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from aquatally.execution import default_settings
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.tables import SCHEMAS
 
-# Bounds a batch, and with it the rows that any one key can bring to a task.
+# Cuts a long backlog into batches, so that a stop loses little work.
 FILES_PER_BATCH = 1_000
 
 # Without a watermark state is never dropped, so by default it is kept on disk and not on the heap.
@@ -22,9 +22,12 @@ _STATE_ON_DISK = {
 }
 
 
-def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def read_feed(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with an input table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table].ddl).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(SCHEMAS[table].ddl).options(**limit).parquet(folder)
 
 
 @dataclass(frozen=True)
@@ -50,18 +53,5 @@ class LiveTable:
 
     def _run(self, **trigger: str | bool) -> StreamingQuery:
         writer = self.changes.writeStream.outputMode("update").foreachBatch(self.apply).trigger(**trigger)
-        with _defaults(self.changes.sparkSession, _STATE_ON_DISK):
+        with default_settings(self.changes.sparkSession, _STATE_ON_DISK):
             return writer.start(checkpointLocation=f"{self.table.path}/checkpoint")
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Apply, inside the block, the settings that the session has not made. A stream copies them at its start."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)

@@ -15,10 +15,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.execution import cached, distinct_values, run_together
+from aquatally.execution import cached, distinct_values
 from aquatally.functions.periods import REPORT_YEARS
 from aquatally.operators.reshape import stack
-from aquatally.sinks.files import store_by_dataset, write_table
+from aquatally.sinks.files import store_by_dataset, store_with_quarantine
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.files import read_lines
 from aquatally.sources.matrices import PERIOD_COLUMNS, MatrixScan, read_headers
@@ -30,9 +30,8 @@ _SUMS = ("files", "cells", "filled_cells", "total_mgd")
 
 def live_matrix_lines(lines: DataFrame, output_dir: str) -> LiveTable:
     """Ingest a stream of numbered lines in which every batch holds whole files."""
-    spark = lines.sparkSession
     totals = VersionedTable(
-        spark,
+        lines.sparkSession,
         f"{output_dir}/national_months",
         "dataset string, year int, month int, files bigint, cells bigint, filled_cells bigint, total_mgd double",
     )
@@ -40,12 +39,11 @@ def live_matrix_lines(lines: DataFrame, output_dir: str) -> LiveTable:
     def apply(batch: DataFrame, batch_id: int) -> None:
         with cached(read_headers(batch)) as headers:
             scan = MatrixScan(batch, headers, REPORT_YEARS)
-            writes = [
-                partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells/batch={batch_id}"),
-                partial(write_table, scan.rejected, f"{output_dir}/quarantine/matrix_lines/batch={batch_id}"),
-            ]
-            cells, _ = run_together(spark, writes)
-            totals.merge(_contributions(scan.screen.kept, cells), _add_up, batch_id)
+            store = partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells/batch={batch_id}")
+            quarantine = f"{output_dir}/quarantine/matrix_lines/batch={batch_id}"
+            cells = store_with_quarantine(store, scan.rejected, quarantine)
+            with cached(_add_up(_contributions(scan.screen.kept, cells))) as changes:
+                totals.merge(changes, _add_up, batch_id)
 
     return LiveTable(totals, lines, apply)
 

@@ -57,9 +57,9 @@ def live_overuse_alerts(consumption: DataFrame, withdrawal: DataFrame, output_di
         f"{output_dir}/overuse_alerts",
         "huc12 string, year int, month int, cu_mgd double, wd_mgd double, last_received_at timestamp",
     )
-    sides = {"cu": consumption, "wd": withdrawal}
+    sides = {"cu": usable_readings(consumption, CALENDAR_YEARS), "wd": usable_readings(withdrawal, CALENDAR_YEARS)}
     changes = (
-        stack(usable_readings(side, CALENDAR_YEARS).selectExpr(*keys, f"{_READING} AS {name}") for name, side in sides.items())
+        stack(side.selectExpr(*keys, f"{_READING} AS {name}") for name, side in sides.items())
         .groupBy(*keys)
         .agg(*(F.max(name).alias(name) for name in sides))
         .selectExpr(
@@ -102,11 +102,19 @@ def live_year_completeness(readings: DataFrame, output_dir: str) -> LiveTable:
 def live_delivery_weeks(readings: DataFrame, output_dir: str) -> LiveTable:
     """Per dataset and week of receipt: new readings, redeliveries, and readings that are unusable or late.
 
-    Every row is counted as delivered, and only a reading's first copy is judged.
+    A second table counts the copies of each reading. Copies share their time of receipt, so a batch is
+    compared only with the stored readings of its own years, and is summed in the map tasks however often
+    one reading is repeated.
     """
-    keys = ["dataset", "week_start"]
-    table = VersionedTable(
-        readings.sparkSession,
+    spark, week = readings.sparkSession, ["dataset", "week_start", "year"]
+    seen = VersionedTable(
+        spark,
+        f"{output_dir}/delivered_readings",
+        "reading_id bigint, dataset string, week_start date, bad_keys boolean, no_data boolean,"
+        " late boolean, copies bigint, year int",
+    )
+    weeks = VersionedTable(
+        spark,
         f"{output_dir}/delivery_weeks",
         "dataset string, week_start date, readings bigint, redeliveries bigint, bad_keys bigint,"
         " no_data bigint, late bigint, year int",
@@ -118,16 +126,17 @@ def live_delivery_weeks(readings: DataFrame, output_dir: str) -> LiveTable:
         "no_data": good_key & mask_no_data(F.col("rate_mgd")).isNull(),
         "late": F.when(good_key, F.datediff(received_on, F.last_day(month_start())) > DAYS_UNTIL_LATE),
     }
-    delivered = readings.withColumn("week_start", week_start(received_on))
-    judged = delivered.withColumns(findings).select(*keys, "reading_id", *findings).dropDuplicates(["reading_id"])
-    changes = (
-        stack([judged, delivered.select(*keys)])
-        .groupBy(*keys)
-        .agg(
-            F.count("reading_id").alias("readings"),
-            F.expr("count_if(reading_id IS NULL) - count(reading_id) AS redeliveries"),
-            *(F.count_if(name).alias(name) for name in findings),
-        )
-        .withColumn("year", F.year("week_start"))
+    flagged = readings.withColumns({**findings, "week_start": week_start(received_on)}).selectExpr(
+        "reading_id", "dataset", "week_start", *findings, "1L AS copies", "year(week_start) AS year"
     )
-    return LiveTable(table, changes, lambda batch, _: table.upsert(batch, keys))
+
+    def count_copies(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("reading_id", *week, *findings).agg(F.sum("copies").alias("copies"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        if years := seen.merge(batch, count_copies, batch_id):
+            counts = [F.expr("count(*) AS readings"), F.expr("sum(copies - 1) AS redeliveries")]
+            counts += [F.count_if(name).alias(name) for name in findings]
+            weeks.replace(seen.read(years).groupBy(*week).agg(*counts), years)
+
+    return LiveTable(weeks, flagged, apply)

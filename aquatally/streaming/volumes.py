@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aquatally.execution import cached
 from aquatally.functions.numbers import has_data, mask_no_data, round_half_even
 from aquatally.functions.periods import MONTHS, REPORT_YEARS, days_in_month
 from aquatally.functions.text import watershed_code
@@ -39,7 +40,8 @@ def live_state_consumption(volumes: DataFrame, huc_state: DataFrame, output_dir:
         if years := watersheds.upsert(batch, ["huc12", "year"]):
             stored = watersheds.read(years)
             calendar = stored.groupBy("year").agg(days_of_month_set("bit_or(month_set)").alias("covered_days"))
-            annual = stored.join(calendar, "year").withColumn("mgd", round_half_even(day_weighted_rate()))
+            # The calendar has one row per report year.
+            annual = stored.join(F.broadcast(calendar), "year").withColumn("mgd", round_half_even(day_weighted_rate()))
             report.replace(state_totals(annual, huc_state, ["year"]), years)
 
     return LiveTable(report, changes, apply)
@@ -48,24 +50,29 @@ def live_state_consumption(volumes: DataFrame, huc_state: DataFrame, output_dir:
 def live_county_consumption(volumes: DataFrame, wsa_county: DataFrame, output_dir: str) -> LiveTable:
     """Each county's monthly consumption, from a stream of service-area volumes.
 
-    ``pairs`` counts the pairs of a volume and a crosswalk row behind a figure. The state has one row per
-    county and month, however many volumes arrive.
+    ``pairs`` counts the pairs of a volume and a crosswalk row behind a figure. Both figures are sums, so
+    each batch is reduced and apportioned on its own and then added to the table, which is the only state.
     """
-    keys = [*COUNTY_IN_STATE, "year", "month"]
     table = VersionedTable(
         volumes.sparkSession,
         f"{output_dir}/county_consumption",
         "state string, county string, year int, month int, pairs bigint, cu_mgd double",
     )
-    volume = F.col("ps_cu_m3_mtot")
-    changes = (
-        screen_monthly(volumes, ["wsa_agidf"], REPORT_YEARS)
-        .kept.where(has_data(volume))
-        .join(supply_weights(wsa_county), "wsa_agidf")
-        .groupBy(*keys)
-        .agg(
-            F.sum("pieces").alias("pairs"),
-            volume_to_rate(F.sum(volume * F.col("weight")), days_in_month()).alias("cu_mgd"),
+    volume, weights = F.col("ps_cu_m3_mtot"), supply_weights(wsa_county)
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        months = rows.groupBy(*COUNTY_IN_STATE, "year", "month")
+        return months.agg(F.sum("pairs").alias("pairs"), F.sum("cu_mgd").alias("cu_mgd"))
+
+    def apply(batch: DataFrame, batch_id: int) -> None:
+        pairs = (
+            batch.groupBy("wsa_agidf", "year", "month")
+            .agg(F.count("*").alias("reports"), volume_to_rate(F.sum(volume), days_in_month()).alias("mgd"))
+            .join(weights, "wsa_agidf")
+            .selectExpr("*", "reports * pieces AS pairs", "mgd * weight AS cu_mgd")
         )
-    )
-    return LiveTable(table, changes, lambda batch, _: table.upsert(batch, keys))
+        with cached(add_up(pairs)) as changes:
+            table.merge(changes, add_up, batch_id)
+
+    usable = screen_monthly(volumes, ["wsa_agidf"], REPORT_YEARS).kept.where(has_data(volume))
+    return LiveTable(table, usable, apply)

@@ -30,7 +30,8 @@ def exact(statement, data_dir, width):
 def test_quantiles_are_values_within_half_a_percent_of_their_rank(spark, data_dir):
     statement = f"""{POSITIVE} SELECT dataset, coalesce(year, 0), list(rate_mgd ORDER BY rate_mgd)
                     FROM positive GROUP BY dataset, ROLLUP (year)"""
-    groups, estimates = exact(statement, data_dir, 2), by_key(rows_of(analysis.approx_rate_quantiles(spark, data_dir)), 2)
+    groups = exact(statement, data_dir, 2)
+    estimates = by_key(rows_of(analysis.approx_rate_quantiles(spark, data_dir)), 2)
     assert estimates.keys() == groups.keys()
     for key, (values,) in groups.items():
         count, *quantiles = estimates[key]
@@ -54,7 +55,8 @@ def test_sketches_count_distinct_watersheds_at_every_level(spark, data_dir, tmp_
 def test_the_sampled_estimate_follows_from_the_listed_watersheds(spark, data_dir, tmp_path):
     estimates = by_key(rows_of(analysis.sampled_national_estimate(spark, data_dir, str(tmp_path))), 2)
     chosen = {code for (code,) in rows_of(spark.read.parquet(f"{tmp_path}/sampled_watersheds"))}
-    groups = exact(f"WITH {READINGS} SELECT dataset, year, list(huc12), list(mgal) FROM volumes GROUP BY ALL", data_dir, 2)
+    statement = f"WITH {READINGS} SELECT dataset, year, list(huc12), list(mgal) FROM volumes GROUP BY ALL"
+    groups = exact(statement, data_dir, 2)
     assert estimates.keys() == groups.keys()
     plausible = []
     for key, (codes, volumes) in groups.items():

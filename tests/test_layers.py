@@ -93,15 +93,15 @@ def test_outlines_and_holes_survive_as_multipolygons(spark, tmp_path, shape_type
 def test_sample_geometry_holds_exactly_the_points_that_the_index_files_point_to(spark):
     data_dir = sample_data("sf0.01")
     files = {row["file_path"]: row["content"] for row in pq.read_table(f"{data_dir}/source_files.parquet").to_pylist()}
-    found = defaultdict(int)
-    for layer, record_no, geometry in rows_of(scan_boundary_layers(spark, data_dir), "layer", "record_no", "geometry_hex"):
+    features, found = scan_boundary_layers(spark, data_dir), defaultdict(int)
+    for layer, record_no, geometry in rows_of(features, "layer", "record_no", "geometry_hex"):
         offset, words = struct.unpack_from(">2i", files[f"{layer}.shx"], 92 + 8 * record_no)
         stored = files[f"{layer}.shp"][2 * offset + 8 :][: 2 * words]
         rings = geometry and [ring for polygon in polygons_of(bytes.fromhex(geometry)) for ring in polygon]
         assert shp_file([rings])[108 + 36 :] == stored[36:]
         found[layer] += 1
-    sound = layer_validation(spark, data_dir).where("status IN ('ok', 'missing_field') AND dbf_records > deleted_records")
-    assert found == dict(rows_of(sound.selectExpr("layer", "dbf_records - deleted_records")))
+    sound = layer_validation(spark, data_dir).where("status IN ('ok', 'missing_field')")
+    assert found == dict(rows_of(sound.selectExpr("layer", "dbf_records - deleted_records AS live").where("live > 0")))
 
 
 def test_redrawn_layers_replace_all_pieces_of_their_service_areas(spark, tmp_path):

@@ -2,6 +2,7 @@
 
 import random
 
+from aquatally.operators.annualize import annual_volumes
 from aquatally.plans.ingest import scan_wide_csv
 from aquatally.plans.ingest.matrices import export_matrices, validate_matrices
 from aquatally.sinks.matrices import write_matrices
@@ -24,8 +25,8 @@ def test_every_width_around_a_block_keeps_cells_under_their_own_header(spark):
     lines = []
     for width in widths:
         codes = [str(code) for code in range(1, width + 1)]
-        rates = [f"-{code}" for code in codes[:-1]]
-        lines += matrix_rows(f"{width}.csv", "d", f"year,month,{','.join(codes)}\n{','.join(['2000', '1', *rates, ''])}")
+        rates_but_the_last = "".join(f"-{code}," for code in codes[:-1])
+        lines += matrix_rows(f"{width}.csv", "d", f"year,month,{','.join(codes)}\n2000,1,{rates_but_the_last}")
     cells = scan_matrices(frame(spark, "matrix_lines", lines)).cells
     assert cells.count() == sum(widths)
     assert cells.where("rate_mgd = -bigint(huc12)").count() == sum(widths) - len(widths)
@@ -89,6 +90,6 @@ def test_a_very_wide_sparse_matrix_survives_writing_and_reading(spark, tmp_path)
     codes = [f"01{code:010d}" for code in draw.sample(range(10**7), 25_000)]
     rows = sorted(("d", code, 2000, draw.randint(1, 12), draw.lognormvariate(0, 6)) for code in codes)
     rates = frame(spark, "dataset string, huc12 string, year int, month int, rate_mgd double", rows)
-    write_matrices(rates, ["dataset"], str(tmp_path / "matrices"))
+    write_matrices(annual_volumes(rates, ["dataset", "huc12"], "rate_mgd"), ["dataset"], str(tmp_path / "matrices"))
     cells = scan_matrices(load_table(spark, str(tmp_path), "matrix_lines")).cells
     assert rows_of(cells.where("rate_mgd IS NOT NULL"), *rates.columns) == rows

@@ -1,4 +1,4 @@
-"""The models are judged on rows that they have not seen, and must not be swayed by those rows."""
+"""The models are tested on rows that they have not seen, and must not be swayed by those rows."""
 
 import numpy as np
 import pytest
@@ -19,7 +19,6 @@ from tests.support import (
     county_piece,
     frame,
     reading_rows,
-    rows_of,
     run_sql,
     sample_data,
 )
@@ -34,7 +33,8 @@ def data_dir(request, odd_data):
 
 def error_ratio(result, statement, data_dir, keys, actual, estimate):
     """Check the rows against a statement that gives them with a ``naive`` estimate, and compare the errors."""
-    rows = result.toPandas().merge(run_sql(statement, data_dir).to_pandas(), "outer", keys, indicator=True, validate="1:1")
+    expected = run_sql(statement, data_dir).to_pandas()
+    rows = result.toPandas().merge(expected, "outer", keys, indicator=True, validate="1:1")
     assert (rows["_merge"] == "both").all()
     np.testing.assert_allclose(rows[actual], rows["truth"])
     assert np.isfinite(rows[estimate]).all() and (rows[estimate] >= 0).all()
@@ -112,7 +112,7 @@ def test_a_series_that_stopped_early_is_still_forecast(spark):
 def test_unknown_cooling_types_are_estimated_by_size_and_then_overall(spark):
     training = [("tower", 2010, 7.0, 10.0)] * 3 + [("tower", 2010, 700.0, 10.0), ("river", 2010, 5.0, 500.0)]
     unseen = [("tower", 2019, None, 100.0), (None, 2019, -1.0, 12.0), ("new", 2010, 888.0, 0.5), (None, 2019, 0.0, 0.0)]
-    rows = [(order, "P", "", "", "", year, kind, cu, wd) for order, (kind, year, cu, wd) in enumerate(unseen + training)]
+    rows = [(order, "P", "", "", "", year, kind, *use) for order, (kind, year, *use) in enumerate(unseen + training)]
     expected = [(0, None, 70.0), (1, None, 8.4), (2, None, 0.005), (3, 0.0, 0.0)]
     assert_rows(model_consumption(frame(spark, "plant_annual", rows)), "", expected)
 
@@ -143,12 +143,12 @@ def test_clusters_are_settled_and_tighter_than_calendar_quarters(spark, data_dir
 
 def test_clusters_do_not_depend_on_partitioning(spark):
     readings = load_table(spark, sample_data("sf0.001"), "huc_monthly")
-    first, second = (rows_of(cluster_profiles(rows), "dataset", "huc12", "cluster") for rows in (readings, readings.repartition(5)))
-    assert first == second
+    assert_same_table(cluster_profiles(readings.repartition(5)).toArrow(), cluster_profiles(readings).toArrow())
 
 
 def test_balancing_keeps_watershed_totals_and_reaches_feasible_targets(spark):
-    readings = frame(spark, "huc_monthly", reading_rows([("ir_wd_tot", A, 2001, 4, 10.0), ("ir_wd_tot", B, 2001, 4, 1.0)]))
+    values = [("ir_wd_tot", A, 2001, 4, 10.0), ("ir_wd_tot", B, 2001, 4, 1.0)]
+    readings = frame(spark, "huc_monthly", reading_rows(values))
     pieces = [county_piece(A, "02001", "", 0.2), county_piece(A, "03001", "", 0.6), county_piece(B, "03001", "", 0.5)]
     layers = (frame(spark, name, EXAMPLE_TABLES[name]) for name in ("huc_state", "counties"))
     balanced = balance_allocation(readings, frame(spark, "huc_county", pieces), *layers)

@@ -32,16 +32,17 @@ def test_a_state_batch_writes_a_sorted_report_and_a_full_map_per_dataset(spark,
 
 
 def test_a_rerun_replaces_its_own_datasets_and_leaves_the_others(spark, tmp_path):
+    report = tmp_path / "reports/dataset=ps_wd"
     faulty = [*EXAMPLE_TABLES["wsa_annual"], (None, 2000, 1, 1)]
     run_county_batch(example_tables(spark, wsa_annual=faulty), str(tmp_path), ["te", "ps_wd"], rules=Rules.ORIGINAL)
-    assert csv_rows(tmp_path / "reports/dataset=ps_wd")[1:3] == [["Lake", "Delta", "1.05", ""], ["Lake", "Epsilon", "", "0.0"]]
+    assert csv_rows(report)[1:3] == [["Lake", "Delta", "1.05", ""], ["Lake", "Epsilon", "", "0.0"]]
     assert_rows(spark.read.parquet(f"{tmp_path}/rejected/dataset=ps_wd"), "reason", [("missing_sys_id",)])
     plant_files = files_in(tmp_path / "reports/dataset=te") | files_in(tmp_path / "maps/dataset=te")
 
     revised = example_tables(spark, wsa_annual=[("W2", 2005, 1000, 100)])
     run_county_batch(revised, str(tmp_path), ["ps_wd"], rules=Rules.ORIGINAL)
 
-    assert csv_rows(tmp_path / "reports/dataset=ps_wd") == [["county", "state", "wdgpd_2005"], ["Lake", "Epsilon", "0.1"]]
+    assert csv_rows(report) == [["county", "state", "wdgpd_2005"], ["Lake", "Epsilon", "0.1"]]
     assert spark.read.parquet(f"{tmp_path}/maps/dataset=ps_wd").count() == len(EXAMPLE_TABLES["counties"])
     assert spark.read.parquet(f"{tmp_path}/rejected/dataset=ps_wd").isEmpty()
     assert plant_files.items() <= files_in(tmp_path).items()
@@ -97,6 +98,14 @@ def test_unknown_county_datasets_are_refused(spark, tmp_path):
         run_county_batch({}, str(tmp_path), ["te", "ps_wd_gw"], rules=Rules.ORIGINAL)
 
 
+def test_a_write_refuses_to_replace_what_is_not_earlier_output(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    for path in (tmp_path, tmp_path / "notes.txt"):
+        with pytest.raises(FileExistsError, match="notes.txt"):
+            write_table(spark.range(1), str(path))
+    assert (tmp_path / "notes.txt").read_text() == "keep"
+
+
 def test_dataset_folders_are_named_as_spark_names_them(spark, tmp_path):
     names = ["", "../up", "".join(map(chr, range(1, 64))), "".join(map(chr, range(64, 128))) + "é"]
     write_table(frame(spark, "value int, dataset string", enumerate(names)), str(tmp_path / "t"), ["dataset"])

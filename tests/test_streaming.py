@@ -63,23 +63,24 @@ def test_a_new_month_changes_the_annual_rate_of_every_watershed(feed_for):
 
 def test_county_months_add_up_without_recounting_a_replayed_batch(feed_for):
     feed, one_mgd = feed_for("county_consumption", "wsa_monthly"), 31 * M3_PER_MGAL
-    feed.deliver(("W1", 2001, 1, one_mgd), ("W2", 2000, 1, one_mgd), ("W1", 2001, 13, 1), ("W1", 2001, 1, NAN)).catch_up()
+    feed.deliver(("W1", 2001, 1, one_mgd), ("W2", 2000, 1, one_mgd))
+    feed.deliver(("W1", 2001, 13, 1), ("W1", 2001, 1, NAN)).catch_up()
     table = feed.deliver(("W1", 2001, 1, one_mgd), ("w1", 2001, 1, one_mgd), ("W1", 2001, 1, 888)).crash_and_catch_up()
     expected = [("Delta", "Lake", 2, 1.5), ("Delta", "Pine", 2, 0.5), ("Epsilon", "Lake", 1, 1.0)]
     assert_rows(table, "state county pairs cu_mgd", expected)
 
 
 def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, feed_for):
-    feed = feed_for("county_consumption", "wsa_monthly")
+    feed = feed_for("year_completeness")
     live = feed.open()
     query = live.start("100 milliseconds")
     try:
-        feed.deliver(("W2", 2000, 1, 1.0))
+        feed.deliver((1, "d", A, 2020, 1, 1.0, MARCH))
         query.processAllAvailable()
         metrics = [operator.customMetrics for progress in query.recentProgress for operator in progress.stateOperators]
     finally:
         query.stop()
-    assert_rows(live.table.read(), "county pairs", [("Lake", 1)])
+    assert_rows(live.table.read(), "huc12 months", [(A, 1)])
     assert "rocksdbPutCount" in metrics[0]
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
@@ -95,7 +96,8 @@ def test_revisions_replace_and_withdraw_state_totals(feed_for):
 
 def test_an_alert_is_raised_when_both_rates_are_in_and_gone_once_settled(feed_for):
     feed = feed_for("overuse_alerts")
-    assert feed.deliver((1, "ir_cu", A, 2020, 1, 5.0, FEBRUARY), (2, "other", A, 2020, 1, 1.0, MARCH)).catch_up().isEmpty()
+    feed.deliver((1, "ir_cu", A, 2020, 1, 5.0, FEBRUARY), (2, "other", A, 2020, 1, 1.0, MARCH))
+    assert feed.catch_up().isEmpty()
     raised = feed.deliver((3, "ir_wd_tot", A, 2020, 1, 4.0, JANUARY)).catch_up()
     assert_rows(raised, "huc12 cu_mgd wd_mgd last_received_at", [(A, 5.0, 4.0, FEBRUARY)])
     assert feed.deliver((4, "ir_wd_tot", A, 2020, 1, None, JANUARY)).crash_and_catch_up().isEmpty()
@@ -105,7 +107,8 @@ def test_a_year_is_complete_when_its_twelfth_month_first_arrives(feed_for):
     feed, columns = feed_for("year_completeness"), "months completed_at first_annual_mgd"
     eleven = [(month, "d", A, 2020, month, 1.0, FEBRUARY) for month in range(1, 12)]
     assert_rows(feed.deliver(*eleven, (12, "d", A, 2020, 12, 888.0, JANUARY)).catch_up(), columns, [(11, None, None)])
-    twelfth, earlier, revision = (13, "d", A, 2020, 12, 1.0, MARCH), (14, "d", A, 2020, 2, 2.0, JANUARY), (15, "d", A, 2020, 3, 9.0, MARCH)
+    twelfth = (13, "d", A, 2020, 12, 1.0, MARCH)
+    earlier, revision = (14, "d", A, 2020, 2, 2.0, JANUARY), (15, "d", A, 2020, 3, 9.0, MARCH)
     assert_rows(feed.deliver(twelfth, earlier, revision).crash_and_catch_up(), columns, [(12, MARCH, 395 / 366)])
 
 
