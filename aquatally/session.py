@@ -9,10 +9,18 @@ SETTINGS = {
     # it has measured it as small, and otherwise splits the oversized partitions of a shuffled join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A byte of compressed matrix text is a lot of work, so even small inputs are worth spreading.
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "512k",
     # The JVM's case mappings serve column and county names equally well and take no time to load.
     "spark.sql.icu.caseMappings.enabled": "false",
     # Recording a call site for every column expression doubles the time spent building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The streams have no watermark and never drop state, so it is kept on disk and not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
 }

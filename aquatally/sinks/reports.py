@@ -19,7 +19,7 @@ from aquatally.operators.columns import require_columns
 from aquatally.operators.joins import attach_geometry
 from aquatally.operators.reshape import pivot_years
 from aquatally.sinks.files import dataset_folder, read_csv, write_csv, write_table
-from aquatally.storage import exists, new_folder
+from aquatally.storage import list_names, new_folder
 
 Headers = dict[str, tuple[str, ...]]
 
@@ -104,15 +104,16 @@ def publish(report: Report, output_dir: str | None = None) -> Report:
     """
     spark = report.totals.sparkSession
     output_dir = output_dir or new_folder(spark, "reports")
-    stored = replace(report, totals=materialize(report.totals))
-    datasets = list(stored.headers)
-    writes = [
-        partial(write_table, stored.map_of(datasets), f"{output_dir}/maps", ["dataset"], keep_others=True),
-        *_csv_writes(stored, f"{output_dir}/reports"),
-    ]
-    if stored.rejected is not None:
-        writes.append(partial(_replace_rejected, stored.rejected, datasets, f"{output_dir}/rejected"))
-    run_together(spark, writes)
+    rejected_dir = f"{output_dir}/rejected"
+    earlier_findings = _files_by_folder(spark, rejected_dir)
+    steps = [partial(_write_reports_and_maps, report, output_dir)]
+    if report.rejected is not None:
+        steps.append(partial(write_table, report.rejected, rejected_dir, ["dataset"], keep_others=True))
+    stored, *_ = run_together(spark, steps)
+    # A published dataset whose folder was not rewritten has no rejected input any more.
+    for folder in (dataset_folder(rejected_dir, dataset) for dataset in stored.headers):
+        if folder in earlier_findings and list_names(spark, folder) == earlier_findings[folder]:
+            write_table(spark.range(0).select(F.lit("").alias("reason")), folder)
     return stored
 
 
@@ -148,6 +149,14 @@ def read_report_cells(
     )
 
 
+def _write_reports_and_maps(report: Report, output_dir: str) -> Report:
+    stored = replace(report, totals=materialize(report.totals))
+    maps = stored.map_of(list(stored.headers))
+    write_maps = partial(write_table, maps, f"{output_dir}/maps", ["dataset"], keep_others=True)
+    run_together(maps.sparkSession, [write_maps, *_csv_writes(stored, f"{output_dir}/reports")])
+    return stored
+
+
 def _csv_writes(report: Report, path: str) -> Iterator[Callable[[], None]]:
     """One write for all datasets that share a header, and a bare header for each that has no rows."""
     regions, sharing = report.layout.regions, defaultdict(list)
@@ -162,11 +171,5 @@ def _csv_writes(report: Report, path: str) -> Iterator[Callable[[], None]]:
         yield partial(write_csv, rows, path, regions, ["dataset"])
 
 
-def _replace_rejected(rejected: DataFrame, datasets: Sequence[str], path: str) -> None:
-    """Write the skipped input, first emptying the findings of earlier runs, which may be settled."""
-    spark = rejected.sparkSession
-    if exists(spark, path):
-        nothing = rejected.drop("dataset").limit(0)
-        folders = (dataset_folder(path, dataset) for dataset in datasets)
-        run_together(spark, [partial(write_table, nothing, old) for old in folders if exists(spark, old)])
-    write_table(rejected, path, ["dataset"], keep_others=True)
+def _files_by_folder(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    return {f"{path}/{name}": list_names(spark, f"{path}/{name}") for name in list_names(spark, path)}

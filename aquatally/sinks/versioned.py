@@ -4,6 +4,7 @@ import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from aquatally.storage import list_names, read_marker, write_marker
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
+    schema: str = ""
     folders: dict[str, str] = field(default_factory=dict)
     touched_years: list[int] = field(default_factory=list)
     batch_id: int | None = None
@@ -33,6 +35,13 @@ class VersionedTable:
     path: str
     schema: str
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with the schema that it was last written with."""
+        if not (schema := cls(spark, path, "")._latest_commit().schema):
+            raise FileNotFoundError(f"Nothing has been committed to {path}")
+        return cls(spark, path, schema)
+
     def read(self, years: Sequence[int] | None = None) -> DataFrame:
         """The current rows, of all years or of some. Later updates do not change the result."""
         folders = [
@@ -52,7 +61,7 @@ class VersionedTable:
         write = f"write={version:08d}-{uuid.uuid4().hex}"
         rows.write.partitionBy("year").parquet(f"{self._data}/{write}")
         kept = {year: folder for year, folder in previous.folders.items() if int(year) not in years}
-        commit = _Commit(version, kept | self._year_folders(write), list(years), batch_id)
+        commit = _Commit(version, self.schema, kept | self._year_folders(write), list(years), batch_id)
         write_marker(self.spark, f"{self.path}/commits/{version:08d}.json", asdict(commit))
 
     def merge(

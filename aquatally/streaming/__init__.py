@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep stored tables current while files arrive.
 
 Estimates are revised years later, so no row is ever too late and no stream has a watermark. Results depend
-neither on the order of arrival nor on how rows fall into batches.
+neither on the order of arrival nor on how rows fall into batches. Since no state is ever dropped, run them in
+a session that keeps state in RocksDB, as ``session.build_session`` does.
 """

@@ -38,6 +38,12 @@ def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, counts):
     assert [folder.rpartition("/")[2] for folder in counts.superseded_folders()] == ["year=2000"]
 
 
+def test_a_reader_needs_only_the_path(spark, counts, tmp_path):
+    assert rows_of(VersionedTable.open(spark, counts.path).read()) == rows_of(counts.read())
+    with pytest.raises(FileNotFoundError):
+        VersionedTable.open(spark, str(tmp_path))
+
+
 def test_deleting_a_years_last_row_empties_the_year(spark, counts):
     counts.upsert(frame(spark, COUNTS, [("a", 2001, 0)]), ["key", "year"], keep=F.col("n") > 0)
     assert rows_of(counts.read(), "year") == [(2000,), (2000,)]

@@ -70,7 +70,7 @@ def test_county_months_add_up_without_recounting_a_replayed_batch(feed_for):
     assert_rows(table, "state county pairs cu_mgd", expected)
 
 
-def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark, feed_for):
+def test_a_running_stream_picks_up_files_and_keeps_its_state_on_disk(feed_for):
     feed = feed_for("year_completeness")
     live = feed.open()
     query = live.start("100 milliseconds")
@@ -82,7 +82,6 @@ def test_a_running_stream_picks_up_files_and_leaves_the_session_as_it_was(spark,
         query.stop()
     assert_rows(live.table.read(), "huc12 months", [(A, 1)])
     assert "rocksdbPutCount" in metrics[0]
-    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 
 
 def test_revisions_replace_and_withdraw_state_totals(feed_for):
