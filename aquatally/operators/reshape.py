@@ -22,10 +22,16 @@ def pivot_years(
     """Lay out a frame with one row per ``keys`` and year as one column per measure and year.
 
     ``templates`` maps each measure to the template of its labels. All years of a measure come before
-    the next measure, and an absent year is null. Any number of measures takes one aggregation.
+    the next measure. An absent year is null, and a repeated one fails the job. Any number of measures takes
+    one aggregation.
     """
+
+    def cell(measure: str, year: int) -> str:
+        of_year, failure = f"FILTER (WHERE year = {year})", f"raise_error('A key has several rows for {year}')"
+        return f"if(count(*) {of_year} > 1, {failure}, max(`{measure}`) {of_year})"
+
     cells = [
-        F.expr(f"max(`{measure}`) FILTER (WHERE year = {year}) AS `{label}`")
+        F.expr(f"{cell(measure, year)} AS `{label}`")
         for measure, template in templates.items()
         for year, label in year_labels(template, years).items()
     ]

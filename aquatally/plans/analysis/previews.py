@@ -15,7 +15,7 @@ PERCENTILES = (50, 90, 99)
 # A quantile's rank is off by at most the number of values divided by this.
 QUANTILE_ACCURACY = 1_000
 ALL_YEARS = 0
-# HyperLogLog with 2 ** 14 registers: at most about 8 KB a sketch, and a standard error of 0.8%.
+# HyperLogLog with 2 ** 14 registers: at most about 16 KB a sketch, and a standard error of 0.8%.
 SKETCH_PRECISION = 14
 SAMPLE_ONE_IN = 10
 SAMPLE_SEED = 0
@@ -94,13 +94,15 @@ def approx_rate_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_watersheds(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store sketches of the watersheds that use water, and count them by state, by year and overall."""
+    output_dir = output_dir or new_folder(spark, "previews")
     sketches = sketch_active_watersheds(*load_tables(spark, data_dir, "huc_monthly", "huc_state"))
-    return count_from_sketches(store_table(sketches, f"{output_dir or new_folder(spark, 'previews')}/sketches"))
+    return count_from_sketches(store_table(sketches, f"{output_dir}/sketches"))
 
 
 def sampled_national_estimate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Preview national annual volumes from a repeatable tenth of the watersheds, and list that tenth."""
+    output_dir = output_dir or new_folder(spark, "previews")
     readings = load_table(spark, data_dir, "huc_monthly")
     chosen = screen_readings(readings).kept.where(in_sample(F.col("huc12"))).select("huc12").distinct()
-    write_table(chosen, f"{output_dir or new_folder(spark, 'previews')}/sampled_watersheds")
+    write_table(chosen, f"{output_dir}/sampled_watersheds")
     return estimate_from_sample(readings)

@@ -88,6 +88,7 @@ def matrix_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_watershed_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the provisional rates as CSV matrices, and return control totals of their lines as read back."""
-    path = f"{output_dir or new_folder(spark, 'export')}/exported_matrices"
+    output_dir = output_dir or new_folder(spark, "export")
+    path = f"{output_dir}/exported_matrices"
     export_matrices(load_table(spark, data_dir, "huc_monthly"), path)
     return summarize_export(spark, path)

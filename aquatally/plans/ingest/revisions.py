@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aquatally.execution import distinct_values, fetch_small
 from aquatally.functions.aggregates import latest
-from aquatally.functions.periods import CALENDAR_YEARS, utc_date
+from aquatally.functions.periods import CALENDAR_YEARS, REPORT_YEARS, utc_date
 from aquatally.operators.apportion import apportion
 from aquatally.plans.crosswalks import state_weights
 from aquatally.plans.readings import SERIES, rounded_annual_rates, screen_readings, usable_readings
@@ -18,6 +18,7 @@ from aquatally.sources.tables import load_table, load_tables
 from aquatally.storage import new_folder
 
 READING_KEY = (*SERIES, "year", "month")
+REPORT_KEY = ("dataset", "stusps", "year")
 # Readings received before this year are loaded in one batch, and later ones in a batch a year.
 FIRST_YEARLY_BATCH = 2019
 FIRST_PUBLISHED_AT = datetime(2020, 7, 1, tzinfo=UTC)
@@ -66,6 +67,11 @@ def state_report_table(spark: SparkSession, path: str) -> VersionedTable:
     return VersionedTable(spark, path, "dataset string, stusps string, year int, mgd double")
 
 
+def publish_state_report(report: VersionedTable, readings: DataFrame, huc_state: DataFrame) -> None:
+    """Build the whole report anew."""
+    report.replace(_state_years(readings, huc_state), REPORT_YEARS)
+
+
 def refresh_state_report(
     report: VersionedTable, readings: DataFrame, arrivals: DataFrame, huc_state: DataFrame
 ) -> None:
@@ -81,9 +87,12 @@ def refresh_state_report(
     is_touched = F.lit(False)
     for dataset, years in touched.items():
         is_touched |= (F.col("dataset") == dataset) & F.expr(f"year IN ({', '.join(map(str, years))})")
-    annual = rounded_annual_rates(readings.where(is_touched)).where("months > 0")
-    keys = ["dataset", "stusps", "year"]
-    report.upsert(apportion(annual.join(state_weights(huc_state), "huc12"), keys, "mgd"), keys)
+    report.upsert(_state_years(readings.where(is_touched), huc_state), REPORT_KEY)
+
+
+def _state_years(readings: DataFrame, huc_state: DataFrame) -> DataFrame:
+    annual = rounded_annual_rates(readings).where("months > 0")
+    return apportion(annual.join(state_weights(huc_state), "huc12"), REPORT_KEY, "mgd")
 
 
 def monthly_rates_upsert(
@@ -103,11 +112,11 @@ def state_report_incremental_refresh(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, published_at: datetime = FIRST_PUBLISHED_AT
 ) -> DataFrame:
     """Publish the state report as of ``published_at``, refresh it with later readings, and compare the two."""
+    output_dir = output_dir or new_folder(spark, "refresh")
     readings, huc_state = load_tables(spark, data_dir, "huc_monthly", "huc_state")
-    report = state_report_table(spark, f"{output_dir or new_folder(spark, 'refresh')}/state_report")
+    report = state_report_table(spark, f"{output_dir}/state_report")
     in_time = F.col("received_at") < published_at
-    refresh_state_report(report, readings.where(in_time), readings.where(in_time), huc_state)
+    publish_state_report(report, readings.where(in_time), huc_state)
     first = report.read().withColumnRenamed("mgd", "old_mgd")
     refresh_state_report(report, readings, readings.where(~in_time), huc_state)
-    keys = ["dataset", "stusps", "year"]
-    return report.read().join(first, keys, "left").select(*keys, "old_mgd", "mgd")
+    return report.read().join(first, list(REPORT_KEY), "left").select(*REPORT_KEY, "old_mgd", "mgd")

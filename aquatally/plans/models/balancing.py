@@ -7,10 +7,11 @@ table of factors, and since a watershed that lies in one state always gives it i
 only the watersheds on a border.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquatally.execution import cached, constant, fetch_small, materialize
+from aquatally.functions.aggregates import total
 from aquatally.functions.numbers import finite
 from aquatally.functions.periods import REPORT_YEARS
 from aquatally.operators.apportion import apportion, join_by_year
@@ -32,17 +33,12 @@ def balance_allocation(
     if passes < 1:
         raise ValueError("Balancing needs at least one pass")
     in_watershed = Window.partitionBy("huc12", "year")
-    pieces = materialize(
-        _starting_pieces(readings, huc_county, counties).withColumns(
-            {
-                "on_border": F.min("stusps").over(in_watershed) != F.max("stusps").over(in_watershed),
-                "share": F.col("start") / F.sum("start").over(in_watershed),
-            }
-        )
-    )
-    factors = _fit_factors(pieces, _state_targets(pieces, huc_state), passes)
+    on_border = F.min("stusps").over(in_watershed) != F.max("stusps").over(in_watershed)
+    inland = F.when(~on_border, F.col("mgal") * F.col("start") / F.sum("start").over(in_watershed))
+    pieces = materialize(_starting_pieces(readings, huc_county, counties).withColumn("inland", inland))
     return (
-        pieces.withColumn("scaled", F.col("start") * _factor_of(factors, F.col("stusps")))
+        _with_factors(pieces, _fit_factors(pieces, huc_state, passes))
+        .withColumn("scaled", F.expr(f"start * {_factor('stusps')}"))
         .withColumn("balanced", F.col("mgal") * F.col("scaled") / F.sum("scaled").over(in_watershed))
         .groupBy("county_geoid", "year")
         .agg(F.sum("start").alias("start_mgal"), F.sum("balanced").alias("balanced_mgal"))
@@ -64,57 +60,54 @@ def _starting_pieces(readings: DataFrame, huc_county: DataFrame, counties: DataF
     )
 
 
-def _state_targets(pieces: DataFrame, huc_state: DataFrame) -> StateYears:
-    volumes = pieces.select("huc12", "year", "mgal").distinct()
+def _state_years(pieces: DataFrame, huc_state: DataFrame) -> DataFrame:
+    """Each state-year's ``target``, its ``start``, and what it always gets from ``inland`` watersheds."""
+    volumes = pieces.selectExpr("huc12", "year", "mgal AS target").distinct()
     pairs = volumes.join(state_weights(huc_state.where(finite(F.col("frac2")) > 0)), "huc12")
-    return {(state, year): mgal for state, year, mgal in fetch_small(apportion(pairs, ["stusps", "year"], "mgal"))}
+    sums = pieces.groupBy("stusps", "year").agg(F.sum("start").alias("start"), total("inland").alias("inland"))
+    return sums.join(apportion(pairs, ["stusps", "year"], "target"), ["stusps", "year"])
 
 
-def _fit_factors(pieces: DataFrame, targets: StateYears, passes: int) -> StateYears:
-    states = fetch_small(
-        pieces.groupBy("stusps", "year").agg(F.sum("start"), F.expr("sum(if(on_border, 0D, mgal * share))"))
-    )
-    starts = {(state, year): start for state, year, start, _ in states}
-    inland = {(state, year): mgal for state, year, _, mgal in states}
-    factors = {key: targets[key] / start for key, start in starts.items() if key in targets}
+def _fit_factors(pieces: DataFrame, huc_state: DataFrame, passes: int) -> StateYears:
+    states = {(row.stusps, row.year): row for row in fetch_small(_state_years(pieces, huc_state))}
+    factors = {key: state.target / state.start for key, state in states.items()}
     borders = (
-        pieces.where("on_border")
+        pieces.where("inland IS NULL")
         .groupBy("huc12", "year", "mgal")
         # A watershed has at most one piece per county.
         .agg(F.collect_list(F.struct("stusps", "start")).alias("pieces"))
     )
     with cached(materialize(borders)) as watersheds:
         for _ in range(passes - 1):
-            shared = _border_sums(watersheds, factors)
-            factors = {
-                key: factor * targets[key] / (inland[key] + shared.get(key, 0.0)) for key, factor in factors.items()
-            }
+            from_borders = _border_sums(watersheds, factors)
+            for key, state in states.items():
+                factors[key] *= state.target / (state.inland + from_borders.get(key, 0.0))
     return factors
 
 
 def _border_sums(watersheds: DataFrame, factors: StateYears) -> StateYears:
     """What each state-year gets from the border watersheds under the given factors."""
-    scaled = F.transform("pieces", lambda piece: piece["start"] * _factor_of(factors, piece["stusps"]))
     sums = (
-        watersheds.withColumn("scaled", scaled)
-        .selectExpr(
-            "year",
-            "mgal / aggregate(scaled, 0D, (sum, value) -> sum + value) AS scale",
-            "inline(arrays_zip(pieces.stusps, scaled)) AS (stusps, value)",
-        )
+        _with_factors(watersheds, factors)
+        .withColumn("scaled", F.expr(f"transform(pieces, piece -> piece.start * {_factor('piece.stusps')})"))
+        .withColumn("scale", F.expr("mgal / aggregate(scaled, 0D, (so_far, value) -> so_far + value)"))
+        .selectExpr("year", "scale", "inline(arrays_zip(pieces.stusps, scaled)) AS (stusps, value)")
         .groupBy("stusps", "year")
         .agg(F.expr("sum(value * scale)"))
     )
     return {(state, year): mgal for state, year, mgal in fetch_small(sums)}
 
 
-def _factor_of(factors: StateYears, state: Column) -> Column:
-    """The factor of a state in the row's year; 1 if it has no target."""
+def _with_factors(frame: DataFrame, factors: StateYears) -> DataFrame:
     by_state: dict[str, dict[int, float]] = {}
-    for (code, year), factor in factors.items():
-        by_state.setdefault(code, {})[year] = factor
-    table = constant(by_state, "map<string, map<string, double>>")
-    return F.coalesce(table[state][F.col("year").cast("string")], F.lit(1.0))
+    for (state, year), factor in factors.items():
+        by_state.setdefault(state, {})[year] = factor
+    return frame.withColumn("factors", constant(by_state, "map<string, map<string, double>>"))
+
+
+def _factor(state: str) -> str:
+    """SQL for the factor of a state in the row's year; 1 if it has no target."""
+    return f"coalesce(factors[{state}][string(year)], 1D)"
 
 
 def balance_irrigation_allocation(spark: SparkSession, data_dir: str) -> DataFrame:

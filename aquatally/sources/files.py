@@ -50,7 +50,7 @@ def read_lines(
         .fillna("", file)
     )
     earlier_splits = Window.partitionBy(*file).orderBy("split")
-    starts = (
+    starts = materialize(
         lines.groupBy(*file, "split")
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .withColumn("lines_before", F.sum("lines").over(earlier_splits) - F.col("lines"))

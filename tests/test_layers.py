@@ -2,14 +2,20 @@
 
 import struct
 from collections import defaultdict
+from contextlib import suppress
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from aquatally.plans.ingest import crosswalk_replacement_impact, layer_validation, scan_boundary_layers
+from aquatally.plans.reports.sql import COUNTY_SUPPLY_WITHDRAWAL_CORRECTED
+from aquatally.sources.shapefile import dbf_records, shp_geometries
+from aquatally.sources.tables import load_tables
 from tests.examples import EXAMPLE_TABLES
 from tests.shapefiles import dbf_file, layer_files, polygons_of, shp_file, square
-from tests.support import assert_rows, rows_of, sample_data, write_tables
+from tests.support import assert_matches_sql, assert_rows, rows_of, sample_data, write_tables
 
 AREA_FIELDS = ["wsa_agidf", "name", "state_name", "fraction"]
 STATE_FIELDS = ["huc12", "stusps", "frac2"]
@@ -104,6 +110,34 @@ def test_sample_geometry_holds_exactly_the_points_that_the_index_files_point_to(
     assert found == dict(rows_of(sound.selectExpr("layer", "dbf_records - deleted_records AS live").where("live > 0")))
 
 
+@settings(max_examples=300)
+@given(data=st.data(), kind=st.sampled_from([(ONE_SHAPE, shp_geometries), (ONE_RECORD, dbf_records)]))
+def test_a_damaged_file_is_either_read_or_refused_cleanly(data, kind):
+    content, read = bytearray(kind[0]), kind[1]
+    for place in data.draw(st.lists(st.integers(0, len(content) - 1), max_size=8)):
+        content[place] = data.draw(st.sampled_from([0, 1, 13, 255]))
+    with suppress(ValueError, struct.error):
+        list(read(bytes(content)))
+    with pytest.raises((ValueError, struct.error)):
+        list(read(kind[0][: data.draw(st.integers(0, len(content) - 2))]))
+
+
+def test_the_sample_impact_equals_two_runs_of_the_corrected_report(spark, tmp_path):
+    data_dir = sample_data("sf0.01")
+    sound = layer_validation(spark, data_dir).where("status = 'ok' AND layer LIKE 'layers/wsa_county%'")
+    features = scan_boundary_layers(spark, data_dir).join(sound, "layer")
+    redrawn = rows_of(features, "record_no", "wsa_agidf", "county", "state_name", "fraction")
+    old, annual = (rows_of(table) for table in load_tables(spark, data_dir, "wsa_county", "wsa_annual"))
+    kept = [piece for piece in old if piece[1] not in {new[1] for new in redrawn}]
+    new_dir = write_tables(tmp_path, wsa_county=kept + redrawn, wsa_annual=annual)
+
+    impact = crosswalk_replacement_impact(spark, data_dir)
+    assert redrawn and len(kept) < len(old)
+    for column, folder in {"old_mgd": data_dir, "new_mgd": new_dir}.items():
+        side = impact.selectExpr("state", "county", "year", f"{column} AS wd_mgd").dropna()
+        assert_matches_sql(side, COUNTY_SUPPLY_WITHDRAWAL_CORRECTED, folder)
+
+
 def test_redrawn_layers_replace_all_pieces_of_their_service_areas(spark, tmp_path):
     files = [
         *layer_files("layers/wsa_county_1", AREA_FIELDS, [("W1", "Lake", "Delta", 0.5), ("", "Lake", "Delta", 1)]),

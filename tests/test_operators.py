@@ -4,6 +4,7 @@ from itertools import accumulate, pairwise
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from aquatally.operators import annualize
@@ -14,7 +15,7 @@ from aquatally.operators.joins import join_reports, natural_join, salted_lookup
 from aquatally.operators.ranking import running_totals, top_rows
 from aquatally.operators.reshape import pivot_units_mean, pivot_years, transpose_annual, unpivot_units
 from aquatally.operators.screening import screen_monthly
-from tests.support import NAN, assert_rows, frame, plan_of, rows_of
+from tests.support import NAN, assert_rows, frame, plan_of, rows_of, setting
 
 
 def test_headers_are_normalized_and_must_stay_distinct(spark):
@@ -86,11 +87,13 @@ def test_pivot_averages_repeats_and_unpivot_keeps_empty_cells(spark):
     assert rows_of(transpose_annual(matrix, "unit", "y{}", [2000, 2001])) == [("a.1", 2.0, None), ("b", None, 5.0)]
 
 
-def test_pivot_lists_all_years_of_one_measure_before_the_next(spark):
+def test_pivot_lists_all_years_of_one_measure_before_the_next_and_refuses_repeats(spark):
     long = frame(spark, "county string, year int, cu double, wd double", [("Lake", 2009, 1.0, 2.0)])
     wide = pivot_years(long, ["county"], {"cu": "cumgd{}", "wd": "wdmgd{}"}, [2008, 2009])
     assert wide.columns == ["county", "cumgd2008", "cumgd2009", "wdmgd2008", "wdmgd2009"]
     assert rows_of(wide) == [("Lake", None, 1.0, None, 2.0)]
+    with pytest.raises(PySparkException, match="several rows for 2009"):
+        pivot_years(long.union(long), ["county"], {"cu": "cumgd{}"}, [2009]).collect()
 
 
 def test_natural_join_matches_nulls_and_squares_repeats(spark):
@@ -126,7 +129,9 @@ def test_running_totals_are_exact_across_slices_of_a_hot_group(spark):
         ordered = sorted((row for row in rows if row[0] == key), key=lambda row: (-row[2], row[1]))
         sums = list(accumulate((row[2] for row in ordered), initial=0.0))
         expected += [(key, rank + 1, row[1], sums[rank], sums[-1]) for rank, row in enumerate(ordered)]
-    ranked = running_totals(values, ["key"], [F.desc("value"), F.asc("id")], "value")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        ranked = running_totals(values, ["key"], [F.desc("value"), F.asc("id")], "value")
+    assert len(ranked.inputFiles()) == 8
     assert_rows(ranked, "key rank id sum_before group_sum", expected)
 
 
