@@ -71,13 +71,16 @@ def _publish_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     tables, by_state = TableFolder(spark, arguments.data), arguments.command == "state"
     run_batch = run_state_batch if by_state else run_county_batch
     publish = partial(run_batch, tables, arguments.output, rules=arguments.rules, years=arguments.years)
+    wanted = arguments.datasets or (state_datasets(tables) if by_state else COUNTY_DATASETS)
     if arguments.resume:
-        datasets = arguments.datasets or (state_datasets(tables) if by_state else COUNTY_DATASETS)
-        settings = f"{arguments.command} {arguments.rules} {arguments.years}"
-        finished = resume_batch(Ledger(spark, arguments.output), datasets, publish, settings)
+        ledger = Ledger(spark, arguments.output)
+        published = resume_batch(ledger, wanted, publish, f"{arguments.command} {arguments.rules} {arguments.years}")
+        available = list(ledger.done())
     else:
-        finished = sorted(publish(arguments.datasets))
-    print(f"Finished: {', '.join(finished) or 'nothing to do'}")
+        available = published = sorted(publish(wanted))
+    print(f"Published: {', '.join(published) or 'nothing'}")
+    if missing := sorted(set(wanted) - set(available)):
+        raise SystemExit(f"Not published, for absent or rejected input: {', '.join(missing)}")
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:

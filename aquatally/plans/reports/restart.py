@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquatally.execution import constant
 from aquatally.plans.reports.state import rates_report
 from aquatally.sinks.reports import Headers, publish, read_report_cells
 from aquatally.sources.tables import Tables
@@ -39,10 +40,10 @@ class Ledger:
         write_marker(self.spark, f"{folder}/{run_no:06d}.json", {"settings": settings})
         return run_no
 
-    def record(self, run_no: int, datasets: Sequence[str], headers: Headers) -> None:
-        """Record datasets as done, all at once. One without a header had nothing to publish."""
+    def record(self, run_no: int, headers: Headers) -> None:
+        """Record published datasets as done, all at once."""
         folder = f"{self.output_dir}/ledger/done"
-        entry = {dataset: {"run_no": run_no, "header": headers.get(dataset)} for dataset in datasets}
+        entry = {dataset: {"run_no": run_no, "header": header} for dataset, header in headers.items()}
         write_marker(self.spark, f"{folder}/{len(list_names(self.spark, folder)) + 1:06d}.json", entry)
 
     def done(self) -> dict[str, dict]:
@@ -59,30 +60,31 @@ def resume_batch(
     settings: str = "",
     datasets_per_commit: int = DATASETS_PER_COMMIT,
 ) -> list[str]:
-    """Publish those of ``datasets`` that the ledger lacks, and return their names.
+    """Publish those of ``datasets`` that the ledger lacks, and return the names of the newly published.
 
     ``publish_datasets`` writes some datasets to the ledger's output folder. Datasets of one commit share
     their passes over the input; smaller commits lose less work when a run stops.
     """
     run_no = ledger.start_run(settings)
     pending = sorted(set(datasets) - set(ledger.done()))
+    published: list[str] = []
     for start in range(0, len(pending), datasets_per_commit):
-        commit = pending[start : start + datasets_per_commit]
-        ledger.record(run_no, commit, publish_datasets(commit))
-    return pending
+        if headers := publish_datasets(pending[start : start + datasets_per_commit]):
+            ledger.record(run_no, headers)
+            published += sorted(headers)
+    return published
 
 
 def resume_rate_reports(tables: Tables, ledger: Ledger, datasets: Sequence[str]) -> list[str]:
-    """Publish the state reports of those matrix datasets that the ledger lacks, and return their names."""
+    """``resume_batch`` for the state reports of matrix datasets."""
     return resume_batch(ledger, datasets, lambda some: publish(rates_report(tables, some), ledger.output_dir).headers)
 
 
 def published_summary(ledger: Ledger, regions: Sequence[str]) -> DataFrame:
     """Per published dataset: the run that published it, and the size and sum of what its files hold."""
-    spark, output_dir = ledger.spark, ledger.output_dir
-    done = {dataset: facts for dataset, facts in ledger.done().items() if facts["header"]}
+    spark, output_dir, done = ledger.spark, ledger.output_dir, ledger.done()
     headers = {dataset: tuple(facts["header"]) for dataset, facts in done.items()}
-    run_numbers = F.map_from_arrays(F.lit(list(done)), F.lit([facts["run_no"] for facts in done.values()]))
+    run_numbers = constant({dataset: facts["run_no"] for dataset, facts in done.items()}, "map<string, int>")
     reports = read_report_cells(spark, output_dir, headers, regions).groupBy("dataset")
     maps = spark.read.schema("dataset string").load(f"{output_dir}/maps" if done else [], "parquet")
     return (
@@ -92,6 +94,6 @@ def published_summary(ledger: Ledger, regions: Sequence[str]) -> DataFrame:
             F.sum("mgd").alias("total_mgd"),
         )
         .join(maps.fillna("").groupBy("dataset").agg(F.count("*").alias("map_rows")), "dataset")
-        .withColumn("run_no", run_numbers.cast("map<string, int>")[F.col("dataset")])
+        .withColumn("run_no", run_numbers[F.col("dataset")])
         .select("dataset", "run_no", "report_rows", "map_rows", "year_count", "total_mgd")
     )

@@ -28,10 +28,10 @@ from aquatally.plans.stages.conversions import (
 from aquatally.plans.stages.layouts import (
     county_plant_map,
     county_supply_table,
+    irrigation_matrix_rows,
+    matrix_column_table,
     plant_sum_table,
     region_month_matrix,
-    region_month_rows,
-    region_year_table,
     service_area_withdrawal_table,
     sorted_plant_sums,
     state_volume_table,
@@ -59,9 +59,11 @@ __all__ = [
     "delivered_months",
     "first_month_column_rates",
     "first_plant_states",
+    "irrigation_matrix_rows",
     "masked_plant_measures",
     "matrix_cell_kinds",
     "matrix_column_names",
+    "matrix_column_table",
     "plant_county_pairs",
     "plant_measures",
     "plant_sum_table",
@@ -69,8 +71,6 @@ __all__ = [
     "population_by_piece",
     "readings_in_report_years",
     "region_month_matrix",
-    "region_month_rows",
-    "region_year_table",
     "rejoined_service_area_pairs",
     "rounded_readings",
     "service_area_county_pairs",

@@ -4,38 +4,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquatally.execution import distinct_values
-from aquatally.functions.numbers import mask_no_data
+from aquatally.functions.numbers import mask_no_data, round_half_even
 from aquatally.functions.periods import PLANT_YEARS, REPORT_YEARS, days_in_month
 from aquatally.functions.text import watershed_code
 from aquatally.functions.units import volume_to_rate
+from aquatally.operators.annualize import day_weighted_rate
 from aquatally.operators.columns import geometry_as_hex
 from aquatally.operators.joins import join_reports
-from aquatally.operators.reshape import pivot_units_mean, pivot_years, transpose_annual, unpivot_units
+from aquatally.operators.reshape import pivot_units_mean, pivot_years
 from aquatally.operators.screening import screen_monthly
 from aquatally.plans.crosswalks import COUNTY_IN_STATE
 from aquatally.plans.ingest.matrices import REGION_DIGITS
+from aquatally.plans.reports.irrigation import scan_irrigation
 from aquatally.plans.reports.rules import Rules
+from aquatally.plans.reports.state import matrix_volumes
 from aquatally.plans.reports.supply import WITHDRAWAL_LABELS, area_withdrawals, consumption_report, withdrawal_report
 from aquatally.plans.reports.thermoelectric import PLANT_LABELS, thermoelectric_report
 from aquatally.plans.stages.regions import plant_sums_by_name, state_volumes
 from aquatally.sinks.files import read_csv, store_by_dataset, write_csv
+from aquatally.sources.matrices import FILE, scan_matrices
 from aquatally.sources.tables import TableFolder, load_table
 from aquatally.storage import new_folder
 
 
 def region_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean reported public-supply consumption, with a row per month and a column per hydrologic region."""
-    return _region_matrix(spark, data_dir, ["year", "month"])
+    volumes = screen_monthly(load_table(spark, data_dir, "huc_volume"), ["huc12"], REPORT_YEARS).kept
+    region = F.concat(F.lit("region_"), F.substring(watershed_code(F.col("huc12")), 1, REGION_DIGITS))
+    rate = volume_to_rate(mask_no_data(F.col("ps_cu_m3_mtot")), days_in_month())
+    rates = volumes.withColumns({"region": region, "rate_mgd": rate})
+    return pivot_units_mean(rates, ["year", "month"], "region", distinct_values(rates, "region"), "rate_mgd")
 
 
-def region_month_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """That matrix in long form, which has a row for every region and month, reported or not."""
-    return unpivot_units(region_month_matrix(spark, data_dir), ["year", "month"], "region", "rate_mgd")
+def irrigation_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The irrigation matrices with a row per month and watershed, missing cells included."""
+    cells = scan_irrigation(load_table(spark, data_dir, "matrix_lines")).cells
+    return cells.select("dataset", "year", "month", "huc12", "rate_mgd")
 
 
-def region_year_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The matrix of the same means by year, turned to a row per region and a column per year."""
-    return transpose_annual(_region_matrix(spark, data_dir, ["year"]), "region", "year{}", REPORT_YEARS)
+def matrix_column_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The matrices transposed: a row per watershed column, and its rounded rate in a column per year."""
+    volumes = matrix_volumes(scan_matrices(load_table(spark, data_dir, "matrix_lines"), REPORT_YEARS))
+    annual = volumes.withColumn("mgd", round_half_even(day_weighted_rate()))
+    return pivot_years(annual, [*FILE, "huc12"], {"mgd": "year{}"}, REPORT_YEARS)
 
 
 def state_volume_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,11 +98,3 @@ def written_supply_map(spark: SparkSession, data_dir: str, output_dir: str | Non
     output_dir = output_dir or new_folder(spark, "stages")
     report = withdrawal_report(TableFolder(spark, data_dir), Rules.CORRECTED)
     return geometry_as_hex(store_by_dataset(report.map_of(report.datasets), f"{output_dir}/supply_map"))
-
-
-def _region_matrix(spark: SparkSession, data_dir: str, periods: list[str]) -> DataFrame:
-    volumes = screen_monthly(load_table(spark, data_dir, "huc_volume"), ["huc12"], REPORT_YEARS).kept
-    region = F.concat(F.lit("region_"), F.substring(watershed_code(F.col("huc12")), 1, REGION_DIGITS))
-    rate = volume_to_rate(mask_no_data(F.col("ps_cu_m3_mtot")), days_in_month())
-    rates = volumes.withColumns({"region": region, "rate_mgd": rate})
-    return pivot_units_mean(rates, periods, "region", distinct_values(rates, "region"), "rate_mgd")

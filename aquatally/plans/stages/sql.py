@@ -157,24 +157,20 @@ FIRST_PLANT_STATES = """
 SELECT county, year, first(state ORDER BY row_ord) FILTER (state IS NOT NULL) AS state FROM plant_annual
 WHERE county IS NOT NULL AND year BETWEEN 2008 AND 2020 GROUP BY county, year"""
 
-_REGION_RATES = f"""
-region_rates AS (
+REGION_MONTH_MATRIX = f"""
+WITH region_rates AS (
     SELECT year, month, 'region_' || left({VOLUME_CODE}, 2) AS region,
            {masked("ps_cu_m3_mtot")} / 3785.41178 / {DAYS} AS rate
-    FROM huc_volume WHERE huc12 IS NOT NULL AND {IN_REPORT_MONTHS})"""
+    FROM huc_volume WHERE huc12 IS NOT NULL AND {IN_REPORT_MONTHS})
+PIVOT region_rates ON region USING avg(rate) GROUP BY year, month"""
 
-REGION_MONTH_MATRIX = f"WITH {_REGION_RATES} PIVOT region_rates ON region USING avg(rate) GROUP BY year, month"
-
-REGION_MONTH_ROWS = f"""
-WITH {_REGION_RATES}
-SELECT year, month, region, avg(rate) AS rate_mgd
-FROM (SELECT *, unnest((SELECT list(DISTINCT region) FROM region_rates)) AS region
-      FROM (SELECT DISTINCT year, month FROM region_rates))
-LEFT JOIN region_rates USING (year, month, region) GROUP BY ALL"""
+IRRIGATION_MATRIX_ROWS = f"""
+WITH {MATRICES}
+SELECT dataset, year, month, huc12, rate AS rate_mgd FROM cells WHERE dataset IN ('ir_wd_tot', 'ir_cu')"""
 
-REGION_YEAR_TABLE = f"""
-WITH {_REGION_RATES}
-SELECT region, {per_year("avg(rate) FILTER (year = YYYY) AS yearYYYY")} FROM region_rates GROUP BY region"""
+MATRIX_COLUMN_TABLE = f"""
+SELECT file_name, dataset, huc12, {per_year(f"max({rounded('mgd')}) FILTER (year = YYYY) AS yearYYYY")}
+FROM ({DAY_WEIGHTED_COLUMN_RATES}) GROUP BY file_name, dataset, huc12"""
 
 STATE_VOLUME_TABLE = f"""
 SELECT dataset, stusps, {per_year("max(mgal) FILTER (year = YYYY) AS mgalYYYY")}

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 SETTINGS = {
-    # Nothing that grows with the data carries a broadcast hint. Adaptive execution broadcasts a side once
+    # Crosswalks grow with the data and carry no broadcast hint. Adaptive execution broadcasts a side once
     # it has measured it as small, and otherwise splits the oversized partitions of a shuffled join.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -8,7 +8,7 @@ each file is read by its own header. No cell holds a comma.
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from aquatally.execution import materialize
@@ -23,9 +23,13 @@ PERIOD_COLUMNS = ("year", "month")
 RAGGED_LINE = "ragged_line"
 BAD_PERIOD = "bad_period"
 
+# Up to this many files, what a line needs from its header (a name and three numbers) is broadcast. With more,
+# the lines are shuffled to their headers.
+MAX_BROADCAST_FILES = 500_000
 # Lines are shuffled in blocks of this many cells, which spreads a very wide file over many tasks.
 BLOCK_CELLS = 128
 _BLOCK = rf",([^,]*+(?:,[^,]*+){{0,{BLOCK_CELLS - 1}}}+)"
+_NO_WATERSHEDS = f"fault IS NULL AND width = {len(PERIOD_COLUMNS)}"
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
@@ -75,9 +79,12 @@ class MatrixScan:
             cell = F.expr(f"substring_index(substring_index(line, ',', {name}_at), ',', -1)")
             return parse_number(strip_quotes(cell))
 
+        layouts = self.headers.drop("names")
+        if self._file_counts.files <= MAX_BROADCAST_FILES:
+            layouts = F.broadcast(layouts)
         lines = (
             self.lines.where("line_no <> 1")
-            .join(self.headers.drop("names"), list(FILE), "left")
+            .join(layouts, list(FILE), "left")
             .withColumns({name: period(name) for name in PERIOD_COLUMNS})
         )
         dated = compute_once(lines, {name: whole_number(F.col(name)) for name in PERIOD_COLUMNS})
@@ -99,7 +106,8 @@ class MatrixScan:
     @property
     def years_without_cells(self) -> DataFrame:
         """(dataset, year) of the kept lines in files that name no watershed, which still cover their years."""
-        return self.screen.kept.where(f"width = {len(PERIOD_COLUMNS)}").select("dataset", "year")
+        years = self.screen.kept.where(_NO_WATERSHEDS).select("dataset", "year")
+        return years if self._file_counts.without_watersheds else years.limit(0)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -148,6 +156,10 @@ class MatrixScan:
         )
         return headers.unionByName(self.screen.rejected.select(headers.columns))
 
+    @cached_property
+    def _file_counts(self) -> Row:
+        return self.headers.selectExpr("count(*) AS files", f"count_if({_NO_WATERSHEDS}) AS without_watersheds").first()
+
 
 def scan_matrices(lines: DataFrame, years: range = CALENDAR_YEARS) -> MatrixScan:
     """Read the headers now, once, and return the scan.

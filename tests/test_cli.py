@@ -42,13 +42,19 @@ def run(spark, delivery, tmp_path, capsys):
 
 
 def test_state_reports_can_be_published_and_resumed(run, tmp_path):
-    assert run("state --rules original --resume") == "Finished: ir_wd_tot, ps_cu\n"
+    assert run("state --rules original --resume") == "Published: ir_wd_tot, ps_cu\n"
     assert csv_rows(tmp_path / "reports/dataset=ir_wd_tot")[:2] == [["stusps", "year2000"], ["AA", "4.885275"]]
-    assert run("state --rules original --resume") == "Finished: nothing to do\n"
+    assert run("state --rules original --resume") == "Published: nothing\n"
+
+
+def test_a_dataset_that_cannot_be_published_fails_the_command_but_not_the_others(run, tmp_path):
+    with pytest.raises(SystemExit, match="Not published.*: ir_wd_tot"):
+        run("county --rules original --datasets te ir_wd_tot")
+    assert (tmp_path / "reports/dataset=te").is_dir()
 
 
 def test_county_reports_for_chosen_years(run, spark, tmp_path):
-    assert run("county --rules corrected --years 2000-2008") == "Finished: ir_cu, ir_wd_tot, ps_cu, ps_wd, te\n"
+    assert run("county --rules corrected --years 2000-2008") == "Published: ir_cu, ir_wd_tot, ps_cu, ps_wd, te\n"
     assert csv_rows(tmp_path / "reports/dataset=te")[0] == ["state", "county", "cumgd2008", "wdmgd2008"]
     layer = spark.read.parquet(f"{tmp_path}/maps/dataset=ir_wd_tot").where("mgd2000 IS NOT NULL")
     assert_rows(layer, "county mgd2000", [("Lake", 8.360656), ("Pine", 3.256831)])

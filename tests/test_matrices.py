@@ -9,7 +9,7 @@ from aquatally.sinks.matrices import write_matrices
 from aquatally.sources.files import read_lines
 from aquatally.sources.matrices import BLOCK_CELLS, scan_matrices
 from aquatally.sources.tables import load_table
-from tests.support import assert_rows, csv_rows, frame, matrix_rows, reading_rows, rows_of, setting
+from tests.support import assert_rows, csv_rows, frame, matrix_rows, plan_of, reading_rows, rows_of, setting
 
 
 def test_cells_are_numbers_no_data_or_unparsed_text(spark):
@@ -32,6 +32,17 @@ def test_every_width_around_a_block_keeps_cells_under_their_own_header(spark):
     assert cells.where("rate_mgd = -bigint(huc12)").count() == sum(widths) - len(widths)
 
 
+def test_layouts_are_broadcast_only_up_to_a_number_of_files(spark, odd_data, monkeypatch):
+    lines = load_table(spark, odd_data, "matrix_lines")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        few = scan_matrices(lines).cells
+        monkeypatch.setattr("aquatally.sources.matrices.MAX_BROADCAST_FILES", 3)
+        many = scan_matrices(lines).cells
+        assert "Broadcast" in plan_of(few)
+        assert "Broadcast" not in plan_of(many)
+        assert rows_of(many) == rows_of(few)
+
+
 def test_skipped_files_and_lines_are_quarantined_with_their_reason(spark, odd_data, tmp_path):
     scan_wide_csv(spark, odd_data, str(tmp_path))
     assert (tmp_path / "matrix_cells/dataset=ir_cu").is_dir()

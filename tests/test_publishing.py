@@ -130,7 +130,7 @@ def test_a_stopped_batch_resumes_without_redoing_or_exposing_anything(spark, tmp
     assert_rows(published_summary(ledger, ["stusps"]), "dataset", [("first",)])
     finished = files_in(tmp_path / "reports/dataset=first") | files_in(tmp_path / "maps/dataset=first")
 
-    assert resume_rate_reports(tables, ledger, datasets) == datasets[1:]
+    assert resume_rate_reports(tables, ledger, datasets) == ["second", "third"]
     assert finished.items() <= files_in(tmp_path).items()
     assert resume_rate_reports(tables, ledger, datasets) == []
     expected = [("first", 1, 3, 4, 1, 5.0), ("second", 2, 3, 4, 1, 6.0), ("third", 2, 3, 4, 1, 5.0)]
