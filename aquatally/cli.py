@@ -42,7 +42,7 @@ def _parser() -> argparse.ArgumentParser:
         batch = commands.add_parser(level, parents=[folders], help=f"publish the {level} reports and maps")
         batch.add_argument("--rules", required=True, type=Rules, choices=list(Rules))
         batch.add_argument("--datasets", nargs="+", help="default: all")
-        batch.add_argument("--years", type=_year_span, metavar="FIRST-LAST", help="default: 2000-2020")
+        batch.add_argument("--years", type=_year_span, metavar="FIRST-LAST", help="default: 2000-2020, te from 2008")
         batch.add_argument("--resume", action="store_true", help="keep a ledger and skip finished datasets")
         batch.set_defaults(action=_publish_batch)
 
@@ -70,11 +70,12 @@ def _year_span(text: str) -> range:
 def _publish_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     tables, by_state = TableFolder(spark, arguments.data), arguments.command == "state"
     run_batch = run_state_batch if by_state else run_county_batch
-    publish = partial(run_batch, tables, arguments.output, rules=arguments.rules, years=arguments.years)
+    output_dir = f"{arguments.output}/{arguments.command}"
+    publish = partial(run_batch, tables, output_dir, rules=arguments.rules, years=arguments.years)
     wanted = arguments.datasets or (state_datasets(tables) if by_state else COUNTY_DATASETS)
     if arguments.resume:
-        ledger = Ledger(spark, arguments.output)
-        published = resume_batch(ledger, wanted, publish, f"{arguments.command} {arguments.rules} {arguments.years}")
+        ledger = Ledger(spark, output_dir)
+        published = resume_batch(ledger, wanted, publish, f"rules {arguments.rules}, years {arguments.years}")
         available = list(ledger.done())
     else:
         available = published = sorted(publish(wanted))
@@ -84,12 +85,11 @@ def _publish_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = JOBS[arguments.job]
+    job, output_dir = JOBS[arguments.job], f"{arguments.output}/{arguments.job}"
     if "output_dir" in inspect.signature(job).parameters:
-        job = partial(job, output_dir=arguments.output)
-    path = f"{arguments.output}/results/{arguments.job}"
-    write_table(job(spark, arguments.data), path)
-    print(f"Result: {path}")
+        job = partial(job, output_dir=output_dir)
+    write_table(job(spark, arguments.data), f"{output_dir}/result")
+    print(f"Result: {output_dir}/result")
 
 
 def _watch(spark: SparkSession, arguments: argparse.Namespace) -> None:

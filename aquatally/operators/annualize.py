@@ -30,17 +30,17 @@ def annual_volumes(readings: DataFrame, keys: Sequence[str], rate: str) -> DataF
 
 def months_with_value(monthly: str) -> Column:
     """How many of the twelve values in an array column are not null."""
-    return _over_months(f"int({monthly}[{{index}}] IS NOT NULL)")
+    return sum_over_months(f"int({monthly}[{{index}}] IS NOT NULL)")
 
 
 def reported_days(monthly: str) -> Column:
     """The days, in the row's year, of the months that have a value in an array column of twelve."""
-    return _over_months(f"int({monthly}[{{index}}] IS NOT NULL) * {{days}}")
+    return sum_over_months(f"int({monthly}[{{index}}] IS NOT NULL) * {{days}}")
 
 
 def year_volume(monthly: str) -> Column:
     """The volume of an array column of twelve rates in the row's year; a missing rate adds nothing."""
-    return _over_months(f"coalesce({monthly}[{{index}}], 0D) * {{days}}")
+    return sum_over_months(f"coalesce({monthly}[{{index}}], 0D) * {{days}}")
 
 
 def explode_months(frame: DataFrame, monthly: str, value: str) -> DataFrame:
@@ -56,7 +56,7 @@ def month_set() -> Column:
 
 def days_of_month_set(months: str) -> Column:
     """The days, in the row's year, of the months in a ``month_set``."""
-    return _over_months(f"int(bit_get({months}, {{index}})) * {{days}}")
+    return sum_over_months(f"int(bit_get({months}, {{index}})) * {{days}}")
 
 
 def covered_calendar(readings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -108,6 +108,6 @@ def first_month_rate() -> Column:
     return F.col("mgal") / len(MONTHS) / F.col("first_month_days")
 
 
-def _over_months(term: str) -> Column:
-    """Sum a SQL term over the months. Unrolled, because array lambdas are not compiled."""
+def sum_over_months(term: str) -> Column:
+    """Sum a SQL term over each month's ``{index}`` from 0 and ``{days}``; unrolled, as lambdas are not compiled."""
     return F.expr(" + ".join(term.format(index=index, days=days) for index, days in enumerate(_MONTH_DAYS)))

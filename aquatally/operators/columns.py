@@ -32,8 +32,12 @@ def require_columns(frame: DataFrame, names: Iterable[str], source: str = "The i
 
 
 def rename_checked(frame: DataFrame, renames: Mapping[str, str], source: str = "The input") -> DataFrame:
-    """Rename columns, raising for an absent one where Spark would silently do nothing."""
-    return require_columns(frame, renames, source).withColumnsRenamed(dict(renames))
+    """Rename columns, raising for an absent one where Spark would silently do nothing.
+
+    A column that already has one of the new names gives way.
+    """
+    displaced = set(renames.values()) - set(renames)
+    return require_columns(frame, renames, source).drop(*displaced).withColumnsRenamed(dict(renames))
 
 
 def conform(frame: DataFrame, types: Mapping[str, str], source: str = "The input") -> DataFrame:

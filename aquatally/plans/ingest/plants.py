@@ -12,7 +12,7 @@ from aquatally.operators.columns import conform
 from aquatally.operators.reshape import stack
 from aquatally.operators.screening import Screen
 from aquatally.plans.reports.thermoelectric import mask_plant_measures
-from aquatally.sinks.files import store_table, store_with_quarantine, write_table
+from aquatally.sinks.files import store_table, store_with_quarantine, write_rejected
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.records import RecordScan, scan_records
 from aquatally.sources.tables import SCHEMAS, load_table, load_tables
@@ -77,7 +77,7 @@ def plant_delivery_merge(spark: SparkSession, data_dir: str, output_dir: str | N
     ]
     keyless, delivered = run_together(spark, loads)
     keyless = stack([keyless, merge_plant_records(table, delivered)])
-    write_table(keyless, f"{output_dir}/quarantine/plant_records")
+    write_rejected(keyless, f"{output_dir}/quarantine/plant_records")
     outcome = "CASE WHEN file_path IS NULL THEN 'kept' WHEN row_ord IS NULL THEN 'inserted' ELSE 'updated' END"
     return table.read().selectExpr(*PLANT_KEY, "county", "state", "cu_mgd", "wd_mgd", f"{outcome} AS outcome")
 

@@ -12,7 +12,7 @@ from aquatally.functions.periods import CALENDAR_YEARS, REPORT_YEARS, utc_date
 from aquatally.operators.apportion import apportion
 from aquatally.plans.crosswalks import state_weights
 from aquatally.plans.readings import SERIES, rounded_annual_rates, screen_readings, usable_readings
-from aquatally.sinks.files import write_table
+from aquatally.sinks.files import write_rejected
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.tables import load_table, load_tables
 from aquatally.storage import new_folder
@@ -102,7 +102,7 @@ def monthly_rates_upsert(
     output_dir = output_dir or new_folder(spark, "rates")
     readings = load_table(spark, data_dir, "huc_monthly")
     table = current_rates_table(spark, f"{output_dir}/current_rates")
-    write_table(screen_readings(readings, CALENDAR_YEARS).rejected, f"{output_dir}/quarantine/readings")
+    write_rejected(screen_readings(readings, CALENDAR_YEARS).rejected, f"{output_dir}/quarantine/readings")
     for batch in _receipt_batches(readings, first_yearly_batch):
         merge_readings(table, batch)
     return table.read()

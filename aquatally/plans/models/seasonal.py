@@ -2,14 +2,16 @@
 
 A series' rate is taken to be a level for the year times a normal for the calendar month. Both are fitted
 to rates that are first held near that month's median, so spikes and sign errors do not sway them. Every
-window spans one series, which has at most one row per month of the report years.
+window spans one series, which has at most one row per report year.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from aquatally.functions.periods import MONTHS, REPORT_YEARS, month_index
-from aquatally.operators.annualize import month_set
+from aquatally.functions.periods import MONTHS, REPORT_YEARS
+from aquatally.operators.annualize import month_set, months_with_value, sum_over_months
 from aquatally.operators.reshape import means_by
 from aquatally.plans.readings import (
     IRRIGATION_WITHDRAWAL,
@@ -30,44 +32,77 @@ FORECAST_YEAR = REPORT_YEARS[-1]
 MIN_MONTHS_FOR_FORECAST = 24
 
 
-def estimate_rates(months: DataFrame, known: str) -> DataFrame:
-    """Add ``estimate_mgd`` and ``known_months`` to rows of (dataset, huc12, year, month).
+def estimate_rates(years: DataFrame, trains: Callable[[Column], Column]) -> DataFrame:
+    """Estimate the months that are not learnt from, given rows of (dataset, huc12, year, monthly).
 
-    Only the column ``known`` is learnt from; it is null in the rows to estimate. A calendar month that a
-    series has never had is interpolated between its neighbours. Estimates are never negative.
+    The model learns from the rates in ``monthly`` for whose month number ``trains`` holds. Every other month
+    gets a row with ``month``, ``actual_mgd``, an ``estimate_mgd`` that is never negative, and the series'
+    number of ``known_months``. A calendar month that a series has never had is interpolated.
     """
-    series, same_month = Window.partitionBy(*SERIES), Window.partitionBy(*SERIES, "month")
-    rate, median, held, level = F.abs(known), F.col("median"), F.col("held"), F.col("level")
-    low, high = median / SPIKE_FACTOR, median * SPIKE_FACTOR
-    known_level = F.when(held.isNotNull(), level)
-    normal = F.try_divide(F.sum(held).over(same_month), F.sum(known_level).over(same_month))
+    known = F.transform("monthly", lambda rate, index: F.when(trains(index + 1), F.abs(rate)))
+    normal = "try_divide(sum(held[{0}]) {over}, sum(if(held[{0}] IS NULL, NULL, level)) {over})"
     return (
-        months.withColumn("median", F.median(rate).over(same_month))
-        .withColumn("held", F.when(rate < low, low).when(rate > high, high).otherwise(rate))
-        .withColumn("index", month_index(F.col("year"), F.col("month")))
-        .withColumns({"level": _level(), "between": _between(), "known_months": F.count(held).over(series)})
-        .select(*months.columns, "known_months", F.coalesce(level * normal, "between").alias("estimate_mgd"))
+        years.withColumn("known", known)
+        .withColumn("medians", _per_calendar_month("median(known[{0}]) {over}"))
+        .withColumn("held", F.zip_with("known", "medians", _hold_near))
+        .withColumns({"level": _level(), "known_months": F.sum(months_with_value("held")).over(_series())})
+        .transform(_with_nearby_rates)
+        .withColumn("normals", _per_calendar_month(normal))
+        .selectExpr("*", "posexplode_outer(monthly) AS (offset, actual_mgd)")
+        .where("held[offset] IS NULL")
+        .select(
+            *years.columns,
+            F.expr("offset + 1 AS month"),
+            "actual_mgd",
+            F.coalesce(F.expr("level * normals[offset]"), _interpolated()).alias("estimate_mgd"),
+            "known_months",
+        )
     )
 
 
+def _series() -> WindowSpec:
+    return Window.partitionBy(*SERIES)
+
+
+def _per_calendar_month(template: str) -> Column:
+    """An array of a SQL template for each month's index, in which ``{over}`` is the window of the series."""
+    over = f"OVER (PARTITION BY {', '.join(SERIES)})"
+    return F.expr(f"array({', '.join(template.format(month - 1, over=over) for month in MONTHS)})")
+
+
+def _hold_near(rate: Column, median: Column) -> Column:
+    low, high = median / SPIKE_FACTOR, median * SPIKE_FACTOR
+    return F.when(rate < low, low).when(rate > high, high).otherwise(rate)
+
+
 def _level() -> Column:
     """How the held rates of this year and, less and less, of earlier years compare with their medians."""
-    up_to_year = Window.partitionBy(*SERIES).orderBy("year")
-    weight = F.when(F.isnotnull("held"), F.pow(F.lit(LEVEL_DECAY), REPORT_YEARS[-1] - F.col("year")))
-    held, usual = (F.sum(weight * F.col(name)).over(up_to_year) for name in ("held", "median"))
-    return F.coalesce(F.try_divide(held, usual), F.lit(1.0))
-
-
-def _between() -> Column:
-    """The straight line between the nearest held rates before and after, or the only one of the two."""
-    in_time = Window.partitionBy(*SERIES).orderBy("year", "month")
-    before, after = (
-        F.expr(f"{nearest}(if(held IS NULL, NULL, struct(index, held))) IGNORE NULLS").over(in_time)
-        for nearest in ("lag", "lead")
+    weight = F.pow(F.lit(LEVEL_DECAY), REPORT_YEARS[-1] - F.col("year"))
+    held, usual = (
+        F.sum(weight * sum_over_months(f"if(held[{{index}}] IS NULL, 0D, {name}[{{index}}])"))
+        for name in ("held", "medians")
     )
-    progress = (F.col("index") - before["index"]) / (after["index"] - before["index"])
-    line = before["held"] + (after["held"] - before["held"]) * progress
-    return F.coalesce(line, before["held"], after["held"])
+    up_to_year = _series().orderBy("year")
+    return F.coalesce(F.try_divide(held.over(up_to_year), usual.over(up_to_year)), F.lit(1.0))
+
+
+def _with_nearby_rates(years: DataFrame) -> DataFrame:
+    """Add ``nearby``: the year's held rates in time order, between the nearest ones of other years."""
+    points = "filter(transform(held, (rate, i) -> (year * 12 + i AS at, rate AS rate)), p -> p.rate IS NOT NULL)"
+    by_year = _series().orderBy("year")
+    before = F.expr("lag(try_element_at(points, -1)) IGNORE NULLS").over(by_year)
+    after = F.expr("lead(try_element_at(points, 1)) IGNORE NULLS").over(by_year)
+    nearby = F.concat(F.array(before), "points", F.array(after))
+    return years.withColumn("points", F.expr(points)).withColumn("nearby", nearby)
+
+
+def _interpolated() -> Column:
+    """The straight line between the nearest held rates before and after a month, or the only one of the two."""
+    at = F.expr("year * 12 + offset")
+    before = F.try_element_at(F.filter("nearby", lambda point: point["at"] < at), F.lit(-1))
+    after = F.try_element_at(F.filter("nearby", lambda point: point["at"] > at), F.lit(1))
+    progress = (at - before["at"]) / (after["at"] - before["at"])
+    return F.coalesce(before["rate"] + (after["rate"] - before["rate"]) * progress, before["rate"], after["rate"])
 
 
 def impute_months(readings: DataFrame, hold_out_every: int = HOLD_OUT_EVERY) -> DataFrame:
@@ -79,12 +114,10 @@ def impute_months(readings: DataFrame, hold_out_every: int = HOLD_OUT_EVERY) ->
         usable_readings(readings)
         .groupBy(*SERIES, "year")
         .agg(means_by("month", MONTHS, "rate_mgd").alias("monthly"), month_set().alias("delivered"))
-        .repartition(*SERIES)
     )
-    months = _month_rows(years, trains=f"(12 * year + month) % {hold_out_every} <> 0")
     return (
-        estimate_rates(months.where("bit_get(delivered, month - 1) = 1"), "training_mgd")
-        .where("training_mgd IS NULL AND known_months > 0")
+        estimate_rates(years, trains=lambda month: (12 * F.col("year") + month) % hold_out_every != 0)
+        .where("bit_get(delivered, month - 1) = 1 AND known_months > 0")
         .select(*SERIES, "year", "month", "actual_mgd", "estimate_mgd")
     )
 
@@ -100,21 +133,12 @@ def forecast_months(readings: DataFrame, year: int = FORECAST_YEAR) -> DataFrame
         .selectExpr(*SERIES, "year", f"coalesce(by_year[year], array_repeat(NULL, {len(MONTHS)})) AS monthly")
     )
     return (
-        estimate_rates(_month_rows(years, trains=f"year < {year}"), "training_mgd")
+        estimate_rates(years, trains=lambda _: F.col("year") < year)
         .where(f"year = {year} AND known_months >= {MIN_MONTHS_FOR_FORECAST}")
         .selectExpr(*SERIES, "month", "actual_mgd", "estimate_mgd AS forecast_mgd")
     )
 
 
-def _month_rows(years: DataFrame, trains: str) -> DataFrame:
-    """Twelve rows per year with ``actual_mgd``, which is also ``training_mgd`` where ``trains`` holds."""
-    return (
-        years.selectExpr("*", "posexplode_outer(monthly) AS (month, actual_mgd)")
-        .withColumn("month", F.col("month") + 1)
-        .withColumn("training_mgd", F.when(F.expr(trains), F.col("actual_mgd")))
-    )
-
-
 def impute_masked_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the months that hold only no-data codes, instead of counting them as no use."""
     return impute_months(load_table(spark, data_dir, "huc_monthly"))

@@ -52,9 +52,17 @@ def store_by_dataset(frame: DataFrame, path: str) -> DataFrame:
     return read_table(frame.sparkSession, path, frame.schema).fillna("", ["dataset"])
 
 
+def write_rejected(rejected: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
+    """Write rejected rows in few files; every task that scans the input finds just a handful.
+
+    Partitions without rejected rows stay as they are.
+    """
+    write_table(rejected.hint("rebalance", *partition_by), path, partition_by, keep_others=True)
+
+
 def store_with_quarantine(store: Callable[[], DataFrame], rejected: DataFrame, quarantine: str) -> DataFrame:
     """Run ``store`` for the good rows of a load while its rejected ones are written to ``quarantine``."""
-    stored, _ = run_together(rejected.sparkSession, [store, partial(write_table, rejected, quarantine)])
+    stored, _ = run_together(rejected.sparkSession, [store, partial(write_rejected, rejected, quarantine)])
     return stored
 
 

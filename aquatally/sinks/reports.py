@@ -18,7 +18,7 @@ from aquatally.execution import fetch_small, materialize, run_together
 from aquatally.operators.columns import require_columns
 from aquatally.operators.joins import attach_geometry
 from aquatally.operators.reshape import pivot_years
-from aquatally.sinks.files import dataset_folder, read_csv, write_csv, write_table
+from aquatally.sinks.files import dataset_folder, read_csv, write_csv, write_rejected, write_table
 from aquatally.storage import list_names, new_folder
 
 Headers = dict[str, tuple[str, ...]]
@@ -108,7 +108,7 @@ def publish(report: Report, output_dir: str | None = None) -> Report:
     earlier_findings = _files_by_folder(spark, rejected_dir)
     steps = [partial(_write_reports_and_maps, report, output_dir)]
     if report.rejected is not None:
-        steps.append(partial(write_table, report.rejected, rejected_dir, ["dataset"], keep_others=True))
+        steps.append(partial(write_rejected, report.rejected, rejected_dir, ["dataset"]))
     stored, *_ = run_together(spark, steps)
     # A published dataset whose folder was not rewritten has no rejected input any more.
     for folder in (dataset_folder(rejected_dir, dataset) for dataset in stored.headers):

@@ -1,6 +1,7 @@
 """A Parquet table that is updated a few years at a time, and that readers always see whole."""
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
@@ -10,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquatally.execution import cached, distinct_values
-from aquatally.storage import list_names, read_marker, write_marker
+from aquatally.storage import exists, list_names, read_marker, write_marker
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ class VersionedTable:
         rows.write.partitionBy("year").parquet(f"{self._data}/{write}")
         kept = {year: folder for year, folder in previous.folders.items() if int(year) not in years}
         commit = _Commit(version, self.schema, kept | self._year_folders(write), list(years), batch_id)
-        write_marker(self.spark, f"{self.path}/commits/{version:08d}.json", asdict(commit))
+        write_marker(self.spark, self._marker(version), asdict(commit))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
@@ -119,6 +120,17 @@ class VersionedTable:
         names = list_names(self.spark, f"{self._data}/{write}")
         return {name.removeprefix("year="): f"{write}/{name}" for name in names}
 
+    def _marker(self, version: int) -> str:
+        return f"{self.path}/commits/{version:08d}.json"
+
     def _latest_commit(self) -> _Commit:
-        names = list_names(self.spark, f"{self.path}/commits")
-        return _Commit(**read_marker(self.spark, f"{self.path}/commits/{names[-1]}")) if names else _Commit()
+        """Found by doubling and bisecting, since a stream leaves too many markers to list in every batch."""
+
+        def is_free(version: int) -> bool:
+            return not exists(self.spark, self._marker(version))
+
+        bound = 1
+        while not is_free(bound):
+            bound *= 2
+        latest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
+        return _Commit(**read_marker(self.spark, self._marker(latest))) if latest else _Commit()

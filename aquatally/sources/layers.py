@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from aquatally.execution import materialize
 from aquatally.functions.numbers import finite, parse_number
@@ -24,7 +25,16 @@ from aquatally.sources import shapefile
 OK = "ok"
 _RECORDS_PER_BATCH = 2_000
 _EXTENSION = r"\.([^./]*)\z"
-_FIELD_PLACES = pa.map_(pa.string(), pa.struct({"start": pa.int32(), "width": pa.int32()}))
+_SUMMARY = pa.schema(
+    {
+        "layer": pa.string(),
+        "extension": pa.string(),
+        "records": pa.int64(),
+        "blanks": pa.int64(),
+        "fields": pa.map_(pa.string(), pa.struct({"start": pa.int32(), "width": pa.int32()})),
+        "text": pa.string(),
+    }
+)
 
 # The two modules travel with their tasks, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(shapefile)
@@ -41,11 +51,7 @@ def inspect_layers(files: DataFrame, required_fields: Column | Sequence[str] = (
     if not isinstance(required_fields, Column):
         required_fields = F.lit(list(required_fields)).cast("array<string>")
     needed = F.expr("if(extension IN ('shp', 'dbf', 'prj'), content, NULL)")
-    summaries = _named(files).withColumn("content", needed).mapInArrow(
-        _summarize_files,
-        "layer string, extension string, records bigint, blanks bigint,"
-        " fields map<string, struct<start: int, width: int>>, text string",
-    )
+    summaries = _named(files).withColumn("content", needed).mapInArrow(_summarize_files, from_arrow_schema(_SUMMARY))
     conditions = {
         "missing_file": F.expr("has_shp AND has_dbf"),
         "unreadable": F.expr("shape_records IS NOT NULL AND dbf_records IS NOT NULL"),
@@ -91,9 +97,10 @@ class LayerScan:
         """
 
         def text(name: str) -> Column:
-            raw = f"substring(record, fields['{name}'].start, fields['{name}'].width)"
-            decoded = F.expr(f"if(is_utf8, make_valid_utf8(string({raw})), decode({raw}, 'ISO-8859-1'))")
-            return F.nullif(F.btrim(decoded, F.lit(" \0")), F.lit(""))
+            place = F.col("fields")[name]
+            raw = F.substring("record", place["start"], place["width"])
+            utf8 = F.when(F.col("is_utf8"), F.make_valid_utf8(raw.cast("string")))
+            return F.nullif(F.btrim(utf8.otherwise(F.decode(raw, "ISO-8859-1")), F.lit(" \0")), F.lit(""))
 
         numbers = {name: finite(parse_number(F.col(name))) for name, kind in types.items() if kind == "double"}
         return (
@@ -123,12 +130,13 @@ def _named(files: DataFrame) -> DataFrame:
 
 
 def _summarize_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    added = pa.schema({"records": pa.int64(), "blanks": pa.int64(), "fields": _FIELD_PLACES, "text": pa.string()})
     for batch in batches:
-        files = zip(batch["extension"], batch["content"], strict=True)
-        found = [_summarize_file(extension.as_py(), content.as_py()) for extension, content in files]
-        columns = pa.RecordBatch.from_pylist(found, added).columns
-        yield pa.record_batch([batch["layer"], batch["extension"], *columns], ["layer", "extension", *added.names])
+        files = zip(batch["layer"].to_pylist(), batch["extension"].to_pylist(), batch["content"], strict=True)
+        summaries = [
+            {"layer": layer, "extension": extension, **_summarize_file(extension, content.as_py())}
+            for layer, extension, content in files
+        ]
+        yield pa.RecordBatch.from_pylist(summaries, _SUMMARY)
 
 
 def _summarize_file(extension: str, content: bytes) -> dict:

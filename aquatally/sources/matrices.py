@@ -49,6 +49,7 @@ def read_headers(lines: DataFrame) -> DataFrame:
     }
     return (
         lines.where("line_no = 1")
+        .hint("rebalance")
         .select(*FILE, names.alias("names"))
         .selectExpr(
             "*",

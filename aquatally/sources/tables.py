@@ -53,8 +53,8 @@ SCHEMAS = {
     ),
 }
 
-# Columns whose names exceed the ten characters of a shapefile field, and the fields that hold them.
-_SHAPEFILE_FIELDS = {"county_geoid": "geoid"}
+# Columns that a shapefile holds under another name. Its field names have ten characters at most.
+_SHAPEFILE_FIELDS = {"county_geoid": "geoid", "row_ord": "record_no"}
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,9 +127,8 @@ def _read_shapefile(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     layer = scan.inventory.first()
     if layer.status != OK:
         raise ValueError(f"The layer {data_dir}/{name} cannot be read: {layer.status}")
-    types = {_SHAPEFILE_FIELDS.get(column, column): kind for column, kind in SCHEMAS[name].types.items()}
-    features = scan.features({field: kind for field, kind in types.items() if field in layer.fields})
-    names = {field: column for column, field in _SHAPEFILE_FIELDS.items()}
-    if "row_ord" in types and "row_ord" not in layer.fields:
-        names["record_no"] = "row_ord"
-    return features.withColumnsRenamed(names).drop("layer", "record_no")
+    # Like CSV fields, all are read as text, and the declared ones typed afterwards.
+    fields = [field for field in layer.fields if field not in ("layer", "record_no", "geometry", "crs")]
+    renames = {field: column for column, field in _SHAPEFILE_FIELDS.items() if column in SCHEMAS[name].types}
+    features = scan.features(dict.fromkeys(fields, "string")).drop(*renames.values())
+    return features.withColumnsRenamed(renames).drop("layer", "record_no")

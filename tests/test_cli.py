@@ -10,7 +10,7 @@ from tests.shapefiles import layer_files
 from tests.support import arrow_table, assert_rows, csv_rows
 
 LAYER_FIELDS = {
-    "states": ["STUSPS"],
+    "states": ["STUSPS", "NAME"],
     "counties": ["GEOID", "NAME", "STUSPS", "STATE_NAME"],
     "huc_state": ["HUC12", "STUSPS", "frac2"],
 }
@@ -41,29 +41,31 @@ def run(spark, delivery, tmp_path, capsys):
     return run_command
 
 
-def test_state_reports_can_be_published_and_resumed(run, tmp_path):
+def test_state_reports_can_be_published_and_resumed(run, spark, tmp_path):
     assert run("state --rules original --resume") == "Published: ir_wd_tot, ps_cu\n"
-    assert csv_rows(tmp_path / "reports/dataset=ir_wd_tot")[:2] == [["stusps", "year2000"], ["AA", "4.885275"]]
+    assert csv_rows(tmp_path / "state/reports/dataset=ir_wd_tot")[:2] == [["stusps", "year2000"], ["AA", "4.885275"]]
+    layer = spark.read.parquet(f"{tmp_path}/state/maps/dataset=ps_cu").where("stusps = 'AA'")
+    assert_rows(layer, "name crs year2001", [("Alpha", 'GEOGCS["Test"]', 0.7881)])
     assert run("state --rules original --resume") == "Published: nothing\n"
 
 
 def test_a_dataset_that_cannot_be_published_fails_the_command_but_not_the_others(run, tmp_path):
     with pytest.raises(SystemExit, match="Not published.*: ir_wd_tot"):
         run("county --rules original --datasets te ir_wd_tot")
-    assert (tmp_path / "reports/dataset=te").is_dir()
+    assert (tmp_path / "county/reports/dataset=te").is_dir()
 
 
 def test_county_reports_for_chosen_years(run, spark, tmp_path):
     assert run("county --rules corrected --years 2000-2008") == "Published: ir_cu, ir_wd_tot, ps_cu, ps_wd, te\n"
-    assert csv_rows(tmp_path / "reports/dataset=te")[0] == ["state", "county", "cumgd2008", "wdmgd2008"]
-    layer = spark.read.parquet(f"{tmp_path}/maps/dataset=ir_wd_tot").where("mgd2000 IS NOT NULL")
+    assert csv_rows(tmp_path / "county/reports/dataset=te")[0] == ["state", "county", "cumgd2008", "wdmgd2008"]
+    layer = spark.read.parquet(f"{tmp_path}/county/maps/dataset=ir_wd_tot").where("mgd2000 IS NOT NULL")
     assert_rows(layer, "county mgd2000", [("Lake", 8.360656), ("Pine", 3.256831)])
 
 
 def test_a_job_stores_its_result_and_its_own_output(run, spark, tmp_path):
     run("run unpivot_crosswalk_years")
-    for table in ("results/unpivot_crosswalk_years", "irrigation_weights"):
-        assert spark.read.parquet(str(tmp_path / table)).count() == 4 * 21
+    for table in ("result", "irrigation_weights"):
+        assert spark.read.parquet(f"{tmp_path}/unpivot_crosswalk_years/{table}").count() == 4 * 21
 
 
 def test_watching_a_folder_once(run, spark, delivery, tmp_path):

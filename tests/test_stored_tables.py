@@ -44,6 +44,12 @@ def test_a_reader_needs_only_the_path(spark, counts, tmp_path):
         VersionedTable.open(spark, str(tmp_path))
 
 
+def test_the_latest_of_many_versions_is_read(spark, counts):
+    for number in range(8):
+        counts.replace(frame(spark, COUNTS, [("a", 2001, number)]), [2001])
+        assert rows_of(counts.read([2001])) == [("a", 2001, number)]
+
+
 def test_deleting_a_years_last_row_empties_the_year(spark, counts):
     counts.upsert(frame(spark, COUNTS, [("a", 2001, 0)]), ["key", "year"], keep=F.col("n") > 0)
     assert rows_of(counts.read(), "year") == [(2000,), (2000,)]
