@@ -2,7 +2,7 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). It
 needs a number of passes that is polylogarithmic in the size of a component, so long chains are no
-trouble, and it takes each node's least neighbour by aggregation, so hubs are none either.
+trouble. Each node's least neighbour is found by aggregation, so no hub's neighbours are ever collected.
 """
 
 from pyspark.sql import DataFrame

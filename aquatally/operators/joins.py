@@ -31,16 +31,16 @@ def join_reports(left: DataFrame, right: DataFrame, regions: Sequence[str]) -> D
 
 
 def salted_lookup(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str, salts: int = 16
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], row_id: str, how: str = "left", salts: int = 16
 ) -> DataFrame:
-    """Left join for rows that cannot be summed first, of which one key may hold a large share.
+    """A left, inner or anti join for rows that cannot be summed first, of which one key may hold a large share.
 
     Each key's rows are spread over ``salts`` partitions by a hash of ``row_id``, so a retried task
     sends every row the same way. Adaptive execution can split those partitions further.
     """
     salted = rows.withColumn("_salt", F.pmod(F.hash(row_id), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    return salted.join(copies, [*on, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
 def attach_geometry(

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from aquatally.functions.numbers import or_zero
 from aquatally.operators.apportion import unpivot_weights
 from aquatally.operators.columns import geometry_as_hex, rename_checked
+from aquatally.operators.joins import salted_lookup
 from aquatally.operators.reshape import stack
 from aquatally.plans.crosswalks import COUNTY_IN_STATE, WATERSHED_IN_COUNTY, irrigation_weights, supply_weights
 from aquatally.plans.reports.rules import Rules
@@ -46,7 +47,7 @@ def replace_service_areas(wsa_county: DataFrame, redrawn: DataFrame) -> DataFram
 
     Kept pieces have their row_ord, and new ones their layer and record_no.
     """
-    kept = wsa_county.join(redrawn.select("wsa_agidf").distinct(), "wsa_agidf", "left_anti")
+    kept = salted_lookup(wsa_county, redrawn.select("wsa_agidf").distinct(), ["wsa_agidf"], "row_ord", "left_anti")
     return stack([kept, redrawn.drop("crs")])
 
 

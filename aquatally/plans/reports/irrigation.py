@@ -48,7 +48,7 @@ def first_month_sums(scan: MatrixScan, volumes: DataFrame, huc_county: DataFrame
     annual = volumes.withColumn("mgd", first_month_rate())
     named = huc_county.withColumn("county", strip_quotes_and_commas(F.col("county_name")))
     weights = irrigation_weights(named, [*WATERSHED_IN_COUNTY, "county"], scan.years)
-    pairs = join_by_year(stack([annual, scan.columns, scan.years_without_cells]), weights, "huc12", "left")
+    pairs = join_by_year(stack([annual, scan.columns, scan.lines_without_cells]), weights, "huc12", "left")
     return apportion(pairs, ["dataset", *NAMED_COUNTY, "year"], "mgd")
 
 

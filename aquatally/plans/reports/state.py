@@ -39,7 +39,7 @@ def annual_rates_from_matrices(scan: MatrixScan) -> DataFrame:
     """(dataset, huc12, year, mgd) per matrix column, over the days that its own file covers."""
     rate = round_half_even(day_weighted_rate())
     annual = matrix_volumes(scan).select("dataset", "huc12", "year", rate.alias("mgd"))
-    return stack([annual, scan.years_without_cells])
+    return stack([annual, scan.lines_without_cells.select("dataset", "year")])
 
 
 def annual_rates_from_volumes(volumes: DataFrame, rules: Rules) -> DataFrame:

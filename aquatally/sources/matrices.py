@@ -105,10 +105,10 @@ class MatrixScan:
         return names.where(~F.col("huc12").isin(*PERIOD_COLUMNS))
 
     @property
-    def years_without_cells(self) -> DataFrame:
-        """(dataset, year) of the kept lines in files that name no watershed, which still cover their years."""
-        years = self.screen.kept.where(_NO_WATERSHEDS).select("dataset", "year")
-        return years if self._file_counts.without_watersheds else years.limit(0)
+    def lines_without_cells(self) -> DataFrame:
+        """The file and period of the kept lines in files that name no watershed. They still cover their months."""
+        lines = self.screen.kept.where(_NO_WATERSHEDS).select(*FILE, *PERIOD_COLUMNS)
+        return lines if self._file_counts.without_watersheds else lines.limit(0)
 
     @cached_property
     def cells(self) -> DataFrame:

@@ -16,12 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquatally.execution import cached, distinct_values
+from aquatally.functions.aggregates import total
 from aquatally.functions.periods import REPORT_YEARS
 from aquatally.operators.reshape import stack
 from aquatally.sinks.files import store_by_dataset, store_with_quarantine
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.files import read_lines
-from aquatally.sources.matrices import PERIOD_COLUMNS, MatrixScan, read_headers
+from aquatally.sources.matrices import MatrixScan, read_headers
 from aquatally.streaming.live import FILES_PER_BATCH, LiveTable
 
 _MONTH = ("dataset", "year", "month")
@@ -42,7 +43,7 @@ def live_matrix_lines(lines: DataFrame, output_dir: str) -> LiveTable:
             store = partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells/batch={batch_id}")
             quarantine = f"{output_dir}/quarantine/matrix_lines/batch={batch_id}"
             cells = store_with_quarantine(store, scan.rejected, quarantine)
-            with cached(_add_up(_contributions(scan.screen.kept, cells))) as changes:
+            with cached(_add_up(_file_months(stack([cells, scan.lines_without_cells])))) as changes:
                 totals.merge(changes, _add_up, batch_id)
 
     return LiveTable(totals, lines, apply)
@@ -69,14 +70,15 @@ def live_matrix_folder(
     return replace(ingest, apply=apply)
 
 
-def _contributions(kept_lines: DataFrame, cells: DataFrame) -> DataFrame:
-    """What each file and each cell adds to its month."""
-    files = kept_lines.groupBy("file_name", *_MONTH).agg(
-        F.lit(1).cast("bigint").alias("files"), F.sum(F.col("width") - len(PERIOD_COLUMNS)).alias("cells")
+def _file_months(cells: DataFrame) -> DataFrame:
+    """What each file adds to each of its months."""
+    return cells.groupBy("file_name", *_MONTH).agg(
+        F.expr("1L AS files"),
+        F.count("huc12").alias("cells"),
+        F.count("rate_mgd").alias("filled_cells"),
+        total("rate_mgd").alias("total_mgd"),
     )
-    filled = cells.where("rate_mgd IS NOT NULL").selectExpr(*_MONTH, "1L AS filled_cells", "rate_mgd AS total_mgd")
-    return stack([files, filled])
 
 
 def _add_up(contributions: DataFrame) -> DataFrame:
-    return contributions.groupBy(*_MONTH).agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in _SUMS))
+    return contributions.groupBy(*_MONTH).agg(*(F.sum(name).alias(name) for name in _SUMS))

@@ -1,6 +1,8 @@
 """The command line, on a folder of CSV files and shapefiles as a data provider would deliver it."""
 
 import csv
+import re
+from pathlib import Path
 
 import pytest
 
@@ -83,3 +85,8 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     main(["jobs"])
     listed = {line.split()[0] for line in capsys.readouterr().out.splitlines() if len(line.split()) > 4}
     assert listed >= set(JOBS)
+
+
+def test_every_job_is_documented():
+    documented = re.findall(r"^\| `(\w+)` \|", (Path(__file__).parents[1] / "docs/jobs.md").read_text(), re.MULTILINE)
+    assert sorted(documented) == sorted(JOBS)

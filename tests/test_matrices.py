@@ -1,4 +1,4 @@
-"""Reading and writing CSV matrices."""
+"""Reading and writing CSV matrices. The dirty text is made up for the tests."""
 
 import random
 
