@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquatally.functions.periods import month_index
-from aquatally.operators.reshape import stack
 from aquatally.operators.screening import first_failure
 from aquatally.plans.readings import watershed_volumes
 from aquatally.sinks.files import store_by_dataset, store_with_quarantine
@@ -22,26 +21,25 @@ EXPORT_FILE = ("dataset", "region")
 
 def validate_matrices(scan: MatrixScan) -> DataFrame:
     """One row per file: its status and, if its header is sound, counts of what is wrong with its lines."""
-    reason = F.col("reason")
-    lines = scan.screen.frame.withColumn("reason", first_failure(scan.screen.conditions)).select(
-        *FILE, "line_no", reason, F.when(reason.isNull(), month_index(F.col("year"), F.col("month"))).alias("index")
-    )
+    reason, sound = F.col("reason"), F.isnull("fault")
     counts = {
-        "watersheds": F.max("width").cast("bigint") - len(PERIOD_COLUMNS),
         "ragged_lines": F.count_if(reason == RAGGED_LINE),
         "bad_period_lines": F.count_if(reason == BAD_PERIOD),
         "repeated_months": F.expr("count(index) - count(DISTINCT index)"),
-        "absent_months": F.expr("coalesce(max(index) - min(index) + 1, 0) - count(DISTINCT index)"),
+        "absent_months": F.expr("max(index) - min(index) + 1 - count(DISTINCT index)"),
     }
-    status = F.expr("if(max(width) IS NULL, 'missing_column', coalesce(max(fault), 'ok'))")
-    return (
-        stack([lines, scan.headers.select(*FILE, "width", "fault")])
+    findings = (
+        scan.screen.frame.withColumn("reason", first_failure(scan.screen.conditions))
+        .withColumn("index", F.when(reason.isNull(), month_index(F.col("year"), F.col("month"))))
         .groupBy(*FILE)
-        .agg(
-            status.alias("status"),
-            F.count("line_no").alias("data_lines"),
-            *(F.when(status == "ok", count).alias(name) for name, count in counts.items()),
-        )
+        .agg(*(count.alias(name) for name, count in counts.items()))
+    )
+    return scan.headers.join(findings, list(FILE), "left").select(
+        *FILE,
+        F.expr("coalesce(fault, 'ok') AS status"),
+        "data_lines",
+        F.when(sound, F.col("width").cast("bigint") - len(PERIOD_COLUMNS)).alias("watersheds"),
+        *(F.when(sound, F.coalesce(name, F.lit(0))).alias(name) for name in counts),
     )
 
 

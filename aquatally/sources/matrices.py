@@ -23,17 +23,19 @@ PERIOD_COLUMNS = ("year", "month")
 RAGGED_LINE = "ragged_line"
 BAD_PERIOD = "bad_period"
 
-# Up to this many files, what a line needs from its header (a name and three numbers) is broadcast. With more,
+# Up to this many files, what a line needs from its header (a name and a few numbers) is broadcast. With more,
 # the lines are shuffled to their headers.
 MAX_BROADCAST_FILES = 500_000
-# Lines are shuffled in blocks of this many cells, which spreads a very wide file over many tasks.
+# A file is shuffled in tiles of about this many cells by lines, so a very wide or long one fills many tasks.
 BLOCK_CELLS = 128
+BAND_LINES = 4_096
 _BLOCK = rf",([^,]*+(?:,[^,]*+){{0,{BLOCK_CELLS - 1}}}+)"
+_LAST_BAND = f"data_lines DIV {BAND_LINES}"
 _NO_WATERSHEDS = f"fault IS NULL AND width = {len(PERIOD_COLUMNS)}"
 
 
 def read_headers(lines: DataFrame) -> DataFrame:
-    """One row per file that has a line 1.
+    """One row per file, with its number of ``data_lines`` and what its line 1 says.
 
     ``names`` holds the lower-cased column names, watershed codes being zero-padded. ``year_at`` and
     ``month_at`` count from 1. ``fault`` is missing_column, repeated_name or null.
@@ -42,15 +44,16 @@ def read_headers(lines: DataFrame) -> DataFrame:
     def padded(name: Column) -> Column:
         return F.when(name.isin(*PERIOD_COLUMNS), name).otherwise(pad_code(name))
 
-    names = F.transform(F.transform(F.split("line", ","), header_name), padded)
+    names = F.transform(F.transform(F.split("header", ","), header_name), padded)
     conditions = {
         "missing_column": F.expr("year_at > 0 AND month_at > 0"),
         "repeated_name": F.expr("size(array_distinct(names)) = width"),
     }
     return (
-        lines.where("line_no = 1")
-        .hint("rebalance")
-        .select(*FILE, names.alias("names"))
+        lines.selectExpr(*FILE, "if(line_no = 1, line, NULL) AS header")
+        .groupBy(*FILE)
+        .agg(F.max("header").alias("header"), F.expr("count_if(header IS NULL) AS data_lines"))
+        .select(*FILE, "data_lines", names.alias("names"))
         .selectExpr(
             "*",
             "size(names) AS width",
@@ -85,14 +88,14 @@ class MatrixScan:
             layouts = F.broadcast(layouts)
         lines = (
             self.lines.where("line_no <> 1")
-            .join(layouts, list(FILE), "left")
+            .join(layouts, list(FILE))
             .withColumns({name: period(name) for name in PERIOD_COLUMNS})
         )
         dated = compute_once(lines, {name: whole_number(F.col(name)) for name in PERIOD_COLUMNS})
         return Screen(
             dated,
             {
-                "skipped_file": F.expr("width IS NOT NULL AND fault IS NULL"),
+                "skipped_file": F.isnull("fault"),
                 RAGGED_LINE: count_character(F.col("line"), ",") + 1 == F.col("width"),
                 BAD_PERIOD: within("year", self.years) & within("month", MONTHS),
             },
@@ -117,22 +120,14 @@ class MatrixScan:
         ``rate_mgd`` is null for a no-data code and for anything but a finite decimal number; a cell of
         the latter kind that is not empty keeps its text in ``unparsed``.
 
-        Only compact text is shuffled. Merging it with the header's blocks brings a block's lines
-        together before they are exploded, so a later sum per column is finished in the map task.
+        Only compact text is shuffled. Merging it with the header's names brings a tile's lines together
+        before they are exploded, so a later sum per column is nearly finished in the map task.
         """
-        blocks = F.regexp_extract_all(F.concat(F.lit(","), strip_quotes(F.col("line"))), F.lit(_BLOCK), 1)
-        line_blocks = self.screen.kept.withColumn("days", days_in_month()).select(
-            *FILE, "line_no", *PERIOD_COLUMNS, "days", F.posexplode(blocks).alias("block", "text")
-        )
-        name_blocks = self.headers.where("fault IS NULL").selectExpr(
-            *FILE,
-            f"""posexplode(transform(sequence(1, width, {BLOCK_CELLS}),
-                                     start -> slice(names, start, {BLOCK_CELLS}))) AS (block, names)""",
-        )
         cell, number = F.col("cell"), F.col("number")
         text = trim_white_space(cell)
         return (
-            line_blocks.join(name_blocks.hint("merge"), [*FILE, "block"])
+            self._line_blocks()
+            .join(self._name_blocks().hint("merge"), [*FILE, "block", "band"])
             .selectExpr("*", "inline(arrays_zip(names, split(text, ','))) AS (huc12, cell)")
             .where(~F.col("huc12").isin(*PERIOD_COLUMNS))
             # Most cells of a matrix are a bare zero, which needs no parsing.
@@ -152,11 +147,26 @@ class MatrixScan:
     @property
     def rejected(self) -> DataFrame:
         """(file_name, dataset, line_no, line, reason) for each skipped line and each faulty header."""
-        headers = self.headers.where("fault IS NOT NULL").selectExpr(
+        headers = self.headers.where("fault IS NOT NULL AND names IS NOT NULL").selectExpr(
             *FILE, "1L AS line_no", "array_join(names, ',') AS line", "fault AS reason"
         )
         return headers.unionByName(self.screen.rejected.select(headers.columns))
 
+    def _line_blocks(self) -> DataFrame:
+        blocks = F.regexp_extract_all(F.concat(F.lit(","), strip_quotes(F.col("line"))), F.lit(_BLOCK), 1)
+        band = F.expr(f"pmod(line_no DIV {BAND_LINES}, {_LAST_BAND} + 1)")
+        return self.screen.kept.withColumns({"days": days_in_month(), "band": band}).select(
+            *FILE, "line_no", *PERIOD_COLUMNS, "days", "band", F.posexplode(blocks).alias("block", "text")
+        )
+
+    def _name_blocks(self) -> DataFrame:
+        blocks = f"transform(sequence(1, width, {BLOCK_CELLS}), start -> slice(names, start, {BLOCK_CELLS}))"
+        return (
+            self.headers.where("fault IS NULL")
+            .selectExpr(*FILE, "data_lines", f"posexplode({blocks}) AS (block, names)")
+            .selectExpr(*FILE, "block", "names", f"explode(sequence(0L, {_LAST_BAND})) AS band")
+        )
+
     @cached_property
     def _file_counts(self) -> Row:
         return self.headers.selectExpr("count(*) AS files", f"count_if({_NO_WATERSHEDS}) AS without_watersheds").first()

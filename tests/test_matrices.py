@@ -2,12 +2,14 @@
 
 import random
 
+from pyspark.sql import functions as F
+
 from aquatally.operators.annualize import annual_volumes
 from aquatally.plans.ingest import scan_wide_csv
 from aquatally.plans.ingest.matrices import export_matrices, validate_matrices
 from aquatally.sinks.matrices import write_matrices
 from aquatally.sources.files import read_lines
-from aquatally.sources.matrices import BLOCK_CELLS, scan_matrices
+from aquatally.sources.matrices import BAND_LINES, BLOCK_CELLS, scan_matrices
 from aquatally.sources.tables import load_table
 from tests.support import assert_rows, csv_rows, frame, matrix_rows, plan_of, reading_rows, rows_of, setting
 
@@ -32,6 +34,20 @@ def test_every_width_around_a_block_keeps_cells_under_their_own_header(spark):
     assert cells.where("rate_mgd = -bigint(huc12)").count() == sum(widths) - len(widths)
 
 
+def test_one_long_file_is_spread_over_tasks_and_loses_no_line(spark):
+    count = 6 * BAND_LINES
+    lines = spark.range(1, count + 2).selectExpr(
+        "'long.csv' AS file_name",
+        "'d' AS dataset",
+        "if(id < 100, id, id + 1000000) AS line_no",
+        "if(id = 1, 'year,month,7', '2000,1,0.5') AS line",
+    )
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        sums = rows_of(scan_matrices(lines).cells.groupBy(F.spark_partition_id()).sum("rate_mgd"))
+    assert len(sums) > 2
+    assert sum(mgd for _, mgd in sums) == count / 2
+
+
 def test_layouts_are_broadcast_only_up_to_a_number_of_files(spark, odd_data, monkeypatch):
     lines = load_table(spark, odd_data, "matrix_lines")
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
