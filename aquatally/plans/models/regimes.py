@@ -1,7 +1,7 @@
 """Irrigation regimes: k-means clusters of the watersheds' seasonal profiles.
 
 No step draws at random, so reruns give the same groups however the input is partitioned. Only means and
-counts leave the cluster: those of a fixed grid of cells to choose the starting centres from, and then
+counts are fetched: those of a fixed grid of cells to choose the starting centres from, and then
 those of the clusters in each pass.
 """
 

@@ -109,13 +109,17 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return _read_shapefile(spark, data_dir, name)
     if name == "matrix_lines" and exists(spark, f"{data_dir}/matrices"):
         return read_lines(spark, f"{data_dir}/matrices", ["dataset"])
-    if name == "source_files":
+    if name == "source_files" and any(exists(spark, f"{data_dir}/{kind}") for kind in ("plants", "layers")):
         return read_files(spark, data_dir, "{plants,layers}/*")
     raise FileNotFoundError(f"{data_dir} has no {name}.parquet, {name}.csv or {name}.shp")
 
 
 def _read_csv(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
-    """Read every field as text, since inferring types would cost ids their leading zeros."""
+    """Read every field as text, since inferring types would cost ids their leading zeros.
+
+    Rows are ``numbered`` in file order. A table of several files should bring its own row_ord, since Spark
+    takes files by size.
+    """
     frame = normalize_headers(spark.read.csv(path, header=True, escape='"', enforceSchema=False))
     if numbered and "row_ord" not in frame.columns:
         return frame.withColumn("row_ord", F.monotonically_increasing_id())
