@@ -1,7 +1,8 @@
 """Helpers for jobs that take more than one Spark action."""
 
+import itertools
 import json
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
@@ -9,14 +10,17 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from aquatally.storage import new_folder
+from aquatally.storage import new_folder, scratch_folder
 
 # The most rows that a job may fetch: lists of datasets, states or years, and model parameters.
 MAX_FETCHED_ROWS = 100_000
+MAX_BROADCAST_BYTES = 32 << 20
 MAX_PARALLEL_ACTIONS = 8
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Write a frame to the shared folder and read it back.
@@ -24,10 +28,26 @@ def materialize(frame: DataFrame) -> DataFrame:
     The result outlives lost executors, has no lineage, and has a known size, so Spark broadcasts it
     only if it really is small.
     """
-    spark = frame.sparkSession
-    path = new_folder(spark, "step")
-    frame.write.parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    return _write_and_read(frame, new_folder(frame.sparkSession, "step"))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``materialize`` whose tables are removed at the end of the block."""
+    numbers = itertools.count()
+    with scratch_folder(spark, "steps") as folder:
+        yield lambda frame: _write_and_read(frame, f"{folder}/{next(numbers)}")
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a stored table is small enough to send to every executor. Its rows are measured, not estimated."""
+    rows = frame.select(F.struct("*").alias("row"))
+    return (rows.agg(F.sum(_bytes_of(F.col("row"), frame.schema))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def broadcast_if_small(frame: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it measures as small. A larger one is joined by a shuffle."""
+    return F.broadcast(frame) if fits_broadcast(frame) else frame
 
 
 @contextmanager
@@ -62,8 +82,33 @@ def constant(value: Any, data_type: DataType | str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def constant_rows(spark: SparkSession, rows: Iterable[Sequence[Any]], schema: str) -> DataFrame:
+    """A few rows as a table that is part of the plan. Unlike ``createDataFrame`` it needs no Python to be read."""
+    row_type = StructType.fromDDL(schema)
+    records = [dict(zip(row_type.names, row, strict=True)) for row in rows]
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(records, ArrayType(row_type))))
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> list[Any]:
     """Run independent actions side by side, so that small ones do not leave the cluster idle."""
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]
+
+
+def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
+    frame.write.parquet(path)
+    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+
+
+def _bytes_of(value: Column, kind: DataType) -> Column:
+    """The bytes that a value takes in Spark's row format: a word, and whatever that word points to."""
+    word = F.lit(8).cast("bigint")
+    match kind:
+        case StructType():
+            return sum((_bytes_of(value[field.name], field.dataType) for field in kind), word)
+        case ArrayType():
+            return F.coalesce(F.aggregate(value, word, lambda n, item: n + _bytes_of(item, kind.elementType)), word)
+        case StringType() | BinaryType():
+            return F.coalesce(word + F.octet_length(value), word)
+    return word
