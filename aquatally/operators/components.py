@@ -8,21 +8,21 @@ trouble. Each node's least neighbour is found by aggregation, so no hub's neighb
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.execution import materialize
+from aquatally.execution import Store, materialize
 
 
-def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
+def connected_components(edges: DataFrame, source: str, target: str, store: Store = materialize) -> DataFrame:
     """(node, root) for every node that is connected to a smaller one; the root is the smallest.
 
-    Roots and nodes without edges have no row. Each pass is written to the shared folder.
+    Roots and nodes without edges have no row. Each pass is written to the shared folder by ``store``.
     """
-    links = materialize(
+    links = store(
         edges.select(F.greatest(source, target).alias("node"), F.least(source, target).alias("root"))
         .where("node <> root")
         .distinct()
     )
     while not _only_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        links = store(_small_star(_large_star(links)))
     return links
 
 
