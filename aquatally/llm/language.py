@@ -18,14 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.execution import constant, fetch_small, working_tables
+from aquatally.execution import distinct_values, fetch_small, working_tables
 from aquatally.llm import arrays
 from aquatally.llm.columns import with_fields
 from aquatally.llm.lattice import Lattice, PieceTrie
-from aquatally.operators.ranking import top_rows
+from aquatally.llm.sampling import MAX_LABELS, sample_per_label
 
 UNDETERMINED = "und"
-MAX_LANGUAGES = 500
 # The count that every piece gets in every language, seen or not.
 SMOOTHING = 0.01
 # The share of a language's words that are expected to be foreign to it.
@@ -60,16 +59,16 @@ def fit_language_model(
     """Learn from the columns text and lang; rows with a null lang or without a letter are left out.
 
     At most ``texts_per_language`` distinct whole texts are used for each language, chosen by their hashes.
-    ``pieces`` is a byte-level vocabulary. Without usable rows the model knows no language.
+    ``pieces`` is a byte-level vocabulary. Without usable rows the model knows no language, and more than
+    ``MAX_LABELS`` languages raise ValueError.
     """
     trie = PieceTrie(pieces)
     examples = labelled.select(F.col("lang").cast("string").alias("lang"), "text").where("lang IS NOT NULL")
     with working_tables(labelled.sparkSession) as store:
-        counted = _sample(examples.where(has_letter(F.col("text"))), texts_per_language).mapInArrow(
-            _count_words, "lang string, word string, uses bigint"
-        )
+        sample = sample_per_label(examples.where(has_letter(F.col("text"))), "lang", "text", texts_per_language, store)
+        counted = sample.mapInArrow(_count_words, "lang string, word string, uses bigint")
         words = store(counted.groupBy("lang", "word").agg(F.sum("uses").alias("uses")))
-        languages = tuple(sorted(lang for (lang,) in fetch_small(words.select("lang").distinct(), MAX_LANGUAGES)))
+        languages = tuple(distinct_values(words, "lang"))
         model = LanguageModel(trie, languages, np.full((trie.size, len(languages)), -np.log(trie.size)))
         for _ in range(passes):
             model = _improved(model, words)
@@ -101,14 +100,6 @@ def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _sample(examples: DataFrame, size: int) -> DataFrame:
-    """The distinct texts with the smallest hashes. Hashes are chosen first, so that no other text is shuffled."""
-    draws = examples.select("lang", F.xxhash64("text").alias("draw")).distinct()
-    limits = top_rows(draws, ["lang"], [F.col("draw")], size).groupBy("lang").agg(F.max("draw"))
-    limit = constant(dict(fetch_small(limits, MAX_LANGUAGES)), "map<string, bigint>")[F.col("lang")]
-    return examples.where(F.xxhash64("text") <= limit).distinct()
-
-
 def _distinct_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct words in lower case, each after a space, and for every use of one its number and its text's."""
     words, counts = arrays.split_words(texts)
@@ -147,6 +138,6 @@ def _improved(model: LanguageModel, words: DataFrame) -> LanguageModel:
     sums = expected.groupBy("column", "piece").agg(F.sum("uses").alias("uses"))
     used = sums.groupBy("column").agg(F.collect_list(F.struct("piece", "uses")).alias("used"))
     totals = np.full_like(model.weights, SMOOTHING)
-    for column, pieces, uses in fetch_small(used.select("column", "used.piece", "used.uses"), MAX_LANGUAGES):
+    for column, pieces, uses in fetch_small(used.select("column", "used.piece", "used.uses"), MAX_LABELS):
         totals[pieces, column] += uses
     return replace(model, weights=np.log(totals / totals.sum(axis=0)))

@@ -18,9 +18,10 @@ from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.execution import constant, constant_rows, distinct_values, fetch_small, working_tables
-from aquatally.llm.columns import has_word, keyed_texts, let, lines, record, windows, with_fields
+from aquatally.execution import Store, constant, constant_rows, distinct_values, fetch_small, working_tables
+from aquatally.llm.columns import let, lines, record, windows, with_fields
 from aquatally.llm.notices import FAMILIES, NONE, UNKNOWN, Family, labelled_notices
+from aquatally.llm.sampling import sample_per_label
 
 # The share of a template's words and word pairs that a paragraph must have to confirm it.
 MIN_TEMPLATE_MATCH = 0.7
@@ -104,7 +105,7 @@ def fit_license_model(
     with working_tables(spark) as store:
         examples = store(
             constant_rows(spark, list(labelled_notices(families)), "name string, paragraph string, group string")
-            .union(_ordinary_paragraphs(docs, background).select(F.lit(NONE), "paragraph", "paragraph"))
+            .union(_ordinary_paragraphs(docs, background, store).select("name", "paragraph", "paragraph"))
             .select(
                 (F.array_position(constant(labels, "array<string>"), F.col("name")) - 1).cast("int").alias("label"),
                 grams.alias("grams"),
@@ -149,11 +150,10 @@ def _inverse_probability(logits: Column, logit: Column, temperature: float) -> C
     return F.aggregate(logits, F.lit(0.0), lambda total, other: total + F.exp((other - logit) / temperature))
 
 
-def _ordinary_paragraphs(docs: DataFrame, count: int) -> DataFrame:
-    paragraph = F.col("paragraph")
-    texts = keyed_texts(docs).select("doc_id", F.posexplode(lines(F.col("text"))).alias("number", "paragraph"))
-    sample = texts.where(has_word(paragraph)).orderBy(F.xxhash64(*texts.columns), paragraph).limit(count)
-    return sample.select(paragraph).where(~paragraph.rlike(_MAY_BE_NOTICE)).distinct()
+def _ordinary_paragraphs(docs: DataFrame, count: int, store: Store) -> DataFrame:
+    paragraphs = docs.select(F.lit(NONE).alias("name"), F.explode(lines(F.col("text"))).alias("paragraph"))
+    sample = sample_per_label(paragraphs, "name", "paragraph", count, store)
+    return sample.where(~F.col("paragraph").rlike(_MAY_BE_NOTICE))
 
 
 def _regression(examples: DataFrame) -> tuple[list[float], dict[str, list[float]]]:
