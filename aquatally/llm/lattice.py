@@ -7,6 +7,10 @@ import pyarrow as pa
 
 from aquatally.llm import arrays
 
+# The forward algorithm takes a step for each byte, so a word that goes on and on is summed in stretches of this many
+# bytes side by side. All of it is read; only the pieces that would span two stretches are left out.
+STRETCH_BYTES = 4_096
+
 
 class PieceTrie:
     """A vocabulary as a trie in flat arrays: a node's child by a byte is at its base plus that byte."""
@@ -53,7 +57,8 @@ class Lattice:
     def __init__(self, trie: PieceTrie, words: pa.Array) -> None:
         data, offsets = arrays.bytes_of(words)
         word_of = arrays.owners(np.diff(offsets))
-        matches = list(trie.matches(data, offsets[1:][word_of]))
+        stretch_ends = offsets[word_of] + (arrays.ranges(0, np.diff(offsets)) // STRETCH_BYTES + 1) * STRETCH_BYTES
+        matches = list(trie.matches(data, np.minimum(offsets[1:][word_of], stretch_ends)))
         reached = np.zeros(len(data) + 1, np.int64)
         for length, starts, _ in matches:
             reached[starts + 1] = starts + length

@@ -149,7 +149,8 @@ def _members(docs: DataFrame, shingle: int, max_distance: int, keep: Store) -> D
     with working_tables(docs.sparkSession) as store:
         prints = store(rows.groupBy("fingerprint").agg(F.min(_rank()).alias("first"), F.count("*").alias("rows")))
         segments = 3 if prints.count() <= MOST_FOR_THREE_SEGMENTS else 2
-        stars = connected_components(link_fingerprints(prints, max_distance, segments, store), "fingerprint", "other")
+        links = link_fingerprints(prints, max_distance, segments, store)
+        stars = connected_components(links, "fingerprint", "other", store)
         linked = stars.union(stars.select("root", "root").distinct()).toDF("fingerprint", "root")
         grouped = store(
             prints.join(linked, "fingerprint", "left")

@@ -38,6 +38,7 @@ COVERS = {
 }
 
 _SLICE_BYTES = 2 << 20
+_HASHED_BYTES = 1 << 17
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xD1342543DE82EF95)
 # A settled occurrence was already found repeated within its task. Its hash is then only a salt.
 _OCCURRENCES = "hash bigint, check int, settled boolean, doc_id bigint, text_hash bigint, position int"
@@ -114,13 +115,21 @@ class _Words:
         return marks
 
     def hashes(self) -> np.ndarray:
-        """A hash of each word: the sum of a scrambled number for each of its bytes and that byte's place."""
-        data, offsets = arrays.bytes_of(self.strings)
-        terms = (arrays.ranges(1, np.diff(offsets)) << 8 | data).view(np.uint64)
-        for multiplier in _MULTIPLIERS:
-            terms *= np.uint64(multiplier)
-            terms ^= terms >> np.uint64(29)
-        return np.add.reduceat(terms, offsets[:-1])
+        """A 64-bit hash of each word."""
+        hashes = np.empty(len(self.strings), np.uint64)
+        for part in arrays.text_slices(self.strings, _HASHED_BYTES):
+            hashes[part] = _word_hashes(self.strings[part])
+        return hashes
+
+
+def _word_hashes(words: pa.Array) -> np.ndarray:
+    """For each word, the sum of a scrambled number for each of its bytes and that byte's place."""
+    data, offsets = arrays.bytes_of(words)
+    terms = (arrays.ranges(1, np.diff(offsets)) << 8 | data).view(np.uint64)
+    for multiplier in _MULTIPLIERS:
+        terms *= np.uint64(multiplier)
+        terms ^= terms >> np.uint64(29)
+    return np.add.reduceat(terms, offsets[:-1])
 
 
 def _run_hashes(hashes: np.ndarray, starts: np.ndarray, width: int, base: int) -> np.ndarray:
