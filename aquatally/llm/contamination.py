@@ -28,14 +28,15 @@ _SLICE_BYTES = 1 << 20
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, passage_chars: int = 100, error_rate: float = 0.1, min_chars: int = 30
+    docs: DataFrame, benchmark: DataFrame, passage_chars: int = 75, error_rate: float = 0.1, min_chars: int = 30
 ) -> DataFrame:
     """Add contaminated, item_ids (the quoted items, sorted) and edits (of the closest quotation, else null).
 
     ``benchmark`` has the columns item_id and text. Texts are compared in lower case and with single spaces. An item
-    is one passage, or if it is longer than ``passage_chars``, passages of that length that overlap by half. A
-    passage's budget is ``error_rate`` times its length, in characters inserted, deleted or replaced. An item of
-    fewer than ``min_chars`` characters, a null one included, can occur by chance and contaminates nothing.
+    is one passage, or if it is longer than ``passage_chars``, passages of that length that start a quarter of it
+    apart, so by default any excerpt of about 13 words is found. A passage's budget is ``error_rate`` times its
+    length, in characters inserted, deleted or replaced. An item of fewer than ``min_chars`` characters, a null one
+    included, can occur by chance and contaminates nothing.
 
     Null and empty texts are clean, as is everything under an empty benchmark. Each row is judged by its own text,
     whatever its id. An item without an id contaminates, but is not listed.
@@ -73,7 +74,7 @@ def _normalized(texts: pa.Array) -> pa.Array:
 def _passages(benchmark: DataFrame, passage_chars: int, min_chars: int) -> DataFrame:
     items = benchmark.select("item_id", F.arrow_udf(_normalized, "string")("text").alias("text"))
     last = F.greatest(F.length("text") - passage_chars, F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(max(1, passage_chars // 2))), F.array(last))
+    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(max(1, passage_chars // 4))), F.array(last))
     passages = F.transform(starts, lambda start: F.col("text").substr(start + 1, F.lit(passage_chars)))
     return (
         items.select("item_id", F.explode(passages).alias("passage"))
