@@ -16,8 +16,8 @@ Pages are judged one by one, so nothing is shuffled, and a page's text does not
 import math
 import re
 from collections import Counter
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,9 +29,19 @@ from aquatally.llm.markup import HEADINGS, Block, Element, read_blocks
 
 # What is left of a score that is smoothed across the border of a layout box.
 BORDER_DECAY = 0.3
+# Where a page shows which part is its article, text elsewhere must be this many times stronger to count as much.
+ARTICLE_WEIGHT = 100
+HEADLINE_WEIGHT = 8
 
+_LONGEST_BYLINE = 200
 _BOXES = frozenset("article div form main section td".split())
 _PUNCTUATION = re.compile("[.,;:!?。，、；：！？،؟।]")
+# A box that opens with nothing but such words is furniture, whatever its markup says.
+_FURNITURE_CAPTION = re.compile(
+    r"[\W\d]*((reader )?comments?|responses|replies|leave a (comment|reply)|kommentare|commentaires|comentarios"
+    r"|related (articles|posts|stories)|advertisement|sponsored|anzeige|publicité|publicidad)[\W\d]*",
+    re.IGNORECASE,
+)
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -54,31 +64,38 @@ def extract_main_text(pages: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 def main_text(html: str, threshold: float = 0.5) -> str:
     """The article of one page."""
-    elements, blocks = _without_furniture(*read_blocks(html))
-    paths = _tag_paths(elements, blocks)
-    scores = _smoothed(elements, set(paths))
+    title, elements, blocks = read_blocks(html)
+    elements, blocks = _without_furniture(elements, blocks)
+    box_of = _boxes(elements, blocks)
+    titled = _under_headline(elements, blocks, title, box_of)
+    paths = _tag_paths(elements, blocks, box_of, titled)
+    scores = _smoothed(elements, dict.fromkeys(paths), titled)
     least = threshold * max(scores.values(), default=0.0)
     selected = [scores[path] >= least > 0 for path in paths]
     # A title often stands just outside the box that holds its paragraphs.
     for index in reversed(range(len(blocks) - 1)):
         heading, following = blocks[index].element, blocks[index + 1].element
-        if selected[index + 1] and heading.tag in HEADINGS and heading.parent.tag != "body":
-            selected[index] |= _common_ancestor(heading, following).depth >= max(1, heading.depth - 2)
+        if selected[index + 1] and heading.tag in HEADINGS:
+            is_near = _common_ancestor(heading, following).depth >= max(1, heading.depth - 2)
+            selected[index] |= is_near or title.startswith(blocks[index].text)
     return " ".join(block.text for block, is_content in zip(blocks, selected, strict=True) if is_content)
 
 
 @dataclass(eq=False)
 class _Path:
-    """The blocks that share a tag path. ``scope`` is the innermost element that holds them all."""
+    """The blocks that share a tag path, the innermost element that holds them all, and the ``boxes`` they are in."""
 
     scope: Element
+    weight: float
+    boxes: set[Element] = field(default_factory=set)
     blocks: int = 0
     chars: int = 0
     link_chars: int = 0
     marks: int = 0
 
-    def add(self, block: Block) -> None:
+    def add(self, block: Block, box: Element) -> None:
         self.scope = _common_ancestor(self.scope, block.element)
+        self.boxes.add(box)
         self.blocks += 1
         self.chars += len(block.text) - block.link_chars
         self.link_chars += block.link_chars
@@ -88,44 +105,90 @@ class _Path:
         return self.link_chars > 2 * self.chars
 
     def fused_score(self) -> float:
-        """The path's text, weighted by both ratios. These level off, so one long block does not beat many."""
+        """The path's text per box, weighted by both ratios.
+
+        The ratios level off, so one long block does not beat many. Counting per box keeps a list of comments or
+        teasers, each in its own, from adding up to more than the article.
+        """
         text_ratio, punctuation_ratio = self.chars / self.blocks, self.marks / self.blocks
-        weight = text_ratio / (text_ratio + 40) * (punctuation_ratio + 1) / (punctuation_ratio + 2)
-        # Where a page marks its article, text elsewhere must be far stronger to count.
-        return 0.0 if self.is_menu() else self.chars * weight * (100 if self.scope.in_article else 1)
+        ratios = text_ratio / (text_ratio + 40) * (punctuation_ratio + 1) / (punctuation_ratio + 2)
+        return 0.0 if self.is_menu() else self.weight * ratios * self.chars / len(self.boxes)
 
 
 def _without_furniture(elements: Sequence[Element], blocks: Sequence[Block]) -> tuple[list[Element], list[Block]]:
-    furniture = set()
-    for element in elements:
-        if element.is_furniture or element.parent in furniture:
-            furniture.add(element)
+    furniture, with_text = {element for element in elements if element.is_furniture}, set()
+    for block in blocks:
+        element, is_caption = block.element, _FURNITURE_CAPTION.fullmatch(block.text)
+        while element and element not in with_text:
+            with_text.add(element)
+            if is_caption and element.tag in ("div", "section"):
+                furniture.add(element)
+                is_caption = None
+            element = element.parent
+    furniture = _with_descendants(furniture, elements)
     return [each for each in elements if each not in furniture], [b for b in blocks if b.element not in furniture]
 
 
-def _tag_paths(elements: Sequence[Element], blocks: Sequence[Block]) -> list[_Path]:
-    """Each block's path. An unnamed box around several blocks is a step of its own, as a named one would be."""
+def _boxes(elements: Sequence[Element], blocks: Sequence[Block]) -> dict[Element, Element]:
+    """For each element, the innermost box or list item around it that holds several blocks, or else the root."""
     held = Counter(block.element for block in blocks)
     for element in reversed(elements):
         held[element.parent] += held[element]
+    box_of = {}
+    for element in elements:
+        is_box = not element.parent or (held[element] > 1 and (_is_box(element) or element.tag == "li"))
+        box_of[element] = element if is_box else box_of[element.parent]
+    return box_of
+
+
+def _tag_paths(
+    elements: Sequence[Element], blocks: Sequence[Block], box_of: Mapping[Element, Element], titled: set[Element]
+) -> list[_Path]:
+    """Each block's path. An unnamed box around several blocks is a step of its own, as a named one would be."""
     numbers, number_of = {}, {None: -1}
     for element in elements:
-        name = element.label or (element if _is_box(element) and held[element] > 1 else "")
+        name = element.label or (element if box_of[element] is element else "")
         number_of[element] = numbers.setdefault((number_of[element.parent], element.tag, name), len(numbers))
     paths: dict[int, _Path] = {}
     for block in blocks:
-        paths.setdefault(number_of[block.element], _Path(block.element)).add(block)
+        element = block.element
+        weight = (ARTICLE_WEIGHT if element.in_article else 1) * (HEADLINE_WEIGHT if element in titled else 1)
+        paths.setdefault(number_of[element], _Path(element, weight)).add(block, box_of[element])
     return [paths[number_of[block.element]] for block in blocks]
 
 
-def _smoothed(elements: Sequence[Element], paths: set[_Path]) -> dict[_Path, float]:
-    """Raise each path to the best score that reaches it through the tree, up from the leaves and down again."""
+def _under_headline(
+    elements: Sequence[Element], blocks: Sequence[Block], title: str, box_of: Mapping[Element, Element]
+) -> set[Element]:
+    """The box of the longest heading that the page's title repeats, with all in it, if it is more than a byline."""
+    headings = [block for block in blocks if block.element.tag in HEADINGS and block.text in title]
+    if not headings:
+        return set()
+    box = box_of[max(headings, key=lambda block: len(block.text)).element]
+    inside = _with_descendants({box}, elements)
+    prose = sum(len(block.text) for block in blocks if block.element in inside and block.element.tag not in HEADINGS)
+    return inside if box.parent and prose > _LONGEST_BYLINE else set()
+
+
+def _with_descendants(chosen: set[Element], elements: Sequence[Element]) -> set[Element]:
+    found = set(chosen)
+    for element in elements:
+        if element.parent in found:
+            found.add(element)
+    return found
+
+
+def _smoothed(elements: Sequence[Element], paths: Collection[_Path], titled: set[Element]) -> dict[_Path, float]:
+    """Raise each path to the best score that reaches it through the tree, up from the leaves and down again.
+
+    A score rises undiminished to the headline's box, so a lead paragraph beside the headline stays with its article.
+    """
     scores = dict.fromkeys(elements, 0.0)
     for path in paths:
         scores[path.scope] += path.fused_score()
     crossings = [(element, element.parent, BORDER_DECAY if _is_box(element) else 1.0) for element in elements[1:]]
     for child, parent, decay in reversed(crossings):
-        scores[parent] = max(scores[parent], scores[child] * decay)
+        scores[parent] = max(scores[parent], scores[child] * (1.0 if parent in titled else decay))
     for child, parent, decay in crossings:
         scores[child] = max(scores[child], scores[parent] * decay)
     return {path: 0.0 if path.is_menu() else scores[path.scope] for path in paths}

@@ -65,20 +65,20 @@ class Block:
     link_chars: int
 
 
-def read_blocks(html: str) -> tuple[list[Element], list[Block]]:
-    """All block elements, parents before children, and the blocks of text in page order."""
+def read_blocks(html: str) -> tuple[str, list[Element], list[Block]]:
+    """A page's title, all its block elements with parents before children, and its blocks of text in order."""
     reader = _BlockReader()
     reader.feed(html.replace("<![", "<!"))
     reader.close()
     reader.end_block()
-    return reader.elements, reader.blocks
+    return " ".join(reader.title.split()), reader.elements, reader.blocks
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self._current = Element("body")
-        self.elements, self.blocks = [self._current], []
+        self.title, self.elements, self.blocks = "", [self._current], []
         self._open_tags: Counter[str] = Counter()
         self._unread: tuple[str, int] | None = None
         self._parts: list[str] = []
@@ -113,6 +113,8 @@ class _BlockReader(HTMLParser):
         if not self._unread:
             self._parts.append(data)
             self._link_chars += self._in_link and len(data.strip())
+        elif self._unread[0] == "title":
+            self.title += data
 
     def end_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
