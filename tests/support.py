@@ -2,7 +2,7 @@
 
 import csv
 import os
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from pathlib import Path
@@ -12,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from aquatally.functions.periods import REPORT_YEARS
 from aquatally.sources.tables import SCHEMAS, Schema
@@ -35,7 +35,9 @@ _DDL["huc_county"] += "".join(f", frac_area_{year} double" for year in REPORT_YE
 
 def sample_data(scale: str) -> str:
     """The folder of the sample tables at a scale such as sf0.01."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {scale}/", pytrace=False)
+    return str(Path(folder) / scale)
 
 
 def arrow_table(schema: str, rows: Iterable[Sequence]) -> pa.Table:
@@ -94,12 +96,21 @@ def csv_rows(folder: Path) -> list[list[str]]:
         return list(csv.reader(file))
 
 
+def files_in(folder: Path) -> dict[Path, int]:
+    """Every file under a folder, with the time of its last change."""
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+
+
+def last_written(spark: SparkSession, table: Path, columns: str) -> list[tuple]:
+    """The rows that the latest update of a versioned table wrote."""
+    return rows_of(spark.read.parquet(str(max(table.glob("data/write=*")))), *columns.split())
+
+
 def run_sql(statement: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            if (path := Path(data_dir) / f"{name}.parquet").exists():
-                connection.read_parquet(str(path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path)).create_view(path.stem)
         return pa.table(connection.sql(statement))
 
 
@@ -112,6 +123,8 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     types = {field.name: field.type for field in actual.schema}
     assert types == {field.name: field.type for field in expected.schema}
     assert actual.num_rows == expected.num_rows
+    if maps := [name for name, kind in types.items() if pa.types.is_map(kind)]:
+        return assert_same_table(_unnested(actual, maps[0]), _unnested(expected, maps[0]))
     order = [(name, "ascending") for name in sorted(types, key=lambda name: types[name] == pa.float64())]
     actual, expected = actual.sort_by(order), expected.sort_by(order)
     for name, _ in order:
@@ -122,11 +135,31 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
             assert actual[name].to_pylist() == expected[name].to_pylist(), name
 
 
+def _unnested(table: pa.Table, name: str) -> pa.Table:
+    """A row for each entry of a map column."""
+    rows = [{**row, name: key, f"{name}_value": value} for row in table.to_pylist() for key, value in row[name]]
+    return pa.Table.from_pylist(rows)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def plans_of_writes(inspect: Callable[[str], object]) -> Iterator[None]:
+    """Inside the block, hand the plan of every frame to ``inspect`` before it is written as Parquet."""
+    write = DataFrameWriter.parquet
+
+    def inspect_and_write(writer: DataFrameWriter, *arguments: object, **options: object) -> None:
+        inspect(plan_of(writer._df))
+        write(writer, *arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", inspect_and_write)
+        yield
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting inside the block."""

@@ -2,8 +2,16 @@ from types import SimpleNamespace
 
 import pytest
 
-from aquatally.execution import fetch_small, materialize, run_together
-from aquatally.storage import list_names, read_marker, shared_folder, write_marker
+from aquatally.execution import (
+    broadcast_if_small,
+    constant_rows,
+    fetch_small,
+    materialize,
+    run_together,
+    working_tables,
+)
+from aquatally.storage import exists, list_names, read_marker, shared_folder, write_marker
+from tests.support import plan_of, rows_of, setting
 
 
 def session_without_shared_folder(master):
@@ -15,6 +23,28 @@ def test_working_tables_go_to_the_folder_that_the_session_names(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_working_tables_are_removed_after_their_block_even_if_it_fails(spark):
+    with pytest.raises(ZeroDivisionError), working_tables(spark) as store:
+        first = store(spark.range(5))
+        result = materialize(store(first.where("id > 2")))
+        raise ZeroDivisionError
+    assert not any(exists(spark, file) for file in first.inputFiles())
+    assert rows_of(result) == [(3,), (4,)]
+
+
+def test_a_table_is_broadcast_by_the_size_of_its_rows_however_well_they_compress(spark, monkeypatch):
+    monkeypatch.setattr("aquatally.execution.MAX_BROADCAST_BYTES", 10_000)
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        for length, is_small in ((10, True), (10_000, False)):
+            table = materialize(spark.range(3).selectExpr("id", f"array(struct(repeat('x', {length}))) AS texts"))
+            assert ("Broadcast" in plan_of(spark.range(3).join(broadcast_if_small(table), "id"))) == is_small
+
+
+def test_constant_rows_keep_their_nulls_and_may_be_none(spark):
+    assert rows_of(constant_rows(spark, [("é", [1, None])], "name string, places array<int>")) == [("é", [1, None])]
+    assert constant_rows(spark, [], "name string").isEmpty()
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_a_shared_folder(master):
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -1,4 +1,7 @@
-"""Every job that has a SQL statement returns what the statement returns, by a sound plan."""
+"""Every job that has a SQL statement returns what the statement returns.
+
+Its plans must be sound too: that of its result, and that of every table that it writes on the way.
+"""
 
 import importlib
 import re
@@ -7,7 +10,8 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from aquatally.cli import JOB_PACKAGES, JOBS
-from tests.support import assert_matches_sql, plan_of, sample_data
+from aquatally.execution import materialize
+from tests.support import assert_matches_sql, plan_of, plans_of_writes, sample_data
 
 STATEMENTS = {
     name: statement
@@ -18,9 +22,13 @@ STATEMENTS = {
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|SinglePartition|BatchEvalPython")
 
 
+def check_plan(plan):
+    assert not UNSCALABLE_STEPS.findall(plan), plan
+
+
 def check_job(spark, name, data_dir):
     result = JOBS[name](spark, data_dir)
-    assert not UNSCALABLE_STEPS.search(plan_of(result))
+    check_plan(plan_of(result))
     assert_matches_sql(result, STATEMENTS[name], data_dir)
 
 
@@ -29,12 +37,13 @@ def checks(request, spark, odd_data):
     """The selected checks, started side by side, since jobs on tiny tables leave most cores idle."""
     folders = {"odd": odd_data, "sample": sample_data("sf0.001")}
     selected = [item.callspec.params for item in request.session.items if "checks" in item.fixturenames]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (case["name"], case["data"]): pool.submit(check_job, spark, case["name"], folders[case["data"]])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+    with plans_of_writes(check_plan):
+        pool = ThreadPoolExecutor(6)
+        yield {
+            (case["name"], case["data"]): pool.submit(check_job, spark, case["name"], folders[case["data"]])
+            for case in selected
+        }
+        pool.shutdown(cancel_futures=True)
 
 
 @pytest.mark.parametrize("data", ["odd", "sample"])
@@ -43,6 +52,11 @@ def test_job_matches_its_statement(checks, name, data):
     checks[name, data].result()
 
 
+def test_an_unsound_plan_is_noticed_behind_a_stored_table(spark):
+    with plans_of_writes(check_plan), pytest.raises(AssertionError, match="NestedLoop"):
+        materialize(spark.range(2).crossJoin(spark.range(2).toDF("other")))
+
+
 def test_only_jobs_that_sql_cannot_state_lack_a_statement():
     assert set(JOBS) - set(STATEMENTS) == {
         "approx_active_watersheds",
