@@ -18,7 +18,9 @@ from aquatally.plans.readings import IRRIGATION_WITHDRAWAL, of_datasets
 from aquatally.sources.tables import load_table
 
 REGIMES = 4
-MAX_PASSES = 100
+MAX_PASSES = 500
+# The clusters have settled when no more than this share of the profiles is nearer to another cluster's mean.
+UNSETTLED_SHARE = 0.001
 # The grid cuts the year into sectors, by where a profile's weight is centred, and the distance from a flat
 # profile into doubling bands.
 _SECTORS = 24
@@ -29,7 +31,7 @@ def cluster_profiles(readings: DataFrame, clusters: int = REGIMES) -> DataFrame:
     """(dataset, huc12, peak_month, cluster, distance) for every series that has a profile.
 
     A profile is the twelve monthly normals as shares of their sum, and ``distance`` is the Euclidean one
-    to the mean profile of the cluster.
+    to the mean profile of the cluster. Raises RuntimeError if the clusters do not settle.
     """
     profiles = materialize(
         monthly_normals(readings).selectExpr(
@@ -38,13 +40,7 @@ def cluster_profiles(readings: DataFrame, clusters: int = REGIMES) -> DataFrame:
     )
     with cached(profiles):
         _, cell_means, cell_sizes = _mean_profiles(profiles, _grid_cell())
-        means = _starting_centres(cell_means, cell_sizes, clusters)
-        for _ in range(MAX_PASSES):
-            centres, means = means, means.copy()
-            members, member_means, _ = _mean_profiles(profiles, _nearest(centres))
-            means[members] = member_means
-            if np.allclose(means, centres, rtol=0, atol=1e-5):
-                break
+        centres, means = _settle(profiles, _starting_centres(cell_means, cell_sizes, clusters))
     own_mean = F.get(_as_column(means), F.col("cluster"))
     return (
         profiles.withColumn("cluster", _nearest(centres))
@@ -53,6 +49,18 @@ def cluster_profiles(readings: DataFrame, clusters: int = REGIMES) -> DataFrame:
     )
 
 
+def _settle(profiles: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Lloyd's algorithm: the centres that give the settled clusters, and those clusters' means."""
+    for _ in range(MAX_PASSES):
+        members, member_means, sizes = _mean_profiles(profiles, _nearest(centres))
+        means = centres.copy()
+        means[members] = member_means
+        if profiles.where(_nearest(means) != _nearest(centres)).count() <= UNSETTLED_SHARE * sizes.sum():
+            return centres, means
+        centres = means
+    raise RuntimeError(f"The clusters did not settle in {MAX_PASSES} passes")
+
+
 def _mean_profiles(profiles: DataFrame, group: Column) -> tuple[list, np.ndarray, np.ndarray]:
     """The groups in order, with the mean profile and the size of each."""
     mean = F.expr(f"array({', '.join(f'avg(profile[{index}])' for index in range(len(MONTHS)))})")

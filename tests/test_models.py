@@ -146,6 +146,16 @@ def test_clusters_do_not_depend_on_partitioning(spark):
     assert_same_table(cluster_profiles(readings.repartition(5)).toArrow(), cluster_profiles(readings).toArrow())
 
 
+def test_clusters_that_have_not_settled_are_not_returned(spark, monkeypatch):
+    # Two neighbouring cells of the grid are a poor start, from which one pass is not enough.
+    monkeypatch.setattr("aquatally.plans.models.regimes._starting_centres", lambda points, *_: points[:2])
+    readings = load_table(spark, sample_data("sf0.01"), "huc_monthly")
+    assert cluster_profiles(readings).select("cluster").distinct().count() == 2
+    monkeypatch.setattr("aquatally.plans.models.regimes.MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        cluster_profiles(readings)
+
+
 def test_balancing_keeps_watershed_totals_and_reaches_feasible_targets(spark):
     values = [("ir_wd_tot", A, 2001, 4, 10.0), ("ir_wd_tot", B, 2001, 4, 1.0)]
     readings = frame(spark, "huc_monthly", reading_rows(values))
