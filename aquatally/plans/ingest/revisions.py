@@ -18,6 +18,7 @@ from aquatally.sources.tables import load_table, load_tables
 from aquatally.storage import new_folder
 
 READING_KEY = (*SERIES, "year", "month")
+DATASET_MONTH = ("dataset", "month")
 REPORT_KEY = ("dataset", "stusps", "year")
 # Readings received before this year are loaded in one batch, and later ones in a batch a year.
 FIRST_YEARLY_BATCH = 2019
@@ -30,7 +31,7 @@ def current_rates_table(spark: SparkSession, path: str) -> VersionedTable:
         "dataset string, huc12 string, year int, month int, rate_mgd double, reading_id bigint,"
         " received_at timestamp"
     )
-    return VersionedTable(spark, path, schema)
+    return VersionedTable(spark, path, schema, split_by=DATASET_MONTH)
 
 
 def latest_readings(readings: DataFrame) -> DataFrame:
@@ -42,8 +43,8 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     return readings.groupBy(*READING_KEY).agg(winner).select(*READING_KEY, "winner.*")
 
 
-def merge_readings(table: VersionedTable, batch: DataFrame) -> list[int]:
-    """Merge a batch's usable readings into the current rates, and return the years that it touched.
+def merge_readings(table: VersionedTable, batch: DataFrame) -> list[str]:
+    """Merge a batch's usable readings into the current rates, and return the dataset-months that it touched.
 
     Merging a batch twice, or batches in another order, gives the same table.
     """
@@ -64,7 +65,7 @@ def _receipt_batches(readings: DataFrame, first_year: int) -> Iterator[DataFrame
 
 def state_report_table(spark: SparkSession, path: str) -> VersionedTable:
     """The provisional state report in long form."""
-    return VersionedTable(spark, path, "dataset string, stusps string, year int, mgd double")
+    return VersionedTable(spark, path, "dataset string, stusps string, year int, mgd double", split_by=["dataset"])
 
 
 def publish_state_report(report: VersionedTable, readings: DataFrame, huc_state: DataFrame) -> None:

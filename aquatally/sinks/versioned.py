@@ -1,8 +1,8 @@
-"""A Parquet table that is updated a few years at a time, and that readers always see whole."""
+"""A Parquet table that is updated a few parts at a time, and that readers always see whole."""
 
 import uuid
 from bisect import bisect_left
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
 from functools import cached_property
 from typing import Self
@@ -13,74 +13,86 @@ from pyspark.sql import functions as F
 from aquatally.execution import cached, distinct_values
 from aquatally.storage import exists, list_names, read_marker, write_marker
 
+# The names of parts, such as "2020/ir_cu/7". A bare year stands for all of its parts.
+Parts = Sequence[str | int]
+
+
+def years_of(parts: Parts) -> list[int]:
+    """The years that some parts belong to."""
+    return sorted({_year(part) for part in parts})
+
 
 @dataclass(frozen=True)
 class _Commit:
     version: int = 0
     schema: str = ""
     folders: dict[str, str] = field(default_factory=dict)
-    touched_years: list[int] = field(default_factory=list)
+    touched: list[str] = field(default_factory=list)
     batch_id: int | None = None
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table partitioned by its year column, for one writer at a time.
+    """A table in parts, by its year column and the SQL expressions in ``split_by``, for one writer at a time.
 
-    An update writes the years that it touches to a new folder under ``data/``, and then adds a marker to
-    ``commits/`` that names the current folder of every year. Until that marker exists readers see the
+    An update writes the parts that it touches to a new folder under ``data/``, and then adds a marker to
+    ``commits/`` that names the current folder of every part. Until that marker exists readers see the
     previous table, so an update that stops midway does no harm and can simply be run again.
+
+    The parts of one year and update share their files, in which they are sorted. A large load thus makes few
+    files, and Parquet's statistics still let a later read skip the parts that it does not need.
     """
 
     spark: SparkSession
     path: str
     schema: str
+    split_by: Sequence[str] = ()
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> Self:
-        """An existing table, with the schema that it was last written with."""
+        """An existing table, to be read with the schema that it was last written with."""
         if not (schema := cls(spark, path, "")._latest_commit().schema):
             raise FileNotFoundError(f"Nothing has been committed to {path}")
         return cls(spark, path, schema)
 
-    def read(self, years: Sequence[int] | None = None) -> DataFrame:
-        """The current rows, of all years or of some. Later updates do not change the result."""
-        folders = [
-            f"{self._data}/{folder}"
-            for year, folder in self._latest_commit().folders.items()
-            if years is None or int(year) in years
-        ]
-        if not folders:
+    def read(self, parts: Parts | None = None) -> DataFrame:
+        """The current rows, of all parts or of some. Later updates do not change the result."""
+        folders = self._latest_commit().folders
+        if not (folders := folders if parts is None else _among(folders, parts)):
             return self._no_rows
-        rows = self.spark.read.schema(self.schema).option("basePath", self._data).parquet(*folders)
-        return rows.select(self._no_rows.columns)
+        # An older folder may also hold rows of a part that has been rewritten since.
+        current = _is_in("'write=' || write || '/year=' || year || _part", (f + p for p, f in folders.items()))
+        return self._scan(folders.values()).where(_is_in("_part", folders) & current).select(self._no_rows.columns)
 
-    def replace(self, rows: DataFrame, years: Sequence[int], batch_id: int | None = None) -> None:
-        """Make ``rows`` the whole content of ``years``; one of them without rows becomes empty."""
+    def replace(self, rows: DataFrame, parts: Parts, batch_id: int | None = None) -> None:
+        """Make ``rows`` the whole content of ``parts``; one of them without rows becomes empty."""
         previous = self._latest_commit()
         version = previous.version + 1
         write = f"write={version:08d}-{uuid.uuid4().hex}"
-        rows.write.partitionBy("year").parquet(f"{self._data}/{write}")
-        kept = {year: folder for year, folder in previous.folders.items() if int(year) not in years}
-        commit = _Commit(version, self.schema, kept | self._year_folders(write), list(years), batch_id)
+        in_order = self._with_part(rows).sortWithinPartitions("year", "_part")
+        in_order.write.partitionBy("year").parquet(f"{self._data}/{write}")
+        replaced = _among(previous.folders, parts)
+        folders = {part: folder for part, folder in previous.folders.items() if part not in replaced}
+        folders |= {part: f"{write}/year={_year(part)}" for part in self._parts_in(write)}
+        commit = _Commit(version, self.schema, folders, [str(part) for part in parts], batch_id)
         write_marker(self.spark, self._marker(version), asdict(commit))
 
     def merge(
         self, changes: DataFrame, combine: Callable[[DataFrame], DataFrame], batch_id: int | None = None
-    ) -> list[int]:
-        """Reduce ``changes`` and the stored rows of their years with ``combine``; return those years.
+    ) -> list[str]:
+        """Reduce ``changes`` and the stored rows of their parts with ``combine``; return those parts.
 
         If ``combine`` adds rows up, pass a ``batch_id``: a batch that a stream replays is then skipped.
         """
         if batch_id is not None and (latest := self._latest_commit()).batch_id == batch_id:
-            return latest.touched_years
-        if years := distinct_values(changes, "year"):
-            rows = self.read(years).unionByName(changes, allowMissingColumns=True)
-            self.replace(combine(rows), years, batch_id)
-        return years
+            return latest.touched
+        if parts := distinct_values(self._with_part(changes), "_part"):
+            rows = self.read(parts).unionByName(changes, allowMissingColumns=True)
+            self.replace(combine(rows), parts, batch_id)
+        return parts
 
-    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> list[int]:
-        """Put ``changes``, one row per ``keys``, in place of the stored rows; return the touched years.
+    def upsert(self, changes: DataFrame, keys: Sequence[str], keep: Column | None = None) -> list[str]:
+        """Put ``changes``, one row per ``keys``, in place of the stored rows; return the touched parts.
 
         A change for which ``keep`` does not hold deletes its key. Null is a key like any other.
         """
@@ -100,12 +112,12 @@ class VersionedTable:
         Nothing is deleted here, because a reader of an older version may still be running.
         """
         commit = self._latest_commit()
-        in_progress = f"write={commit.version + 1:08d}"
+        in_progress, in_use = f"write={commit.version + 1:08d}", set(commit.folders.values())
         return [
-            f"{self._data}/{folder}"
+            f"{self._data}/{write}/{year}"
             for write in list_names(self.spark, self._data)
-            for folder in self._year_folders(write).values()
-            if write < in_progress and folder not in commit.folders.values()
+            for year in list_names(self.spark, f"{self._data}/{write}")
+            if write < in_progress and f"{write}/{year}" not in in_use
         ]
 
     @property
@@ -116,9 +128,17 @@ class VersionedTable:
     def _no_rows(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet()
 
-    def _year_folders(self, write: str) -> dict[str, str]:
-        names = list_names(self.spark, f"{self._data}/{write}")
-        return {name.removeprefix("year="): f"{write}/{name}" for name in names}
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        names = (F.expr(f"coalesce(url_encode(string({value})), '%')") for value in ("year", *self.split_by))
+        return rows.withColumn("_part", F.concat_ws("/", *names))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _part string, write string").option("basePath", self._data)
+        return reader.parquet(*sorted({f"{self._data}/{folder}" for folder in folders}))
+
+    def _parts_in(self, write: str) -> list[str]:
+        years = [name.removeprefix("year=") for name in list_names(self.spark, f"{self._data}/{write}")]
+        return distinct_values(self._scan([write]), "_part") if years and self.split_by else years
 
     def _marker(self, version: int) -> str:
         return f"{self.path}/commits/{version:08d}.json"
@@ -134,3 +154,17 @@ class VersionedTable:
             bound *= 2
         latest = bisect_left(range(bound), True, lo=bound // 2 + 1, key=is_free) - 1
         return _Commit(**read_marker(self.spark, self._marker(latest))) if latest else _Commit()
+
+
+def _year(part: str | int) -> int:
+    return int(str(part).partition("/")[0])
+
+
+def _among(folders: dict[str, str], parts: Parts) -> dict[str, str]:
+    wanted = set(map(str, parts))
+    return {part: folder for part, folder in folders.items() if part in wanted or str(_year(part)) in wanted}
+
+
+def _is_in(value: str, names: Iterable[str]) -> Column:
+    """Written as SQL, which takes one call to the JVM for any number of names. Encoded names hold no quotes."""
+    return F.expr(f"{value} IN ({', '.join(map(repr, names))})")

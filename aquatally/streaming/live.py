@@ -4,21 +4,28 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.tables import SCHEMAS
 
 # Cuts a long backlog into batches, so that a stop loses little work.
 FILES_PER_BATCH = 1_000
+# By default Spark ignores a file that is a week older than the newest it has seen. A moved file keeps its time, so
+# a backfill would be lost without a trace.
+_ANY_FILE_AGE = "365000d"
+# Splits a table that has a row per watershed and year, so that a late reading rewrites only a small part of its year.
+WATERSHED_BUCKET = "pmod(hash(huc12), 64)"
 
 
-def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
+def watch_files(spark: SparkSession, schema: str, files_per_batch: int = FILES_PER_BATCH) -> DataStreamReader:
+    """A reader that takes every file of a folder exactly once, however old it is when it arrives."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_FILE_AGE)
+
+
+def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with an input table's declared schema."""
-    limit = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
-    return spark.readStream.schema(SCHEMAS[table].ddl).options(**limit).parquet(folder)
+    return watch_files(spark, SCHEMAS[table].ddl, files_per_batch).parquet(folder)
 
 
 @dataclass(frozen=True)

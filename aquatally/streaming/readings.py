@@ -9,10 +9,10 @@ from aquatally.operators.annualize import months_with_value, year_volume
 from aquatally.operators.reshape import per_slot, stack
 from aquatally.operators.screening import first_failure
 from aquatally.plans.crosswalks import state_weights
-from aquatally.plans.ingest.revisions import current_rates_table, merge_readings
+from aquatally.plans.ingest.revisions import DATASET_MONTH, current_rates_table, merge_readings
 from aquatally.plans.readings import SERIES, rated_readings, screen_readings, usable_readings
 from aquatally.sinks.versioned import VersionedTable
-from aquatally.streaming.live import LiveTable
+from aquatally.streaming.live import WATERSHED_BUCKET, LiveTable
 
 # A reading is late if it is received more than this many days after its month has ended.
 DAYS_UNTIL_LATE = 60
@@ -24,7 +24,7 @@ _READING = "struct(received_at, reading_id, rate_mgd)"
 def live_state_months(readings: DataFrame, huc_state: DataFrame, output_dir: str) -> LiveTable:
     """Each state's monthly total of the current watershed rates, as revisions replace or withdraw them.
 
-    Totals of the touched years are summed afresh from the table of current rates. Nothing is subtracted,
+    Totals of the touched dataset-months are summed afresh from the table of current rates. Nothing is subtracted,
     so a replaced rate leaves no rounding error behind, and a total whose rates are all withdrawn is gone.
     """
     spark = readings.sparkSession
@@ -33,14 +33,15 @@ def live_state_months(readings: DataFrame, huc_state: DataFrame, output_dir: str
         spark,
         f"{output_dir}/state_months",
         "dataset string, stusps string, year int, month int, watersheds bigint, mgd double",
+        split_by=DATASET_MONTH,
     )
     weights = state_weights(huc_state)
 
     def apply(batch: DataFrame, _: int) -> None:
-        if years := merge_readings(rates, batch):
-            pairs = rates.read(years).where("rate_mgd IS NOT NULL").join(weights, "huc12")
+        if parts := merge_readings(rates, batch):
+            pairs = rates.read(parts).where("rate_mgd IS NOT NULL").join(weights, "huc12")
             months = pairs.groupBy("dataset", "stusps", "year", "month")
-            totals.replace(months.agg(F.count("*").alias("watersheds"), F.expr("sum(rate_mgd * weight) AS mgd")), years)
+            totals.replace(months.agg(F.count("*").alias("watersheds"), F.expr("sum(rate_mgd * weight) AS mgd")), parts)
 
     return LiveTable(totals, readings, apply)
 
@@ -56,6 +57,7 @@ def live_overuse_alerts(consumption: DataFrame, withdrawal: DataFrame, output_di
         consumption.sparkSession,
         f"{output_dir}/overuse_alerts",
         "huc12 string, year int, month int, cu_mgd double, wd_mgd double, last_received_at timestamp",
+        split_by=["month"],
     )
     sides = {"cu": usable_readings(consumption, CALENDAR_YEARS), "wd": usable_readings(withdrawal, CALENDAR_YEARS)}
     changes = (
@@ -82,6 +84,7 @@ def live_year_completeness(readings: DataFrame, output_dir: str) -> LiveTable:
         readings.sparkSession,
         f"{output_dir}/year_completeness",
         "dataset string, huc12 string, year int, months int, completed_at timestamp, first_annual_mgd double",
+        split_by=["dataset", WATERSHED_BUCKET],
     )
     complete = F.col("months") == len(MONTHS)
     changes = (
@@ -103,8 +106,8 @@ def live_delivery_weeks(readings: DataFrame, output_dir: str) -> LiveTable:
     """Per dataset and week of receipt: new readings, redeliveries, and readings that are unusable or late.
 
     A second table counts the copies of each reading. Copies share their time of receipt, so a batch is
-    compared only with the stored readings of its own years, and is summed in the map tasks however often
-    one reading is repeated.
+    compared only with the stored readings of its own datasets and weeks, and is summed in the map tasks however
+    often one reading is repeated.
     """
     spark, week = readings.sparkSession, ["dataset", "week_start", "year"]
     seen = VersionedTable(
@@ -112,12 +115,14 @@ def live_delivery_weeks(readings: DataFrame, output_dir: str) -> LiveTable:
         f"{output_dir}/delivered_readings",
         "reading_id bigint, dataset string, week_start date, bad_keys boolean, no_data boolean,"
         " late boolean, copies bigint, year int",
+        split_by=["dataset", "week_start"],
     )
     weeks = VersionedTable(
         spark,
         f"{output_dir}/delivery_weeks",
         "dataset string, week_start date, readings bigint, redeliveries bigint, bad_keys bigint,"
         " no_data bigint, late bigint, year int",
+        split_by=seen.split_by,
     )
     good_key = first_failure(screen_readings(readings, CALENDAR_YEARS).conditions).isNull()
     received_on = utc_date("received_at")
@@ -134,9 +139,9 @@ def live_delivery_weeks(readings: DataFrame, output_dir: str) -> LiveTable:
         return rows.groupBy("reading_id", *week, *findings).agg(F.sum("copies").alias("copies"))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        if years := seen.merge(batch, count_copies, batch_id):
+        if parts := seen.merge(batch, count_copies, batch_id):
             counts = [F.expr("count(*) AS readings"), F.expr("sum(copies - 1) AS redeliveries")]
             counts += [F.count_if(name).alias(name) for name in findings]
-            weeks.replace(seen.read(years).groupBy(*week).agg(*counts), years)
+            weeks.replace(seen.read(parts).groupBy(*week).agg(*counts), parts)
 
     return LiveTable(weeks, flagged, apply)

@@ -1,9 +1,11 @@
 """Public-supply consumption by state and county, kept current from streams of monthly volumes."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.execution import cached
+from aquatally.execution import cached, constant, fetch_small
 from aquatally.functions.numbers import has_data, mask_no_data, round_half_even
 from aquatally.functions.periods import MONTHS, REPORT_YEARS, days_in_month
 from aquatally.functions.text import watershed_code
@@ -13,36 +15,49 @@ from aquatally.operators.reshape import means_by
 from aquatally.operators.screening import screen_monthly
 from aquatally.plans.crosswalks import COUNTY_IN_STATE, supply_weights
 from aquatally.plans.reports.state import state_totals
-from aquatally.sinks.versioned import VersionedTable
-from aquatally.streaming.live import LiveTable
+from aquatally.sinks.versioned import VersionedTable, years_of
+from aquatally.streaming.live import WATERSHED_BUCKET, LiveTable
 
 
 def live_state_consumption(volumes: DataFrame, huc_state: DataFrame, output_dir: str) -> LiveTable:
     """Each state's annual consumption by the corrected rules, from a stream of watershed volumes.
 
-    The stream keeps each watershed-year's monthly means. A new month changes the days that all watersheds
-    of its year are divided by, so the touched years are then apportioned again from the stored volumes.
+    The stream keeps each watershed-year's monthly means, and the states' shares are stored for each bucket of
+    watersheds, so a batch apportions only the buckets that it touches. Only a month that is new to its year
+    changes the days that all watersheds are divided by, and has the whole year apportioned again.
     """
-    spark = volumes.sparkSession
-    watersheds = VersionedTable(
-        spark, f"{output_dir}/watershed_consumption", "huc12 string, year int, mgal double, month_set int"
-    )
-    report = VersionedTable(spark, f"{output_dir}/state_consumption", "stusps string, year int, mgd double")
+    table = partial(VersionedTable, volumes.sparkSession, split_by=["bucket"])
+    in_bucket = "year int, bucket int, month_set int"
+    watersheds = table(f"{output_dir}/watershed_consumption", f"{in_bucket}, huc12 string, mgal double")
+    shares = table(f"{output_dir}/bucket_consumption", f"{in_bucket}, stusps string, mgd double")
+    report = table(f"{output_dir}/state_consumption", "stusps string, year int, mgd double", split_by=[])
     changes = (
         screen_monthly(volumes, ["huc12"], REPORT_YEARS)
         .kept.withColumn("rate_mgd", volume_to_rate(mask_no_data(F.col("ps_cu_m3_mtot")), days_in_month()))
         .groupBy(watershed_code(F.col("huc12")).alias("huc12"), "year")
         .agg(means_by("month", MONTHS, "rate_mgd").alias("monthly"), month_set().alias("month_set"))
-        .select("huc12", "year", year_volume("monthly").alias("mgal"), "month_set")
+        .withColumns({"bucket": F.expr(WATERSHED_BUCKET), "mgal": year_volume("monthly")})
+        .drop("monthly")
     )
 
+    def covered_months(rows: DataFrame) -> dict[int, int]:
+        return dict(fetch_small(rows.groupBy("year").agg(F.bit_or("month_set"))))
+
     def apply(batch: DataFrame, _: int) -> None:
-        if years := watersheds.upsert(batch, ["huc12", "year"]):
-            stored = watersheds.read(years)
-            calendar = stored.groupBy("year").agg(days_of_month_set("bit_or(month_set)").alias("covered_days"))
-            # The calendar has one row per report year.
-            annual = stored.join(F.broadcast(calendar), "year").withColumn("mgd", round_half_even(day_weighted_rate()))
-            report.replace(state_totals(annual, huc_state, ["year"]), years)
+        if not (parts := watersheds.upsert(batch, ["huc12", "year"])):
+            return
+        years = years_of(parts)
+        before, arrived = covered_months(shares.read(years)), covered_months(watersheds.read(parts))
+        covered = {year: before.get(year, 0) | arrived[year] for year in years}
+        stale = [*parts, *(year for year in years if covered[year] != before.get(year))]
+        annual = (
+            watersheds.read(stale)
+            .withColumn("month_set", constant(covered, "map<string, int>")[F.col("year").cast("string")])
+            .withColumn("covered_days", days_of_month_set("month_set"))
+            .withColumn("mgd", round_half_even(day_weighted_rate()))
+        )
+        shares.replace(state_totals(annual, huc_state, ["year", "bucket", "month_set"]), stale)
+        report.replace(shares.read(years).groupBy("stusps", "year").agg(F.sum("mgd").alias("mgd")), years)
 
     return LiveTable(report, changes, apply)
 

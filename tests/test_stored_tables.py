@@ -13,7 +13,7 @@ from aquatally.plans.ingest.revisions import (
     state_report_table,
 )
 from aquatally.sinks.versioned import VersionedTable
-from tests.support import assert_rows, frame, reading_rows, rows_of, utc
+from tests.support import assert_rows, frame, last_written, plan_of, reading_rows, rows_of, utc
 
 COUNTS = "key string, year int, n bigint"
 
@@ -31,13 +31,26 @@ def add_up(rows):
 
 def test_an_upsert_rewrites_only_the_years_that_it_touches(spark, counts):
     before, untouched = counts.read(), counts.read([2001]).inputFiles()
-    assert counts.upsert(frame(spark, COUNTS, [(None, 2000, 5), ("b", 2000, 6)]), ["key", "year"]) == [2000]
+    assert counts.upsert(frame(spark, COUNTS, [(None, 2000, 5), ("b", 2000, 6)]), ["key", "year"]) == ["2000"]
     assert rows_of(counts.read()) == [(None, 2000, 5), ("a", 2000, 1), ("a", 2001, 3), ("b", 2000, 6)]
     assert counts.read([2001]).inputFiles() == untouched
     assert before.count() == 3
     assert [folder.rpartition("/")[2] for folder in counts.superseded_folders()] == ["year=2000"]
 
 
+def test_a_split_table_reads_and_rewrites_only_the_parts_that_a_batch_touches(spark, tmp_path):
+    keys = ["a", "it's 100% a/b", "", None]
+    table = VersionedTable(spark, str(tmp_path), COUNTS, split_by=["key"])
+    table.merge(frame(spark, COUNTS, [(key, year, 1) for key in keys for year in (2000, 2001)]), add_up)
+    for key in keys:
+        assert not table.superseded_folders()
+        parts = table.merge(frame(spark, COUNTS, [(key, 2000, 10)]), add_up)
+        assert rows_of(table.read(parts)) == last_written(spark, tmp_path, "key year n") == [(key, 2000, 11)]
+    assert rows_of(VersionedTable.open(spark, table.path).read(), "year", "n") == 4 * [(2000, 11)] + 4 * [(2001, 1)]
+    assert [folder.rpartition("/")[2] for folder in table.superseded_folders()] == ["year=2000"]
+    assert "EqualTo(_part,2001/a)" in plan_of(table.read(["2001/a"]))
+
+
 def test_a_reader_needs_only_the_path(spark, counts, tmp_path):
     assert rows_of(VersionedTable.open(spark, counts.path).read()) == rows_of(counts.read())
     with pytest.raises(FileNotFoundError):
@@ -57,7 +70,7 @@ def test_deleting_a_years_last_row_empties_the_year(spark, counts):
 
 def test_a_replayed_batch_is_not_added_twice(spark, counts):
     for batch_id in (0, 0, 1, 1):
-        assert counts.merge(frame(spark, COUNTS, [("a", 2001, 10)]), add_up, batch_id) == [2001]
+        assert counts.merge(frame(spark, COUNTS, [("a", 2001, 10)]), add_up, batch_id) == ["2001"]
     assert rows_of(counts.read([2001])) == [("a", 2001, 23)]
 
 
@@ -113,6 +126,7 @@ def test_a_refresh_rebuilds_only_the_dataset_years_with_arrivals(spark, tmp_path
     for _ in range(2):
         refresh_state_report(report, readings.union(arrivals), arrivals, tenfold)
         assert_rows(report.read(), "dataset year mgd", [("d", 2000, 1.0), ("d", 2001, 5.0), ("e", 2001, 1.0)])
+        assert last_written(spark, tmp_path, "dataset year") == [("d", 2001)]
 
 
 def test_merging_the_same_deliveries_again_changes_nothing(spark, odd_data, tmp_path):
