@@ -39,7 +39,12 @@ def _parser() -> argparse.ArgumentParser:
     folders.add_argument("--output", required=True, help="folder to write to")
 
     for level in ("state", "county"):
-        batch = commands.add_parser(level, parents=[folders], help=f"publish the {level} reports and maps")
+        batch = commands.add_parser(level, help=f"publish the {level} reports and maps")
+        batch.add_argument("--data", help="folder with the input tables that have no path of their own")
+        batch.add_argument("--output", required=True, help="folder to write to")
+        paths = {"type": _named_path, "nargs": "+", "action": "extend", "default": []}
+        batch.add_argument("--table", **paths, metavar="TABLE=PATH", help="a CSV, Parquet or .shp file of any name")
+        batch.add_argument("--matrix", **paths, metavar="DATASET=PATH", help="a CSV matrix, or a folder of them")
         batch.add_argument("--rules", required=True, type=Rules, choices=list(Rules))
         batch.add_argument("--datasets", nargs="+", help="default: all")
         batch.add_argument("--years", type=_year_span, metavar="FIRST-LAST", help="default: 2000-2020, te from 2008")
@@ -60,6 +65,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _named_path(text: str) -> tuple[str, str]:
+    name, _, path = text.partition("=")
+    if not name or not path:
+        raise argparse.ArgumentTypeError(f"{text} is not of the form NAME=PATH")
+    return name, path
+
+
 def _year_span(text: str) -> range:
     first, _, last = text.partition("-")
     if not (years := range(int(first), int(last or first) + 1)):
@@ -68,7 +80,10 @@ def _year_span(text: str) -> range:
 
 
 def _publish_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    tables, by_state = TableFolder(spark, arguments.data), arguments.command == "state"
+    if any(len(dict(paths)) < len(paths) for paths in (arguments.table, arguments.matrix)):
+        raise SystemExit("A table or dataset can have only one path; give a folder for several files")
+    tables = TableFolder(spark, arguments.data, dict(arguments.table), dict(arguments.matrix))
+    by_state = arguments.command == "state"
     run_batch = run_state_batch if by_state else run_county_batch
     output_dir = f"{arguments.output}/{arguments.command}"
     publish = partial(run_batch, tables, output_dir, rules=arguments.rules, years=arguments.years)
@@ -76,7 +91,7 @@ def _publish_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.resume:
         ledger = Ledger(spark, output_dir)
         published = resume_batch(ledger, wanted, publish, f"rules {arguments.rules}, years {arguments.years}")
-        available = list(ledger.done())
+        available = list(ledger.published())
     else:
         available = published = sorted(publish(wanted))
     print(f"Published: {', '.join(published) or 'nothing'}")

@@ -10,6 +10,8 @@ from pyspark.sql.types import ArrayType
 from aquatally.execution import constant
 from aquatally.functions.numbers import or_zero
 
+TILE_DIGITS = 4
+
 
 def year_labels(template: str, years: Iterable[int]) -> dict[int, str]:
     """Each year's column name under a template such as ``"wdmgd{}"``."""
@@ -58,28 +60,17 @@ def per_slot(aggregate: str, slot: str, slots: Iterable[int]) -> Column:
     return F.expr(f"array({', '.join(cells)})")
 
 
-def pivot_units_mean(
-    frame: DataFrame, periods: Sequence[str], unit: str, units: Sequence[str], value: str
-) -> DataFrame:
-    """Lay out long rows as one row per period and one column per unit, averaging repeats.
+def pivot_units_mean(frame: DataFrame, periods: Sequence[str], unit: str, value: str) -> DataFrame:
+    """Lay out long rows as a period-by-unit matrix of any width, averaging repeats.
 
-    Meant for a short list of units. ``sinks.matrices`` writes matrices of any width.
+    The matrix comes in tiles of (``periods``, block, means), where ``means`` maps each unit's code, in ascending
+    order, to its mean. A block is the codes that differ only in their last four digits, so a tile has at most 10,000
+    cells. A unit without rows in a period is not in its map, and one with only nulls maps to null.
     """
-    return frame.groupBy(*periods).pivot(unit, list(units)).agg(F.avg(value))
-
-
-def unpivot_units(matrix: DataFrame, periods: Sequence[str], unit: str, value: str) -> DataFrame:
-    """Turn every column but ``periods`` into rows of (``unit``, ``value``), keeping empty cells."""
-    units = [f"`{name.replace('`', '``')}`" for name in matrix.columns if name not in periods]
-    if not units:
-        nothing = {unit: F.lit(None).cast("string"), value: F.lit(None).cast("double")}
-        return matrix.limit(0).withColumns(nothing)
-    return matrix.unpivot(list(periods), units, unit, value)
-
-
-def transpose_annual(matrix: DataFrame, unit: str, template: str, years: Sequence[int]) -> DataFrame:
-    """Turn a year-by-unit matrix into a unit-by-year one, without collecting it as ``transpose`` does."""
-    return pivot_years(unpivot_units(matrix, ["year"], unit, "value"), [unit], {"value": template}, years)
+    cells = frame.where(F.isnotnull(unit)).groupBy(*periods, unit).agg(F.avg(value).alias(value))
+    block = F.left(F.col(unit), F.length(unit) - TILE_DIGITS).alias("block")
+    means = F.map_from_entries(F.sort_array(F.collect_list(F.struct(unit, value))))
+    return cells.groupBy(*periods, block).agg(means.alias("means"))
 
 
 def fill_zeros(totals: DataFrame, groups: Sequence[str], key: str, keys: Sequence, value: str) -> DataFrame:

@@ -11,18 +11,18 @@ from aquatally.plans.readings import SERIES, of_datasets
 from aquatally.plans.reports.state import annual_rates_from_matrices
 from aquatally.plans.reports.thermoelectric import PLANT_MEASURES, mask_plant_measures
 from aquatally.sources.matrices import scan_matrices
-from aquatally.sources.tables import load_table, load_tables
+from aquatally.sources.tables import TableFolder, load_table, load_tables, matrix_lines
 
 THERMOELECTRIC_DATASETS = ("te_cu_gw", "te_cu_sw", "te_wd_gw", "te_wd_sw")
 
 
-def find_repeated_watersheds(matrix_lines: DataFrame) -> DataFrame:
+def find_repeated_watersheds(lines: DataFrame) -> DataFrame:
     """The watershed-years that stand in several files of a dataset, all of which the reports add up.
 
     ``excess_mgd`` is what that sum has beyond the mean of the files.
     """
     return (
-        annual_rates_from_matrices(scan_matrices(matrix_lines, REPORT_YEARS))
+        annual_rates_from_matrices(scan_matrices(lines, REPORT_YEARS))
         .groupBy(*SERIES, "year")
         .agg(
             F.count("mgd").alias("files"),
@@ -55,7 +55,7 @@ def find_county_conflicts(huc_county: DataFrame, counties: DataFrame) -> DataFra
     )
 
 
-def reconcile_thermoelectric(plants: DataFrame, matrix_lines: DataFrame, huc_state: DataFrame) -> DataFrame:
+def reconcile_thermoelectric(plants: DataFrame, lines: DataFrame, huc_state: DataFrame) -> DataFrame:
     """Each state's thermoelectric use (cu or wd) from the plant records and from the watershed matrices.
 
     The county reports rest on the first and the state reports on the second. A source without the
@@ -67,7 +67,7 @@ def reconcile_thermoelectric(plants: DataFrame, matrix_lines: DataFrame, huc_sta
         .selectExpr("stusps", "year", "stack(2, 'cu', cu_mgd, 'wd', wd_mgd) AS (use, plant_mgd)")
     )
     by_watershed = (
-        annual_rates_from_matrices(scan_matrices(of_datasets(matrix_lines, *THERMOELECTRIC_DATASETS), PLANT_YEARS))
+        annual_rates_from_matrices(scan_matrices(of_datasets(lines, *THERMOELECTRIC_DATASETS), PLANT_YEARS))
         .join(state_weights(huc_state), "huc12")
         .selectExpr("stusps", "year", "split_part(dataset, '_', 2) AS use", "mgd * weight AS watershed_mgd")
     )
@@ -91,4 +91,6 @@ def irrigation_county_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def thermoelectric_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare each state's thermoelectric use by plant with its use by watershed."""
-    return reconcile_thermoelectric(*load_tables(spark, data_dir, "plant_annual", "matrix_lines", "huc_state"))
+    tables = TableFolder(spark, data_dir)
+    lines = matrix_lines(tables, THERMOELECTRIC_DATASETS)
+    return reconcile_thermoelectric(tables["plant_annual"], lines, tables["huc_state"])

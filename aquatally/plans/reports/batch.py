@@ -1,13 +1,12 @@
 """The two entry points that publish a whole set of datasets, by state and by county."""
 
-from collections import ChainMap
 from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.execution import distinct_values, run_together
+from aquatally.execution import run_together
 from aquatally.functions.periods import PLANT_YEARS, REPORT_YEARS
 from aquatally.operators.joins import natural_join
 from aquatally.operators.reshape import stack
@@ -23,7 +22,7 @@ from aquatally.plans.reports.supply import (
 )
 from aquatally.plans.reports.thermoelectric import THERMOELECTRIC, thermoelectric_report
 from aquatally.sinks.reports import Headers, Report, publish, read_report_cells
-from aquatally.sources.tables import TableFolder, Tables
+from aquatally.sources.tables import TableFolder, Tables, matrix_datasets
 from aquatally.storage import new_folder
 
 COUNTY_DATASETS = (THERMOELECTRIC, SUPPLY_WITHDRAWAL, SUPPLY_CONSUMPTION, *IRRIGATION_DATASETS)
@@ -32,7 +31,7 @@ COUNTY_REGIONS = ("county_geoid", "county", "state")
 
 def state_datasets(tables: Tables) -> list[str]:
     """The datasets of a full state batch."""
-    return sorted({SUPPLY_CONSUMPTION, *distinct_values(tables["matrix_lines"], "dataset")})
+    return sorted({SUPPLY_CONSUMPTION, *matrix_datasets(tables)})
 
 
 def run_state_batch(
@@ -51,8 +50,7 @@ def run_state_batch(
     years = years or REPORT_YEARS
     builders = []
     if datasets is None or set(datasets) - {SUPPLY_CONSUMPTION}:
-        lines = tables["matrix_lines"].where(F.col("dataset") != SUPPLY_CONSUMPTION)
-        builders.append(partial(rates_report, ChainMap({"matrix_lines": lines}, tables), datasets, years))
+        builders.append(partial(rates_report, tables, datasets, years, but=[SUPPLY_CONSUMPTION]))
     if datasets is None or SUPPLY_CONSUMPTION in datasets:
         builders.append(partial(volumes_report, tables, Rules(rules), years))
     return _publish_all(tables["states"].sparkSession, builders, output_dir)

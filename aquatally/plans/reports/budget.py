@@ -32,7 +32,7 @@ def build_county_budget(tables: Tables) -> DataFrame:
     plants = thermoelectric.plant_totals(tables["plant_annual"], counties)
     withdrawn = supply.withdrawal_totals(tables["wsa_annual"], wsa_county)
     consumed = supply.consumption_totals(tables["wsa_monthly"], wsa_county)
-    volumes = matrix_volumes(irrigation.scan_irrigation(tables["matrix_lines"]))
+    volumes = matrix_volumes(irrigation.scan_irrigation(tables))
     irrigated = irrigation.irrigation_totals(volumes, tables["huc_county"])
     sectors = [
         located(plants, counties_by_state_code(counties), "te"),
@@ -57,7 +57,7 @@ def compare_rules(tables: Tables) -> DataFrame:
     """The national sum of each county measure and year under both sets of rules, and their ratio."""
     plants, counties, huc_county = tables["plant_annual"], tables["counties"], tables["huc_county"]
     annual, monthly, wsa_county = tables["wsa_annual"], tables["wsa_monthly"], tables["wsa_county"]
-    scan = irrigation.scan_irrigation(tables["matrix_lines"])
+    scan = irrigation.scan_irrigation(tables)
     volumes = materialize(matrix_volumes(scan))
     original = _as_measures(
         "original_mgd",

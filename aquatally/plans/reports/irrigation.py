@@ -13,12 +13,12 @@ from aquatally.operators.annualize import day_weighted_rate, first_month_rate
 from aquatally.operators.apportion import apportion, join_by_year
 from aquatally.operators.reshape import fill_zeros, stack
 from aquatally.plans.crosswalks import WATERSHED_IN_COUNTY, county_layer, irrigation_weights
-from aquatally.plans.readings import IRRIGATION_DATASETS, of_datasets
+from aquatally.plans.readings import IRRIGATION_DATASETS
 from aquatally.plans.reports.rules import Rules
 from aquatally.plans.reports.state import matrix_volumes
 from aquatally.sinks.reports import Layout, Report, publish
 from aquatally.sources.matrices import MatrixScan, scan_matrices
-from aquatally.sources.tables import TableFolder, Tables
+from aquatally.sources.tables import TableFolder, Tables, matrix_lines, with_broken_lines
 
 logger = logging.getLogger(__name__)
 
@@ -26,10 +26,10 @@ NAMED_COUNTY = ("county_geoid", "county")
 
 
 def scan_irrigation(
-    lines: DataFrame, datasets: Sequence[str] = IRRIGATION_DATASETS, years: range = REPORT_YEARS
+    tables: Tables, datasets: Sequence[str] = IRRIGATION_DATASETS, years: range = REPORT_YEARS
 ) -> MatrixScan:
-    """Scan the matrices of the irrigation datasets."""
-    return scan_matrices(of_datasets(lines, *datasets), years)
+    """Scan the matrices of the irrigation datasets, and no others."""
+    return scan_matrices(matrix_lines(tables, datasets), years)
 
 
 def irrigation_totals(volumes: DataFrame, huc_county: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
@@ -62,19 +62,21 @@ def irrigation_report(
 ) -> Report:
     """The county report of the irrigation datasets."""
     counties, huc_county = county_layer(tables["counties"]), tables["huc_county"]
-    scan = scan_irrigation(tables["matrix_lines"], datasets, years)
+    scan = scan_irrigation(tables, datasets, years)
+    rejected = with_broken_lines(scan.rejected, tables, ["huc_county"], datasets)
     if rules == Rules.ORIGINAL:
-        return _original_report(scan, huc_county, counties, datasets)
+        return _original_report(scan, huc_county, counties, datasets, rejected)
     layout = Layout(["county_geoid"], {"mgd": "mgd{}"}, years, counties, match_on=["county_geoid"])
-    return Report(irrigation_totals(matrix_volumes(scan), huc_county, years), layout, datasets, rejected=scan.rejected)
+    return Report(irrigation_totals(matrix_volumes(scan), huc_county, years), layout, datasets, rejected=rejected)
 
 
-def _original_report(scan: MatrixScan, huc_county: DataFrame, counties: DataFrame, datasets: Sequence[str]) -> Report:
+def _original_report(
+    scan: MatrixScan, huc_county: DataFrame, counties: DataFrame, datasets: Sequence[str], rejected: DataFrame
+) -> Report:
     """This layout shows an absent year as 0, so a dataset that lacks one is withheld and listed as rejected."""
     # The published label says withdrawal in the consumption report too.
     layout = Layout(NAMED_COUNTY, {"mgd": "wdmgd{}"}, scan.years, counties, match_on=["county"])
     sums = materialize(first_month_sums(scan, matrix_volumes(scan), huc_county))
-    rejected = scan.rejected
     if gaps := _absent_years(sums, datasets, scan.years):
         logger.warning("Datasets that lack years are not published: %s", gaps)
         findings = [(dataset, f"missing_year_{year}") for dataset, absent in gaps.items() for year in absent]

@@ -3,6 +3,9 @@
 A ledger in the output folder records which datasets are published. An entry is made only after the
 dataset's report and map are both complete, and readers go by the ledger, so the files of a stopped run
 never count as published. The next run replaces them and leaves recorded datasets alone.
+
+A dataset that had nothing to publish is recorded too, without a header, so that resuming does not read it
+again. Once its input is mended, publish it in a run that does not resume.
 """
 
 from collections.abc import Callable, Sequence
@@ -40,10 +43,10 @@ class Ledger:
         write_marker(self.spark, f"{folder}/{run_no:06d}.json", {"settings": settings})
         return run_no
 
-    def record(self, run_no: int, headers: Headers) -> None:
-        """Record published datasets as done, all at once."""
+    def record(self, run_no: int, datasets: Sequence[str], headers: Headers) -> None:
+        """Record datasets as done, all at once. Those in ``headers`` were published."""
         folder = f"{self.output_dir}/ledger/done"
-        entry = {dataset: {"run_no": run_no, "header": header} for dataset, header in headers.items()}
+        entry = {dataset: {"run_no": run_no, "header": headers.get(dataset)} for dataset in datasets}
         write_marker(self.spark, f"{folder}/{len(list_names(self.spark, folder)) + 1:06d}.json", entry)
 
     def done(self) -> dict[str, dict]:
@@ -52,6 +55,10 @@ class Ledger:
         entries = (read_marker(self.spark, f"{folder}/{name}") for name in list_names(self.spark, folder))
         return {dataset: facts for entry in entries for dataset, facts in entry.items()}
 
+    def published(self) -> dict[str, dict]:
+        """Like ``done``, without the datasets that had nothing to publish."""
+        return {dataset: facts for dataset, facts in self.done().items() if facts["header"]}
+
 
 def resume_batch(
     ledger: Ledger,
@@ -69,9 +76,10 @@ def resume_batch(
     pending = sorted(set(datasets) - set(ledger.done()))
     published: list[str] = []
     for start in range(0, len(pending), datasets_per_commit):
-        if headers := publish_datasets(pending[start : start + datasets_per_commit]):
-            ledger.record(run_no, headers)
-            published += sorted(headers)
+        some = pending[start : start + datasets_per_commit]
+        headers = publish_datasets(some)
+        ledger.record(run_no, some, headers)
+        published += sorted(headers)
     return published
 
 
@@ -82,7 +90,7 @@ def resume_rate_reports(tables: Tables, ledger: Ledger, datasets: Sequence[str])
 
 def published_summary(ledger: Ledger, regions: Sequence[str]) -> DataFrame:
     """Per published dataset: the run that published it, and the size and sum of what its files hold."""
-    spark, output_dir, done = ledger.spark, ledger.output_dir, ledger.done()
+    spark, output_dir, done = ledger.spark, ledger.output_dir, ledger.published()
     headers = {dataset: tuple(facts["header"]) for dataset, facts in done.items()}
     run_numbers = constant({dataset: facts["run_no"] for dataset, facts in done.items()}, "map<string, int>")
     reports = read_report_cells(spark, output_dir, headers, regions).groupBy("dataset")

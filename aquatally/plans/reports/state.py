@@ -20,13 +20,13 @@ from aquatally.operators.columns import geometry_as_hex
 from aquatally.operators.reshape import fill_zeros, stack
 from aquatally.operators.screening import screen_monthly
 from aquatally.plans.crosswalks import state_weights
-from aquatally.plans.readings import of_datasets, rounded_annual_rates, screen_readings
+from aquatally.plans.readings import rounded_annual_rates, screen_readings
 from aquatally.plans.reports.rules import Rules
 from aquatally.plans.reports.supply import SUPPLY_CONSUMPTION
 from aquatally.sinks.files import store_by_dataset
 from aquatally.sinks.reports import Layout, Report, publish
 from aquatally.sources.matrices import FILE, MatrixScan, scan_matrices
-from aquatally.sources.tables import TableFolder, Tables, load_tables
+from aquatally.sources.tables import TableFolder, Tables, load_tables, matrix_lines, with_broken_lines
 from aquatally.storage import new_folder
 
 
@@ -78,19 +78,24 @@ def state_layout(states: DataFrame, years: range = REPORT_YEARS) -> Layout:
     return Layout(["stusps"], {"mgd": "year{}"}, years, states, match_on=["stusps"])
 
 
-def rates_report(tables: Tables, datasets: Sequence[str] | None = None, years: range = REPORT_YEARS) -> Report:
-    """The state report of some matrix datasets, or of all. Both sets of rules agree on it."""
-    layout, huc_state, lines = state_layout(tables["states"], years), tables["huc_state"], tables["matrix_lines"]
-    scan = scan_matrices(lines if datasets is None else of_datasets(lines, *datasets), years)
+def rates_report(
+    tables: Tables, datasets: Sequence[str] | None = None, years: range = REPORT_YEARS, but: Sequence[str] = ()
+) -> Report:
+    """The state report of some matrix datasets, or of all, without those in ``but``. All rules agree on it."""
+    layout, huc_state = state_layout(tables["states"], years), tables["huc_state"]
+    scan = scan_matrices(matrix_lines(tables, datasets, but), years)
     totals = state_totals(annual_rates_from_matrices(scan), huc_state, ["dataset", "year"])
-    return Report(totals, layout, rejected=scan.rejected)
+    attempted = scan.datasets if datasets is None else sorted(set(datasets) - set(but))
+    rejected = with_broken_lines(scan.rejected, tables, ["huc_state"], attempted)
+    return Report(totals, layout, attempted=attempted, rejected=rejected)
 
 
 def volumes_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS) -> Report:
     """The state report of public-supply consumption, as the dataset ps_cu."""
     screen = screen_monthly(tables["huc_volume"], ["huc12"], years)
     totals = state_totals(annual_rates_from_volumes(screen.kept, rules), tables["huc_state"], ["year"])
-    return Report.of_dataset(SUPPLY_CONSUMPTION, totals, state_layout(tables["states"], years), screen.rejected)
+    rejected = with_broken_lines(screen.rejected, tables, ["huc_volume", "huc_state"])
+    return Report.of_dataset(SUPPLY_CONSUMPTION, totals, state_layout(tables["states"], years), rejected)
 
 
 def state_annual_from_rates(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -21,7 +21,7 @@ from aquatally.plans.crosswalks import (
 from aquatally.plans.reports.rules import Rules
 from aquatally.sinks.files import store_by_dataset
 from aquatally.sinks.reports import Layout, Report, publish
-from aquatally.sources.tables import TableFolder, Tables
+from aquatally.sources.tables import TableFolder, Tables, with_broken_lines
 from aquatally.storage import new_folder
 
 SUPPLY_WITHDRAWAL = "ps_wd"
@@ -99,22 +99,24 @@ def _pool_by_name(areas: DataFrame, wsa_county: DataFrame, measure: Column) -> D
 def withdrawal_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS) -> Report:
     """The county report of the dataset ps_wd."""
     add_up = withdrawal_by_name if rules == Rules.ORIGINAL else withdrawal_totals
+    unusable = screen_annual(tables["wsa_annual"], ["sys_id"], years).rejected
     return Report.of_dataset(
         SUPPLY_WITHDRAWAL,
         totals=add_up(tables["wsa_annual"], tables["wsa_county"], years),
         layout=_layout(tables["counties"], rules, WITHDRAWAL_LABELS[rules], years),
-        rejected=screen_annual(tables["wsa_annual"], ["sys_id"], years).rejected,
+        rejected=with_broken_lines(unusable, tables, ["wsa_annual", "wsa_county"]),
     )
 
 
 def consumption_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS) -> Report:
     """The county report of the dataset ps_cu."""
     add_up = consumption_by_name if rules == Rules.ORIGINAL else consumption_totals
+    unusable = screen_monthly(tables["wsa_monthly"], ["wsa_agidf"], years).rejected
     return Report.of_dataset(
         SUPPLY_CONSUMPTION,
         totals=add_up(tables["wsa_monthly"], tables["wsa_county"], years),
         layout=_layout(tables["counties"], rules, CONSUMPTION_LABELS, years),
-        rejected=screen_monthly(tables["wsa_monthly"], ["wsa_agidf"], years).rejected,
+        rejected=with_broken_lines(unusable, tables, ["wsa_monthly", "wsa_county"]),
     )
 
 

@@ -13,7 +13,7 @@ from aquatally.operators.screening import screen_annual
 from aquatally.plans.crosswalks import COUNTY_IN_STATE, counties_by_state_code, county_layer
 from aquatally.plans.reports.rules import Rules
 from aquatally.sinks.reports import Layout, Report, publish
-from aquatally.sources.tables import TableFolder, Tables
+from aquatally.sources.tables import TableFolder, Tables, with_broken_lines
 
 THERMOELECTRIC = "te"
 PLANT_MEASURES = ("cu_mgd", "wd_mgd")
@@ -64,7 +64,8 @@ def thermoelectric_report(tables: Tables, rules: Rules, years: range = PLANT_YEA
     else:
         totals = plant_totals(plants, counties, years)
         layout = Layout(COUNTY_IN_STATE, PLANT_LABELS, years, counties_by_state_code(counties), COUNTY_IN_STATE)
-    return Report.of_dataset(THERMOELECTRIC, totals, layout, screen_annual(plants, layout.regions, years).rejected)
+    rejected = with_broken_lines(screen_annual(plants, layout.regions, years).rejected, tables, ["plant_annual"])
+    return Report.of_dataset(THERMOELECTRIC, totals, layout, rejected)
 
 
 def county_thermoelectric(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

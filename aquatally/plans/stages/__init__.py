@@ -31,10 +31,10 @@ from aquatally.plans.stages.layouts import (
     irrigation_matrix_rows,
     matrix_column_table,
     plant_sum_table,
-    region_month_matrix,
     service_area_withdrawal_table,
     sorted_plant_sums,
     state_volume_table,
+    watershed_month_matrix,
     written_plant_sums,
     written_supply_map,
 )
@@ -70,7 +70,6 @@ __all__ = [
     "plant_sums_by_name",
     "population_by_piece",
     "readings_in_report_years",
-    "region_month_matrix",
     "rejoined_service_area_pairs",
     "rounded_readings",
     "service_area_county_pairs",
@@ -86,6 +85,7 @@ __all__ = [
     "volumes_since_first_report_year",
     "watershed_code_spellings",
     "watershed_county_pairs",
+    "watershed_month_matrix",
     "watershed_monthly_volumes",
     "watershed_state_pairs",
     "withdrawal_by_piece",

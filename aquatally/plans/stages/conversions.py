@@ -13,7 +13,7 @@ from aquatally.plans.readings import SERIES, monthly_rates, rated_readings, scre
 from aquatally.plans.reports.irrigation import scan_irrigation
 from aquatally.plans.reports.state import matrix_volumes
 from aquatally.sources.matrices import FILE, scan_matrices
-from aquatally.sources.tables import load_table, load_tables
+from aquatally.sources.tables import TableFolder, load_table, load_tables
 
 
 def delivered_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +73,7 @@ def day_weighted_column_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_month_column_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each irrigation column's annual volume and its rate by the original county formula."""
-    volumes = matrix_volumes(scan_irrigation(load_table(spark, data_dir, "matrix_lines")))
+    volumes = matrix_volumes(scan_irrigation(TableFolder(spark, data_dir)))
     return volumes.select(*FILE, "huc12", "year", "mgal", "first_month_days", first_month_rate().alias("mgd"))
 
 

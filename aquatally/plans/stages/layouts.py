@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.execution import distinct_values
 from aquatally.functions.numbers import mask_no_data, round_half_even
-from aquatally.functions.periods import PLANT_YEARS, REPORT_YEARS, days_in_month
+from aquatally.functions.periods import CALENDAR_YEARS, PLANT_YEARS, REPORT_YEARS, days_in_month
 from aquatally.functions.text import watershed_code
 from aquatally.functions.units import volume_to_rate
 from aquatally.operators.annualize import day_weighted_rate
@@ -14,7 +13,6 @@ from aquatally.operators.joins import join_reports
 from aquatally.operators.reshape import pivot_units_mean, pivot_years
 from aquatally.operators.screening import screen_monthly
 from aquatally.plans.crosswalks import COUNTY_IN_STATE
-from aquatally.plans.ingest.matrices import REGION_DIGITS
 from aquatally.plans.reports.irrigation import scan_irrigation
 from aquatally.plans.reports.rules import Rules
 from aquatally.plans.reports.state import matrix_volumes
@@ -27,18 +25,17 @@ from aquatally.sources.tables import TableFolder, load_table
 from aquatally.storage import new_folder
 
 
-def region_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean reported public-supply consumption, with a row per month and a column per hydrologic region."""
-    volumes = screen_monthly(load_table(spark, data_dir, "huc_volume"), ["huc12"], REPORT_YEARS).kept
-    region = F.concat(F.lit("region_"), F.substring(watershed_code(F.col("huc12")), 1, REGION_DIGITS))
+def watershed_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watershed's mean public-supply consumption per month, as tiles of a month-by-watershed matrix."""
+    volumes = screen_monthly(load_table(spark, data_dir, "huc_volume"), ["huc12"], CALENDAR_YEARS).kept
     rate = volume_to_rate(mask_no_data(F.col("ps_cu_m3_mtot")), days_in_month())
-    rates = volumes.withColumns({"region": region, "rate_mgd": rate})
-    return pivot_units_mean(rates, ["year", "month"], "region", distinct_values(rates, "region"), "rate_mgd")
+    rates = volumes.withColumns({"huc12": watershed_code(F.col("huc12")), "rate_mgd": rate})
+    return pivot_units_mean(rates, ["year", "month"], "huc12", "rate_mgd")
 
 
 def irrigation_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The irrigation matrices with a row per month and watershed, missing cells included."""
-    cells = scan_irrigation(load_table(spark, data_dir, "matrix_lines")).cells
+    cells = scan_irrigation(TableFolder(spark, data_dir)).cells
     return cells.select("dataset", "year", "month", "huc12", "rate_mgd")
 
 

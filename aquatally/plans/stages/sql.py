@@ -157,12 +157,12 @@ FIRST_PLANT_STATES = """
 SELECT county, year, first(state ORDER BY row_ord) FILTER (state IS NOT NULL) AS state FROM plant_annual
 WHERE county IS NOT NULL AND year BETWEEN 2008 AND 2020 GROUP BY county, year"""
 
-REGION_MONTH_MATRIX = f"""
-WITH region_rates AS (
-    SELECT year, month, 'region_' || left({VOLUME_CODE}, 2) AS region,
-           {masked("ps_cu_m3_mtot")} / 3785.41178 / {DAYS} AS rate
-    FROM huc_volume WHERE huc12 IS NOT NULL AND {IN_REPORT_MONTHS})
-PIVOT region_rates ON region USING avg(rate) GROUP BY year, month"""
+WATERSHED_MONTH_MATRIX = f"""
+WITH means AS (
+    SELECT year, month, {VOLUME_CODE} AS code, avg({masked("ps_cu_m3_mtot")} / 3785.41178 / {DAYS}) AS rate
+    FROM huc_volume WHERE huc12 IS NOT NULL AND year BETWEEN 1900 AND 2999 AND month BETWEEN 1 AND 12 GROUP BY ALL)
+SELECT year, month, left(code, -4) AS block, map_from_entries(list((code, rate) ORDER BY code)) AS means
+FROM means GROUP BY ALL"""
 
 IRRIGATION_MATRIX_ROWS = f"""
 WITH {MATRICES}

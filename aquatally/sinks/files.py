@@ -5,6 +5,7 @@ Every write goes through Spark's output committer, so a lost executor leaves no
 
 from collections.abc import Callable, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ _NULL_CELL = "\0"
 
 # The printable characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = frozenset("\"#%'*/:=?[\\]^{")
+_NAMELESS_FOLDER = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(
@@ -96,7 +98,13 @@ def dataset_folder(path: str, dataset: str) -> str:
         f"%{ord(c):02X}" if c in _ESCAPED_IN_FOLDERS or (c.isascii() and not c.isprintable()) else c
         for c in dataset
     )
-    return f"{path}/dataset={name or '__HIVE_DEFAULT_PARTITION__'}"
+    return f"{path}/dataset={name or _NAMELESS_FOLDER}"
+
+
+def dataset_of_folder(name: str) -> str:
+    """The dataset that a folder such as ``dataset=ir_cu`` holds."""
+    value = name.removeprefix("dataset=")
+    return "" if value == _NAMELESS_FOLDER else unquote(value)
 
 
 def _replacing(frame: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool) -> DataFrameWriter:

@@ -19,7 +19,7 @@ from aquatally.operators.columns import require_columns
 from aquatally.operators.joins import attach_geometry
 from aquatally.operators.reshape import pivot_years
 from aquatally.sinks.files import dataset_folder, read_csv, write_csv, write_rejected, write_table
-from aquatally.storage import list_names, new_folder
+from aquatally.storage import exists, list_names, new_folder
 
 Headers = dict[str, tuple[str, ...]]
 
@@ -58,6 +58,7 @@ class Report:
         totals: One row per dataset, region and year.
         layout: How the totals are laid out.
         datasets: Datasets that are published even if they have no rows.
+        attempted: Datasets that were read or asked for, and are published only if they have rows.
         withheld: Datasets that are not published, although they may have totals.
         rejected: Skipped input, with the columns dataset and reason among others.
     """
@@ -65,6 +66,7 @@ class Report:
     totals: DataFrame
     layout: Layout
     datasets: Sequence[str] = ()
+    attempted: Sequence[str] = ()
     withheld: Sequence[str] = ()
     rejected: DataFrame | None = None
 
@@ -91,16 +93,29 @@ class Report:
             if dataset not in self.withheld
         }
 
+    @property
+    def unpublished(self) -> list[str]:
+        """The datasets that this report stands for, but has nothing to publish of."""
+        return sorted({*self.attempted, *self.withheld} - set(self.headers))
+
     def map_of(self, datasets: Sequence[str]) -> DataFrame:
         """Every outline once per dataset, with the report's columns."""
         return attach_geometry(self.table, self.layout.boundaries, self.layout.match_on, datasets)
 
+    def stored(self) -> Self:
+        """The same report, with its totals and its table written to storage and its headers known."""
+        stored = replace(self, totals=materialize(self.totals))
+        table, _ = run_together(self.totals.sparkSession, [partial(materialize, stored.table), lambda: stored.headers])
+        vars(stored)["table"] = table
+        return stored
+
 
 def publish(report: Report, output_dir: str | None = None) -> Report:
     """Replace the CSV files and maps of a report's datasets, leaving other datasets untouched.
 
-    The totals are computed once for all files, and the returned report reads them from storage. Without
-    ``output_dir`` the files go to a new folder under ``spark.checkpoint.dir``.
+    Whatever an earlier or a stopped run left of a dataset that is now unpublished is emptied, so no old figure
+    passes for a new one. The totals and their table are computed once for all files, and the returned report
+    reads them from storage. Without ``output_dir`` the files go to a new folder under ``spark.checkpoint.dir``.
     """
     spark = report.totals.sparkSession
     output_dir = output_dir or new_folder(spark, "reports")
@@ -110,8 +125,8 @@ def publish(report: Report, output_dir: str | None = None) -> Report:
     if report.rejected is not None:
         steps.append(partial(write_rejected, report.rejected, rejected_dir, ["dataset"]))
     stored, *_ = run_together(spark, steps)
-    # A published dataset whose folder was not rewritten has no rejected input any more.
-    for folder in (dataset_folder(rejected_dir, dataset) for dataset in stored.headers):
+    # A dataset whose folder was not rewritten has no rejected input any more.
+    for folder in (dataset_folder(rejected_dir, dataset) for dataset in (*stored.headers, *stored.unpublished)):
         if folder in earlier_findings and list_names(spark, folder) == earlier_findings[folder]:
             write_table(spark.range(0).select(F.lit("").alias("reason")), folder)
     return stored
@@ -150,13 +165,24 @@ def read_report_cells(
 
 
 def _write_reports_and_maps(report: Report, output_dir: str) -> Report:
-    stored = replace(report, totals=materialize(report.totals))
+    stored = report.stored()
     maps = stored.map_of(list(stored.headers))
     write_maps = partial(write_table, maps, f"{output_dir}/maps", ["dataset"], keep_others=True)
-    run_together(maps.sparkSession, [write_maps, *_csv_writes(stored, f"{output_dir}/reports")])
+    writes = [write_maps, *_csv_writes(stored, f"{output_dir}/reports"), *_retractions(stored, output_dir)]
+    run_together(maps.sparkSession, writes)
     return stored
 
 
+def _retractions(report: Report, output_dir: str) -> Iterator[Callable[[], None]]:
+    """Writes of a bare header and an empty map over the output that unpublished datasets still have."""
+    spark, regions = report.totals.sparkSession, report.layout.regions
+    for dataset in report.unpublished:
+        if exists(spark, folder := dataset_folder(f"{output_dir}/reports", dataset)):
+            yield partial(write_csv, report.table.select(*regions).limit(0), folder, regions)
+        if exists(spark, folder := dataset_folder(f"{output_dir}/maps", dataset)):
+            yield partial(write_table, report.map_of([]).drop("dataset"), folder)
+
+
 def _csv_writes(report: Report, path: str) -> Iterator[Callable[[], None]]:
     """One write for all datasets that share a header, and a bare header for each that has no rows."""
     regions, sharing = report.layout.regions, defaultdict(list)

@@ -3,11 +3,11 @@
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aquatally.execution import materialize
-from aquatally.storage import list_names
+from aquatally.execution import Store, materialize
+from aquatally.storage import full_path, list_names
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -21,36 +21,59 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
 
 
 def read_lines(
-    spark: SparkSession, folder: str, partitions: Sequence[str] = (), only: Sequence[str] | None = None
+    spark: SparkSession,
+    folder: str,
+    partitions: Sequence[str],
+    only: Sequence[str] | None = None,
+    store: Store = materialize,
 ) -> DataFrame:
     """Numbered lines of the text files in a folder: file_name, ``partitions``, line_no from 1 and line.
 
-    ``partitions`` names the levels of ``key=value`` subfolders, and ``only`` the paths of the files to
-    read if not all. Large files are still split over many tasks, and the line counts of a file's earlier
-    splits tell each split where it starts. The text is read only once, into the shared folder, because
-    the splits of two scans would differ if executors came or went in between.
+    ``partitions`` names the levels of ``key=value`` subfolders, and ``only`` the paths of the files or subfolders
+    to read if not all; no others are even listed. A file's name is its path below the last of those levels.
     """
-    schema = ", ".join(f"`{name}` string" for name in ("value", *partitions))
-    file = ["file_name", *partitions]
     if only == [] or not list_names(spark, folder):
-        return spark.createDataFrame([], f"{' string, '.join(file)} string, line_no bigint, line string")
-    paths = [folder] if only is None else [_GLOB_CHARACTER.sub(r"\\\g<0>", path) for path in only]
-    lines = materialize(
-        spark.read.schema(schema)
-        .option("basePath", folder)
-        .text(paths, lineSep="\n")
-        .select(
-            # Spark gives the name as it stands in a URI, where a plus sign is itself.
-            F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-            *partitions,
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line"),
-        )
-        .fillna("", file)
+        names = "".join(f"{name} string, " for name in ("file_name", *partitions))
+        return spark.createDataFrame([], f"{names}line_no bigint, line string")
+    schema = ", ".join(f"`{name}` string" for name in ("value", *partitions))
+    text = read_text(spark.read.schema(schema).option("basePath", folder), [folder] if only is None else only)
+    file_name = F.regexp_extract("file_path", f".*/{partitions[-1]}=[^/]*/(.*)", 1)
+    named = text.withColumn("file_name", file_name).fillna("", list(partitions))
+    return number_lines(named, ["file_name", *partitions], store)
+
+
+def read_named_text(spark: SparkSession, path: str) -> DataFrame:
+    """``read_text`` for one file or for all under a folder, with a file_name that is the path below that folder."""
+    folder = F.lit(f"{full_path(spark, path)}/")
+    file_path, found_at = F.col("file_path"), F.instr("file_path", folder)
+    below = F.when(found_at > 0, F.substr(file_path, found_at + F.length(folder)))
+    text = read_text(spark.read.option("recursiveFileLookup", True), [path])
+    return text.withColumn("file_name", F.coalesce(below, F.substring_index(file_path, "/", -1)))
+
+
+def read_text(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
+    """Each line of some files or folders, with its file_path, the start of its ``split`` and a ``serial`` in that."""
+    text = reader.text([escape_glob(path) for path in paths], lineSep="\n")
+    return text.select(
+        # Spark gives the path as it stands in a URI, where a plus sign is itself.
+        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"),
+        *text.columns[1:],
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("serial"),
+        F.col("value").alias("line"),
     )
+
+
+def number_lines(text: DataFrame, file: Sequence[str], store: Store = materialize) -> DataFrame:
+    """(``file``, line_no from 1, line) from ``read_text``, where the columns in ``file`` tell the files apart.
+
+    Large files are still split over many tasks, and the line counts of a file's earlier splits tell each split
+    where it starts. The text is read only once, into the shared folder, because the splits of two scans would
+    differ if executors came or went in between.
+    """
+    lines = store(text.select(*file, "split", "serial", "line"))
     earlier_splits = Window.partitionBy(*file).orderBy("split")
-    starts = materialize(
+    starts = store(
         lines.groupBy(*file, "split")
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .withColumn("lines_before", F.sum("lines").over(earlier_splits) - F.col("lines"))
@@ -59,6 +82,11 @@ def read_lines(
     return lines.join(starts, [*file, "split"]).select(*file, line_no, "line")
 
 
+def escape_glob(path: str) -> str:
+    """A path that Spark's readers take literally."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
 def decode_text(files: DataFrame) -> DataFrame:
     """Replace ``content`` by its UTF-8 ``text``, without a byte order mark or the last line feed.
 

@@ -11,11 +11,12 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from aquatally.execution import materialize
+from aquatally.execution import fetch_small, materialize
 from aquatally.functions.numbers import finite, mask_no_data, parse_number, whole_number
 from aquatally.functions.periods import CALENDAR_YEARS, MONTHS, days_in_month, within
 from aquatally.functions.text import count_character, header_name, pad_code, strip_quotes, trim_white_space
 from aquatally.operators.columns import compute_once
+from aquatally.operators.reshape import stack
 from aquatally.operators.screening import Screen, first_failure
 
 FILE = ("file_name", "dataset")
@@ -39,6 +40,8 @@ def read_headers(lines: DataFrame) -> DataFrame:
 
     ``names`` holds the lower-cased column names, watershed codes being zero-padded. ``year_at`` and
     ``month_at`` count from 1. ``fault`` is missing_column, repeated_name or null.
+
+    Text is read only under a filter on line 1 that reaches the scan. Other lines are counted by their keys.
     """
 
     def padded(name: Column) -> Column:
@@ -49,10 +52,12 @@ def read_headers(lines: DataFrame) -> DataFrame:
         "missing_column": F.expr("year_at > 0 AND month_at > 0"),
         "repeated_name": F.expr("size(array_distinct(names)) = width"),
     }
+    # Grouping by the header too keeps the first sum, over all lines, in a hash table.
+    counts = stack([lines.where("line_no = 1"), lines.where("line_no <> 1").drop("line")]).groupBy(*FILE, "line")
     return (
-        lines.selectExpr(*FILE, "if(line_no = 1, line, NULL) AS header")
+        counts.agg(F.count_if(F.col("line_no") != 1).alias("data_lines"))
         .groupBy(*FILE)
-        .agg(F.max("header").alias("header"), F.expr("count_if(header IS NULL) AS data_lines"))
+        .agg(F.max("line").alias("header"), F.sum("data_lines").alias("data_lines"))
         .select(*FILE, "data_lines", names.alias("names"))
         .selectExpr(
             "*",
@@ -84,7 +89,7 @@ class MatrixScan:
             return parse_number(strip_quotes(cell))
 
         layouts = self.headers.drop("names")
-        if self._file_counts.files <= MAX_BROADCAST_FILES:
+        if sum(row.files for row in self._file_counts) <= MAX_BROADCAST_FILES:
             layouts = F.broadcast(layouts)
         lines = (
             self.lines.where("line_no <> 1")
@@ -101,6 +106,11 @@ class MatrixScan:
             },
         )
 
+    @property
+    def datasets(self) -> list[str]:
+        """The datasets that have a file, readable or not."""
+        return sorted(row.dataset for row in self._file_counts if row.dataset is not None)
+
     @property
     def columns(self) -> DataFrame:
         """(file_name, dataset, huc12) for every watershed column of a readable file."""
@@ -111,7 +121,7 @@ class MatrixScan:
     def lines_without_cells(self) -> DataFrame:
         """The file and period of the kept lines in files that name no watershed. They still cover their months."""
         lines = self.screen.kept.where(_NO_WATERSHEDS).select(*FILE, *PERIOD_COLUMNS)
-        return lines if self._file_counts.without_watersheds else lines.limit(0)
+        return lines if any(row.without_watersheds for row in self._file_counts) else lines.limit(0)
 
     @cached_property
     def cells(self) -> DataFrame:
@@ -168,13 +178,11 @@ class MatrixScan:
         )
 
     @cached_property
-    def _file_counts(self) -> Row:
-        return self.headers.selectExpr("count(*) AS files", f"count_if({_NO_WATERSHEDS}) AS without_watersheds").first()
+    def _file_counts(self) -> list[Row]:
+        counts = F.expr("count(*) AS files"), F.expr(f"count_if({_NO_WATERSHEDS}) AS without_watersheds")
+        return fetch_small(self.headers.groupBy("dataset").agg(*counts))
 
 
 def scan_matrices(lines: DataFrame, years: range = CALENDAR_YEARS) -> MatrixScan:
-    """Read the headers now, once, and return the scan.
-
-    Every view of the scan needs the headers, and finding them costs a pass over all the text.
-    """
+    """Read the headers now, once for all views of the scan, and return the scan."""
     return MatrixScan(lines, materialize(read_headers(lines)), years)

@@ -1,15 +1,20 @@
 """The input tables: their declared schemas, and loading them from a data folder."""
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aquatally.execution import constant, distinct_values
 from aquatally.operators.columns import conform, normalize_headers, require_columns
-from aquatally.sources.files import read_files, read_lines
+from aquatally.operators.reshape import stack
+from aquatally.sinks.files import dataset_of_folder
+from aquatally.sources.csv_tables import scan_csv_table
+from aquatally.sources.files import escape_glob, number_lines, read_files, read_named_text
 from aquatally.sources.layers import OK, scan_layers
-from aquatally.storage import exists
+from aquatally.storage import exists, list_names
 
 Tables = Mapping[str, DataFrame]
 
@@ -25,6 +30,10 @@ class Schema:
     def types(self) -> dict[str, str]:
         return dict(column.split() for column in self.ddl.split(","))
 
+    @property
+    def required(self) -> list[str]:
+        return [column for column in self.types if column not in self.optional]
+
 
 SCHEMAS = {
     "matrix_lines": Schema("file_name string, dataset string, line_no bigint, line string"),
@@ -58,20 +67,8 @@ _SHAPEFILE_FIELDS = {"county_geoid": "geoid", "row_ord": "record_no"}
 
 
 def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Load a table from the first of these that ``data_dir`` has, and apply its declared schema.
-
-    - ``NAME.parquet``, a file or folder;
-    - ``NAME.csv``, a file or a folder of files with one header;
-    - ``NAME.shp`` with its sidecar files;
-    - for matrix_lines, the CSV matrices in ``matrices/dataset=DATASET/``;
-    - for source_files, the files in ``plants/`` and ``layers/``.
-
-    Column names are normalized, ids stay text, and an absent required column raises ``SchemaError``.
-    """
-    schema = SCHEMAS[name]
-    frame = normalize_headers(_read(spark, data_dir, name))
-    require_columns(frame, (column for column in schema.types if column not in schema.optional), name)
-    return conform(frame, {column: kind for column, kind in schema.types.items() if column in frame.columns})
+    """Load one table of a ``TableFolder``."""
+    return TableFolder(spark, data_dir)[name]
 
 
 def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -80,16 +77,41 @@ def load_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 class TableFolder(Mapping[str, DataFrame]):
-    """The tables of a data folder by name, each loaded when it is first asked for."""
+    """The input tables by name, each loaded under its declared schema when it is first asked for.
+
+    A table comes from its entry in ``paths``, or else from the first of these that ``data_dir`` has:
+
+    - ``NAME.parquet``, a file or folder;
+    - ``NAME.csv``, a file or a folder of files;
+    - ``NAME.shp`` with its sidecar files;
+    - for matrix_lines, the CSV matrices in ``matrices/dataset=DATASET/``;
+    - for source_files, the files in ``plants/`` and ``layers/``.
 
-    def __init__(self, spark: SparkSession, data_dir: str) -> None:
-        self._spark = spark
-        self._data_dir = data_dir
+    A path is read as CSV unless it ends in .parquet or .shp. ``matrices`` gives the file or folder of each matrix
+    dataset, in place of all those in ``data_dir``. Column names are normalized, ids stay text, and an absent
+    required column raises ``SchemaError``.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str | None,
+        paths: Mapping[str, str] | None = None,
+        matrices: Mapping[str, str] | None = None,
+    ) -> None:
+        self._spark, self._data_dir = spark, data_dir
+        self._paths, self._matrices = dict(paths or {}), dict(matrices or {})
         self._loaded: dict[str, DataFrame] = {}
+        self._broken: dict[str, DataFrame] = {}
+        if unknown := sorted(self._paths.keys() - SCHEMAS.keys()):
+            raise ValueError(f"Unknown table(s): {', '.join(unknown)}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._loaded:
-            self._loaded[name] = load_table(self._spark, self._data_dir, name)
+            schema = SCHEMAS[name]
+            frame = require_columns(normalize_headers(self._read(name)), schema.required, name)
+            types = {column: kind for column, kind in schema.types.items() if column in frame.columns}
+            self._loaded[name] = conform(frame, types)
         return self._loaded[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -98,39 +120,86 @@ class TableFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-
-def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    stem = f"{data_dir}/{name}"
-    if exists(spark, f"{stem}.parquet"):
-        return spark.read.parquet(f"{stem}.parquet")
-    if exists(spark, f"{stem}.csv"):
-        return _read_csv(spark, f"{stem}.csv", numbered="row_ord" in SCHEMAS[name].types)
-    if exists(spark, f"{stem}.shp"):
-        return _read_shapefile(spark, data_dir, name)
-    if name == "matrix_lines" and exists(spark, f"{data_dir}/matrices"):
-        return read_lines(spark, f"{data_dir}/matrices", ["dataset"])
-    if name == "source_files" and any(exists(spark, f"{data_dir}/{kind}") for kind in ("plants", "layers")):
-        return read_files(spark, data_dir, "{plants,layers}/*")
-    raise FileNotFoundError(f"{data_dir} has no {name}.parquet, {name}.csv or {name}.shp")
-
-
-def _read_csv(spark: SparkSession, path: str, numbered: bool) -> DataFrame:
-    """Read every field as text, since inferring types would cost ids their leading zeros.
-
-    Rows are ``numbered`` in file order. A table of several files should bring its own row_ord, since Spark
-    takes files by size.
-    """
-    frame = normalize_headers(spark.read.csv(path, header=True, escape='"', enforceSchema=False))
-    if numbered and "row_ord" not in frame.columns:
-        return frame.withColumn("row_ord", F.monotonically_increasing_id())
-    return frame
-
-
-def _read_shapefile(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    scan = scan_layers(read_files(spark, data_dir, f"{name}.{{shp,dbf,prj,cpg}}"))
+    def broken_lines(self, name: str) -> DataFrame | None:
+        """(file_name, line, reason) for the lines that a table left out, if it was loaded from CSV files."""
+        return self._broken.get(name)
+
+    @cached_property
+    def matrix_paths(self) -> dict[str, str] | None:
+        """The file or folder of each matrix dataset, unless the matrices are given as a table of their lines."""
+        if self._matrices:
+            return self._matrices
+        if self._locate("matrix_lines") or not self._has("matrices"):
+            return None
+        folder = f"{self._data_dir}/matrices"
+        names = (name for name in list_names(self._spark, folder) if name.startswith("dataset="))
+        return {dataset_of_folder(name): f"{folder}/{name}" for name in names}
+
+    def read_matrices(self, datasets: Iterable[str]) -> DataFrame:
+        """The lines of some of the datasets in ``matrix_paths``. No other dataset's files are listed or opened."""
+        texts = [
+            read_named_text(self._spark, self.matrix_paths[dataset]).withColumn("dataset", F.lit(dataset))
+            for dataset in sorted(self.matrix_paths.keys() & datasets)
+        ]
+        if not texts:
+            return self._spark.createDataFrame([], SCHEMAS["matrix_lines"].ddl)
+        return number_lines(stack(texts), ["file_name", "dataset"])
+
+    def _has(self, name: str) -> bool:
+        return self._data_dir is not None and exists(self._spark, f"{self._data_dir}/{name}")
+
+    def _locate(self, name: str) -> str | None:
+        files = (f"{name}.{extension}" for extension in ("parquet", "csv", "shp"))
+        return self._paths.get(name) or next((f"{self._data_dir}/{file}" for file in files if self._has(file)), None)
+
+    def _read(self, name: str) -> DataFrame:
+        if path := self._locate(name):
+            if path.rstrip("/").endswith(".parquet"):
+                return self._spark.read.parquet(path)
+            return _read_shapefile(self._spark, path, name) if path.endswith(".shp") else self._read_csv(path, name)
+        if name == "matrix_lines" and self.matrix_paths is not None:
+            return self.read_matrices(self.matrix_paths)
+        if name == "source_files" and (self._has("plants") or self._has("layers")):
+            return read_files(self._spark, self._data_dir, "{plants,layers}/*")
+        raise FileNotFoundError(f"{name} has no path, and the data folder no {name}.parquet, .csv or .shp")
+
+    def _read_csv(self, path: str, name: str) -> DataFrame:
+        required = [column for column in SCHEMAS[name].required if column != "row_ord"]
+        records, self._broken[name] = scan_csv_table(self._spark, path, required, "row_ord" in SCHEMAS[name].types)
+        return records
+
+
+def matrix_datasets(tables: Tables) -> list[str]:
+    """The sorted names of the matrix datasets. For matrices that are files, no file is opened to tell."""
+    if isinstance(tables, TableFolder) and tables.matrix_paths is not None:
+        return sorted(tables.matrix_paths)
+    return distinct_values(tables["matrix_lines"], "dataset")
+
+
+def matrix_lines(tables: Tables, datasets: Sequence[str] | None = None, but: Sequence[str] = ()) -> DataFrame:
+    """The lines of some matrix datasets, or of all, without those in ``but``. Only their files are read."""
+    if isinstance(tables, TableFolder) and tables.matrix_paths is not None:
+        return tables.read_matrices(set(tables.matrix_paths if datasets is None else datasets) - set(but))
+    lines, dataset = tables["matrix_lines"], F.col("dataset")
+    lines = lines if datasets is None else lines.where(dataset.isin(*datasets))
+    return lines.where(~dataset.isin(*but)) if but else lines
+
+
+def with_broken_lines(
+    rejected: DataFrame, tables: Tables, names: Sequence[str], datasets: Sequence[str] | None = None
+) -> DataFrame:
+    """Add to ``rejected`` the lines that some loaded CSV tables left out, if need be once for each of ``datasets``."""
+    found = [tables.broken_lines(name) for name in names] if isinstance(tables, TableFolder) else []
+    each = {} if datasets is None else {"dataset": F.explode(constant(list(datasets), "array<string>"))}
+    return stack([rejected, *(lines.withColumns(each) for lines in found if lines is not None)])
+
+
+def _read_shapefile(spark: SparkSession, path: str, name: str) -> DataFrame:
+    folder, _, stem = path.removesuffix(".shp").rpartition("/")
+    scan = scan_layers(read_files(spark, escape_glob(folder or "."), f"{escape_glob(stem)}.{{shp,dbf,prj,cpg}}"))
     layer = scan.inventory.first()
     if layer.status != OK:
-        raise ValueError(f"The layer {data_dir}/{name} cannot be read: {layer.status}")
+        raise ValueError(f"The layer {path} cannot be read: {layer.status}")
     # Like CSV fields, all are read as text, and the declared ones typed afterwards.
     fields = [field for field in layer.fields if field not in ("layer", "record_no", "geometry", "crs")]
     renames = {field: column for column, field in _SHAPEFILE_FIELDS.items() if column in SCHEMAS[name].types}

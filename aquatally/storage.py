@@ -54,6 +54,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """A path from the root of its file system, without a scheme or a closing slash."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().getPath()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, hidden ones apart. An absent folder has none."""
     file_system, location = _locate(spark, folder)

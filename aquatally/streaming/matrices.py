@@ -9,13 +9,12 @@ An output folder gets::
 A replayed batch replaces its own two folders and is skipped by the totals, so each file counts once.
 """
 
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.execution import cached, distinct_values
+from aquatally.execution import distinct_values, working_tables
 from aquatally.functions.aggregates import total
 from aquatally.functions.periods import REPORT_YEARS
 from aquatally.operators.reshape import stack
@@ -23,51 +22,37 @@ from aquatally.sinks.files import store_by_dataset, store_with_quarantine
 from aquatally.sinks.versioned import VersionedTable
 from aquatally.sources.files import read_lines
 from aquatally.sources.matrices import MatrixScan, read_headers
-from aquatally.streaming.live import FILES_PER_BATCH, LiveTable
+from aquatally.streaming.live import FILES_PER_BATCH, LiveTable, watch_files
 
 _MONTH = ("dataset", "year", "month")
 _SUMS = ("files", "cells", "filled_cells", "total_mgd")
 
 
-def live_matrix_lines(lines: DataFrame, output_dir: str) -> LiveTable:
-    """Ingest a stream of numbered lines in which every batch holds whole files."""
-    totals = VersionedTable(
-        lines.sparkSession,
-        f"{output_dir}/national_months",
-        "dataset string, year int, month int, files bigint, cells bigint, filled_cells bigint, total_mgd double",
-    )
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        with cached(read_headers(batch)) as headers:
-            scan = MatrixScan(batch, headers, REPORT_YEARS)
-            store = partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells/batch={batch_id}")
-            quarantine = f"{output_dir}/quarantine/matrix_lines/batch={batch_id}"
-            cells = store_with_quarantine(store, scan.rejected, quarantine)
-            with cached(_add_up(_file_months(stack([cells, scan.lines_without_cells])))) as changes:
-                totals.merge(changes, _add_up, batch_id)
-
-    return LiveTable(totals, lines, apply)
-
-
 def live_matrix_folder(
     spark: SparkSession, folder: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
 ) -> LiveTable:
-    """Ingest the CSV files that are moved, once complete, into ``folder/dataset=NAME/``.
+    """Ingest the CSV files that are moved, once complete, into ``folder/dataset=NAME/`` or a folder below it.
 
     The stream carries only the files' paths. Their text is read per batch, split over many tasks.
     """
-    arrivals = (
-        spark.readStream.format("binaryFile")
-        .schema("path string, modificationTime timestamp, length bigint, content binary, dataset string")
-        .load(folder, maxFilesPerTrigger=files_per_batch)
-        .select("path")
+    schema = "path string, modificationTime timestamp, length bigint, content binary"
+    arrivals = watch_files(spark, schema, files_per_batch).load(folder, "binaryFile", recursiveFileLookup=True)
+    totals = VersionedTable(
+        spark,
+        f"{output_dir}/national_months",
+        "dataset string, year int, month int, files bigint, cells bigint, filled_cells bigint, total_mgd double",
     )
-    ingest = live_matrix_lines(arrivals, output_dir)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        ingest.apply(read_lines(spark, folder, ["dataset"], distinct_values(batch, "path")), batch_id)
+        with working_tables(spark) as keep:
+            lines = read_lines(spark, folder, ["dataset"], distinct_values(batch, "path"), keep)
+            scan = MatrixScan(lines, keep(read_headers(lines)), REPORT_YEARS)
+            store = partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells/batch={batch_id}")
+            quarantine = f"{output_dir}/quarantine/matrix_lines/batch={batch_id}"
+            cells = store_with_quarantine(store, scan.rejected, quarantine)
+            totals.merge(keep(_add_up(_file_months(stack([cells, scan.lines_without_cells])))), _add_up, batch_id)
 
-    return replace(ingest, apply=apply)
+    return LiveTable(totals, arrivals.select("path"), apply)
 
 
 def _file_months(cells: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import csv
 import re
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,7 +10,7 @@ import pytest
 from aquatally.cli import JOBS, main
 from tests.examples import EXAMPLE_TABLES
 from tests.shapefiles import layer_files
-from tests.support import arrow_table, assert_rows, csv_rows
+from tests.support import arrow_table, assert_rows, csv_rows, write_tables
 
 LAYER_FIELDS = {
     "states": ["STUSPS", "NAME"],
@@ -52,9 +53,10 @@ def test_state_reports_can_be_published_and_resumed(run, spark, tmp_path):
 
 
 def test_a_dataset_that_cannot_be_published_fails_the_command_but_not_the_others(run, tmp_path):
-    with pytest.raises(SystemExit, match="Not published.*: ir_wd_tot"):
-        run("county --rules original --datasets te ir_wd_tot")
-    assert (tmp_path / "county/reports/dataset=te").is_dir()
+    for resume in ("", "--resume", "--resume"):
+        with pytest.raises(SystemExit, match="Not published.*: ir_wd_tot"):
+            run(f"county --rules original --datasets te ir_wd_tot {resume}")
+        assert (tmp_path / "county/reports/dataset=te").is_dir()
 
 
 def test_county_reports_for_chosen_years(run, spark, tmp_path):
@@ -64,6 +66,25 @@ def test_county_reports_for_chosen_years(run, spark, tmp_path):
     assert_rows(layer, "county mgd2000", [("Lake", 8.360656), ("Pine", 3.256831)])
 
 
+@pytest.mark.parametrize("level", ["state", "county"])
+def test_raw_files_of_any_names_give_the_same_reports_as_the_tables(spark, delivery, tmp_path, level):
+    tables = []
+    for number, name in enumerate(EXAMPLE_TABLES):
+        for path in delivery.glob(f"{name}.*"):
+            copy = shutil.copy(path, tmp_path / f"Delivery [{number}]{path.suffix}")
+            tables += [f"{name}={copy}"] if path.suffix in (".csv", ".shp") else []
+    inputs = {
+        "raw": ["--table", *tables, "--matrix", f"ir_wd_tot={delivery}/matrices/dataset=ir_wd_tot/total.csv"],
+        "typed": ["--data", write_tables(tmp_path / "data", **EXAMPLE_TABLES)],
+    }
+    reports = {}
+    for kind, arguments in inputs.items():
+        main([level, "--rules", "corrected", "--output", str(tmp_path / kind), *arguments], spark)
+        reports[kind] = {folder.name: csv_rows(folder) for folder in tmp_path.glob(f"{kind}/*/reports/dataset=*")}
+    assert reports["raw"] == reports["typed"]
+    assert len(reports["raw"]) == {"state": 2, "county": 5}[level]
+
+
 def test_a_job_stores_its_result_and_its_own_output(run, spark, tmp_path):
     run("run unpivot_crosswalk_years")
     for table in ("result", "irrigation_weights"):
@@ -75,7 +96,16 @@ def test_watching_a_folder_once(run, spark, delivery, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/matrix_cells").count() == 2 * 12
 
 
-@pytest.mark.parametrize("command", ["state", "county --rules original --years 2020-2000", "run nothing"])
+@pytest.mark.parametrize(
+    "command",
+    [
+        "state",
+        "county --rules original --years 2020-2000",
+        "county --rules original --table counties",
+        "county --rules original --matrix ir_cu=one.csv ir_cu=other.csv",
+        "run nothing",
+    ],
+)
 def test_faulty_arguments_are_refused(run, command):
     with pytest.raises(SystemExit):
         run(command)

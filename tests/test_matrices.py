@@ -9,8 +9,8 @@ from aquatally.plans.ingest import scan_wide_csv
 from aquatally.plans.ingest.matrices import export_matrices, validate_matrices
 from aquatally.sinks.matrices import write_matrices
 from aquatally.sources.files import read_lines
-from aquatally.sources.matrices import BAND_LINES, BLOCK_CELLS, scan_matrices
-from aquatally.sources.tables import load_table
+from aquatally.sources.matrices import BAND_LINES, BLOCK_CELLS, read_headers, scan_matrices
+from aquatally.sources.tables import TableFolder, load_table
 from tests.support import assert_rows, csv_rows, frame, matrix_rows, plan_of, reading_rows, rows_of, setting
 
 
@@ -59,6 +59,14 @@ def test_layouts_are_broadcast_only_up_to_a_number_of_files(spark, odd_data, mon
         assert rows_of(many) == rows_of(few)
 
 
+def test_headers_are_found_without_reading_the_text_of_other_lines(spark, odd_data):
+    with setting(spark, "spark.sql.maxMetadataStringLength", "2000"):
+        plan = plan_of(read_headers(load_table(spark, odd_data, "matrix_lines")))
+    with_text = [step for step in plan.splitlines() if "FileScan" in step and "line:string" in step]
+    assert len(with_text) == 1
+    assert "EqualTo(line_no,1)]" in with_text[0]
+
+
 def test_skipped_files_and_lines_are_quarantined_with_their_reason(spark, odd_data, tmp_path):
     scan_wide_csv(spark, odd_data, str(tmp_path))
     assert (tmp_path / "matrix_cells/dataset=ir_cu").is_dir()
@@ -81,15 +89,17 @@ def test_validation_counts_repeated_and_absent_months(spark):
 
 
 def test_lines_are_numbered_across_the_splits_of_files_with_odd_names(spark, tmp_path):
-    texts = {("a b+%20[1].csv", "one"): 300, ("plain.csv", "one"): 40, ("plain.csv", "007"): 1}
+    texts = {("a b+%20[1].csv", "one"): 300, ("old/plain.csv", "one"): 40, ("plain.csv", "007"): 1}
     expected = []
     for (name, dataset), count in texts.items():
         lines = [f"{dataset},{'x' * (number % 30)}\r" if number % 17 else "" for number in range(1, count + 1)]
-        (tmp_path / f"dataset={dataset}").mkdir(exist_ok=True)
-        (tmp_path / f"dataset={dataset}" / name).write_bytes("\n".join(lines).encode("utf-8-sig"))
+        (path := tmp_path / f"dataset={dataset}" / name).parent.mkdir(exist_ok=True)
+        path.write_bytes("\n".join(lines).encode("utf-8-sig"))
         expected += matrix_rows(name, dataset, "\n".join(lines))
     with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
         assert rows_of(read_lines(spark, str(tmp_path), ["dataset"])) == sorted(expected)
+        paths = {"one": f"{tmp_path}/dataset=one/", "007": f"{tmp_path}/dataset=007/plain.csv"}
+        assert rows_of(TableFolder(spark, None, matrices=paths)["matrix_lines"]) == sorted(expected)
 
 
 def test_an_export_has_one_file_per_region_with_means_and_empty_cells(spark, tmp_path):

@@ -13,7 +13,7 @@ from aquatally.operators.columns import SchemaError, compute_once, conform, norm
 from aquatally.operators.components import connected_components
 from aquatally.operators.joins import join_reports, natural_join, salted_lookup
 from aquatally.operators.ranking import running_totals, top_rows
-from aquatally.operators.reshape import pivot_units_mean, pivot_years, transpose_annual, unpivot_units
+from aquatally.operators.reshape import pivot_units_mean, pivot_years
 from aquatally.operators.screening import screen_monthly
 from tests.support import NAN, assert_rows, frame, plan_of, rows_of, setting
 
@@ -78,13 +78,15 @@ def test_yearly_weights_count_codes_as_zero_and_need_every_year(spark):
         yearly_weights(crosswalk, ["unit"], "f{}", [2001, 2002])
 
 
-def test_pivot_averages_repeats_and_unpivot_keeps_empty_cells(spark):
-    rows = [(2000, "a.1", 1.0), (2000, "a.1", 3.0), (2001, "b", 5.0)]
-    long = frame(spark, "year int, unit string, rate double", rows)
-    matrix = pivot_units_mean(long, ["year"], "unit", ["a.1", "b"], "rate")
-    cells = [(2000, "a.1", 2.0), (2000, "b", None), (2001, "a.1", None), (2001, "b", 5.0)]
-    assert rows_of(unpivot_units(matrix, ["year"], "unit", "rate")) == cells
-    assert rows_of(transpose_annual(matrix, "unit", "y{}", [2000, 2001])) == [("a.1", 2.0, None), ("b", None, 5.0)]
+def test_pivot_averages_repeats_and_keeps_the_watersheds_of_a_region_apart(spark):
+    often, once, masked, far = "010100000001", "010100000002", "010100000003", "010200000001"
+    rows = [(1, often, 1.0), (1, often, 2.0), (1, often, 6.0), (1, once, 10.0), (1, masked, None), (1, far, 7.0)]
+    long = frame(spark, "month int, unit string, rate double", [*rows, (2, once, 5.0), (2, None, 1.0)])
+    assert rows_of(pivot_units_mean(long, ["month"], "unit", "rate")) == [
+        (1, "01010000", [(often, 3.0), (once, 10.0), (masked, None)]),
+        (1, "01020000", [(far, 7.0)]),
+        (2, "01010000", [(once, 5.0)]),
+    ]
 
 
 def test_pivot_lists_all_years_of_one_measure_before_the_next_and_refuses_repeats(spark):

@@ -10,13 +10,9 @@ from aquatally.operators.columns import SchemaError
 from aquatally.plans.reports.batch import run_county_batch, run_state_batch
 from aquatally.plans.reports.restart import Ledger, published_summary, resume_batch, resume_rate_reports
 from aquatally.plans.reports.rules import Rules
-from aquatally.sinks.files import dataset_folder, write_table
+from aquatally.sinks.files import dataset_folder, write_csv, write_table
 from tests.examples import EXAMPLE_TABLES, A, example_tables
-from tests.support import assert_rows, csv_rows, frame, matrix_rows, rows_of
-
-
-def files_in(folder):
-    return {path: path.stat().st_mtime_ns for path in folder.rglob("*") if path.is_file()}
+from tests.support import assert_rows, csv_rows, files_in, frame, matrix_rows, rows_of
 
 
 def test_a_state_batch_writes_a_sorted_report_and_a_full_map_per_dataset(spark, tmp_path):
@@ -55,6 +51,26 @@ def test_a_dataset_that_has_lost_all_its_rows_is_published_empty(spark, tmp_path
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/maps"), "wdmgd2008")) == {(None,)}
 
 
+@pytest.mark.parametrize(("datasets", "text"), [(None, f"year,{A}\n2000,1"), (["ir_wd_tot"], None)])
+def test_a_matrix_dataset_that_is_rejected_or_gone_keeps_no_old_figure(spark, tmp_path, datasets, text):
+    run_state_batch(example_tables(spark), str(tmp_path), ["ir_wd_tot"], rules=Rules.ORIGINAL)
+    tables = example_tables(spark, matrix_lines=matrix_rows("total.csv", "ir_wd_tot", text) if text else [])
+
+    assert "ir_wd_tot" not in run_state_batch(tables, str(tmp_path), datasets, rules=Rules.ORIGINAL)
+    assert csv_rows(tmp_path / "reports/dataset=ir_wd_tot") == [["stusps"]]
+    assert spark.read.parquet(f"{tmp_path}/maps/dataset=ir_wd_tot").isEmpty()
+    reasons = [("missing_column",), ("skipped_file",)] if text else []
+    assert_rows(spark.read.parquet(f"{tmp_path}/rejected/dataset=ir_wd_tot"), "reason", reasons)
+
+
+def test_a_withheld_irrigation_dataset_keeps_no_old_figure(spark, tmp_path):
+    publish = partial(run_county_batch, example_tables(spark), str(tmp_path), ["ir_wd_tot"], rules=Rules.ORIGINAL)
+    assert list(publish(years=range(2000, 2001))) == ["ir_wd_tot"]
+    assert not publish(years=range(2000, 2002))
+    assert csv_rows(tmp_path / "reports/dataset=ir_wd_tot") == [["county_geoid", "county"]]
+    assert spark.read.parquet(f"{tmp_path}/maps/dataset=ir_wd_tot").isEmpty()
+
+
 @pytest.mark.parametrize(("rules", "shown"), [(Rules.ORIGINAL, [60.0, 60.0]), (Rules.CORRECTED, [10.0, 20.0])])
 def test_namesakes_share_a_figure_on_the_map_only_under_the_original_rules(spark, tmp_path, rules, shown):
     run_county_batch(example_tables(spark), str(tmp_path), ["te"], rules=rules)
@@ -137,6 +153,18 @@ def test_a_stopped_batch_resumes_without_redoing_or_exposing_anything(spark, tmp
     assert_rows(published_summary(ledger, ["stusps"]), "", expected)
 
 
+def test_a_half_written_dataset_without_kept_lines_is_emptied_and_not_read_again(spark, tmp_path):
+    tables = example_tables(spark, matrix_lines=matrix_rows("bad.csv", "unreadable", "year,1\n2000,1"))
+    ledger, folder = Ledger(spark, str(tmp_path)), tmp_path / "reports/dataset=unreadable"
+    write_csv(frame(spark, "stusps string, year2000 double", [("AA", -1.0)]), str(folder), ["stusps"])
+
+    assert resume_rate_reports(tables, ledger, ["unreadable"]) == []
+    assert csv_rows(folder) == [["stusps"]]
+    assert (list(ledger.done()), ledger.published()) == (["unreadable"], {})
+    # With no tables at all, any attempt to read one would raise.
+    assert resume_rate_reports({}, ledger, ["unreadable"]) == []
+
+
 def test_a_batch_cannot_be_resumed_under_other_settings(spark, tmp_path):
     ledger = Ledger(spark, str(tmp_path))
     assert [ledger.start_run("original"), ledger.start_run("original")] == [1, 2]

@@ -1,8 +1,9 @@
 """The streams, fed by hand. Every delivery is followed by a fresh start from the checkpoint."""
 
+import os
 from dataclasses import replace
 from datetime import date
-from itertools import count
+from itertools import count, product
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,11 +11,16 @@ from pyspark.errors import StreamingQueryException
 
 from aquatally.streaming.jobs import open_stream
 from tests.examples import EXAMPLE_TABLES, A, B
-from tests.support import M3_PER_MGAL, NAN, arrow_table, assert_rows, setting, utc, write_tables
+from tests.support import M3_PER_MGAL, NAN, arrow_table, assert_rows, files_in, last_written, setting, utc, write_tables
 
 JANUARY, FEBRUARY, MARCH = utc("2021-01-03T23:00"), utc("2021-02-01"), utc("2021-03-01")
 
 
+def backdate(path, days):
+    modified = path.stat().st_mtime - days * 86_400
+    os.utime(path, (modified, modified))
+
+
 class Feed:
     """A folder that files are delivered to, and the stream that watches it."""
 
@@ -25,9 +31,10 @@ class Feed:
         data_dir = write_tables(folder / "data", **crosswalks)
         self.open = lambda: open_stream(spark, stream, str(self.folder), data_dir, str(self.output))
 
-    def deliver(self, *rows):
+    def deliver(self, *rows, days_old=0):
         draft = self.folder / "_draft"
         pq.write_table(arrow_table(self._table, rows), draft)
+        backdate(draft, days_old)
         draft.rename(self.folder / f"{next(self._numbers)}.parquet")
         return self
 
@@ -70,6 +77,25 @@ def test_county_months_add_up_without_recounting_a_replayed_batch(feed_for):
     assert_rows(table, "state county pairs cu_mgd", expected)
 
 
+def test_a_year_old_file_that_arrives_after_a_fresh_one_counts_once(feed_for):
+    feed, one_mgd = feed_for("county_consumption", "wsa_monthly"), 31 * M3_PER_MGAL
+    feed.deliver(("W2", 2001, 1, one_mgd)).catch_up()
+    feed.deliver(("W2", 2001, 1, 10 * one_mgd), days_old=400)
+    for _ in range(2):
+        assert_rows(feed.catch_up(), "pairs cu_mgd", [(2, 11.0)])
+
+
+def test_a_year_old_matrix_that_arrives_after_a_fresh_one_counts_once(feed_for):
+    feed = feed_for("national_months")
+    (folder := feed.folder / "dataset=ir_cu").mkdir()
+    (folder / "fresh.csv").write_text("year,month,1\n2000,1,1\n")
+    feed.catch_up()
+    (folder / "old.csv").write_text("year,month,1\n2000,1,10\n")
+    backdate(folder / "old.csv", 400)
+    for _ in range(2):
+        assert_rows(feed.catch_up(), "files total_mgd", [(2, 11.0)])
+
+
 def test_a_running_stream_picks_up_files_and_keeps_its_state_on_disk(feed_for):
     feed = feed_for("year_completeness")
     live = feed.open()
@@ -121,6 +147,32 @@ def test_a_redelivery_is_recognized_in_any_later_batch(feed_for):
     assert_rows(table, "dataset week_start readings redeliveries bad_keys no_data late", expected)
 
 
+@pytest.mark.parametrize(
+    ("stream", "table", "columns", "rewritten"),
+    [
+        ("state_months", "current_rates", "dataset month", [("d", 2), ("d", 2)]),
+        ("year_completeness", "year_completeness", "dataset huc12", [("d", A)]),
+        ("delivery_weeks", "delivered_readings", "dataset reading_id", [("d", 99)]),
+    ],
+)
+def test_one_late_reading_leaves_the_rest_of_its_year_untouched(spark, feed_for, stream, table, columns, rewritten):
+    feed, keys = feed_for(stream), product(["d", "e"], [A, B], [2020], [1, 2])
+    feed.deliver(*((number, *key, 1.0, FEBRUARY) for number, key in enumerate(keys))).catch_up()
+    before = files_in(feed.output / table / "data")
+    feed.deliver((99, "d", A, 2020, 2, 5.0, MARCH)).catch_up()
+    assert last_written(spark, feed.output / table, columns) == rewritten
+    assert before.items() <= files_in(feed.output).items()
+
+
+def test_a_late_volume_of_a_known_month_is_apportioned_without_the_other_watersheds(spark, feed_for):
+    feed, one_mgd = feed_for("state_consumption", "huc_volume"), 31 * M3_PER_MGAL
+    feed.deliver((A, 2001, 1, one_mgd), (B, 2001, 1, 10 * one_mgd)).catch_up()
+    report = feed.deliver((A, 2001, 1, 7 * one_mgd)).crash_and_catch_up()
+    assert_rows(report, "stusps mgd", [("AA", 3.0), ("BB", 11.0), ("CC", 0.0)])
+    assert last_written(spark, feed.output / "watershed_consumption", "huc12") == [(A,)]
+    assert last_written(spark, feed.output / "bucket_consumption", "mgd") == [(0.0,), (1.0,), (3.0,)]
+
+
 def test_each_arriving_matrix_is_ingested_once(spark, feed_for):
     feed = feed_for("national_months")
     assert feed.catch_up().isEmpty()

@@ -4,11 +4,13 @@ import pytest
 
 from aquatally.operators.columns import SchemaError
 from aquatally.plans.analysis import state_annual_change
+from aquatally.plans.reports.batch import run_county_batch
 from aquatally.plans.reports.rules import Rules
 from aquatally.plans.reports.thermoelectric import thermoelectric_report
-from aquatally.sources.tables import TableFolder, load_table
+from aquatally.sources.tables import TableFolder, load_table, matrix_datasets
+from tests.examples import EXAMPLE_TABLES, A
 from tests.shapefiles import layer_files, polygons_of, square
-from tests.support import assert_rows, plan_of, rows_of, setting
+from tests.support import assert_rows, csv_rows, plan_of, rows_of, setting, write_tables
 
 
 def test_csv_ids_stay_text_and_measures_are_typed(spark, tmp_path):
@@ -23,9 +25,61 @@ def test_csv_fields_may_hold_commas_and_quotes_and_rows_keep_their_order(spark,
     assert_rows(plants, "row_ord plant_name county", [(0, 'Acme, "A", Inc', "O'Brien"), (1, "Mill", "Elm")])
 
 
+def test_broken_csv_lines_are_rejected_with_their_reason_and_publish_nothing(spark, tmp_path):
+    # The broken lines are made up for the test.
+    broken = {"W2,2000,1,204,100": "ragged_line", "W2,2001,5": "ragged_line", 'W2,2002,"1,100': "open_quote"}
+    lines = ["sys_id,year,pop,est_per_capita", "W2,2003,1204,100", "", *broken]
+    (tmp_path / "wsa_annual.csv").write_text("\n".join(lines))
+    (tmp_path / "wsa_county.csv").write_text("wsa_agidf,name,state_name,fraction\nW2,Lake,Delta,1\nW2,Elm,1\n")
+    tables = TableFolder(spark, write_tables(tmp_path, counties=EXAMPLE_TABLES["counties"]))
+    run_county_batch(tables, str(tmp_path / "out"), ["ps_wd"], rules=Rules.ORIGINAL)
+
+    report = csv_rows(tmp_path / "out/reports/dataset=ps_wd")
+    assert report == [["county", "state", "wdgpd_2003"], ["Lake", "Delta", "0.1204"]]
+    rejected = spark.read.parquet(f"{tmp_path}/out/rejected/dataset=ps_wd")
+    assert dict(rows_of(rejected, "line", "reason")) == broken | {"W2,Elm,1": "ragged_line"}
+
+
+def test_each_csv_file_is_read_by_its_own_normalized_header(spark, tmp_path):
+    (folder := tmp_path / "wsa_annual.csv").mkdir()
+    (folder / "1.csv").write_text("sys_id,year,pop,est_per_capita\nW1,2000,1,2\n")
+    (folder / "2.csv").write_bytes('Pop,"SYS_ID", Year,note,EST_PER_CAPITA\n3,W2,2001,new,4\n'.encode("utf-8-sig"))
+    (folder / "3.csv").write_text("")
+    expected = [("W1", 2000, 1.0, 2.0, None), ("W2", 2001, 3.0, 4.0, "new")]
+    assert rows_of(load_table(spark, str(tmp_path), "wsa_annual")) == expected
+    (folder / "4.csv").write_text("sys_id,year,pop,est_per_capita,POP\n")
+    with pytest.raises(SchemaError, match="4.csv repeat .* pop"):
+        load_table(spark, str(tmp_path), "wsa_annual")
+
+
+def test_csv_rows_are_ordered_by_path_and_line_whatever_the_sizes_and_splits(spark, tmp_path):
+    (folder := tmp_path / "wsa_county.csv").mkdir()
+    names = {"1.csv": ["first"], "2.csv": [f"middle {number}" for number in range(200)], "3.csv": ["last", "of all"]}
+    for file, some in names.items():
+        (folder / file).write_text("wsa_agidf,name,state_name,fraction\n" + "".join(f"W,{n},S,1\n" for n in some))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "500"):
+        ordered = rows_of(load_table(spark, str(tmp_path), "wsa_county"), "row_ord", "name")
+    assert [name for _, name in ordered] == [name for some in names.values() for name in some]
+
+
+def test_a_county_batch_opens_only_the_irrigation_matrices(spark, tmp_path):
+    for dataset, file in {"ir_wd_tot": "total.csv", "ir_cu": "used.csv", "te_cu_gw": "unreadable.csv.gz"}.items():
+        (folder := tmp_path / f"matrices/dataset={dataset}").mkdir(parents=True)
+        # The last file is not what its name says, so it fails any job that opens it.
+        (folder / file).write_text(f"year,month,{A}\n2000,1,1\n")
+    layers = {name: EXAMPLE_TABLES[name] for name in ("counties", "huc_county")}
+    tables = TableFolder(spark, write_tables(tmp_path, **layers))
+
+    assert matrix_datasets(tables) == ["ir_cu", "ir_wd_tot", "te_cu_gw"]
+    headers = run_county_batch(tables, str(tmp_path / "out"), ["ir_wd_tot", "ir_cu"], rules=Rules.CORRECTED)
+    assert set(headers.values()) == {("county_geoid", "mgd2000")}
+    with pytest.raises(Exception, match="unreadable.csv.gz"):
+        tables["matrix_lines"].count()
+
+
 def test_an_absent_required_column_or_table_raises(spark, tmp_path):
     (tmp_path / "huc_volume.csv").write_text("huc12,year\n1,2000\n")
-    with pytest.raises(SchemaError, match="huc_volume lacks .* month, ps_cu_m3_mtot"):
+    with pytest.raises(SchemaError, match="huc_volume.csv lacks .* month, ps_cu_m3_mtot"):
         load_table(spark, str(tmp_path), "huc_volume")
     with pytest.raises(FileNotFoundError):
         load_table(spark, str(tmp_path), "states")
