@@ -1,6 +1,8 @@
 """Column expressions on texts, and adding an operator's results to the caller's rows."""
 
+import operator
 from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +14,11 @@ SALTS = 32
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space, unchanged. A null text has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"\S+"), 0)
+    # Most texts can be split at one character, which takes half the time of a regular expression.
+    has_rare_space = reduce(operator.or_, (text.contains(character) for character in "\t\v\f\r"))
+    spaced = F.replace(F.coalesce(text, F.lit("")), F.lit("\n"), F.lit(" "))
+    by_pattern, at_spaces = F.regexp_extract_all(text, F.lit(r"\S+"), 0), F.array_remove(F.split(spaced, " "), "")
+    return F.when(has_rare_space, by_pattern).otherwise(at_spaces)
 
 
 def lines(text: Column) -> Column:

@@ -14,13 +14,16 @@ more for the sets that are still unmatched, until none is left out. A large grou
 without pairing its members, and no match is missed.
 """
 
+import math
+import operator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.execution import Store, broadcast_if_small, fetch_small, materialize, working_tables
+from aquatally.execution import Store, broadcast_if_small, constant, fetch_small, materialize, working_tables
 from aquatally.llm.columns import has_word, keyed_texts, let, lines, look_up, record, with_findings, words
 
 # Words are counted in a fixed number of hash buckets. Words that share one look less rare than they are, which
@@ -49,7 +52,7 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
     jaccard = Jaccard(*Fraction(threshold).limit_denominator(10_000).as_integer_ratio())
     texts = keyed_texts(docs).where("doc_id IS NOT NULL")
     with working_tables(docs.sparkSession) as store:
-        signatures = store(_signatures(texts, _frequency_classes(texts), jaccard))
+        signatures = _signatures(texts, jaccard, store)
         postings = store(_plausible_postings(signatures, jaccard))
         sets = store(_sets_of_interest(signatures, postings))
         matched = _matched_sets(texts, sets, postings, jaccard, store).withColumn("matched", F.lit(True))
@@ -86,7 +89,8 @@ class Jaccard:
         by_length = F.expr("least(a.size, b.size)")
         by_position = F.expr("least(a.size - a.position, b.size - b.position)")
         by_bitmap = F.shiftright(both_sizes - F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)"), 1)
-        return F.expr("a.word = b.word") & self.is_reached(F.least(by_length, by_position, by_bitmap), both_sizes)
+        filters = (self.is_reached(most_overlap, both_sizes) for most_overlap in (by_bitmap, by_length, by_position))
+        return reduce(operator.and_, filters, F.expr("a.word = b.word"))
 
     def holds(self, line: Column, other: Column) -> Column:
         """Whether two lines are similar, by their words themselves."""
@@ -98,56 +102,67 @@ def _place() -> Column:
     return F.struct("doc_id", "text_hash", "line_no")
 
 
-def _bucket(word_hash: Column) -> Column:
-    return F.shiftrightunsigned(word_hash, 64 - BUCKET_BITS).cast("int")
+def _signatures(texts: DataFrame, jaccard: Jaccard, keep: Store) -> DataFrame:
+    """For each line with a word: its set's digest, size and bitmap, and the keys of its ``prefix`` words.
 
+    A word's key is its frequency class above 26 bits of its hash. The texts are split into words only once.
+    """
+    with working_tables(texts.sparkSession) as store:
+        hashed = store(_hashed_lines(texts))
+        classes = constant(_frequency_classes(hashed), "array<int>")
 
-def _frequency_classes(texts: DataFrame) -> bytes:
-    """A byte for each bucket, which grows with the logarithm of the number of words in it."""
-    counts = texts.select(F.explode(words(F.col("text"))).alias("word")).groupBy(
-        _bucket(F.xxhash64("word")).alias("bucket")
-    )
-    codes = counts.agg(F.expr("bucket * 128 + least(127, int(3 * log2(count(*)))) AS code"))
-    classes = bytearray(1 << BUCKET_BITS)
-    for _, page in fetch_small(codes.groupBy(F.shiftright("bucket", 10)).agg(F.collect_list("code"))):
-        for code in page:
-            classes[code >> 7] = code & 127
-    return bytes(classes)
-
-
-def _signatures(texts: DataFrame, classes: bytes, jaccard: Jaccard) -> DataFrame:
-    """For each line with a word: its set's digest, size and 128-bit bitmap, and short hashes of its prefix words."""
-    table = F.lit(classes)
-
-    def sort_key(word_hash: Column) -> Column:
-        frequency = F.ascii(table.substr(_bucket(word_hash) + 1, F.lit(1))).cast("bigint")
-        return F.shiftleft(frequency, 56).bitwiseOR(F.shiftrightunsigned(word_hash, 8))
-
-    def bitmap(half: int) -> Column:
-        """Each word flips one bit, so two bitmaps differ in no more bits than their sets do in words."""
-        flip = f"shiftleft((shiftright(key, 6) ^ {half}) & 1, int(key & 63))"
-        return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ {flip})")
-
-    hashes = F.array_distinct(F.transform(words(F.col("line")), lambda word: F.xxhash64(word)))
-    # Exploding an array of one keeps Spark from computing the keys again for each of their uses.
-    keys = F.explode(F.array(F.sort_array(F.transform(hashes, sort_key))))
-    prefix = F.slice("keys", 1, jaccard.prefix_size(F.size("keys")))
+        def key(word: Column) -> Column:
+            # An array that cannot hold a null is sorted much faster.
+            return F.coalesce(F.shiftleft(classes[_bucket(word)], 26) + F.shiftrightunsigned(word, 6), F.lit(0))
+
+        prefix = F.slice(F.sort_array(F.transform("hashes", key)), 1, jaccard.prefix_size(F.col("size")))
+        return keep(hashed.withColumn("prefix", prefix).drop("hashes"))
+
+
+def _hashed_lines(texts: DataFrame) -> DataFrame:
+    """Each line's distinct words as short ``hashes``, with a digest of their long ones, and a 128-bit bitmap.
+
+    Each word flips one bit, so two bitmaps differ in no more bits than their sets do in words.
+    """
+
+    def bitmap(hashes: str) -> Column:
+        return F.expr(f"aggregate({hashes}, 0L, (bits, word) -> bits ^ shiftleft(1L, word))")
+
+    long_hashes = F.transform(words(F.col("line")), lambda word: F.xxhash64(word))
     return (
         texts.select(*_DOCUMENT, F.posexplode(lines(F.col("text"))).alias("line_no", "line"))
-        .select(*_DOCUMENT, "line_no", keys.alias("keys"))
-        .where(F.size("keys") > 0)
+        .where(has_word(F.col("line")))
+        .withColumn("long_hashes", F.sort_array(F.array_distinct(long_hashes)))
+        .withColumn("hashes", F.sort_array(F.transform("long_hashes", lambda word: F.hash(word))))
+        .withColumn("negative", F.expr("int(array_position(sort_array(hashes || array(0)), 0)) - 1"))
         .select(
             *_DOCUMENT,
             "line_no",
-            F.xxhash64("keys").alias("digest"),
-            F.size("keys").alias("size"),
-            bitmap(0).alias("low"),
-            bitmap(1).alias("high"),
-            F.transform(prefix, lambda key: F.hash(key)).alias("prefix"),
+            F.xxhash64("long_hashes").alias("digest"),
+            F.size("hashes").alias("size"),
+            bitmap("slice(hashes, 1, negative)").alias("low"),
+            bitmap("slice(hashes, negative + 1, size(hashes))").alias("high"),
+            "hashes",
         )
     )
 
 
+def _bucket(word: Column) -> Column:
+    return F.shiftrightunsigned(word, 32 - BUCKET_BITS)
+
+
+def _frequency_classes(hashed: DataFrame) -> list[int]:
+    """A number from -32 to 31 for each bucket, which grows with the logarithm of the lines that have its words."""
+    counts = hashed.select(F.explode("hashes").alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count()
+    pages = counts.groupBy(F.shiftright("bucket", 10)).agg(F.collect_list(F.struct("bucket", "count")).alias("page"))
+    logarithms = [0.0] * (1 << BUCKET_BITS)
+    for buckets, totals in fetch_small(pages.select("page.bucket", "page.count")):
+        for bucket, total in zip(buckets, totals, strict=True):
+            logarithms[bucket] = math.log(total)
+    least, spread = min(logarithms), max(logarithms) - min(logarithms) or 1.0
+    return [round(63 * (logarithm - least) / spread) - 32 for logarithm in logarithms]
+
+
 def _plausible_postings(signatures: DataFrame, jaccard: Jaccard) -> DataFrame:
     """The prefix words under which a distinct set meets another that passes all filters."""
     sets = signatures.select(*_SHAPE, "prefix").distinct()
