@@ -210,7 +210,7 @@ def _matched_sets(texts: DataFrame, sets: DataFrame, postings: DataFrame, jaccar
         due = queue.where((F.col("turn") >= tried) & (F.col("turn") < partners))
         pairs = unmatched.alias("a").join(due.alias("b"), jaccard.is_plausible() & F.expr("b.first < a.first"))
         pairs = store(pairs.selectExpr("a.digest", "b.digest AS partner").distinct())
-        matched = matched.union(store(_verified(pairs, wording, jaccard)))
+        matched = store(matched.union(store(_verified(pairs, wording, jaccard))).distinct())
         tried, partners = partners, partners * PARTNER_GROWTH
     return matched
 
@@ -227,7 +227,6 @@ def _verified(pairs: DataFrame, wording: DataFrame, jaccard: Jaccard) -> DataFra
         .join(needed, "digest")
         .where(jaccard.holds(F.col("line"), F.col("other")))
         .select("digest")
-        .distinct()
     )
 
 
