@@ -19,6 +19,8 @@ MAX_FETCHED_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 MAX_PARALLEL_ACTIONS = 8
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -33,10 +35,19 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 @contextmanager
 def working_tables(spark: SparkSession) -> Iterator[Store]:
-    """A function like ``materialize`` whose tables are removed at the end of the block."""
+    """A function like ``materialize`` whose tables are removed at the end of the block.
+
+    The shuffle files behind a table go as soon as it is written, so a job of many steps needs only the local
+    disk of its largest.
+    """
     numbers = itertools.count()
+
+    def store(frame: DataFrame) -> DataFrame:
+        with _prompt_shuffle_cleanup(frame.sparkSession):
+            return _write_and_read(frame, f"{folder}/{next(numbers)}")
+
     with scratch_folder(spark, "steps") as folder:
-        yield lambda frame: _write_and_read(frame, f"{folder}/{next(numbers)}")
+        yield store
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
@@ -96,6 +107,19 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], Any]]) -> l
     return [future.result() for future in futures]
 
 
+@contextmanager
+def _prompt_shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    """Spark otherwise keeps shuffle files until their plan is garbage-collected. A session's own choice stands."""
+    if spark.conf.get(_SHUFFLE_CLEANUP, None) is not None:
+        yield
+        return
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _write_and_read(frame: DataFrame, path: str) -> DataFrame:
     frame.write.parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
