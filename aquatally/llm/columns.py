@@ -7,9 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.execution import fits_broadcast
+from aquatally.execution import distinct_values, fits_broadcast
 
-SALTS = 32
+# A key is hot if it has more rows than this, and more than its share would be if there were only SALTS keys.
+HOT_KEY_ROWS = 100_000
+SALTS = 1_000
 
 
 def words(text: Column) -> Column:
@@ -74,15 +76,14 @@ def look_up(
 
     ``keys`` maps the key columns of ``facts`` to expressions on ``rows``, and null matches null. A table that
     measures as small is broadcast, so the rows stay where they are. A larger one is joined by a shuffle, in
-    which ``salt`` spreads the rows of each key over several tasks.
+    which the hash of ``salt`` spreads the rows of a hot key over many tasks.
     """
     name = "_fact"
     while name in map(str.lower, rows.columns):
         name += "_"
     small = fits_broadcast(facts)
     if salt is not None and not small:
-        facts = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        keys = {**keys, "salt": F.pmod(F.hash(salt), F.lit(SALTS))}
+        facts, keys = _salt_hot_keys(rows, facts, keys, salt)
     packed = facts.select(F.struct("*").alias(name))
     matches = [value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()]
     return rows.join(F.broadcast(packed) if small else packed, matches, "left"), name
@@ -94,5 +95,20 @@ def with_findings(docs: DataFrame, findings: DataFrame, results: Callable[[Colum
     return with_fields(joined, results(F.col(finding))).drop(finding)
 
 
+def _salt_hot_keys(
+    rows: DataFrame, facts: DataFrame, keys: Mapping[str, Column], salt: Column
+) -> tuple[DataFrame, dict[str, Column]]:
+    """Add a salt to the keys. Only the facts of hot keys, which are fewer than the salts, are copied for each."""
+    row_key = F.xxhash64(*(value.try_cast(facts.schema[key].dataType) for key, value in keys.items()))
+    sizes = rows.groupBy(row_key.alias("key")).count()
+    hot = distinct_values(sizes.where(F.col("count") > max(HOT_KEY_ROWS, rows.count() // SALTS)), "key")
+
+    def salts(key: Column) -> Column:
+        return F.when(key.isin(hot), SALTS).otherwise(1)
+
+    copies = facts.withColumn("salt", F.explode(F.sequence(F.lit(0), salts(F.xxhash64(*keys)) - 1)))
+    return copies, {**keys, "salt": F.pmod(F.hash(salt), salts(row_key))}
+
+
 def _quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"

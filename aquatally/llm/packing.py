@@ -14,10 +14,10 @@ from collections import Counter
 from collections.abc import Mapping
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aquatally.execution import broadcast_if_small, constant_rows, fetch_small, materialize
+from aquatally.execution import broadcast_if_small, constant_rows, distinct_values, fetch_small, materialize
 
 # The pieces of one length are ranked in shards, so that a common length does not meet in one task.
 MIN_SHARDS = 64
@@ -48,14 +48,14 @@ def pack_pieces(pieces: DataFrame, capacity: int = 1024) -> DataFrame:
 
     The pieces need the columns doc_id, piece and length. Equal lengths are ranked by a hash of doc_id and piece,
     so the result does not depend on the partitioning. Repeated rows and rows without an id get places of their
-    own. A length that is null, or not from 1 to ``capacity``, raises ValueError.
+    own, and only if there are very many of them does their order depend on how they were stored. A length that
+    is null, or not from 1 to ``capacity``, raises ValueError.
     """
     pieces = materialize(pieces)
     counts = dict(fetch_small(pieces.groupBy("length").count(), capacity))
     if not all(length is not None and 0 < length <= capacity for length in counts):
         raise ValueError(f"Every piece must have a length from 1 to {capacity}")
-    shards = max(MIN_SHARDS, max(counts.values(), default=0) // PIECES_PER_SHARD)
-    shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
+    shard = _shard(pieces, max(counts.values(), default=0))
     sharded = pieces.select(F.struct("*").alias("row"), "length", shard.alias("shard"))
     earlier_shards = Window.partitionBy("length").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     before = materialize(
@@ -138,3 +138,15 @@ def place_lengths(counts: Mapping[int, int], capacity: int) -> list[Placement]:
             if filled < run.count:
                 insort(runs, _Run(run.gap, run.first + filled, run.count - filled))
     return placements
+
+
+def _shard(pieces: DataFrame, most_of_a_length: int) -> Column:
+    """Each stored piece's shard: by its key, or for a length whose keys are mostly equal, by its place in storage."""
+    shards = F.lit(max(MIN_SHARDS, most_of_a_length // PIECES_PER_SHARD))
+    by_key, limit = F.pmod(F.xxhash64("doc_id", "piece"), shards), 4 * PIECES_PER_SHARD
+    if most_of_a_length <= limit:
+        return by_key
+    crowded = distinct_values(pieces.groupBy("length", by_key).count().where(F.col("count") > limit), "length")
+    stored_at = pieces.metadataColumn("_metadata")
+    by_place = F.pmod(F.xxhash64(stored_at["file_name"], stored_at["row_index"]), shards)
+    return F.when(F.col("length").isin(crowded), by_place).otherwise(by_key)

@@ -74,7 +74,7 @@ def page_outcomes(pages: DataFrame, labels: DataFrame) -> DataFrame:
     faults = F.greatest(F.col("quality") == 0, F.col("toxic") == 1)
     outcomes = materialize(labels.where("doc_id IS NOT NULL").groupBy("doc_id").agg(F.bool_or(faults).alias("bad")))
     shown = F.regexp_extract(url_path(F.col("url")), r"/(\d+)(\.\w+|/)?$", 1).try_cast("bigint")
-    joined, outcome = look_up(pages, outcomes, {"doc_id": shown})
+    joined, outcome = look_up(pages, outcomes, {"doc_id": shown}, salt=F.col("url"))
     return joined.select("url", f"{outcome}.bad")
 
 

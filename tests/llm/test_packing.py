@@ -8,7 +8,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from aquatally.llm import tokens
+from aquatally.execution import materialize
+from aquatally.llm import packing, tokens
 from aquatally.llm.packing import assemble_sequences, pack_pieces, place_lengths
 from aquatally.llm.queries import TOKENIZER, packed_pieces, read_table
 from aquatally.llm.tokens import cut_into_pieces, vocabulary_file
@@ -94,6 +95,13 @@ def test_places_do_not_depend_on_partitioning_or_on_other_columns(spark):
     assert rows_of(one) == rows_of(other)
 
 
+def test_very_many_pieces_with_one_key_are_spread_over_shards_and_all_placed(spark, monkeypatch):
+    monkeypatch.setattr(packing, "PIECES_PER_SHARD", 10)
+    pieces = materialize(frame(spark, "doc_id bigint, piece int, length bigint", [(None, 0, 5)] * 400 + [(1, 0, 9)]))
+    assert pieces.select(packing._shard(pieces, 400)).distinct().count() > 50
+    assert fills_of(rows_of(pack_pieces(pieces, 10), "sequence_id", "offset", "length")) == [9] + [10] * 200
+
+
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_cannot_be_placed_is_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 10"):
