@@ -13,7 +13,6 @@ Blocks that the markup itself declares to be furniture, such as ``nav`` or a cla
 Pages are judged one by one, so nothing is shuffled, and a page's text does not depend on any other page.
 """
 
-import math
 import re
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence

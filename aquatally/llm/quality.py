@@ -52,7 +52,7 @@ RULES = (
     Rule("symbols", "n_symbols > 0.1 * n_words + 2"),
     Rule("capitals", "n_capital_words > 0.5 * n_words"),
     Rule("word_length", "word_chars NOT BETWEEN 3 * n_words AND 10 * n_words"),
-    Rule("plain_words", "n_plain_words < 0.6 * n_words", "n_plain_words > 0.8 * n_words"),
+    Rule("plain_words", "n_plain_words < 0.6 * n_words - 3", "n_plain_words > 0.8 * n_words"),
     Rule("stop_words", "n_words >= 50 AND n_stop_words < 0.05 * n_words", "n_stop_words > 0.15 * n_words"),
     Rule("sentences", "n_ended_lines < 0.5 * n_lines", "n_ended_lines > 0.9 * n_lines"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
