@@ -11,7 +11,6 @@ from aquatally.plans.sql import (
     COUNTY_PIECES,
     DAYS,
     IN_CALENDAR_MONTHS,
-    IN_REPORT_MONTHS,
     MATRICES,
     ORIGINAL_WITHDRAWAL,
     PLANT_SUMS,
