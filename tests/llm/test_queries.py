@@ -29,6 +29,7 @@ def data_dir(tmp_path_factory):
         "documents": [{"doc_id": -number, "text": text} for number, text in enumerate(texts, start=1)],
         "pages": [{"page_id": -1}, {"page_id": -2, "url": "no scheme"}, {"url": "x://A.NET/es/"}],
         "labels": [{"doc_id": 1}, {"quality": 0}],
+        "benchmark": [{"item_id": -1}, {"text": prose(1, 50)}],
     }
     for name, rows in odd.items():
         table = pq.read_table(f"{sample_data('sf0.001')}/{name}.parquet")
