@@ -7,7 +7,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
@@ -62,9 +62,9 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def cached(frame: DataFrame) -> Iterator[DataFrame]:
+def cached(frame: DataFrame, level: StorageLevel = StorageLevel.MEMORY_AND_DISK_DESER) -> Iterator[DataFrame]:
     """Keep a frame cached for the actions inside the block, and no longer."""
-    frame.persist()
+    frame.persist(level)
     try:
         yield frame
     finally:
