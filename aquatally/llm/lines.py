@@ -14,16 +14,16 @@ more for the sets that are still unmatched, until none is left out. A large grou
 without pairing its members, and no match is missed.
 """
 
-import math
 import operator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aquatally.execution import Store, broadcast_if_small, constant, fetch_small, materialize, working_tables
+from aquatally.execution import Store, broadcast_if_small, cached, constant, fetch_small, materialize, working_tables
 from aquatally.llm.columns import has_word, keyed_texts, let, lines, look_up, record, with_findings, words
 
 # Words are counted in a fixed number of hash buckets. Words that share one look less rare than they are, which
@@ -69,7 +69,10 @@ def remove_similar_lines(docs: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 @dataclass(frozen=True)
 class Jaccard:
-    """A similarity threshold as a fraction, so that lines exactly at it are judged without rounding."""
+    """A similarity threshold as a fraction, so that lines exactly at it are judged without rounding.
+
+    The sums are whole numbers held in doubles, which are as exact as integers here and need no overflow checks.
+    """
 
     numerator: int
     denominator: int
@@ -80,15 +83,14 @@ class Jaccard:
 
     def is_reached(self, overlap: Column, both_sizes: Column) -> Column:
         """Whether two sets that share ``overlap`` words are similar."""
-        needed = both_sizes.cast("bigint") * self.numerator
-        return overlap.cast("bigint") * (self.numerator + self.denominator) >= needed
+        return overlap * float(self.numerator + self.denominator) >= both_sizes * float(self.numerator)
 
     def is_plausible(self) -> Column:
         """Whether the postings ``a`` and ``b`` can be the first common word of two similar sets."""
-        both_sizes = F.expr("a.size + b.size")
+        both_sizes = F.expr("double(a.size) + b.size")
         by_length = F.expr("least(a.size, b.size)")
-        by_position = F.expr("least(a.size - a.position, b.size - b.position)")
-        by_bitmap = F.shiftright(both_sizes - F.expr("bit_count(a.low ^ b.low) + bit_count(a.high ^ b.high)"), 1)
+        by_position = F.expr("least(double(a.size) - a.position, double(b.size) - b.position)")
+        by_bitmap = (both_sizes - F.expr("bit_count(a.low ^ b.low)") - F.expr("bit_count(a.high ^ b.high)")) * 0.5
         filters = (self.is_reached(most_overlap, both_sizes) for most_overlap in (by_bitmap, by_length, by_position))
         return reduce(operator.and_, filters, F.expr("a.word = b.word"))
 
@@ -107,16 +109,16 @@ def _signatures(texts: DataFrame, jaccard: Jaccard, keep: Store) -> DataFrame:
 
     A word's key is its frequency class above 26 bits of its hash. The texts are split into words only once.
     """
-    with working_tables(texts.sparkSession) as store:
-        hashed = store(_hashed_lines(texts))
+    with cached(_hashed_lines(texts), StorageLevel.DISK_ONLY) as hashed:
         classes = constant(_frequency_classes(hashed), "array<int>")
 
         def key(word: Column) -> Column:
             # An array that cannot hold a null is sorted much faster.
-            return F.coalesce(F.shiftleft(classes[_bucket(word)], 26) + F.shiftrightunsigned(word, 6), F.lit(0))
+            frequency = F.coalesce(classes[_bucket(word)], F.lit(0))
+            return F.shiftleft(frequency, 26).bitwiseOR(F.shiftrightunsigned(word, 6))
 
         prefix = F.slice(F.sort_array(F.transform("hashes", key)), 1, jaccard.prefix_size(F.col("size")))
-        return keep(hashed.withColumn("prefix", prefix).drop("hashes"))
+        return keep(hashed.where("size > 0").withColumn("prefix", prefix).drop("hashes"))
 
 
 def _hashed_lines(texts: DataFrame) -> DataFrame:
@@ -131,7 +133,7 @@ def _hashed_lines(texts: DataFrame) -> DataFrame:
     long_hashes = F.transform(words(F.col("line")), lambda word: F.xxhash64(word))
     return (
         texts.select(*_DOCUMENT, F.posexplode(lines(F.col("text"))).alias("line_no", "line"))
-        .where(has_word(F.col("line")))
+        .where("line <> ''")
         .withColumn("long_hashes", F.sort_array(F.array_distinct(long_hashes)))
         .withColumn("hashes", F.sort_array(F.transform("long_hashes", lambda word: F.hash(word))))
         .withColumn("negative", F.expr("int(array_position(sort_array(hashes || array(0)), 0)) - 1"))
@@ -154,13 +156,13 @@ def _bucket(word: Column) -> Column:
 def _frequency_classes(hashed: DataFrame) -> list[int]:
     """A number from -32 to 31 for each bucket, which grows with the logarithm of the lines that have its words."""
     counts = hashed.select(F.explode("hashes").alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count()
-    pages = counts.groupBy(F.shiftright("bucket", 10)).agg(F.collect_list(F.struct("bucket", "count")).alias("page"))
-    logarithms = [0.0] * (1 << BUCKET_BITS)
-    for buckets, totals in fetch_small(pages.select("page.bucket", "page.count")):
-        for bucket, total in zip(buckets, totals, strict=True):
-            logarithms[bucket] = math.log(total)
-    least, spread = min(logarithms), max(logarithms) - min(logarithms) or 1.0
-    return [round(63 * (logarithm - least) / spread) - 32 for logarithm in logarithms]
+    entry = F.struct("bucket", F.least(F.floor(2 * F.log2("count")), F.lit(63)).alias("level"))
+    pages = counts.groupBy(F.shiftright("bucket", 10)).agg(F.collect_list(entry).alias("page"))
+    classes = [-32] * (1 << BUCKET_BITS)
+    for buckets, levels in fetch_small(pages.select("page.bucket", "page.level")):
+        for bucket, level in zip(buckets, levels, strict=True):
+            classes[bucket] += level
+    return classes
 
 
 def _plausible_postings(signatures: DataFrame, jaccard: Jaccard) -> DataFrame:
