@@ -15,6 +15,8 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + budget, side="right")) - 1)
         yield slice(start, stop)
         start = stop
+    # A worker outlives its task, and would otherwise keep all the memory that Arrow ever used in it.
+    pa.default_memory_pool().release_unused()
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:
