@@ -18,6 +18,7 @@ from aquatally.llm.simhash import drop_near_duplicates
 from aquatally.llm.tokens import cut_into_pieces, read_pieces, vocabulary_file
 
 MIN_LANGUAGE_SCORE = 0.5
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -26,6 +27,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     Null texts and texts without a letter go. A document's own lang is neither consulted nor changed, so it may be
     null. If no document has a label, every text with a letter stays.
     """
+    _use_small_batches(spark)
     model = fit_language_model(docs, read_pieces(vocabulary_file(LANGUAGE_VOCABULARY)))
     if not model.languages:
         return docs.where(has_letter(F.col("text")))
@@ -44,17 +46,20 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row, the one with the smallest doc_id, of each group of near duplicates or repeated rows."""
+    _use_small_batches(spark)
     return drop_near_duplicates(docs, shingle=4, max_distance=4)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that quote the table benchmark. Null and empty texts stay."""
+    _use_small_batches(spark)
     flagged = flag_contaminated(_set_aside(docs), read_table(spark, sf_dir, "benchmark"))
     return _restored(flagged.where("NOT contaminated"), docs)
 
 
 def pack_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's token ids, in pieces with their places in sequences of 1,024. A null text counts as empty."""
+    _use_small_batches(spark)
     return pack_pieces(cut_into_pieces(docs, vocabulary_file(TOKENIZER), 1024, end_id=2), capacity=1024)
 
 
@@ -77,6 +82,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return materialize(last(spark, docs, sf_dir))
 
 
+def _use_small_batches(spark: SparkSession) -> None:
+    """Send texts to Python 4 MB at a time, unless the session has chosen a size.
+
+    A task holds several copies of a batch outside the heap, which at Spark's 64 MB is too much for a small executor.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def _set_aside(docs: DataFrame) -> DataFrame:
     """Fold all columns but the text into one, where an operator's results cannot replace any of them."""
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("others"))
