@@ -194,11 +194,9 @@ def _matched_sets(texts: DataFrame, sets: DataFrame, postings: DataFrame, jaccar
     wanted = plausible.groupBy("first.doc_id", "first.text_hash").agg(
         F.collect_list(F.struct("digest", "first.line_no")).alias("wanted")
     )
-    wording = store(
-        texts.join(broadcast_if_small(store(wanted)), list(_DOCUMENT)).select(
-            F.inline(let(lines(F.col("text")), lambda found: F.transform("wanted", lambda x: _line_of(x, found))))
-        )
-    )
+    picked = let(lines(F.col("text")), lambda all_lines: F.transform("wanted", lambda one: _line_of(one, all_lines)))
+    # Repeated rows of a document give its lines again, and would multiply every pair.
+    wording = store(texts.join(broadcast_if_small(store(wanted)), list(_DOCUMENT)).select(F.inline(picked)).distinct())
     crowds = store(postings.groupBy("word").agg(F.count("*").alias("crowd")).where(F.col("crowd") > FIRST_PARTNERS))
     joined, crowd = look_up(postings.join(plausible, "digest"), crowds, {"word": F.col("word")}, salt=F.col("digest"))
     # A posting's turn is in effect a random rank under its word, drawn without gathering the word's postings.

@@ -72,3 +72,16 @@ def test_a_large_group_of_near_copies_is_settled_without_pairing_its_members(spa
     result = remove_similar_lines(docs_of(spark, [(number, f"{common} {number}") for number in range(copies)]))
     assert rows_of(result.where("n_removed = 0"), "doc_id") == [(0,)]
     assert sum(pair_counts) < 10 * copies
+
+
+def test_many_repeated_rows_of_a_document_are_verified_once(spark, monkeypatch):
+    verified, match_counts = lines._verified, []
+
+    def verify_and_count(*arguments):
+        match_counts.append(verified(*arguments).count())
+        return verified(*arguments)
+
+    monkeypatch.setattr(lines, "_verified", verify_and_count)
+    result = remove_similar_lines(docs_of(spark, [(1, "a b c d\na b c d e")] * 300))
+    assert rows_of(result.groupBy("text").count()) == [("a b c d", 300)]
+    assert match_counts == [1]
