@@ -16,9 +16,9 @@ from tokenizers import Tokenizer
 
 from aquatally.llm import arrays
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 _ENCODE_BYTES = 1 << 15
-_REMEMBERED_BYTES = 6 << 20
+_REMEMBERED_BYTES = 3 << 20
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> str:
