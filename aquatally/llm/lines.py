@@ -9,11 +9,16 @@ Detection" (WWW 2008), in DataFrame functions only:
    filter of Sandes et al. (2017). This is a semi join, which keeps the few sets that have a plausible partner.
 3. Verify those sets against earlier partners by the Jaccard similarity of their words.
 
+Each word gathers more sets as the corpus grows, so in step 2 a frequent word is joined together with a second one:
+similar sets also share their next common word, at most one place beyond their prefixes. That splits a hot word over
+many tasks, and parts the sets that have nothing else in common.
+
 One earlier match is enough to remove a line, so step 3 tries a few partners under each word first, and then ever
 more for the sets that are still unmatched, until none is left out. A large group of near copies is thereby settled
 without pairing its members, and no match is missed.
 """
 
+import math
 import operator
 from dataclasses import dataclass
 from fractions import Fraction
@@ -29,9 +34,15 @@ from aquatally.llm.columns import has_word, keyed_texts, let, lines, look_up, re
 # Words are counted in a fixed number of hash buckets. Words that share one look less rare than they are, which
 # costs candidates but no match, since any order of the words gives the same result.
 BUCKET_BITS = 19
+# A word in this many lines or more is frequent. A set has more pairs of words the longer its prefix is, by the
+# square, so only prefixes up to a length are paired.
+FREQUENT_WORD_LINES = 4_096
+MAX_PAIRED_PREFIX = 32
 FIRST_PARTNERS = 4
 PARTNER_GROWTH = 32
 
+_CLASS_SHIFT = 26
+_RAREST_CLASS = -32
 _DOCUMENT = ("doc_id", "text_hash")
 _SHAPE = ("digest", "size", "low", "high")
 
@@ -81,6 +92,10 @@ class Jaccard:
         """One more than the most words that a set can have and a similar set lack."""
         return (size.cast("bigint") * (self.denominator - self.numerator) / self.denominator).cast("int") + 1
 
+    def largest_partner(self, size: Column) -> Column:
+        """The most words that a similar set can have."""
+        return (size.cast("bigint") * self.denominator / self.numerator).cast("bigint")
+
     def is_reached(self, overlap: Column, both_sizes: Column) -> Column:
         """Whether two sets that share ``overlap`` words are similar."""
         return overlap * float(self.numerator + self.denominator) >= both_sizes * float(self.numerator)
@@ -105,7 +120,7 @@ def _place() -> Column:
 
 
 def _signatures(texts: DataFrame, jaccard: Jaccard, keep: Store) -> DataFrame:
-    """For each line with a word: its set's digest, size and bitmap, and the keys of its ``prefix`` words.
+    """For each line with a word: its set's digest, size and bitmap, and the keys of its ``prefix`` and one more word.
 
     A word's key is its frequency class above 26 bits of its hash. The texts are split into words only once.
     """
@@ -115,9 +130,9 @@ def _signatures(texts: DataFrame, jaccard: Jaccard, keep: Store) -> DataFrame:
         def key(word: Column) -> Column:
             # An array that cannot hold a null is sorted much faster.
             frequency = F.coalesce(classes[_bucket(word)], F.lit(0))
-            return F.shiftleft(frequency, 26).bitwiseOR(F.shiftrightunsigned(word, 6))
+            return F.shiftleft(frequency, _CLASS_SHIFT).bitwiseOR(F.shiftrightunsigned(word, 32 - _CLASS_SHIFT))
 
-        prefix = F.slice(F.sort_array(F.transform("hashes", key)), 1, jaccard.prefix_size(F.col("size")))
+        prefix = F.slice(F.sort_array(F.transform("hashes", key)), 1, jaccard.prefix_size(F.col("size")) + 1)
         return keep(hashed.where("size > 0").withColumn("prefix", prefix).drop("hashes"))
 
 
@@ -158,17 +173,36 @@ def _frequency_classes(hashed: DataFrame) -> list[int]:
     counts = hashed.select(F.explode("hashes").alias("word")).groupBy(_bucket(F.col("word")).alias("bucket")).count()
     entry = F.struct("bucket", F.least(F.floor(2 * F.log2("count")), F.lit(63)).alias("level"))
     pages = counts.groupBy(F.shiftright("bucket", 10)).agg(F.collect_list(entry).alias("page"))
-    classes = [-32] * (1 << BUCKET_BITS)
+    classes = [_RAREST_CLASS] * (1 << BUCKET_BITS)
     for buckets, levels in fetch_small(pages.select("page.bucket", "page.level")):
         for bucket, level in zip(buckets, levels, strict=True):
             classes[bucket] += level
     return classes
 
 
+def _postings(sets: DataFrame, jaccard: Jaccard) -> DataFrame:
+    """Each set under each prefix word, with its position. ``word`` holds that word's key, and any second one's above.
+
+    A frequent word stands with each word that follows it in the prefix. It stands alone if the set or a partner
+    can be too long for that, or if the set is so short that one common word can be enough.
+    """
+    size, first = F.col("size"), F.col("first")
+    is_frequent = F.shiftright(first, _CLASS_SHIFT) >= _RAREST_CLASS + int(2 * math.log2(FREQUENT_WORD_LINES))
+    paired = is_frequent & (jaccard.prefix_size(size) <= MAX_PAIRED_PREFIX)
+    may_meet_long = jaccard.prefix_size(jaccard.largest_partner(size)) > MAX_PAIRED_PREFIX
+    alone = ~paired | may_meet_long | (jaccard.prefix_size(size) >= size)
+    followers = F.slice("prefix", F.col("position") + 2, F.when(paired, MAX_PAIRED_PREFIX).otherwise(0))
+    seconds = F.when(alone, F.concat(followers, F.array(F.lit(0)))).otherwise(followers)
+    return (
+        sets.select("*", F.posexplode(F.slice("prefix", 1, jaccard.prefix_size(size))).alias("position", "first"))
+        .withColumn("second", F.explode(seconds))
+        .selectExpr(*_SHAPE, "position", "shiftleft(bigint(second), 32) | (first & 4294967295) AS word")
+    )
+
+
 def _plausible_postings(signatures: DataFrame, jaccard: Jaccard) -> DataFrame:
-    """The prefix words under which a distinct set meets another that passes all filters."""
-    sets = signatures.select(*_SHAPE, "prefix").distinct()
-    postings = sets.select(*_SHAPE, F.posexplode("prefix").alias("position", "word"))
+    """The postings under which a distinct set meets another that passes all filters."""
+    postings = _postings(signatures.select(*_SHAPE, "prefix").distinct(), jaccard)
     partners = postings.alias("b").hint("merge")
     return postings.alias("a").join(partners, jaccard.is_plausible() & F.expr("a.digest <> b.digest"), "left_semi")
 

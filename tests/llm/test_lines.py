@@ -1,9 +1,12 @@
 import random
 from fractions import Fraction
+from itertools import combinations
 
 import pytest
 
+from aquatally.execution import materialize
 from aquatally.llm import lines
+from aquatally.llm.columns import keyed_texts
 from aquatally.llm.lines import remove_similar_lines
 from tests.llm.support import docs_of, made_up_words, words_of
 from tests.support import rows_of
@@ -28,8 +31,9 @@ def check(spark, rows, threshold=0.8):
     assert rows_of(result, "doc_id", "text", "removed_lines") == list(brute_force(rows, threshold))
 
 
-@pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
-def test_lines_of_a_small_vocabulary_match_brute_force(spark, threshold):
+@pytest.mark.parametrize(("threshold", "frequent"), [(0.5, None), (0.8, None), (1.0, None), (0.5, 1), (0.8, 32)])
+def test_lines_of_a_small_vocabulary_match_brute_force(spark, monkeypatch, threshold, frequent):
+    monkeypatch.setattr(lines, "FREQUENT_WORD_LINES", frequent or lines.FREQUENT_WORD_LINES)
     draw = random.Random(threshold)
     originals = [made_up_words(draw, size, "a b c") for size in (1, 2, 4, 5, 9, 10, 20, 45, 90, 300)]
 
@@ -41,6 +45,31 @@ def test_lines_of_a_small_vocabulary_match_brute_force(spark, threshold):
     check(spark, [(doc_id, "\n".join(varied() for _ in range(5))) for doc_id in range(80)], threshold)
 
 
+def postings_of(spark, texts, threshold):
+    """For each of some distinct lines, its postings' keys."""
+    jaccard = lines.Jaccard(*Fraction(str(threshold)).as_integer_ratio())
+    signatures = lines._signatures(keyed_texts(docs_of(spark, list(enumerate(texts)))), jaccard, materialize)
+    postings = lines._postings(signatures, jaccard).join(signatures.select("digest", "doc_id"), "digest")
+    return [set(keys) for _, keys in rows_of(postings.groupBy("doc_id").agg({"word": "collect_set"}))]
+
+
+@pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
+def test_similar_sets_share_a_posting_on_either_side_of_the_paired_length(spark, monkeypatch, threshold):
+    monkeypatch.setattr(lines, "FREQUENT_WORD_LINES", 1)
+    monkeypatch.setattr(lines, "MAX_PAIRED_PREFIX", 3)
+    spans = [set(range(*ends)) for ends in combinations(range(25), 2)]
+    keys = postings_of(spark, [" ".join(f"w{number}" for number in span) for span in spans], threshold)
+    least = Fraction(str(threshold))
+    for (one, its_keys), (other, other_keys) in combinations(zip(spans, keys, strict=True), 2):
+        assert its_keys & other_keys or len(one & other) < least * len(one | other)
+
+
+def test_a_frequent_word_in_every_prefix_is_split_by_the_next_word(spark, monkeypatch):
+    monkeypatch.setattr(lines, "FREQUENT_WORD_LINES", 16)
+    texts = [f"w{one} w{other}" for one, other in combinations(range(40), 2)]
+    assert len(set().union(*postings_of(spark, texts, 0.8))) == len(texts)
+
+
 def test_a_line_exactly_at_the_threshold_goes_and_a_removed_line_still_removes(spark):
     rows = [(1, "a b c d"), (2, "a b c d e\n\n  \na b c"), (3, "b c d e")]
     expected = [(1, "a b c d", 1, 0), (2, "\n  \na b c", 2, 1), (3, "", 1, 1)]
