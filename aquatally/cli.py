@@ -45,6 +45,12 @@ def _parser() -> argparse.ArgumentParser:
         paths = {"type": _named_path, "nargs": "+", "action": "extend", "default": []}
         batch.add_argument("--table", **paths, metavar="TABLE=PATH", help="a CSV, Parquet or .shp file of any name")
         batch.add_argument("--matrix", **paths, metavar="DATASET=PATH", help="a CSV matrix, or a folder of them")
+        batch.add_argument(
+            "--deliveries",
+            **paths,
+            metavar="TABLE=PATH",
+            help="a folder or glob pattern of plant CSV files or crosswalk shapefiles; faulty ones are set aside",
+        )
         batch.add_argument("--rules", required=True, type=Rules, choices=list(Rules))
         batch.add_argument("--datasets", nargs="+", help="default: all")
         batch.add_argument("--years", type=_year_span, metavar="FIRST-LAST", help="default: 2000-2020, te from 2008")
@@ -80,9 +86,10 @@ def _year_span(text: str) -> range:
 
 
 def _publish_batch(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    if any(len(dict(paths)) < len(paths) for paths in (arguments.table, arguments.matrix)):
+    named = (arguments.table, arguments.matrix, arguments.deliveries)
+    if any(len(dict(paths)) < len(paths) for paths in (arguments.table + arguments.deliveries, arguments.matrix)):
         raise SystemExit("A table or dataset can have only one path; give a folder for several files")
-    tables = TableFolder(spark, arguments.data, dict(arguments.table), dict(arguments.matrix))
+    tables = TableFolder(spark, arguments.data, *map(dict, named))
     by_state = arguments.command == "state"
     run_batch = run_state_batch if by_state else run_county_batch
     output_dir = f"{arguments.output}/{arguments.command}"

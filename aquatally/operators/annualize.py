@@ -49,9 +49,12 @@ def explode_months(frame: DataFrame, monthly: str, value: str) -> DataFrame:
     return cells.where(F.isnotnull(value)).withColumn("month", F.col("month") + 1)
 
 
-def month_set() -> Column:
-    """Aggregate: the months that occur, as one bit each. Two such sets combine with ``bit_or``."""
-    return F.expr("bit_or(shiftleft(1, month - 1))")
+def month_set(condition: str | None = None) -> Column:
+    """Aggregate: the months that occur, as one bit each. Two such sets combine with ``bit_or``.
+
+    With a SQL ``condition`` only the rows that meet it count, and the set is null if none does.
+    """
+    return F.expr("bit_or(shiftleft(1, month - 1))" + (f" FILTER (WHERE {condition})" if condition else ""))
 
 
 def days_of_month_set(months: str) -> Column:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from aquatally.execution import constant
+from aquatally.execution import constant, fetch_small
 from aquatally.functions.numbers import or_zero
 
 TILE_DIGITS = 4
@@ -73,6 +73,29 @@ def pivot_units_mean(frame: DataFrame, periods: Sequence[str], unit: str, value:
     return cells.groupBy(*periods, block).agg(means.alias("means"))
 
 
+def dense_tiles(cells: DataFrame, periods: Sequence[str], unit: str, value: str, prefix: int) -> DataFrame:
+    """Lay out a stored table with one row per ``periods`` and unit as the whole period-by-unit matrix.
+
+    Gives (``periods``, tile, units, values) for every period and tile. A tile is the units whose codes share their
+    first ``prefix`` characters; ``units`` lists them in ascending order, alike in all periods, and ``values`` has
+    their cells, null where there is none. The periods must be few, while the units may be any number.
+    """
+    calendar = cells.select(*periods).distinct()
+    every_period = constant([period.asDict() for period in fetch_small(calendar)], ArrayType(calendar.schema))
+    blanks = cells.select(unit).distinct().select(unit, F.inline(every_period))
+    return (
+        stack([cells, blanks])
+        .withColumn("tile", F.substring(unit, 1, prefix))
+        # One shuffle serves both aggregations.
+        .repartition(*periods, "tile")
+        .groupBy(*periods, "tile", unit)
+        .agg(F.max(value).alias(value))
+        .groupBy(*periods, "tile")
+        .agg(F.sort_array(F.collect_list(F.struct(unit, value))).alias("row"))
+        .select(*periods, "tile", F.col("row")[unit].alias("units"), F.col("row")[value].alias("values"))
+    )
+
+
 def fill_zeros(totals: DataFrame, groups: Sequence[str], key: str, keys: Sequence, value: str) -> DataFrame:
     """Give every group a row for each of a short list of ``keys``, with a ``value`` of 0 if it has none.
 

@@ -7,6 +7,7 @@ from aquatally.plans.audits.apportionment import (
     state_county_reconciliation,
 )
 from aquatally.plans.audits.county_names import county_name_pooling, plant_county_resolution
+from aquatally.plans.audits.coverage import state_report_coverage
 from aquatally.plans.audits.crosswalks import crosswalk_fraction_audit, crosswalk_unmatched_units, crosswalk_year_drift
 from aquatally.plans.audits.estimates import (
     monthly_rate_outliers,
@@ -40,5 +41,6 @@ __all__ = [
     "source_total_reconciliation",
     "state_apportionment_bounds",
     "state_county_reconciliation",
+    "state_report_coverage",
     "thermoelectric_reconciliation",
 ]

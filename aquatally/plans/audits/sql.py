@@ -236,3 +236,16 @@ by_watershed AS (
     WHERE regexp_full_match(dataset, 'te_(cu|wd)_(gw|sw)') AND year >= 2008 GROUP BY ALL)
 SELECT *, plant_mgd / nullif(watershed_mgd, 0) AS ratio
 FROM by_plant FULL JOIN by_watershed USING (stusps, year, use)"""
+
+STATE_REPORT_COVERAGE = f"""
+WITH {MATRICES}, {STATE_PIECES},
+weights AS (
+    SELECT stusps, huc12, sum(if(huc12 IS NULL, 0, greatest(fraction, 0))) AS weight FROM state_pieces GROUP BY ALL),
+covered AS (SELECT DISTINCT dataset, year, month, {DAYS} AS days FROM kept),
+expected AS (SELECT *, unnest((SELECT list(covered) FROM covered), recursive := true) FROM weights),
+found AS (SELECT dataset, huc12, year, month, count(rate) > 0 AS reported FROM cells GROUP BY ALL)
+SELECT dataset, stusps, year, count(DISTINCT huc12) AS watersheds,
+       count(DISTINCT huc12) FILTER (reported) AS reporting_watersheds,
+       sum(if(reported, weight * days, 0)) / nullif(sum(weight * days), 0) AS reported_share,
+       sum(if(NOT reported, weight * days, 0)) / nullif(sum(weight * days), 0) AS masked_share
+FROM expected LEFT JOIN found USING (dataset, huc12, year, month) GROUP BY dataset, stusps, year"""

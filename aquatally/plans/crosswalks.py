@@ -12,6 +12,8 @@ from aquatally.operators.columns import rename_checked
 
 FRACTION_COLUMNS = "frac_area_{}"
 COUNTY_IN_STATE = ("state", "county")
+# The same two columns in the order in which a report shows and sorts them.
+COUNTY_AND_STATE = ("county", "state")
 WATERSHED_IN_COUNTY = ("huc12", "county_geoid")
 
 

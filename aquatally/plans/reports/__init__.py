@@ -1,6 +1,11 @@
 """The annual state and county reports, their maps, and the batches that publish them."""
 
-from aquatally.plans.reports.batch import batch_rollup, county_batch_rollup, state_batch_rollup
+from aquatally.plans.reports.batch import (
+    batch_rollup,
+    county_batch_rollup,
+    county_batch_rollup_corrected,
+    state_batch_rollup,
+)
 from aquatally.plans.reports.budget import county_water_budget, original_vs_corrected_totals
 from aquatally.plans.reports.irrigation import county_irrigation, county_irrigation_corrected
 from aquatally.plans.reports.state import (
@@ -21,6 +26,7 @@ from aquatally.plans.reports.thermoelectric import county_thermoelectric, county
 __all__ = [
     "batch_rollup",
     "county_batch_rollup",
+    "county_batch_rollup_corrected",
     "county_irrigation",
     "county_irrigation_corrected",
     "county_map_layer",

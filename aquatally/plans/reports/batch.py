@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquatally.execution import run_together
@@ -87,29 +87,30 @@ def _publish_all(spark: SparkSession, builders: Sequence[Callable[[], Report]],
     return {dataset: header for report in published for dataset, header in report.headers.items()}
 
 
-def state_batch_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish all state reports and maps by the original rules, and return the cells as read back."""
-    output_dir = output_dir or new_folder(spark, "state-reports")
-    headers = run_state_batch(TableFolder(spark, data_dir), output_dir, rules=Rules.ORIGINAL)
+def state_cells(spark: SparkSession, output_dir: str, headers: Headers) -> DataFrame:
+    """The cells of the state reports in ``headers``, as read back from their files."""
     cells = read_report_cells(spark, output_dir, headers, ["stusps"])
     return cells.select("dataset", "stusps", "label", "row_no", "mgd")
 
 
-def county_batch_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Publish all county reports and maps by the original rules, and return the cells as read back.
+def county_cells(spark: SparkSession, output_dir: str, headers: Headers, rules: Rules) -> DataFrame:
+    """The non-empty cells of the county reports in ``headers``, as read back from their files.
 
     ``map_rows`` counts the counties that show a cell's row on the map. More than one means that namesakes
     share a figure, and none that the figure is missing from the map.
     """
-    output_dir = output_dir or new_folder(spark, "county-reports")
-    headers = run_county_batch(TableFolder(spark, data_dir), output_dir, rules=Rules.ORIGINAL)
     cells = read_report_cells(spark, output_dir, headers, COUNTY_REGIONS).where("mgd IS NOT NULL")
-    shown = (
-        spark.read.schema("dataset string, report_county_geoid string, county string, state string")
-        .parquet(f"{output_dir}/maps")
-        .groupBy("dataset", F.col("report_county_geoid").alias("county_geoid"), "county", "state")
-        .agg(F.count("*").alias("map_rows"))
-    )
+    schema = ", ".join(f"{name} string" for name in ("dataset", "report_county_geoid", *COUNTY_REGIONS))
+    maps = spark.read.schema(schema).parquet(f"{output_dir}/maps")
+    if rules == Rules.ORIGINAL:
+        # These maps are matched by name, so a report row's id need not be that of its outline.
+        maps = maps.withColumn("county_geoid", F.col("report_county_geoid"))
+
+    def as_reported(region: str) -> Column:
+        datasets = [dataset for dataset, header in headers.items() if region in header]
+        return F.when(F.col("dataset").isin(datasets), F.col(region)).alias(region)
+
+    shown = maps.groupBy("dataset", *map(as_reported, COUNTY_REGIONS)).agg(F.count("*").alias("map_rows"))
     return (
         natural_join(cells, shown, "left")
         .fillna(0, ["map_rows"])
@@ -117,6 +118,27 @@ def county_batch_rollup(spark: SparkSession, data_dir: str, output_dir: str | No
     )
 
 
+def state_batch_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all state reports and maps by the original rules, and return the cells as read back."""
+    output_dir = output_dir or new_folder(spark, "state-reports")
+    headers = run_state_batch(TableFolder(spark, data_dir), output_dir, rules=Rules.ORIGINAL)
+    return state_cells(spark, output_dir, headers)
+
+
+def county_batch_rollup(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, rules: Rules = Rules.ORIGINAL
+) -> DataFrame:
+    """Publish all county reports and maps, by default by the original rules, and return the cells as read back."""
+    output_dir = output_dir or new_folder(spark, "county-reports")
+    headers = run_county_batch(TableFolder(spark, data_dir), output_dir, rules=rules)
+    return county_cells(spark, output_dir, headers, rules)
+
+
+def county_batch_rollup_corrected(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish all county reports and maps by the corrected rules, and return the cells as read back."""
+    return county_batch_rollup(spark, data_dir, output_dir, Rules.CORRECTED)
+
+
 def batch_rollup(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Publish a full release, under state/ and county/, and return control totals of every CSV file."""
     output_dir = output_dir or new_folder(spark, "release")

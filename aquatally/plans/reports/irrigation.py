@@ -18,11 +18,13 @@ from aquatally.plans.reports.rules import Rules
 from aquatally.plans.reports.state import matrix_volumes
 from aquatally.sinks.reports import Layout, Report, publish
 from aquatally.sources.matrices import MatrixScan, scan_matrices
-from aquatally.sources.tables import TableFolder, Tables, matrix_lines, with_broken_lines
+from aquatally.sources.tables import TableFolder, Tables, matrix_lines, with_skipped_input
 
 logger = logging.getLogger(__name__)
 
 NAMED_COUNTY = ("county_geoid", "county")
+# The published label says withdrawal in the consumption report too.
+IRRIGATION_LABELS = {"mgd": "wdmgd{}"}
 
 
 def scan_irrigation(
@@ -63,10 +65,10 @@ def irrigation_report(
     """The county report of the irrigation datasets."""
     counties, huc_county = county_layer(tables["counties"]), tables["huc_county"]
     scan = scan_irrigation(tables, datasets, years)
-    rejected = with_broken_lines(scan.rejected, tables, ["huc_county"], datasets)
+    rejected = with_skipped_input(scan.rejected, tables, ["huc_county"], datasets)
     if rules == Rules.ORIGINAL:
         return _original_report(scan, huc_county, counties, datasets, rejected)
-    layout = Layout(["county_geoid"], {"mgd": "mgd{}"}, years, counties, match_on=["county_geoid"])
+    layout = Layout(["county_geoid"], IRRIGATION_LABELS, years, counties, match_on=["county_geoid"])
     return Report(irrigation_totals(matrix_volumes(scan), huc_county, years), layout, datasets, rejected=rejected)
 
 
@@ -74,8 +76,7 @@ def _original_report(
     scan: MatrixScan, huc_county: DataFrame, counties: DataFrame, datasets: Sequence[str], rejected: DataFrame
 ) -> Report:
     """This layout shows an absent year as 0, so a dataset that lacks one is withheld and listed as rejected."""
-    # The published label says withdrawal in the consumption report too.
-    layout = Layout(NAMED_COUNTY, {"mgd": "wdmgd{}"}, scan.years, counties, match_on=["county"])
+    layout = Layout(NAMED_COUNTY, IRRIGATION_LABELS, scan.years, counties, match_on=["county"])
     sums = materialize(first_month_sums(scan, matrix_volumes(scan), huc_county))
     if gaps := _absent_years(sums, datasets, scan.years):
         logger.warning("Datasets that lack years are not published: %s", gaps)

@@ -172,6 +172,26 @@ SELECT dataset, row_no, label, county_geoid, county, state, mgd,
        (SELECT count(*) FROM counties WHERE name = county) AS map_rows
 FROM report_cells ANTI JOIN withheld USING (dataset)"""
 
+COUNTY_BATCH_ROLLUP_CORRECTED = f"""
+WITH report_cells AS (
+    SELECT 'te' AS dataset, county, state, unnest(['cumgd' || year, 'wdmgd' || year]) AS label,
+           unnest([cu_mgd, wd_mgd]) AS mgd
+    FROM ({COUNTY_THERMOELECTRIC_CORRECTED})
+    UNION ALL BY NAME
+    SELECT 'ps_wd' AS dataset, county, state, 'wdgpd_' || year AS label, wd_mgd AS mgd
+    FROM ({COUNTY_SUPPLY_WITHDRAWAL_CORRECTED})
+    UNION ALL BY NAME
+    SELECT 'ps_cu' AS dataset, county, state, 'cumgd' || year AS label, cu_mgd AS mgd
+    FROM ({COUNTY_SUPPLY_CONSUMPTION_CORRECTED})
+    UNION ALL BY NAME
+    SELECT dataset, county_geoid, 'wdmgd' || year AS label, mgd FROM ({COUNTY_IRRIGATION_CORRECTED}))
+SELECT dataset, dense_rank() OVER (PARTITION BY dataset ORDER BY county_geoid, county, state)::INT AS row_no,
+       label, county_geoid, county, state, mgd,
+       (SELECT count(*) FROM counties
+        WHERE counties.county_geoid = report_cells.county_geoid
+           OR name = county AND if(dataset = 'te', stusps, state_name) = state) AS map_rows
+FROM report_cells"""
+
 BATCH_ROLLUP = f"""
 SELECT level, dataset, max(row_no) AS report_rows, count(*) AS cells, sum(mgd) AS cell_sum
 FROM (SELECT 'state' AS level, dataset, row_no, mgd FROM ({STATE_BATCH_ROLLUP})

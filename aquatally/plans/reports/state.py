@@ -26,7 +26,7 @@ from aquatally.plans.reports.supply import SUPPLY_CONSUMPTION
 from aquatally.sinks.files import store_by_dataset
 from aquatally.sinks.reports import Layout, Report, publish
 from aquatally.sources.matrices import FILE, MatrixScan, scan_matrices
-from aquatally.sources.tables import TableFolder, Tables, load_tables, matrix_lines, with_broken_lines
+from aquatally.sources.tables import TableFolder, Tables, load_tables, matrix_lines, with_skipped_input
 from aquatally.storage import new_folder
 
 
@@ -86,7 +86,7 @@ def rates_report(
     scan = scan_matrices(matrix_lines(tables, datasets, but), years)
     totals = state_totals(annual_rates_from_matrices(scan), huc_state, ["dataset", "year"])
     attempted = scan.datasets if datasets is None else sorted(set(datasets) - set(but))
-    rejected = with_broken_lines(scan.rejected, tables, ["huc_state"], attempted)
+    rejected = with_skipped_input(scan.rejected, tables, ["huc_state"], attempted)
     return Report(totals, layout, attempted=attempted, rejected=rejected)
 
 
@@ -94,7 +94,7 @@ def volumes_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS) ->
     """The state report of public-supply consumption, as the dataset ps_cu."""
     screen = screen_monthly(tables["huc_volume"], ["huc12"], years)
     totals = state_totals(annual_rates_from_volumes(screen.kept, rules), tables["huc_state"], ["year"])
-    rejected = with_broken_lines(screen.rejected, tables, ["huc_volume", "huc_state"])
+    rejected = with_skipped_input(screen.rejected, tables, ["huc_volume", "huc_state"])
     return Report.of_dataset(SUPPLY_CONSUMPTION, totals, state_layout(tables["states"], years), rejected)
 
 

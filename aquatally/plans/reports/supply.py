@@ -12,6 +12,7 @@ from aquatally.operators.apportion import apportion
 from aquatally.operators.columns import geometry_as_hex
 from aquatally.operators.screening import screen_annual, screen_monthly
 from aquatally.plans.crosswalks import (
+    COUNTY_AND_STATE,
     COUNTY_IN_STATE,
     counties_by_state_name,
     county_layer,
@@ -21,13 +22,13 @@ from aquatally.plans.crosswalks import (
 from aquatally.plans.reports.rules import Rules
 from aquatally.sinks.files import store_by_dataset
 from aquatally.sinks.reports import Layout, Report, publish
-from aquatally.sources.tables import TableFolder, Tables, with_broken_lines
+from aquatally.sources.tables import TableFolder, Tables, with_skipped_input
 from aquatally.storage import new_folder
 
 SUPPLY_WITHDRAWAL = "ps_wd"
 SUPPLY_CONSUMPTION = "ps_cu"
 # The published label of withdrawals says gallons per day, but the values are in mgd.
-WITHDRAWAL_LABELS = {Rules.ORIGINAL: {"wd_mgd": "wdgpd_{}"}, Rules.CORRECTED: {"wd_mgd": "wdmgd{}"}}
+WITHDRAWAL_LABELS = {"wd_mgd": "wdgpd_{}"}
 CONSUMPTION_LABELS = {"cu_mgd": "cumgd{}"}
 
 
@@ -103,8 +104,8 @@ def withdrawal_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS)
     return Report.of_dataset(
         SUPPLY_WITHDRAWAL,
         totals=add_up(tables["wsa_annual"], tables["wsa_county"], years),
-        layout=_layout(tables["counties"], rules, WITHDRAWAL_LABELS[rules], years),
-        rejected=with_broken_lines(unusable, tables, ["wsa_annual", "wsa_county"]),
+        layout=_layout(tables["counties"], rules, WITHDRAWAL_LABELS, years),
+        rejected=with_skipped_input(unusable, tables, ["wsa_annual", "wsa_county"]),
     )
 
 
@@ -116,14 +117,14 @@ def consumption_report(tables: Tables, rules: Rules, years: range = REPORT_YEARS
         SUPPLY_CONSUMPTION,
         totals=add_up(tables["wsa_monthly"], tables["wsa_county"], years),
         layout=_layout(tables["counties"], rules, CONSUMPTION_LABELS, years),
-        rejected=with_broken_lines(unusable, tables, ["wsa_monthly", "wsa_county"]),
+        rejected=with_skipped_input(unusable, tables, ["wsa_monthly", "wsa_county"]),
     )
 
 
 def _layout(counties: DataFrame, rules: Rules, labels: dict[str, str], years: range) -> Layout:
     if rules == Rules.ORIGINAL:
-        return Layout(["county", "state"], labels, years, county_layer(counties), match_on=["county"])
-    return Layout(COUNTY_IN_STATE, labels, years, counties_by_state_name(counties), match_on=COUNTY_IN_STATE)
+        return Layout(COUNTY_AND_STATE, labels, years, county_layer(counties), match_on=["county"])
+    return Layout(COUNTY_AND_STATE, labels, years, counties_by_state_name(counties), match_on=COUNTY_IN_STATE)
 
 
 def county_supply_withdrawal(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -10,10 +10,10 @@ from aquatally.functions.text import strip_quotes_and_commas
 from aquatally.operators.apportion import sum_by_region
 from aquatally.operators.columns import require_columns
 from aquatally.operators.screening import screen_annual
-from aquatally.plans.crosswalks import COUNTY_IN_STATE, counties_by_state_code, county_layer
+from aquatally.plans.crosswalks import COUNTY_AND_STATE, COUNTY_IN_STATE, counties_by_state_code, county_layer
 from aquatally.plans.reports.rules import Rules
 from aquatally.sinks.reports import Layout, Report, publish
-from aquatally.sources.tables import TableFolder, Tables, with_broken_lines
+from aquatally.sources.tables import TableFolder, Tables, with_skipped_input
 
 THERMOELECTRIC = "te"
 PLANT_MEASURES = ("cu_mgd", "wd_mgd")
@@ -63,8 +63,8 @@ def thermoelectric_report(tables: Tables, rules: Rules, years: range = PLANT_YEA
         layout = Layout(["county"], PLANT_LABELS, years, county_layer(counties), match_on=["county"])
     else:
         totals = plant_totals(plants, counties, years)
-        layout = Layout(COUNTY_IN_STATE, PLANT_LABELS, years, counties_by_state_code(counties), COUNTY_IN_STATE)
-    rejected = with_broken_lines(screen_annual(plants, layout.regions, years).rejected, tables, ["plant_annual"])
+        layout = Layout(COUNTY_AND_STATE, PLANT_LABELS, years, counties_by_state_code(counties), COUNTY_IN_STATE)
+    rejected = with_skipped_input(screen_annual(plants, layout.regions, years).rejected, tables, ["plant_annual"])
     return Report.of_dataset(THERMOELECTRIC, totals, layout, rejected)
 
 

@@ -35,6 +35,7 @@ from aquatally.plans.stages.layouts import (
     sorted_plant_sums,
     state_volume_table,
     watershed_month_matrix,
+    watershed_month_means,
     written_plant_sums,
     written_supply_map,
 )
@@ -86,6 +87,7 @@ __all__ = [
     "watershed_code_spellings",
     "watershed_county_pairs",
     "watershed_month_matrix",
+    "watershed_month_means",
     "watershed_monthly_volumes",
     "watershed_state_pairs",
     "withdrawal_by_piece",

@@ -1,16 +1,17 @@
 """Totals in each layout on the way to a published file: long, wide, sorted, mapped and written."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.functions.numbers import mask_no_data, round_half_even
+from aquatally.execution import materialize
+from aquatally.functions.numbers import is_finite, mask_no_data, round_half_even
 from aquatally.functions.periods import CALENDAR_YEARS, PLANT_YEARS, REPORT_YEARS, days_in_month
 from aquatally.functions.text import watershed_code
 from aquatally.functions.units import volume_to_rate
 from aquatally.operators.annualize import day_weighted_rate
 from aquatally.operators.columns import geometry_as_hex
 from aquatally.operators.joins import join_reports
-from aquatally.operators.reshape import pivot_units_mean, pivot_years
+from aquatally.operators.reshape import dense_tiles, pivot_units_mean, pivot_years
 from aquatally.operators.screening import screen_monthly
 from aquatally.plans.crosswalks import COUNTY_IN_STATE
 from aquatally.plans.reports.irrigation import scan_irrigation
@@ -24,15 +25,33 @@ from aquatally.sources.matrices import FILE, scan_matrices
 from aquatally.sources.tables import TableFolder, load_table
 from aquatally.storage import new_folder
 
+SUBBASIN_DIGITS = 8
 
-def watershed_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each watershed's mean public-supply consumption per month, as tiles of a month-by-watershed matrix."""
-    volumes = screen_monthly(load_table(spark, data_dir, "huc_volume"), ["huc12"], CALENDAR_YEARS).kept
-    rate = volume_to_rate(mask_no_data(F.col("ps_cu_m3_mtot")), days_in_month())
-    rates = volumes.withColumns({"huc12": watershed_code(F.col("huc12")), "rate_mgd": rate})
+
+def monthly_consumption(huc_volume: DataFrame, volume: Column) -> DataFrame:
+    """The rows of a valid month, with a twelve-digit huc12 and with ``volume`` as a daily rate in rate_mgd."""
+    rates = {"huc12": watershed_code(F.col("huc12")), "rate_mgd": volume_to_rate(volume, days_in_month())}
+    return screen_monthly(huc_volume, ["huc12"], CALENDAR_YEARS).kept.withColumns(rates)
+
+
+def watershed_month_means(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each watershed's mean consumption per month without no-data codes, as tiles of a sparse matrix."""
+    rates = monthly_consumption(load_table(spark, data_dir, "huc_volume"), mask_no_data(F.col("ps_cu_m3_mtot")))
     return pivot_units_mean(rates, ["year", "month"], "huc12", "rate_mgd")
 
 
+def watershed_month_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole month-by-watershed matrix of mean consumption rates, in a row per month and subbasin.
+
+    This is the matrix that the original state report annualizes, so volumes of 999 and 888 count as data.
+    """
+    rates = monthly_consumption(load_table(spark, data_dir, "huc_volume"), F.col("ps_cu_m3_mtot"))
+    cells = rates.where(is_finite(F.col("ps_cu_m3_mtot"))).groupBy("year", "month", "huc12")
+    means = materialize(cells.agg(F.avg("rate_mgd").alias("rate_mgd")))
+    tiles = dense_tiles(means, ["year", "month"], "huc12", "rate_mgd", SUBBASIN_DIGITS)
+    return tiles.withColumnsRenamed({"units": "huc12s", "values": "rates_mgd"})
+
+
 def irrigation_matrix_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The irrigation matrices with a row per month and watershed, missing cells included."""
     cells = scan_irrigation(TableFolder(spark, data_dir)).cells
@@ -59,7 +78,7 @@ def plant_sum_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def service_area_withdrawal_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each service area's withdrawal under the year labels of the county report that it feeds."""
     areas = area_withdrawals(load_table(spark, data_dir, "wsa_annual"), Rules.ORIGINAL)
-    return pivot_years(areas, ["wsa_agidf"], WITHDRAWAL_LABELS[Rules.ORIGINAL], REPORT_YEARS)
+    return pivot_years(areas, ["wsa_agidf"], WITHDRAWAL_LABELS, REPORT_YEARS)
 
 
 def county_supply_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -157,6 +157,14 @@ SELECT county, year, first(state ORDER BY row_ord) FILTER (state IS NOT NULL) AS
 WHERE county IS NOT NULL AND year BETWEEN 2008 AND 2020 GROUP BY county, year"""
 
 WATERSHED_MONTH_MATRIX = f"""
+WITH means AS (
+    SELECT year, month, {VOLUME_CODE} AS code, avg(ps_cu_m3_mtot / 3785.41178 / {DAYS}) AS rate
+    FROM huc_volume WHERE huc12 IS NOT NULL AND {IN_CALENDAR_MONTHS} AND isfinite(ps_cu_m3_mtot) GROUP BY ALL)
+SELECT year, month, left(code, 8) AS tile, list(code ORDER BY code) AS huc12s, list(rate ORDER BY code) AS rates_mgd
+FROM (SELECT *, unnest((SELECT list(DISTINCT code) FROM means)) AS code FROM (SELECT DISTINCT year, month FROM means))
+LEFT JOIN means USING (year, month, code) GROUP BY ALL"""
+
+WATERSHED_MONTH_MEANS = f"""
 WITH means AS (
     SELECT year, month, {VOLUME_CODE} AS code, avg({masked("ps_cu_m3_mtot")} / 3785.41178 / {DAYS}) AS rate
     FROM huc_volume WHERE huc12 IS NOT NULL AND year BETWEEN 1900 AND 2999 AND month BETWEEN 1 AND 12 GROUP BY ALL)
@@ -185,7 +193,7 @@ SELECT wsa_agidf, {per_year("max(wd_mgd) FILTER (year = YYYY) AS wdgpd_YYYY")}
 FROM ({_area_years(ORIGINAL_WITHDRAWAL)}) WHERE wsa_agidf IS NOT NULL GROUP BY wsa_agidf"""
 
 _WITHDRAWAL_TABLE = f"""
-SELECT state, county, {per_year("max(wd_mgd) FILTER (year = YYYY) AS wdmgdYYYY")}
+SELECT state, county, {per_year("max(wd_mgd) FILTER (year = YYYY) AS wdgpd_YYYY")}
 FROM ({COUNTY_SUPPLY_WITHDRAWAL_CORRECTED}) GROUP BY state, county"""
 
 COUNTY_SUPPLY_TABLE = f"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquatally.execution import Store, materialize
-from aquatally.storage import full_path, list_names
+from aquatally.storage import exists, full_path, list_names
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
@@ -20,6 +20,18 @@ def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFram
     return files.select(F.substring_index("path", "/", -depth).alias("file_path"), "content")
 
 
+def read_delivery(spark: SparkSession, path: str) -> DataFrame:
+    """(file_path, content) for one file, for all under a folder, or else for all that ``path`` matches as a glob.
+
+    A .shp file brings its sidecar files. Spark lists no empty file, so one counts as absent.
+    """
+    pattern = escape_glob(path) if exists(spark, path) else path
+    if pattern.endswith(".shp"):
+        pattern = f"{pattern.removesuffix('.shp')}.{{shp,dbf,prj,cpg}}"
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    return files.selectExpr("path AS file_path", "content")
+
+
 def read_lines(
     spark: SparkSession,
     folder: str,

@@ -10,6 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aquatally.execution import Store
 from aquatally.functions.text import count_character, header_name, split_csv, unquote_csv
 from aquatally.operators.columns import compute_once
 from aquatally.operators.screening import first_failure
@@ -23,12 +24,14 @@ class RecordScan(NamedTuple):
     rejected: DataFrame
 
 
-def scan_records(files: DataFrame, columns: Sequence[str]) -> RecordScan:
+def scan_records(files: DataFrame, columns: Sequence[str], store: Store | None = None) -> RecordScan:
     """Read (file_path, content) rows of UTF-8 CSV, one record per line, each file by its own header.
 
     A record has file_path, line_no and ``columns`` as text, exactly as written; an empty field is null.
     Files that lack one of ``columns`` or repeat a name are skipped, and so are lines that are empty,
     leave a quote open or have another field count than their header.
+
+    With ``store`` the parsed lines are kept, and records and rejects are both read from there.
     """
     names, line = F.col("names"), F.col("line")
     header_conditions = {
@@ -58,8 +61,13 @@ def scan_records(files: DataFrame, columns: Sequence[str]) -> RecordScan:
     lines = compute_once(lines, {"fields": fields}).withColumn(
         "reason", F.coalesce("fault", first_failure(line_conditions))
     )
-    chosen = (f"element_at(fields, positions[{index}]) AS `{name}`" for index, name in enumerate(columns))
+    chosen = (
+        f"if(reason IS NULL, element_at(fields, positions[{index}]), NULL) AS `{name}`"
+        for index, name in enumerate(columns)
+    )
+    parsed = lines.selectExpr("file_path", "line_no", "if(reason IS NULL, NULL, line) AS line", "reason", *chosen)
+    parsed = store(parsed) if store else parsed
     return RecordScan(
-        records=lines.where("reason IS NULL AND line_no > 1").selectExpr("file_path", "line_no", *chosen),
-        rejected=lines.where("reason IS NOT NULL").select("file_path", "line_no", "line", "reason"),
+        records=parsed.where("reason IS NULL AND line_no > 1").drop("line", "reason"),
+        rejected=parsed.where("reason IS NOT NULL").select("file_path", "line_no", "line", "reason"),
     )

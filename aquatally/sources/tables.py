@@ -12,7 +12,8 @@ from aquatally.operators.columns import conform, normalize_headers, require_colu
 from aquatally.operators.reshape import stack
 from aquatally.sinks.files import dataset_of_folder
 from aquatally.sources.csv_tables import scan_csv_table
-from aquatally.sources.files import escape_glob, number_lines, read_files, read_named_text
+from aquatally.sources.deliveries import delivered_crosswalk, delivered_records
+from aquatally.sources.files import escape_glob, number_lines, read_delivery, read_files, read_named_text
 from aquatally.sources.layers import OK, scan_layers
 from aquatally.storage import exists, list_names
 
@@ -62,6 +63,13 @@ SCHEMAS = {
     ),
 }
 
+# The tables that can be given as deliveries, and how those are read.
+DELIVERY_READERS = {
+    "plant_annual": delivered_records,
+    "huc_state": delivered_crosswalk,
+    "wsa_county": delivered_crosswalk,
+}
+
 # Columns that a shapefile holds under another name. Its field names have ten characters at most.
 _SHAPEFILE_FIELDS = {"county_geoid": "geoid", "row_ord": "record_no"}
 
@@ -90,6 +98,9 @@ class TableFolder(Mapping[str, DataFrame]):
     A path is read as CSV unless it ends in .parquet or .shp. ``matrices`` gives the file or folder of each matrix
     dataset, in place of all those in ``data_dir``. Column names are normalized, ids stay text, and an absent
     required column raises ``SchemaError``.
+
+    ``deliveries`` comes before all of these. It gives a file, folder or glob pattern of plant CSV files for
+    plant_annual, or of shapefile layers for huc_state and wsa_county. Of those, a faulty one is only left out.
     """
 
     def __init__(
@@ -98,13 +109,16 @@ class TableFolder(Mapping[str, DataFrame]):
         data_dir: str | None,
         paths: Mapping[str, str] | None = None,
         matrices: Mapping[str, str] | None = None,
+        deliveries: Mapping[str, str] | None = None,
     ) -> None:
         self._spark, self._data_dir = spark, data_dir
-        self._paths, self._matrices = dict(paths or {}), dict(matrices or {})
+        self._paths, self._matrices, self._deliveries = dict(paths or {}), dict(matrices or {}), dict(deliveries or {})
         self._loaded: dict[str, DataFrame] = {}
-        self._broken: dict[str, DataFrame] = {}
+        self._skipped: dict[str, DataFrame] = {}
         if unknown := sorted(self._paths.keys() - SCHEMAS.keys()):
             raise ValueError(f"Unknown table(s): {', '.join(unknown)}")
+        if unknown := sorted(self._deliveries.keys() - DELIVERY_READERS.keys()):
+            raise ValueError(f"Table(s) that cannot be read from deliveries: {', '.join(unknown)}")
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._loaded:
@@ -120,9 +134,9 @@ class TableFolder(Mapping[str, DataFrame]):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
-    def broken_lines(self, name: str) -> DataFrame | None:
-        """(file_name, line, reason) for the lines that a table left out, if it was loaded from CSV files."""
-        return self._broken.get(name)
+    def skipped_input(self, name: str) -> DataFrame | None:
+        """The files, layers and lines that a loaded table left out, if it is from CSV files or deliveries."""
+        return self._skipped.get(name)
 
     @cached_property
     def matrix_paths(self) -> dict[str, str] | None:
@@ -153,6 +167,8 @@ class TableFolder(Mapping[str, DataFrame]):
         return self._paths.get(name) or next((f"{self._data_dir}/{file}" for file in files if self._has(file)), None)
 
     def _read(self, name: str) -> DataFrame:
+        if name in self._deliveries:
+            return self._read_deliveries(name)
         if path := self._locate(name):
             if path.rstrip("/").endswith(".parquet"):
                 return self._spark.read.parquet(path)
@@ -163,9 +179,14 @@ class TableFolder(Mapping[str, DataFrame]):
             return read_files(self._spark, self._data_dir, "{plants,layers}/*")
         raise FileNotFoundError(f"{name} has no path, and the data folder no {name}.parquet, .csv or .shp")
 
+    def _read_deliveries(self, name: str) -> DataFrame:
+        types = {column: kind for column, kind in SCHEMAS[name].types.items() if column != "row_ord"}
+        records, self._skipped[name] = DELIVERY_READERS[name](read_delivery(self._spark, self._deliveries[name]), types)
+        return records
+
     def _read_csv(self, path: str, name: str) -> DataFrame:
         required = [column for column in SCHEMAS[name].required if column != "row_ord"]
-        records, self._broken[name] = scan_csv_table(self._spark, path, required, "row_ord" in SCHEMAS[name].types)
+        records, self._skipped[name] = scan_csv_table(self._spark, path, required, "row_ord" in SCHEMAS[name].types)
         return records
 
 
@@ -185,11 +206,11 @@ def matrix_lines(tables: Tables, datasets: Sequence[str] | None = None, but: Seq
     return lines.where(~dataset.isin(*but)) if but else lines
 
 
-def with_broken_lines(
+def with_skipped_input(
     rejected: DataFrame, tables: Tables, names: Sequence[str], datasets: Sequence[str] | None = None
 ) -> DataFrame:
-    """Add to ``rejected`` the lines that some loaded CSV tables left out, if need be once for each of ``datasets``."""
-    found = [tables.broken_lines(name) for name in names] if isinstance(tables, TableFolder) else []
+    """Add to ``rejected`` what some loaded tables left out of their files, if need be once for each of ``datasets``."""
+    found = [tables.skipped_input(name) for name in names] if isinstance(tables, TableFolder) else []
     each = {} if datasets is None else {"dataset": F.explode(constant(list(datasets), "array<string>"))}
     return stack([rejected, *(lines.withColumns(each) for lines in found if lines is not None)])
 

@@ -120,6 +120,9 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    if lists := [field.name for field in actual.schema if pa.types.is_list(field.type)]:
+        assert_same_table(actual.drop_columns(lists), expected.drop_columns(lists))
+        return assert_same_table(_zipped(actual, lists), _zipped(expected, lists))
     types = {field.name: field.type for field in actual.schema}
     assert types == {field.name: field.type for field in expected.schema}
     assert actual.num_rows == expected.num_rows
@@ -141,6 +144,16 @@ def _unnested(table: pa.Table, name: str) -> pa.Table:
     return pa.Table.from_pylist(rows)
 
 
+def _zipped(table: pa.Table, names: Sequence[str]) -> pa.Table:
+    """A row for each position in some list columns of equal lengths."""
+    rows = [
+        {**row, **dict(zip(names, items, strict=True)), "position": position}
+        for row in table.to_pylist()
+        for position, items in enumerate(zip(*(row[name] for name in names), strict=True))
+    ]
+    return pa.Table.from_pylist(rows)
+
+
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()

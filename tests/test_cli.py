@@ -61,9 +61,9 @@ def test_a_dataset_that_cannot_be_published_fails_the_command_but_not_the_others
 
 def test_county_reports_for_chosen_years(run, spark, tmp_path):
     assert run("county --rules corrected --years 2000-2008") == "Published: ir_cu, ir_wd_tot, ps_cu, ps_wd, te\n"
-    assert csv_rows(tmp_path / "county/reports/dataset=te")[0] == ["state", "county", "cumgd2008", "wdmgd2008"]
-    layer = spark.read.parquet(f"{tmp_path}/county/maps/dataset=ir_wd_tot").where("mgd2000 IS NOT NULL")
-    assert_rows(layer, "county mgd2000", [("Lake", 8.360656), ("Pine", 3.256831)])
+    assert csv_rows(tmp_path / "county/reports/dataset=te")[0] == ["county", "state", "cumgd2008", "wdmgd2008"]
+    layer = spark.read.parquet(f"{tmp_path}/county/maps/dataset=ir_wd_tot").where("wdmgd2000 IS NOT NULL")
+    assert_rows(layer, "county wdmgd2000", [("Lake", 8.360656), ("Pine", 3.256831)])
 
 
 @pytest.mark.parametrize("level", ["state", "county"])

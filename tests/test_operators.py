@@ -13,7 +13,7 @@ from aquatally.operators.columns import SchemaError, compute_once, conform, norm
 from aquatally.operators.components import connected_components
 from aquatally.operators.joins import join_reports, natural_join, salted_lookup
 from aquatally.operators.ranking import running_totals, top_rows
-from aquatally.operators.reshape import pivot_units_mean, pivot_years
+from aquatally.operators.reshape import dense_tiles, pivot_units_mean, pivot_years
 from aquatally.operators.screening import screen_monthly
 from tests.support import NAN, assert_rows, frame, plan_of, rows_of, setting
 
@@ -89,6 +89,17 @@ def test_pivot_averages_repeats_and_keeps_the_watersheds_of_a_region_apart(spark
     ]
 
 
+def test_dense_tiles_have_every_period_and_the_same_units_in_each(spark):
+    rows = [(1, "a2", 2.0), (1, "a1", 1.0), (2, "a2", 5.0), (2, "b1", 7.0)]
+    cells = frame(spark, "month int, unit string, rate double", rows)
+    assert rows_of(dense_tiles(cells, ["month"], "unit", "rate", 1)) == [
+        (1, "a", ["a1", "a2"], [1.0, 2.0]),
+        (1, "b", ["b1"], [None]),
+        (2, "a", ["a1", "a2"], [None, 5.0]),
+        (2, "b", ["b1"], [7.0]),
+    ]
+
+
 def test_pivot_lists_all_years_of_one_measure_before_the_next_and_refuses_repeats(spark):
     long = frame(spark, "county string, year int, cu double, wd double", [("Lake", 2009, 1.0, 2.0)])
     wide = pivot_years(long, ["county"], {"cu": "cumgd{}", "wd": "wdmgd{}"}, [2008, 2009])

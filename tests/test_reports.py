@@ -67,7 +67,7 @@ def test_original_withdrawals_pool_namesakes_under_each_years_first_state(tables
 
 def test_corrected_withdrawals_keep_namesakes_apart_and_a_population_of_999(tables):
     expected = [("Lake", "Delta", 0.75, None), ("Lake", "Epsilon", 0.3, 0.14985), ("Pine", "Delta", 0.25, None)]
-    assert_rows(withdrawal_report(tables, Rules.CORRECTED).table, "county state wdmgd2000 wdmgd2001", expected)
+    assert_rows(withdrawal_report(tables, Rules.CORRECTED).table, "county state wdgpd_2000 wdgpd_2001", expected)
 
 
 @pytest.mark.parametrize(("rules", "lake", "pine"), [(Rules.ORIGINAL, 24e-6, 24e-6), (Rules.CORRECTED, 1.5, 0.5)])

@@ -72,7 +72,7 @@ def test_a_county_batch_opens_only_the_irrigation_matrices(spark, tmp_path):
 
     assert matrix_datasets(tables) == ["ir_cu", "ir_wd_tot", "te_cu_gw"]
     headers = run_county_batch(tables, str(tmp_path / "out"), ["ir_wd_tot", "ir_cu"], rules=Rules.CORRECTED)
-    assert set(headers.values()) == {("county_geoid", "mgd2000")}
+    assert set(headers.values()) == {("county_geoid", "wdmgd2000")}
     with pytest.raises(Exception, match="unreadable.csv.gz"):
         tables["matrix_lines"].count()
 

@@ -44,6 +44,26 @@ def plants(*rows):
 
 # In the example's crosswalk A lies three quarters in AA and a quarter in BB, B in BB, and Z in CC.
 CASES = {
+    # April, June and September are covered, the last by a file without watersheds. A reports a zero in April, and
+    # June in only one of its files. B is masked in April and June. BB's weights are 0.25 for A and 1 for B.
+    "state_report_coverage": Case(
+        {
+            "matrix_lines": [
+                *matrix_rows("1.csv", "d", f"year,month,{A},{B}\n2001,4,0,999\n2001,6,888,NA"),
+                *matrix_rows("2.csv", "d", f"year,month,{A}\n2001,6,5\n2001,6,7"),
+                *matrix_rows("3.csv", "d", "year,month\n2001,9"),
+            ],
+            "huc_state": [*EXAMPLE_TABLES["huc_state"], (A, "DD", -1.0), (None, "EE", 1.0)],
+        },
+        "stusps watersheds reporting_watersheds reported_share masked_share",
+        [
+            ("AA", 1, 1, 2 / 3, 0.0),
+            ("BB", 2, 1, 2 / 15, 8 / 15),
+            ("CC", 1, 0, 0.0, 0.0),
+            ("DD", 1, 1, None, None),
+            ("EE", 0, 0, None, None),
+        ],
+    ),
     "apportionment_mass_balance": Case(
         readings(*april(a=4.0, far=1.0)) | {"huc_state": [(A, "AA", 0.5), (A, None, 0.25)]},
         "input_mgal assigned_mgal stateless_mgal unmapped_mgal unmapped_watersheds assigned_share",
