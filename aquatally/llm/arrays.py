@@ -1,5 +1,7 @@
 """Arrow and NumPy helpers for the work inside a task."""
 
+import ctypes
+import sys
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,8 +17,14 @@ def slices(sizes: np.ndarray, budget: int) -> Iterator[slice]:
         stop = max(start + 1, int(np.searchsorted(ends, ends[start] + budget, side="right")) - 1)
         yield slice(start, stop)
         start = stop
-    # A worker outlives its task, and would otherwise keep all the memory that Arrow ever used in it.
+    release_memory()
+
+
+def release_memory() -> None:
+    """Give freed memory back to the system. A worker outlives its task, and would otherwise stay at its peak."""
     pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
 
 
 def text_slices(texts: pa.Array, max_bytes: int) -> Iterator[slice]:

@@ -51,10 +51,13 @@ def cut_into_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 1024,
         # Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = _Encoder(definition) if token_sizes is None else _WordEncoder(definition, token_sizes)
+        arrays.release_memory()
         for batch in batches:
             for part in arrays.text_slices(batch["text"], _SLICE_BYTES):
                 ids, counts = encoder.encode(batch["text"][part])
                 yield _pieces(batch["doc_id"][part], np.insert(ids, np.cumsum(counts), end_id), counts + 1, capacity)
+        del encoder
+        arrays.release_memory()
 
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
