@@ -7,6 +7,7 @@ The corpus is never shuffled to be searched. The distinct passages are sent to i
 it is read once for each block, so a benchmark of any size is searched in full.
 """
 
+import re
 from collections.abc import Iterator
 from functools import reduce
 
@@ -28,24 +29,34 @@ _SLICE_BYTES = 1 << 20
 
 
 def flag_contaminated(
-    docs: DataFrame, benchmark: DataFrame, passage_chars: int = 75, error_rate: float = 0.1, min_chars: int = 30
+    docs: DataFrame,
+    benchmark: DataFrame,
+    passage_chars: int = 75,
+    error_rate: float = 0.1,
+    min_chars: int = 30,
+    passage_words: int = 8,
 ) -> DataFrame:
-    """Add contaminated, item_ids (the quoted items, sorted) and edits (of the closest quotation, else null).
+    """Add contaminated, item_ids (the quoted items, sorted) and edits (of the closest passage, else null).
 
-    ``benchmark`` has the columns item_id and text. Texts are compared in lower case and with single spaces. An item
-    is one passage, or if it is longer than ``passage_chars``, passages of that length that start a quarter of it
-    apart, so by default any excerpt of about 13 words is found. A passage's budget is ``error_rate`` times its
-    length, in characters inserted, deleted or replaced. An item of fewer than ``min_chars`` characters, a null one
-    included, can occur by chance and contaminates nothing.
+    ``benchmark`` has the columns item_id and text. Texts are compared in lower case and with single spaces. Every
+    run of ``passage_words`` words in an item is a passage, lengthened to ``min_chars`` characters or shortened to
+    ``passage_chars`` if need be, so the ends of a quotation are found even after its middle was taken out. Stretches
+    of ``passage_chars`` characters, or the whole of a shorter item, are passages too: they allow more edits in one
+    place, and serve scripts without spaces. Every such run or stretch is found verbatim wherever it starts.
+
+    A passage's budget is ``error_rate`` times its length, in characters inserted, deleted or replaced. An item of
+    fewer than ``min_chars`` characters, a null one included, can occur by chance and contaminates nothing.
 
     Null and empty texts are clean, as is everything under an empty benchmark. Each row is judged by its own text,
     whatever its id. An item without an id contaminates, but is not listed.
     """
     if not 0 <= error_rate < 0.5 or not 1 <= min_chars <= passage_chars:
         raise ValueError("error_rate must be from 0 to below 0.5, and min_chars from 1 to passage_chars")
+    if passage_words < 1:
+        raise ValueError("passage_words must be at least 1")
     texts = keyed_texts(docs).where("text IS NOT NULL")
     with working_tables(docs.sparkSession) as store:
-        sources = store(_passages(benchmark, passage_chars, min_chars))
+        sources = store(_passages(benchmark, passage_words, passage_chars, min_chars))
         passages = store(sources.select("key", "passage").distinct())
         block_rows = max(1, BLOCK_CHARS // passage_chars)
         blocks = max(1, -(-passages.count() // block_rows))
@@ -71,16 +82,37 @@ def _normalized(texts: pa.Array) -> pa.Array:
     return arrays.join_words(*arrays.split_words(pc.utf8_lower(texts)))
 
 
-def _passages(benchmark: DataFrame, passage_chars: int, min_chars: int) -> DataFrame:
-    items = benchmark.select("item_id", F.arrow_udf(_normalized, "string")("text").alias("text"))
-    last = F.greatest(F.length("text") - passage_chars, F.lit(0))
-    starts = F.array_union(F.sequence(F.lit(0), last, F.lit(max(1, passage_chars // 4))), F.array(last))
-    passages = F.transform(starts, lambda start: F.col("text").substr(start + 1, F.lit(passage_chars)))
-    return (
-        items.select("item_id", F.explode(passages).alias("passage"))
-        .where(F.length("passage") >= min_chars)
-        .withColumn("key", F.xxhash64("passage"))
-    )
+def _passages(benchmark: DataFrame, passage_words: int, passage_chars: int, min_chars: int) -> DataFrame:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in arrays.text_slices(batch["text"], _SLICE_BYTES // passage_chars):
+                texts = _normalized(batch["text"][part]).to_pylist()
+                passages = pa.array(
+                    [sorted(set(_passages_of(text, passage_words, passage_chars, min_chars))) for text in texts],
+                    pa.list_(pa.string()),
+                )
+                owners = batch[part].select(["item_id"]).take(pc.list_parent_indices(passages))
+                yield owners.append_column("passage", passages.flatten().cast(batch["text"].type))
+
+    items = benchmark.select("item_id", F.col("text").cast("string"))
+    return items.mapInArrow(cut, items.toDF("item_id", "passage").schema).withColumn("key", F.xxhash64("passage"))
+
+
+def _passages_of(text: str, passage_words: int, passage_chars: int, min_chars: int) -> Iterator[str]:
+    """The runs of words of a normalized item, and then its stretches of characters."""
+    if len(text) < min_chars:
+        return
+    words, holding_a_run = list(re.finditer("[^ ]+", text)), set()
+    for first, last in zip(words, words[passage_words - 1 :], strict=False):
+        length = min(max(last.end() - first.start(), min_chars), passage_chars)
+        start = min(first.start(), len(text) - length)
+        holding_a_run.update(range(start + length - passage_chars, start + 1))
+        yield text[start : start + length]
+    last_start = max(len(text) - passage_chars, 0)
+    for start in range(last_start + 1):
+        # A stretch that holds a whole run is found by that run, so those need only start a quarter apart.
+        if start not in holding_a_run or start % max(1, passage_chars // 4) == 0 or start == last_start:
+            yield text[start : start + passage_chars]
 
 
 def _search(texts: DataFrame, passages: DataFrame, block_rows: int, error_rate: float, store: Store) -> DataFrame:

@@ -19,6 +19,9 @@ _SPAN_CHARS = 1 << 18
 _SPAN_HITS = 1 << 20
 _ALIGNED_AT_ONCE = 1 << 12
 
+# Alignments that are over their budget are given up after each run of this many characters.
+_ROWS_AT_ONCE = 12
+
 # Texts are normalized to single spaces, so this character matches nothing.
 _FILLER = "\n"
 
@@ -80,19 +83,29 @@ class PassageIndex:
         yield np.stack([full >> 32, start + (full & 0xFFFFFFFF) * self._cell - self._reach - self._slack])
 
     def _align(self, chars: np.ndarray, passages: np.ndarray, starts: np.ndarray) -> np.ndarray:
-        """The edit distance of each passage to the closest stretch of text along the diagonals from its start."""
-        regions = chars.take(starts + np.arange(self._reach)[:, None], mode="clip")
-        wanted, lengths = self._chars[passages].T, self._lengths[passages]
-        steps = np.arange(self._diagonals, dtype=np.int32)[:, None]
-        costs, edits = np.zeros((self._diagonals, len(starts)), np.int32), np.empty(len(starts), np.int64)
-        for row in range(lengths.max()):
-            deleted = costs[1:] + 1
-            costs += regions[row : row + self._diagonals] != wanted[row]
-            np.minimum(costs[:-1], deleted, out=costs[:-1])
-            # Each inserted character moves on by one diagonal.
-            costs = np.minimum.accumulate(costs - steps) + steps
-            if (done := lengths == row + 1).any():
-                edits[done] = costs[:, done].min(axis=0)
+        """The edit distance of each passage to the closest stretch of text along the diagonals from its start.
+
+        A distance beyond the passage's budget comes out as any number beyond it.
+        """
+        edits, left = np.full(len(starts), self._slack + 1), np.arange(len(starts))
+        costs = np.zeros((self._diagonals, len(starts)), np.min_scalar_type(self._reach))
+        for first in range(0, self._lengths[passages].max(), _ROWS_AT_ONCE):
+            places = starts[left] + first + np.arange(_ROWS_AT_ONCE + self._diagonals)[:, None]
+            regions, lengths = chars.take(places, mode="clip"), self._lengths[passages[left]] - first
+            for row, wanted in enumerate(self._chars[passages[left], first : first + _ROWS_AT_ONCE].T.copy()):
+                deleted = costs[1:] + 1
+                costs += regions[row : row + self._diagonals] != wanted
+                np.minimum(costs[:-1], deleted, out=costs[:-1])
+                # Each inserted character moves on by one diagonal. Powers of two add up to any number in the budget.
+                for step in (1 << bit for bit in range(self._slack.bit_length())):
+                    np.minimum(costs[step:], costs[:-step] + step, out=costs[step:])
+                if (done := lengths == row + 1).any():
+                    edits[left[done]] = costs[:, done].min(axis=0)
+            # The lowest cost of a row never falls in later rows.
+            hopeful = (lengths > _ROWS_AT_ONCE) & (costs.min(axis=0) <= self._budgets[passages[left]])
+            if not hopeful.any():
+                break
+            left, costs = left[hopeful], costs.compress(hopeful, axis=1)
         return edits
 
 

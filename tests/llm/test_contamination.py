@@ -8,6 +8,7 @@ import pytest
 
 from aquatally.llm import contamination, qgrams
 from aquatally.llm.contamination import flag_contaminated
+from aquatally.llm.lines import remove_similar_lines
 from aquatally.llm.qgrams import PassageIndex
 from aquatally.llm.queries import benchmark_quotations, read_table
 from tests.llm.support import docs_of, prose
@@ -71,7 +72,7 @@ def test_whole_partial_and_edited_quotations_are_flagged_and_other_texts_are_not
         (3, f"{short[:20]}##{short[21:]} {long[:60]}"),
         (4, f"the {prose('clean', 500)}"),
         (4, nameless),
-        # This excerpt lacks the last four characters of the passage that starts at 342.
+        # This excerpt holds no stretch of 75 characters, but a whole run of words.
         (5, long[333:413]),
         (None, long),
     ]
@@ -80,13 +81,51 @@ def test_whole_partial_and_edited_quotations_are_flagged_and_other_texts_are_not
         (None, True, [2], 0),
         (1, True, [1, 3], 0),
         (2, True, [2], 0),
-        (3, True, [1, 3], 2),
+        (3, True, [1, 2, 3], 0),
         (4, False, [], None),
         (4, True, [], 0),
-        (5, True, [2], 4),
+        (5, True, [2], 0),
     ]
 
 
+def test_every_run_of_eight_words_is_found_and_clean_texts_stay(spark):
+    item = prose("runs", 60)
+    words = item.split()
+    runs = [" ".join(words[start : start + 8]) for start in range(len(words) - 7)]
+    clean = [prose(seed, 300) for seed in range(50)] + [" ".join(words[:4]), " ".join(reversed(words))]
+    flagged = flag_contaminated(docs_of(spark, list(enumerate(runs + clean))), benchmark_of(spark, [(1, item)]))
+    # A run of under 30 characters lacks those that its passage was lengthened by.
+    expected = [max(0, 30 - len(run)) for run in runs] + [None] * len(clean)
+    assert rows_of(flagged, "doc_id", "edits") == list(enumerate(expected))
+
+
+def test_a_quotation_is_found_after_line_dedup_took_out_its_middle(spark):
+    head, middle, tail = prose("head", 4), prose("middle", 30), prose("tail", 8)
+    item = f"{head}\n{middle}\n{tail}"
+    rows = [(doc_id, f"{prose(doc_id, 40)} {item} {prose(-doc_id, 40)}") for doc_id in (1, 2)] + [(3, prose(3, 80))]
+    cleaned = remove_similar_lines(docs_of(spark, rows))
+    flagged = flag_contaminated(cleaned, benchmark_of(spark, [(7, item)]))
+    assert rows_of(flagged, "doc_id", "n_removed", "item_ids") == [(1, 0, [7]), (2, 1, [7]), (3, 0, [])]
+
+
+def test_tiny_words_and_texts_without_spaces_are_found_wherever_an_excerpt_starts(spark):
+    draw = random.Random(7)
+    tiny = " ".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=60))
+    unspaced = "".join(chr(0x4E00 + draw.randrange(2_000)) for _ in range(150))
+    rows = [(1, tiny[start : start + 31]) for start in range(0, len(tiny) - 30, 2)]
+    rows += [(2, unspaced[start : start + 75]) for start in range(76)] + [(3, tiny[:15])]
+    flagged = flag_contaminated(docs_of(spark, rows), benchmark_of(spark, [(1, tiny), (2, unspaced)]))
+    assert set(rows_of(flagged, "doc_id", "edits")) == {(1, 0), (2, 0), (3, None)}
+
+
+def test_runs_and_stretches_each_allow_their_own_budget_of_edits(spark):
+    item = " ".join(letter * 5 for letter in "abcdefghijklmnopqrstuvwxyz")
+    cases = [(47, 2), (47, 4), (47, 5), (75, 7), (75, 8)]
+    rows = [(edits, item[:36] + "#" * edits + item[36 + edits : length]) for length, edits in cases]
+    flagged = flag_contaminated(docs_of(spark, rows), benchmark_of(spark, [(1, item)]))
+    assert rows_of(flagged, "doc_id", "edits") == [(2, 2), (4, 4), (5, None), (7, 7), (8, None)]
+
+
 def test_an_empty_benchmark_contaminates_nothing(spark):
     flagged = flag_contaminated(docs_of(spark, [(1, "text")]), benchmark_of(spark, []))
     assert rows_of(flagged, "contaminated") == [(False,)]
