@@ -1,7 +1,9 @@
 """A Spark session with the settings that the jobs are tuned for."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -32,3 +34,15 @@ def build_session(app_name: str = "aquatally", settings: Mapping[str, str] | Non
     The jobs give the same results in any other session, whatever its time zone or ANSI mode.
     """
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def copy_session(spark: SparkSession, settings: Mapping[str, str]) -> SparkSession:
+    """A new session like ``spark`` but for ``settings``, so that tuning one step affects no other job."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # A setting that cannot be changed belongs to the application, which both sessions share.
+        with suppress(AnalysisException):
+            session.conf.set(key, value)
+    for key, value in settings.items():
+        session.conf.set(key, value)
+    return session

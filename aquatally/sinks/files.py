@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -107,6 +107,12 @@ def dataset_of_folder(name: str) -> str:
     return "" if value == _NAMELESS_FOLDER else unquote(value)
 
 
+def partition_value(escaped: Column) -> Column:
+    """The value that stands after the equals sign in a folder's name, as ``dataset_of_folder`` reads it."""
+    encoded = F.replace(F.regexp_replace(escaped, "%(?![0-9A-Fa-f]{2})", "%25"), F.lit("+"), F.lit("%2B"))
+    return F.when(escaped == _NAMELESS_FOLDER, "").when(escaped.contains("%"), F.url_decode(encoded)).otherwise(escaped)
+
+
 def _replacing(frame: DataFrame, path: str, partition_by: Sequence[str], keep_others: bool) -> DataFrameWriter:
     """A writer that replaces earlier output at ``path``. It refuses a path that holds anything else."""
     spark = frame.sparkSession

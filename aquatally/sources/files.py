@@ -7,10 +7,33 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aquatally.execution import Store, materialize
+from aquatally.operators.reshape import stack
+from aquatally.session import copy_session
 from aquatally.storage import exists, full_path, list_names
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+_FILE_OPEN_COST = "64k"
+_LISTING_TASKS_PER_CORE = 2
+
+
+def small_file_session(spark: SparkSession) -> SparkSession:
+    """A copy of a session whose readers list and read many small files in each task.
+
+    By default Spark lists each path in a task of its own and counts 4 MB for each file that it opens, so the
+    number of tasks follows the number of files and not their size. ``spark`` keeps its own settings.
+    """
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": _FILE_OPEN_COST,
+    }
+    return copy_session(spark, settings)
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The rows of another session's frame as a frame of ``spark``. Its files are dealt to tasks as before."""
+    return stack([spark.range(0).select().limit(0), frame])
 
 
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
@@ -65,17 +88,25 @@ def read_named_text(spark: SparkSession, path: str) -> DataFrame:
 
 def read_text(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
     """Each line of some files or folders, with its file_path, the start of its ``split`` and a ``serial`` in that."""
-    text = reader.text([escape_glob(path) for path in paths], lineSep="\n")
+    return with_serial(locate_lines(reader.text([escape_glob(path) for path in paths], lineSep="\n")))
+
+
+def locate_lines(text: DataFrame) -> DataFrame:
+    """Each ``line`` that a text reader or stream gives, with its file_path and the start of its ``split``."""
     return text.select(
         # Spark gives the path as it stands in a URI, where a plus sign is itself.
         F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"),
         *text.columns[1:],
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
 
 
+def with_serial(lines: DataFrame) -> DataFrame:
+    """Add to ``locate_lines`` a ``serial`` that grows by one from each line of a split to the next."""
+    return lines.withColumn("serial", F.monotonically_increasing_id())
+
+
 def number_lines(text: DataFrame, file: Sequence[str], store: Store = materialize) -> DataFrame:
     """(``file``, line_no from 1, line) from ``read_text``, where the columns in ``file`` tell the files apart.
 

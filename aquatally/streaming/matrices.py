@@ -14,29 +14,37 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aquatally.execution import distinct_values, working_tables
+from aquatally.execution import working_tables
 from aquatally.functions.aggregates import total
 from aquatally.functions.periods import REPORT_YEARS
 from aquatally.operators.reshape import stack
-from aquatally.sinks.files import store_by_dataset, store_with_quarantine
+from aquatally.session import copy_session
+from aquatally.sinks.files import partition_value, store_by_dataset, store_with_quarantine
 from aquatally.sinks.versioned import VersionedTable
-from aquatally.sources.files import read_lines
-from aquatally.sources.matrices import MatrixScan, read_headers
-from aquatally.streaming.live import FILES_PER_BATCH, LiveTable, watch_files
+from aquatally.sources.files import in_session, locate_lines, number_lines, small_file_session, with_serial
+from aquatally.sources.matrices import FILE, MatrixScan, read_headers
+from aquatally.streaming.live import LiveTable, watch_files
 
+# Most matrices have a few kilobytes, and a batch takes seconds however little it holds.
+MATRICES_PER_BATCH = 25_000
+
+# With a file open for each dataset, a task need not sort its cells. It sorts only if it meets more datasets.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
 _MONTH = ("dataset", "year", "month")
 _SUMS = ("files", "cells", "filled_cells", "total_mgd")
 
 
 def live_matrix_folder(
-    spark: SparkSession, folder: str, output_dir: str, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, folder: str, output_dir: str, files_per_batch: int = MATRICES_PER_BATCH
 ) -> LiveTable:
     """Ingest the CSV files that are moved, once complete, into ``folder/dataset=NAME/`` or a folder below it.
 
-    The stream carries only the files' paths. Their text is read per batch, split over many tasks.
+    A batch holds the lines of whole files. Small files share a task, and a large one is split over many. The folder
+    is watched by a ``small_file_session``, so the query is not among ``spark.streams``.
     """
-    schema = "path string, modificationTime timestamp, length bigint, content binary"
-    arrivals = watch_files(spark, schema, files_per_batch).load(folder, "binaryFile", recursiveFileLookup=True)
+    reader = watch_files(small_file_session(spark), "value string", files_per_batch)
+    arrivals = locate_lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+    writing = copy_session(spark, _UNSORTED_WRITES)
     totals = VersionedTable(
         spark,
         f"{output_dir}/national_months",
@@ -45,14 +53,27 @@ def live_matrix_folder(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         with working_tables(spark) as keep:
-            lines = read_lines(spark, folder, ["dataset"], distinct_values(batch, "path"), keep)
+            lines = number_lines(_name_files(with_serial(in_session(spark, batch))), FILE, keep)
             scan = MatrixScan(lines, keep(read_headers(lines)), REPORT_YEARS)
-            store = partial(store_by_dataset, scan.cells.drop("days"), f"{output_dir}/matrix_cells/batch={batch_id}")
+            long = in_session(writing, scan.cells.drop("days"))
+            store = partial(store_by_dataset, long, f"{output_dir}/matrix_cells/batch={batch_id}")
             quarantine = f"{output_dir}/quarantine/matrix_lines/batch={batch_id}"
-            cells = store_with_quarantine(store, scan.rejected, quarantine)
+            cells = in_session(spark, store_with_quarantine(store, scan.rejected, quarantine))
             totals.merge(keep(_add_up(_file_months(stack([cells, scan.lines_without_cells])))), _add_up, batch_id)
 
-    return LiveTable(totals, arrivals.select("path"), apply)
+    return LiveTable(totals, arrivals, apply)
+
+
+def _name_files(text: DataFrame) -> DataFrame:
+    """The lines of the files in a dataset's folder, with that dataset and the path below it as their file_name."""
+    place = F.col("place")
+    placed = text.withColumn("place", F.regexp_extract("file_path", ".*/dataset=([^/]*/.*)", 1)).where(place != "")
+    return placed.withColumns(
+        {
+            "file_name": F.substr(place, F.instr(place, "/") + 1),
+            "dataset": partition_value(F.substring_index(place, "/", 1)),
+        }
+    )
 
 
 def _file_months(cells: DataFrame) -> DataFrame:

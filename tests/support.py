@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from aquatally.functions.periods import REPORT_YEARS
@@ -173,6 +174,20 @@ def plans_of_writes(inspect: Callable[[str], object]) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Fail if a stage inside the block has more than a few tasks for each core."""
+    context = spark.sparkContext
+
+    def new_stage() -> int:
+        return context.parallelize([0], 1).map(lambda _: TaskContext.get().stageId()).first()
+
+    first = new_stage()
+    yield
+    stages = map(context.statusTracker().getStageInfo, range(first, new_stage()))
+    assert max(stage.numTasks for stage in stages if stage) <= 4 * max(context.defaultParallelism, 8)
+
+
 @contextmanager
 def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
     """Change a session setting inside the block."""

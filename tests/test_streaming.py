@@ -11,7 +11,18 @@ from pyspark.errors import StreamingQueryException
 
 from aquatally.streaming.jobs import open_stream
 from tests.examples import EXAMPLE_TABLES, A, B
-from tests.support import M3_PER_MGAL, NAN, arrow_table, assert_rows, files_in, last_written, setting, utc, write_tables
+from tests.support import (
+    M3_PER_MGAL,
+    NAN,
+    arrow_table,
+    assert_rows,
+    few_tasks,
+    files_in,
+    last_written,
+    setting,
+    utc,
+    write_tables,
+)
 
 JANUARY, FEBRUARY, MARCH = utc("2021-01-03T23:00"), utc("2021-02-01"), utc("2021-03-01")
 
@@ -187,3 +198,24 @@ def test_each_arriving_matrix_is_ingested_once(spark, feed_for):
     assert_rows(cells.groupBy("file_name").count(), "", [("first [1].csv", 4), ("second.csv", 2)])
     skipped = spark.read.parquet(str(feed.output / "quarantine/matrix_lines"))
     assert_rows(skipped, "file_name line_no reason", [("second.csv", 4, "bad_period")])
+
+
+def test_many_small_matrices_share_a_batch_and_its_tasks(spark, feed_for):
+    feed = feed_for("national_months")
+    (folder := feed.folder / "dataset=ir_cu").mkdir()
+    for number in range(1_200):
+        (folder / f"{number}.csv").write_text(f"year,month,{number}\n2000,1,0.5\n")
+    with few_tasks(spark):
+        assert_rows(feed.catch_up(), "", [("ir_cu", 2000, 1, 1_200, 1_200, 1_200, 600.0)])
+    assert [batch.name for batch in (feed.output / "matrix_cells").iterdir()] == ["batch=0"]
+
+
+def test_split_matrices_keep_their_line_numbers_and_the_dataset_of_their_folder(spark, feed_for):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "200"):
+        feed = feed_for("national_months")
+        for name in ("a%2Fb+c 5%", "__HIVE_DEFAULT_PARTITION__"):
+            (folder := feed.folder / f"dataset={name}/old").mkdir(parents=True)
+            (folder / "m+%20.csv").write_text("year,month,1\n" + "2000,1,1\n" * 98 + "2000,13,1\n")
+        assert_rows(feed.catch_up(), "dataset files cells", [("", 1, 98), ("a/b+c 5%", 1, 98)])
+    skipped = spark.read.parquet(str(feed.output / "quarantine/matrix_lines"))
+    assert_rows(skipped, "file_name line_no", [("old/m+%20.csv", 100)] * 2)
