@@ -39,7 +39,7 @@ def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
 def read_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
     """(file_path, content) for the files that match a glob pattern; paths are relative to ``folder``."""
     depth = pattern.count("/") + 1
-    files = spark.read.format("binaryFile").load(f"{folder}/{pattern}")
+    files = in_session(spark, small_file_session(spark).read.load(f"{folder}/{pattern}", "binaryFile"))
     return files.select(F.substring_index("path", "/", -depth).alias("file_path"), "content")
 
 
@@ -51,7 +51,7 @@ def read_delivery(spark: SparkSession, path: str) -> DataFrame:
     pattern = escape_glob(path) if exists(spark, path) else path
     if pattern.endswith(".shp"):
         pattern = f"{pattern.removesuffix('.shp')}.{{shp,dbf,prj,cpg}}"
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(pattern)
+    files = in_session(spark, small_file_session(spark).read.load(pattern, "binaryFile", recursiveFileLookup=True))
     return files.selectExpr("path AS file_path", "content")
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -115,17 +116,17 @@ class TableFolder(Mapping[str, DataFrame]):
         self._paths, self._matrices, self._deliveries = dict(paths or {}), dict(matrices or {}), dict(deliveries or {})
         self._loaded: dict[str, DataFrame] = {}
         self._skipped: dict[str, DataFrame] = {}
+        # Reports are built side by side, and each would otherwise decode the crosswalk that they share.
+        self._loading = {name: Lock() for name in SCHEMAS}
         if unknown := sorted(self._paths.keys() - SCHEMAS.keys()):
             raise ValueError(f"Unknown table(s): {', '.join(unknown)}")
         if unknown := sorted(self._deliveries.keys() - DELIVERY_READERS.keys()):
             raise ValueError(f"Table(s) that cannot be read from deliveries: {', '.join(unknown)}")
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._loaded:
-            schema = SCHEMAS[name]
-            frame = require_columns(normalize_headers(self._read(name)), schema.required, name)
-            types = {column: kind for column, kind in schema.types.items() if column in frame.columns}
-            self._loaded[name] = conform(frame, types)
+        with self._loading[name]:
+            if name not in self._loaded:
+                self._loaded[name] = self._load(name)
         return self._loaded[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -166,6 +167,12 @@ class TableFolder(Mapping[str, DataFrame]):
         files = (f"{name}.{extension}" for extension in ("parquet", "csv", "shp"))
         return self._paths.get(name) or next((f"{self._data_dir}/{file}" for file in files if self._has(file)), None)
 
+    def _load(self, name: str) -> DataFrame:
+        schema = SCHEMAS[name]
+        frame = require_columns(normalize_headers(self._read(name)), schema.required, name)
+        types = {column: kind for column, kind in schema.types.items() if column in frame.columns}
+        return conform(frame, types)
+
     def _read(self, name: str) -> DataFrame:
         if name in self._deliveries:
             return self._read_deliveries(name)

@@ -6,12 +6,13 @@ from pathlib import Path
 import pytest
 
 from aquatally.cli import main
+from aquatally.execution import run_together
 from aquatally.plans.reports.release import publish_county_release, publish_state_release
 from aquatally.plans.reports.rules import Rules
 from aquatally.sources.tables import TableFolder
 from tests.examples import A
 from tests.shapefiles import layer_files
-from tests.support import M3_PER_MGAL, assert_rows, csv_rows, rows_of, setting
+from tests.support import M3_PER_MGAL, assert_rows, csv_rows, few_tasks, rows_of, setting
 
 PIECE_FIELDS = ["HUC12", "STUSPS", "frac2"]
 AREA_FIELDS = ["wsa_agidf", "NAME", "state_name", "fraction"]
@@ -100,3 +101,21 @@ def test_the_command_line_takes_deliveries(spark, tmp_path):
 def test_other_tables_cannot_be_deliveries(spark):
     with pytest.raises(ValueError, match="counties"):
         TableFolder(spark, None, deliveries={"counties": "gis"})
+
+
+def test_a_crosswalk_of_many_small_layers_is_read_in_few_tasks(spark, tmp_path):
+    for number in range(200):
+        write_files(tmp_path, layer_files(f"cut {number}", PIECE_FIELDS, [(A, "AA", 0.25)]))
+    settings = spark.conf.getAll
+    with few_tasks(spark):
+        crosswalk = TableFolder(spark, None, deliveries={"huc_state": f"{tmp_path}/cut*"})["huc_state"]
+        assert_rows(crosswalk, "huc12 stusps frac2", [(A, "AA", 0.25)] * 200)
+    assert crosswalk.sparkSession is spark
+    assert spark.conf.getAll == settings
+
+
+def test_reports_that_ask_for_a_crosswalk_at_once_share_one_reading_of_it(spark, tmp_path):
+    write_files(tmp_path, layer_files("cut", PIECE_FIELDS, [(A, "AA", 0.25)]))
+    tables = TableFolder(spark, None, deliveries={"huc_state": str(tmp_path)})
+    first, second = run_together(spark, [lambda: tables["huc_state"]] * 2)
+    assert first is second
