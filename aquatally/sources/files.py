@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aquatally.execution import Store, materialize
+from aquatally.execution import Store, broadcast_if_small, materialize
 from aquatally.operators.reshape import stack
 from aquatally.session import copy_session
 from aquatally.storage import exists, full_path, list_names
@@ -71,7 +71,8 @@ def read_lines(
         names = "".join(f"{name} string, " for name in ("file_name", *partitions))
         return spark.createDataFrame([], f"{names}line_no bigint, line string")
     schema = ", ".join(f"`{name}` string" for name in ("value", *partitions))
-    text = read_text(spark.read.schema(schema).option("basePath", folder), [folder] if only is None else only)
+    reader = small_file_session(spark).read.schema(schema).option("basePath", folder)
+    text = in_session(spark, read_text(reader, [folder] if only is None else only))
     file_name = F.regexp_extract("file_path", f".*/{partitions[-1]}=[^/]*/(.*)", 1)
     named = text.withColumn("file_name", file_name).fillna("", list(partitions))
     return number_lines(named, ["file_name", *partitions], store)
@@ -120,9 +121,10 @@ def number_lines(text: DataFrame, file: Sequence[str], store: Store = materializ
         lines.groupBy(*file, "split")
         .agg(F.count("*").alias("lines"), F.min("serial").alias("first_serial"))
         .withColumn("lines_before", F.sum("lines").over(earlier_splits) - F.col("lines"))
+        .select(*file, "split", F.expr("lines_before - first_serial + 1 AS shift"))
     )
-    line_no = F.expr("lines_before + serial - first_serial + 1 AS line_no")
-    return lines.join(starts, [*file, "split"]).select(*file, line_no, "line")
+    line_no = F.expr("serial + shift AS line_no")
+    return lines.join(broadcast_if_small(starts), [*file, "split"]).select(*file, line_no, "line")
 
 
 def escape_glob(path: str) -> str:

@@ -14,7 +14,15 @@ from aquatally.operators.reshape import stack
 from aquatally.sinks.files import dataset_of_folder
 from aquatally.sources.csv_tables import scan_csv_table
 from aquatally.sources.deliveries import delivered_crosswalk, delivered_records
-from aquatally.sources.files import escape_glob, number_lines, read_delivery, read_files, read_named_text
+from aquatally.sources.files import (
+    escape_glob,
+    in_session,
+    number_lines,
+    read_delivery,
+    read_files,
+    read_named_text,
+    small_file_session,
+)
 from aquatally.sources.layers import OK, scan_layers
 from aquatally.storage import exists, list_names
 
@@ -152,13 +160,14 @@ class TableFolder(Mapping[str, DataFrame]):
 
     def read_matrices(self, datasets: Iterable[str]) -> DataFrame:
         """The lines of some of the datasets in ``matrix_paths``. No other dataset's files are listed or opened."""
+        session = small_file_session(self._spark)
         texts = [
-            read_named_text(self._spark, self.matrix_paths[dataset]).withColumn("dataset", F.lit(dataset))
+            read_named_text(session, self.matrix_paths[dataset]).withColumn("dataset", F.lit(dataset))
             for dataset in sorted(self.matrix_paths.keys() & datasets)
         ]
         if not texts:
             return self._spark.createDataFrame([], SCHEMAS["matrix_lines"].ddl)
-        return number_lines(stack(texts), ["file_name", "dataset"])
+        return number_lines(in_session(self._spark, stack(texts)), ["file_name", "dataset"])
 
     def _has(self, name: str) -> bool:
         return self._data_dir is not None and exists(self._spark, f"{self._data_dir}/{name}")

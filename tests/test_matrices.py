@@ -11,7 +11,7 @@ from aquatally.sinks.matrices import write_matrices
 from aquatally.sources.files import read_lines
 from aquatally.sources.matrices import BAND_LINES, BLOCK_CELLS, read_headers, scan_matrices
 from aquatally.sources.tables import TableFolder, load_table
-from tests.support import assert_rows, csv_rows, frame, matrix_rows, plan_of, reading_rows, rows_of, setting
+from tests.support import assert_rows, csv_rows, few_tasks, frame, matrix_rows, plan_of, reading_rows, rows_of, setting
 
 
 def test_cells_are_numbers_no_data_or_unparsed_text(spark):
@@ -102,6 +102,18 @@ def test_lines_are_numbered_across_the_splits_of_files_with_odd_names(spark, tmp
         assert rows_of(TableFolder(spark, None, matrices=paths)["matrix_lines"]) == sorted(expected)
 
 
+def test_many_small_matrices_are_numbered_in_few_tasks_without_shuffling_their_text(spark, tmp_path):
+    expected = []
+    for number in range(600):
+        (folder := tmp_path / str(number)).mkdir()
+        (folder / "m.csv").write_text(text := f"year,month,{number}\n2000,1,1")
+        expected += matrix_rows(f"{number}/m.csv", "d", text)
+    with few_tasks(spark), setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        lines = TableFolder(spark, None, matrices={"d": str(tmp_path)})["matrix_lines"]
+        assert rows_of(lines) == sorted(expected)
+        assert "hashpartitioning" not in plan_of(lines)
+
+
 def test_an_export_has_one_file_per_region_with_means_and_empty_cells(spark, tmp_path):
     values = [
         ("d", "010100000002", 2001, 1, 1.0),
