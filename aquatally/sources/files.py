@@ -94,9 +94,11 @@ def read_text(reader: DataFrameReader, paths: Sequence[str]) -> DataFrame:
 
 def locate_lines(text: DataFrame) -> DataFrame:
     """Each ``line`` that a text reader or stream gives, with its file_path and the start of its ``split``."""
+    # Spark gives the path as it stands in a URI, where a plus sign is itself.
+    uri = F.col("_metadata.file_path")
+    decoded = F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
     return text.select(
-        # Spark gives the path as it stands in a URI, where a plus sign is itself.
-        F.expr("url_decode(replace(_metadata.file_path, '+', '%2B')) AS file_path"),
+        F.when(uri.contains("%"), decoded).otherwise(uri).alias("file_path"),
         *text.columns[1:],
         F.col("_metadata.file_block_start").alias("split"),
         F.col("value").alias("line"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aquatally.execution import constant, distinct_values
-from aquatally.operators.columns import conform, normalize_headers, require_columns
+from aquatally.operators.columns import compute_once, conform, normalize_headers, require_columns
 from aquatally.operators.reshape import stack
 from aquatally.sinks.files import dataset_of_folder
 from aquatally.sources.csv_tables import scan_csv_table
@@ -180,7 +180,12 @@ class TableFolder(Mapping[str, DataFrame]):
         schema = SCHEMAS[name]
         frame = require_columns(normalize_headers(self._read(name)), schema.required, name)
         types = {column: kind for column, kind in schema.types.items() if column in frame.columns}
-        return conform(frame, types)
+        typed = conform(frame, types)
+        texts = [column for column, kind in frame.dtypes if kind == "string"]
+        if parsed := {column: F.col(column) for column in texts if types.get(column, "string") != "string"}:
+            # A filter on a year or month would otherwise parse its text again for every comparison.
+            return compute_once(typed, parsed).select(*(f"`{column}`" for column in typed.columns))
+        return typed
 
     def _read(self, name: str) -> DataFrame:
         if name in self._deliveries:

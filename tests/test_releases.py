@@ -7,12 +7,13 @@ import pytest
 
 from aquatally.cli import main
 from aquatally.execution import run_together
+from aquatally.operators.screening import screen_monthly
 from aquatally.plans.reports.release import publish_county_release, publish_state_release
 from aquatally.plans.reports.rules import Rules
 from aquatally.sources.tables import TableFolder
 from tests.examples import A
 from tests.shapefiles import layer_files
-from tests.support import M3_PER_MGAL, assert_rows, csv_rows, few_tasks, rows_of, setting
+from tests.support import M3_PER_MGAL, assert_rows, csv_rows, few_tasks, plan_of, rows_of, setting
 
 PIECE_FIELDS = ["HUC12", "STUSPS", "frac2"]
 AREA_FIELDS = ["wsa_agidf", "NAME", "state_name", "fraction"]
@@ -119,3 +120,12 @@ def test_reports_that_ask_for_a_crosswalk_at_once_share_one_reading_of_it(spark,
     tables = TableFolder(spark, None, deliveries={"huc_state": str(tmp_path)})
     first, second = run_together(spark, [lambda: tables["huc_state"]] * 2)
     assert first is second
+
+
+def test_screening_csv_records_does_not_parse_their_numbers_again(spark, tmp_path):
+    text = "year,wsa_agidf,month,ps_cu_m3_mtot,a.b\n2000.0,007,1,2.5,x\n2000,007,13,1,x\nNA,007,1,1,x\n"
+    write_files(tmp_path, [("wsa_monthly.csv", text)])
+    volumes = TableFolder(spark, str(tmp_path))["wsa_monthly"]
+    kept = screen_monthly(volumes, [], range(2000, 2021)).kept
+    assert plan_of(kept).count("RLIKE") == plan_of(volumes).count("RLIKE") > 0
+    assert rows_of(kept) == [(2000, "007", 1, 2.5, "x")]
