@@ -31,6 +31,8 @@ MAD_TO_SIGMA = 0.6745
 OUTLIER_SCORE = 3.5
 MIN_YEARS_FOR_OUTLIERS = 8
 MIN_MAD_MGD = 1e-9
+# A history takes about 450 bytes while it is gathered, and at worst every reading starts one.
+READINGS_PER_TASK = 500_000
 
 
 def profile_no_data(tables: Tables) -> DataFrame:
@@ -87,13 +89,20 @@ def find_gaps(readings: DataFrame) -> DataFrame:
     )
 
 
-def find_outliers(readings: DataFrame, years: range = REPORT_YEARS) -> DataFrame:
+def find_outliers(
+    readings: DataFrame, years: range = REPORT_YEARS, readings_per_task: int = READINGS_PER_TASK
+) -> DataFrame:
     """The monthly rates that lie far from their watershed's median for that calendar month.
 
     Distance is measured in median absolute deviations, which the outliers themselves do not inflate.
+
+    The readings are shuffled first, to as many tasks as their number calls for. Gathered where they are scanned,
+    they would fill each task with a nearly empty history for every watershed and month that it meets.
     """
+    tasks = max(readings.sparkSession.sparkContext.defaultParallelism, readings.count() // readings_per_task + 1)
     histories = (
         rated_readings(readings, years)
+        .repartition(tasks, *SERIES, "month")
         .groupBy(*SERIES, "month")
         .agg(means_by("year", years, "rate_mgd").alias("yearly"))
     )
