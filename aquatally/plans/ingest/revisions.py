@@ -40,7 +40,8 @@ def latest_readings(readings: DataFrame) -> DataFrame:
     A reading without data wins like any other, and so withdraws the older rate.
     """
     winner = latest("received_at", "reading_id", "rate_mgd").alias("winner")
-    return readings.groupBy(*READING_KEY).agg(winner).select(*READING_KEY, "winner.*")
+    # Spark sorts to find the winners. With the table's parts first, they come out almost as they are stored.
+    return readings.groupBy("year", *DATASET_MONTH, "huc12").agg(winner).select(*READING_KEY, "winner.*")
 
 
 def merge_readings(table: VersionedTable, batch: DataFrame) -> list[str]:

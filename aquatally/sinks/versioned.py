@@ -9,8 +9,9 @@ from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from aquatally.execution import cached, distinct_values
+from aquatally.execution import cached, distinct_values, fetch_small
 from aquatally.storage import exists, list_names, read_marker, write_marker
 
 # The names of parts, such as "2020/ir_cu/7". A bare year stands for all of its parts.
@@ -61,8 +62,9 @@ class VersionedTable:
         if not (folders := folders if parts is None else _among(folders, parts)):
             return self._no_rows
         # An older folder may also hold rows of a part that has been rewritten since.
-        current = _is_in("'write=' || write || '/year=' || year || _part", (f + p for p, f in folders.items()))
-        return self._scan(folders.values()).where(_is_in("_part", folders) & current).select(self._no_rows.columns)
+        current = _is_in("write || _part", (_write(folder) + part for part, folder in folders.items()))
+        wanted = current if parts is None else _is_in("_part", folders) & current
+        return self._scan(folders.values()).where(wanted).select(self._no_rows.columns)
 
     def replace(self, rows: DataFrame, parts: Parts, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole content of ``parts``; one of them without rows becomes empty."""
@@ -86,7 +88,7 @@ class VersionedTable:
         """
         if batch_id is not None and (latest := self._latest_commit()).batch_id == batch_id:
             return latest.touched
-        if parts := distinct_values(self._with_part(changes), "_part"):
+        if parts := self._parts_of(changes):
             rows = self.read(parts).unionByName(changes, allowMissingColumns=True)
             self.replace(combine(rows), parts, batch_id)
         return parts
@@ -129,8 +131,13 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet()
 
     def _with_part(self, rows: DataFrame) -> DataFrame:
-        names = (F.expr(f"coalesce(url_encode(string({value})), '%')") for value in ("year", *self.split_by))
-        return rows.withColumn("_part", F.concat_ws("/", *names))
+        return rows.withColumn("_part", _part_name(rows, ["year", *self.split_by]))
+
+    def _parts_of(self, rows: DataFrame) -> list[str]:
+        """The sorted parts of some rows. Each is named once, and not for every one of its rows."""
+        values = (f"{value} AS level_{level}" for level, value in enumerate(("year", *self.split_by)))
+        levels = rows.selectExpr(*values).distinct()
+        return sorted({part for (part,) in fetch_small(levels.select(_part_name(levels, levels.columns)))})
 
     def _scan(self, folders: Iterable[str]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _part string, write string").option("basePath", self._data)
@@ -160,6 +167,19 @@ def _year(part: str | int) -> int:
     return int(str(part).partition("/")[0])
 
 
+def _write(folder: str) -> str:
+    return folder.partition("/")[0].removeprefix("write=")
+
+
+def _part_name(rows: DataFrame, values: Sequence[str]) -> Column:
+    """Some SQL expressions over ``rows`` as the name of a part. Whole numbers need no encoding."""
+    texts = (
+        f"string({value})" if isinstance(column.dataType, IntegralType) else f"url_encode(string({value}))"
+        for value, column in zip(values, rows.selectExpr(*values).schema, strict=True)
+    )
+    return F.concat_ws("/", *(F.expr(f"coalesce({text}, '%')") for text in texts))
+
+
 def _among(folders: dict[str, str], parts: Parts) -> dict[str, str]:
     wanted = set(map(str, parts))
     return {part: folder for part, folder in folders.items() if part in wanted or str(_year(part)) in wanted}

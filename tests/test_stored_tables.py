@@ -1,5 +1,7 @@
 """Tables that are kept up to date by merging batches into them."""
 
+from itertools import product
+
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -8,12 +10,13 @@ from aquatally.plans.ingest import monthly_rates_upsert, plant_delivery_merge
 from aquatally.plans.ingest.plants import scan_deliveries
 from aquatally.plans.ingest.revisions import (
     current_rates_table,
+    latest_readings,
     merge_readings,
     refresh_state_report,
     state_report_table,
 )
 from aquatally.sinks.versioned import VersionedTable
-from tests.support import assert_rows, frame, last_written, plan_of, reading_rows, rows_of, utc
+from tests.support import assert_rows, frame, last_written, plan_of, plans_of_writes, reading_rows, rows_of, utc
 
 COUNTS = "key string, year int, n bigint"
 
@@ -108,6 +111,19 @@ def test_the_latest_reading_wins_in_any_order_even_without_data(spark, tmp_path,
     assert_rows(table.read(), "huc12 rate_mgd reading_id", [("a", None, 3), ("b", 2.0, 2)])
 
 
+def test_winners_reach_the_writer_part_by_part_and_only_their_dataset_is_encoded(spark, tmp_path):
+    keys = product(["d/1", "e"], ["a", "b"], [2019, 2020], [1, 2], [1.0])
+    readings = frame(spark, "huc_monthly", reading_rows(keys)).coalesce(1)
+    parts = [(row.year, row.dataset, row.month) for row in latest_readings(readings).collect()]
+    assert parts == sorted(parts)
+
+    table, plans = current_rates_table(spark, str(tmp_path)), []
+    with plans_of_writes(plans.append):
+        assert merge_readings(table, readings)[:3] == ["2019/d%2F1/1", "2019/d%2F1/2", "2019/e/1"]
+    assert [plan.count("UrlCodec") for plan in plans] == [1]
+    assert table.read().count() == 16
+
+
 def test_readings_without_a_usable_key_are_quarantined(spark, odd_data, tmp_path):
     monthly_rates_upsert(spark, odd_data, str(tmp_path), first_yearly_batch=2030)
     reasons = rows_of(spark.read.parquet(f"{tmp_path}/quarantine/readings").select("reason").distinct())
